@@ -37,3 +37,8 @@ def device_of(user_agent: Column | str) -> Column:
     """The first item in a user agent's first bracket, or ``unknown``."""
     device = F.regexp_extract(user_agent, r"\(([^;)]*)", 1)
     return F.when(device != "", device).otherwise("unknown")
+
+
+def sql_string(text: str) -> str:
+    """A Spark SQL literal for any text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

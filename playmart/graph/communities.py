@@ -56,7 +56,8 @@ def listening_scenes(logs: DataFrame, tolerance: float = 0.005) -> DataFrame:
 def _options(links: DataFrame, neighbours: SkewedKeys, artists: DataFrame) -> DataFrame:
     """Per artist and adjacent community: the weight of its links there, and the community's ``volume``."""
     volumes = artists.groupBy("label").agg(F.sum("strength").alias("volume"))
-    labels = materialize(skew_join(artists, volumes, ["label"]).select(F.col("artist").alias("other_artist"), "label", "volume"))
+    labels = skew_join(artists, volumes, ["label"])
+    labels = materialize(labels.select(F.col("artist").alias("other_artist"), "label", "volume"))
     return neighbours.join(links, labels).groupBy("artist", "strength", "label", "volume").agg(
         F.sum("shared").alias("pull"), F.bool_or(F.col("artist") == F.col("other_artist")).alias("is_own")
     )
@@ -73,5 +74,6 @@ def _move(options: DataFrame, total: float, sweep: int) -> DataFrame:
     else:
         may_move = F.pmod(F.xxhash64("artist", F.lit(sweep)), F.lit(_RESTING)) != 0
     return options.where(is_own | may_move).groupBy("artist", "strength").agg(
-        F.max(F.struct(gain, is_own, "label"))["label"].alias("label"), F.sum(F.when(is_own, worth)).alias("worth_before")
+        F.max(F.struct(gain, is_own, "label"))["label"].alias("label"),
+        F.sum(F.when(is_own, worth)).alias("worth_before"),
     )

@@ -18,7 +18,8 @@ def identity_clusters(catalog: DataFrame) -> DataFrame:
     Ids are linked by names that differ at most in case and spacing, through chains of any length. Each
     id is linked only to the least id of each of its names, so a common name gives no more links than ids.
     """
-    names = materialize(catalog.where(present("artist_id")).select("artist_id", fold("artist_name").alias("name")).distinct())
+    names = catalog.where(present("artist_id")).select("artist_id", fold("artist_name").alias("name"))
+    names = materialize(names.distinct())
     named = names.where(F.col("name") != "")
     hubs = named.groupBy("name").agg(F.min("artist_id").alias("hub"))
     roots = component_roots(skew_join(named, hubs, ["name"]).drop("name")).withColumnRenamed("node", "artist_id")

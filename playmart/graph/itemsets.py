@@ -18,34 +18,48 @@ from playmart.operators.layout import use_all_cores
 from playmart.operators.pairs import Baskets
 from playmart.scratch import materialize
 
+_COUNT_DIGITS = 12
+
 
 def frequent_sets(logs: DataFrame, least_sessions: int = 15, one_in: int = 10_000) -> DataFrame:
     """Every set of two or more artists found in ``least_sessions`` sessions, and in one in ``one_in`` of all.
 
-    Only artists of frequent sets are ever gathered in an array. There are at most ``one_in`` times the
-    mean artists per session of those, however large the data or a session is.
+    Only artists that are themselves that frequent are ever gathered in an array. There are at most
+    ``one_in`` times the mean artists per session of those, however large the data or a session is.
     """
     members = session_artists(logs)
     sessions = members.select(*SESSION).distinct().count()
     needed = max(least_sessions, math.ceil(sessions / one_in))
+    members = materialize(_frequent_items(members, needed))
 
-    pairs = Baskets(members, SESSION, "artist").shared_counts(needed)
-    levels = [materialize(pairs.select(F.array("a").alias("prefix"), F.col("b").alias("last"), F.col("shared").alias("sessions")))]
-    branches = _first_branches(members, levels[0])
+    pairs = Baskets(members, SESSION, "item").shared_counts(needed)
+    levels = [materialize(pairs.selectExpr("array(a) AS prefix", "b AS last", "shared AS sessions"))]
+    branches = _first_branches(members)
     while not (extensions := _extensions(levels[-1])).isEmpty():
         branches = use_all_cores(materialize(_grown(branches, extensions)))
-        counts = branches.withColumn("last", F.explode("rest")).groupBy("prefix", "last").agg(F.sum("sessions").alias("sessions"))
+        sets = branches.withColumn("last", F.explode("rest")).groupBy("prefix", "last")
+        counts = sets.agg(F.sum("sessions").alias("sessions"))
         levels.append(materialize(counts.where(F.col("sessions") >= needed)))
 
-    artists = F.array_append("prefix", F.col("last"))
+    items = F.array_append("prefix", F.col("last"))
+    artists = F.sort_array(F.transform(items, lambda item: F.substr(item, F.lit(_COUNT_DIGITS + 1))))
     support = (F.col("sessions") / max(sessions, 1)).alias("support")
-    return union_all(levels).select(artists.alias("artists"), F.size(artists).alias("set_size"), "sessions", support)
+    return union_all(levels).select(artists.alias("artists"), F.size(items).alias("set_size"), "sessions", support)
+
+
+def _frequent_items(members: DataFrame, needed: int) -> DataFrame:
+    """An ``item`` is an artist's name behind their number of sessions.
+
+    Sets then grow from rare artists toward popular ones, and a star has few extensions rather than many.
+    """
+    item = F.concat(F.lpad(F.col("count").cast("string"), _COUNT_DIGITS, "0"), "artist").alias("item")
+    items = members.groupBy("artist").count().where(F.col("count") >= needed).select("artist", item)
+    return skew_join(members, materialize(items), ["artist"]).drop("artist")
 
 
-def _first_branches(members: DataFrame, pairs: DataFrame) -> DataFrame:
+def _first_branches(members: DataFrame) -> DataFrame:
     """A branch stands for ``sessions`` that hold a set, ``prefix``, and might extend it by any of ``rest``."""
-    paired = pairs.select(F.explode(F.array_append("prefix", F.col("last"))).alias("artist")).distinct()
-    baskets = skew_join(members, paired, ["artist"], "left_semi").groupBy(*SESSION).agg(F.collect_list("artist").alias("rest"))
+    baskets = members.groupBy(*SESSION).agg(F.collect_list("item").alias("rest"))
     starts = baskets.where(F.size("rest") > 2).withColumn("first", F.explode("rest"))
     return starts.select(F.array("first").alias("prefix"), "rest", F.lit(1).alias("sessions"))
 
@@ -59,10 +73,10 @@ def _extensions(sets: DataFrame) -> DataFrame:
 def _grown(branches: DataFrame, extensions: DataFrame) -> DataFrame:
     """Move each allowed artist into the prefix in turn, keep the later ones, and merge equal branches."""
     usable = skew_join(branches, extensions, ["prefix"]).withColumn("rest", F.array_intersect("allowed", "rest"))
-    moved = usable.select("prefix", "rest", "sessions", F.posexplode("rest").alias("index", "artist"))
+    moved = usable.select("prefix", "rest", "sessions", F.posexplode("rest").alias("index", "item"))
     later = F.slice("rest", F.col("index") + 2, F.size("rest"))
     return (
         moved.where(F.col("index") + 1 < F.size("rest"))
-        .groupBy(F.array_append("prefix", F.col("artist")).alias("prefix"), later.alias("rest"))
+        .groupBy(F.array_append("prefix", F.col("item")).alias("prefix"), later.alias("rest"))
         .agg(F.sum("sessions").alias("sessions"))
     )

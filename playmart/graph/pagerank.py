@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import SkewedKeys
+from playmart.functions.events import present
+from playmart.operators.joins import SkewedKeys, skew_join
 from playmart.reports.sequences import plays_with_next
 from playmart.scratch import materialize
 
 DAMPING = 0.85
 STEPS = 20
+_STEPS_PER_WRITE = 5
+# An extra node whose score is what every artist is about to receive apart from their incoming edges.
+_POOL = -1
 
 
 def listening_flow(logs: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
@@ -19,22 +23,48 @@ def listening_flow(logs: DataFrame, steps: int = STEPS, damping: float = DAMPING
     An edge's weight is the number of times one artist was directly followed by another. An artist
     without outgoing edges shares their score equally among all. Scores add up to 1.
     """
-    target = F.when(F.col("next_artist") != F.col("artist"), F.col("next_artist")).alias("target")
-    moves = materialize(plays_with_next(logs).select("artist", target).groupBy("artist", "target").agg(F.count("target").alias("weight")))
-    artists = materialize(moves.groupBy("artist").agg(F.sum("weight").alias("out_weight")))
-    count = max(artists.count(), 1)
-    sources = SkewedKeys(moves, ["artist"])
-    shares = sources.join(moves.where(F.col("weight") > 0), artists).select("artist", "target", F.col("weight") / F.col("out_weight"))
-    # An empty edge to itself keeps an artist in the scores when nothing flows to it.
-    edges = materialize(shares.union(artists.select("artist", "artist", F.lit(0.0))).toDF("artist", "target", "share"))
-
-    scores = artists.select("artist", F.lit(1 / count).alias("score"))
-    for _ in range(steps):
-        flows = sources.join(edges, scores).groupBy(F.col("target").alias("artist"))
-        received = materialize(flows.agg((damping * F.sum(F.col("score") * F.col("share"))).alias("received")))
-        # Whatever did not travel along an edge is shared equally.
-        rest = (1 - received.agg(F.sum("received")).scalar()) / count
-        scores = received.select("artist", (F.col("received") + rest).alias("score"))
-
-    incoming = moves.groupBy(F.col("target").alias("artist")).agg(F.sum("weight").alias("in_weight"))
-    return scores.join(incoming, "artist", "left").fillna(0, ["in_weight"])
+    following = F.when(F.col("next_artist") != F.col("artist"), F.col("next_artist")).alias("next_artist")
+    moves = plays_with_next(logs).select("artist", following).groupBy("artist", "next_artist")
+    moves = materialize(moves.agg(F.count("next_artist").alias("weight")))
+    artists = materialize(_artists(moves))
+    count, dead_ends = artists.agg(F.greatest(F.count("*"), F.lit(1)), F.count_if(F.col("out_weight") == 0)).first()
+    edges = materialize(_edges(moves, artists, count, damping))
+    sources = SkewedKeys(edges, ["node"])
+
+    pool = (1 - damping + damping * dead_ends / count) / count
+    scores = edges.select("node").distinct()
+    scores = scores.withColumn("score", F.when(F.col("node") == _POOL, pool).otherwise(1 / count))
+    for step in range(1, steps + 1):
+        flows = sources.join(edges, scores).groupBy(F.col("target").alias("node"))
+        scores = flows.agg(F.sum(F.col("score") * F.col("factor")).alias("score"))
+        if step % _STEPS_PER_WRITE == 0:
+            scores = materialize(scores)
+    return artists.join(scores, "node").select("artist", "score", "in_weight")
+
+
+def _artists(moves: DataFrame) -> DataFrame:
+    ends = moves.select("weight", F.posexplode(F.array("artist", "next_artist")).alias("incoming", "artist"))
+    weights = ends.where(present("artist")).groupBy("artist").agg(
+        F.sum(F.col("weight") * F.col("incoming")).alias("in_weight"),
+        F.sum(F.col("weight") * (1 - F.col("incoming"))).alias("out_weight"),
+    )
+    return weights.withColumn("node", F.monotonically_increasing_id())
+
+
+def _edges(moves: DataFrame, artists: DataFrame, count: int, damping: float) -> DataFrame:
+    """The ``factor`` of each node's score in each target's next one.
+
+    The pool is filled one step ahead, from the scores about to reach dead ends. So an update is a single
+    join and sum, and needs no total over all artists in between.
+    """
+    targets = artists.selectExpr("artist AS next_artist", "node AS target", "out_weight = 0 AS dead_end")
+    links = SkewedKeys(moves, ["artist"]).join(skew_join(moves, targets, ["next_artist"]), artists)
+    factor = (damping * F.col("weight") / F.col("out_weight")).alias("factor")
+    followed = links.select("node", "target", "dead_end", factor)
+    from_pool = targets.select(F.lit(_POOL).alias("node"), "target", "dead_end", F.lit(1.0).alias("factor"))
+
+    direct = F.struct("target", "factor")
+    onward = F.struct(F.lit(_POOL).alias("target"), (F.col("factor") * damping / count).alias("factor"))
+    flows = F.inline(F.when(F.col("dead_end"), F.array(direct, onward)).otherwise(F.array(direct)))
+    restarts = artists.select("node", F.lit(_POOL).alias("target"), F.lit((1 - damping) / count).alias("factor"))
+    return followed.union(from_pool).select("node", flows).union(restarts)

@@ -41,7 +41,8 @@ def closest_artists(logs: DataFrame, count: int = 5) -> DataFrame:
     own, other = F.col("artist_sessions"), F.col("other_artist_sessions")
     # One artist's similarities rank as shared² / other. Without the square root, equal ones tie exactly.
     squared = F.col("shared").cast("decimal(18, 0)") * F.col("shared").cast("decimal(18, 0)")
-    links = links.withColumns({"whole": truncated_div(squared, other), "rest": (squared % other).cast("bigint") / other})
+    whole, rest = truncated_div(squared, other), (squared % other).cast("bigint") / other
+    links = links.withColumns({"whole": whole, "rest": rest})
     best = top_per_group(links, ["artist"], [F.desc("whole"), F.desc("rest"), "other_artist"], count)
     similarity = (F.col("shared") / F.sqrt(own.cast("double") * other)).alias("similarity")
     return best.select("artist", "position", "other_artist", F.col("shared").alias("shared_sessions"), similarity)

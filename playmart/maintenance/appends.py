@@ -1,41 +1,32 @@
-"""Grow the fact load by load, without loading any event twice."""
+"""Grow staging and the fact load by load, without loading any event twice."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
-from playmart.concurrency import run_together
-from playmart.functions.events import is_play
 from playmart.operators.joins import rows_not_in
 from playmart.plans import star
-from playmart.schemas import REJECTED_PLAYS, SONGPLAYS, STAGING_LOGS, Table
-from playmart.scratch import materialize
+from playmart.schemas import REJECTED_PLAYS, SONGPLAYS, STAGING_LOGS
 from playmart.warehouse import Warehouse
 
-LOADED_PLAYS = Table("loaded_plays", STAGING_LOGS.columns).partitioned(load_no="int")
-SONGPLAYS_BY_LOAD = SONGPLAYS.partitioned(load_no="int")
-REJECTED_PLAYS_BY_LOAD = REJECTED_PLAYS.partitioned(load_no="int")
-
 
-def append_plays(warehouse: Warehouse, logs: DataFrame, catalog: DataFrame) -> int | None:
-    """Add a delivery's plays to the fact as the next load. Returns its number, or None if none was new.
+def append_events(warehouse: Warehouse, logs: DataFrame, catalog: DataFrame) -> None:
+    """Add a delivery's events to ``staging_logs``, and its plays to the fact, as the next load.
 
-    The first load takes the history as it is. A later one takes each distinct play that equals no loaded
-    play in all columns. Earlier loads, with their keys, are never touched.
+    The first load, which may also be a full refresh, takes its events as they are. A later one takes
+    each distinct event that equals no staged one in all columns, so a delivery sent again adds nothing.
+    Earlier loads, with their keys, are never touched.
 
-    ``loaded_plays`` is written last and decides the load's number. A load that stops before that is
-    therefore redone under the same number, and overwrites what it had written.
+    The fact is written last. A load that stops before that stays staged, and the next call completes it.
     """
-    plays = logs.where(is_play())
-    earlier = warehouse.partition_numbers(LOADED_PLAYS)
-    if earlier:
-        plays = materialize(rows_not_in(plays, warehouse.read(LOADED_PLAYS)))
-        if plays.isEmpty():
-            return None
-    load_no = max(earlier, default=0) + 1
-    contents = {SONGPLAYS_BY_LOAD: star.songplays(plays, catalog), REJECTED_PLAYS_BY_LOAD: star.rejected_plays(plays)}
-    run_together(warehouse.spark, [partial(warehouse.write_partition, table, load_no, rows) for table, rows in contents.items()])
-    warehouse.write_partition(LOADED_PLAYS, load_no, plays)
-    return load_no
+    warehouse.create(SONGPLAYS)
+    staged = warehouse.part_numbers(STAGING_LOGS)
+    completed = max(warehouse.part_numbers(SONGPLAYS), default=0)
+    new = rows_not_in(logs, warehouse.read(STAGING_LOGS)) if staged else logs
+    warehouse.write_part(STAGING_LOGS.already_even(), max([completed, *staged]) + 1, new)
+
+    for load_no in warehouse.part_numbers(STAGING_LOGS):
+        if load_no > completed:
+            events = warehouse.read_part(STAGING_LOGS, load_no)
+            warehouse.write_part(REJECTED_PLAYS, load_no, star.rejected_plays(events))
+            warehouse.write_part(SONGPLAYS, load_no, star.songplays(events, catalog))

@@ -2,36 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import present
 from playmart.operators.joins import skew_join, union_all
-from playmart.schemas import REJECTED_PLAYS, SONGPLAYS, STAGING_LOGS, USERS, Table
+from playmart.schemas import STAGING_LOGS, Table
 from playmart.scratch import materialize
-from playmart.warehouse import Warehouse
+from playmart.warehouse import Warehouse, draft_of
 
 CLOSING_PAGE = "Close Account"
 
-# Staging comes last because it holds the closing events: a job killed midway finds them again.
-PERSONAL_TABLES = (SONGPLAYS, REJECTED_PLAYS, USERS, STAGING_LOGS)
-
 
 def closed_users(logs: DataFrame) -> DataFrame:
     """The distinct ``user_id`` of everyone who ever closed their account."""
     return logs.where(present("user_id") & (F.col("page") == CLOSING_PAGE)).select("user_id").distinct()
 
 
-def erase_closed_users(warehouse: Warehouse, tables: Sequence[Table] = PERSONAL_TABLES) -> DataFrame:
-    """Rewrite those of ``tables`` that exist without the rows of closed users, and drop their old files.
+def erase_closed_users(warehouse: Warehouse) -> DataFrame:
+    """Rewrite every table that has a ``user_id`` without the rows of closed users, and drop its old files.
 
-    Rows without a user stay, and fact rows keep their keys. Returns each table's ``rows_before``,
+    Rows without a user stay, and fact rows keep their keys. Raw text in the load quarantines names no
+    user that could be trusted, and is not searched. Returns each table's ``rows_before``,
     ``rows_deleted``, ``users_deleted`` and ``rows_after``.
     """
     closed = materialize(closed_users(warehouse.read(STAGING_LOGS)))
-    stored = {table.keeping_keys(): warehouse.read(table) for table in tables if warehouse.exists(table)}
+    personal = [table for table in warehouse.tables() if "user_id" in table.columns]
+    stored = {}
+    # Staging is published last because it holds the closing events: a job killed midway finds them again.
+    for table in sorted(personal, key=lambda table: table.name == STAGING_LOGS.name):
+        if warehouse.exists(table):
+            stored[table.already_even()] = warehouse.read_numbered(table)
+        else:
+            warehouse.drop(draft_of(table))
     deletions = materialize(union_all(_deletions(table, rows, closed) for table, rows in stored.items()))
     warehouse.replace_all({table: skew_join(rows, closed, ["user_id"], "left_anti") for table, rows in stored.items()})
     remaining = union_all(

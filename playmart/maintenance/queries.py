@@ -21,9 +21,9 @@ def merge_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_new_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the delivery's unseen plays to the stored fact; returns the whole fact with load numbers."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse.temporary(spark)
-    appends.append_plays(warehouse, data.logs, data.catalog)
-    appends.append_plays(warehouse, _delivered_logs(warehouse, data), data.catalog)
-    fact = warehouse.read(appends.SONGPLAYS_BY_LOAD)
+    appends.append_events(warehouse, data.logs, data.catalog)
+    appends.append_events(warehouse, _delivered_logs(warehouse, data), data.catalog)
+    fact = warehouse.read_numbered(SONGPLAYS)
     return fact.select("songplay_id", "load_no", "start_time", "user_id", "session_id", "song_id", "artist_id")
 
 
@@ -71,8 +71,8 @@ def restate_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete closed accounts from the stored events, users and fact; returns what each table lost."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse.temporary(spark)
-    logs = data.logs
-    warehouse.replace_all({STAGING_LOGS: logs, USERS: star.users(logs), SONGPLAYS: star.songplays(logs, data.catalog)})
+    users, fact = star.users(data.logs), star.songplays(data.logs, data.catalog)
+    warehouse.replace_all({STAGING_LOGS.already_even(): data.logs, USERS: users, SONGPLAYS: fact})
     return erasure.erase_closed_users(warehouse)
 
 

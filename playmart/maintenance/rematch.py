@@ -19,9 +19,10 @@ REPAIRABLE_SONGPLAYS = Table(
     {name: kind for name, kind in SONGPLAYS.columns.items() if name != SONGPLAYS.key} | dict.fromkeys(SONG, "string"),
     required=SONGPLAYS.required,
     sort_key=SONGPLAYS.sort_key,
-).partitioned(lookup_no="int")
+    numbered_by="lookup_no",
+)
 UNMATCHED = 0
-_PENDING_REPAIR = Table("pending_repair", REPAIRABLE_SONGPLAYS.columns, partition_by=("lookup_no",))
+_PENDING_REPAIR = Table("pending_repair", REPAIRABLE_SONGPLAYS.columns, numbered_by="lookup_no")
 
 
 def write_repairable_fact(warehouse: Warehouse, logs: DataFrame, catalog: DataFrame) -> None:
@@ -38,11 +39,11 @@ def rematch(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
     a finished repair again changes nothing.
     """
     _apply_pending(warehouse)
-    lookup_no = max([1, *warehouse.partition_numbers(REPAIRABLE_SONGPLAYS)]) + 1
-    unmatched = _partition(warehouse.read(REPAIRABLE_SONGPLAYS), UNMATCHED).drop("song_id", "artist_id")
+    lookup_no = max([1, *warehouse.part_numbers(REPAIRABLE_SONGPLAYS)]) + 1
+    unmatched = warehouse.read_part(REPAIRABLE_SONGPLAYS, UNMATCHED).drop("song_id", "artist_id")
     warehouse.replace_all({_PENDING_REPAIR: _looked_up(unmatched, arrivals, lookup_no)})
     _apply_pending(warehouse)
-    return _partition(warehouse.read(REPAIRABLE_SONGPLAYS), lookup_no)
+    return warehouse.read_part(REPAIRABLE_SONGPLAYS, lookup_no)
 
 
 def _looked_up(plays: DataFrame, catalog: DataFrame, lookup_no: int) -> DataFrame:
@@ -51,12 +52,7 @@ def _looked_up(plays: DataFrame, catalog: DataFrame, lookup_no: int) -> DataFram
 
 
 def _apply_pending(warehouse: Warehouse) -> None:
-    if lookup_no := max(warehouse.partition_numbers(_PENDING_REPAIR), default=UNMATCHED):
-        pending = warehouse.read(_PENDING_REPAIR)
+    if lookup_no := max(warehouse.part_numbers(_PENDING_REPAIR), default=UNMATCHED):
         for number in (lookup_no, UNMATCHED):
-            warehouse.write_partition(REPAIRABLE_SONGPLAYS, number, _partition(pending, number))
+            warehouse.write_part(REPAIRABLE_SONGPLAYS, number, warehouse.read_part(_PENDING_REPAIR, number))
     warehouse.drop(_PENDING_REPAIR)
-
-
-def _partition(rows: DataFrame, lookup_no: int) -> DataFrame:
-    return rows.where(F.col("lookup_no") == lookup_no).drop("lookup_no")

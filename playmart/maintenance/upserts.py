@@ -41,7 +41,9 @@ def upsert_song_records(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
     return _upsert(warehouse, CURRENT_SONGS, records, F.coalesce("delivered", "stored"), _SONG_PRECEDENCE)
 
 
-def _upsert(warehouse: Warehouse, table: Table, delivered: DataFrame, winner: Column, watched: Sequence[str]) -> DataFrame:
+def _upsert(
+    warehouse: Warehouse, table: Table, delivered: DataFrame, winner: Column, watched: Sequence[str]
+) -> DataFrame:
     """Merge one row per key into a table. ``winner`` chooses between the ``stored`` and ``delivered`` structs."""
     if not warehouse.exists(table):
         return warehouse.replace(table, delivered.withColumn("action", F.lit("inserted")))
@@ -50,4 +52,5 @@ def _upsert(warehouse: Warehouse, table: Table, delivered: DataFrame, winner: Co
     both = stored.join(delivered.select(table.key, fields.alias("delivered")), table.key, "full")
     before, after = (F.struct(*(f"{side}.{name}" for name in watched)) for side in ("stored", "winner"))
     action = F.when(F.col("stored").isNull(), "inserted").when(before != after, "updated").otherwise("unchanged")
-    return warehouse.replace(table, both.withColumn("winner", winner).select(table.key, "winner.*", action.alias("action")))
+    merged = both.withColumn("winner", winner).select(table.key, "winner.*", action.alias("action"))
+    return warehouse.replace(table, merged)

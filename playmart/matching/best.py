@@ -27,7 +27,8 @@ def best_matches(logs: DataFrame, catalog: DataFrame, crowd: int = CROWD) -> Dat
     """
     plays = logs.where(is_complete_play()).select("ts", "user_id", "session_id", F.struct(*SONG, "length").alias("ask"))
     asks = materialize(plays.select("ask").distinct().select("ask", *_names("ask.artist", "ask.song")))
-    records = materialize(listings(catalog.where(present("song_id")), "duration", *_IDS).select(*_names(*SONG), "duration", *_IDS))
+    records = listings(catalog.where(present("song_id")), "duration", *_IDS)
+    records = materialize(records.select(*_names(*SONG), "duration", *_IDS))
 
     crowded = materialize(records.groupBy("folded").count().where(F.col("count") > crowd).select("folded"))
     if crowded.isEmpty():
@@ -50,7 +51,8 @@ def _names(artist: str, song: str) -> list[Column]:
 
 def _compared(asks: DataFrame, records: DataFrame) -> DataFrame:
     kind = F.when(F.col("exact") == F.col("listed"), "exact").otherwise("folded").alias("match_kind")
-    return skew_join(asks, records.withColumnRenamed("exact", "listed"), ["folded"]).select("ask", kind, "duration", *_IDS)
+    pairs = skew_join(asks, records.withColumnRenamed("exact", "listed"), ["folded"])
+    return pairs.select("ask", kind, "duration", *_IDS)
 
 
 def _nearest(asks: DataFrame, records: DataFrame) -> DataFrame:
@@ -58,7 +60,8 @@ def _nearest(asks: DataFrame, records: DataFrame) -> DataFrame:
     scale = ["match_kind", "name", "direction"]
     offers = least_per_key(_on_scales(records, "duration"), [*scale, "point"], _IDS)
     record = F.struct(F.try_divide("point", "direction").alias("duration"), *_IDS).alias("record")
-    points = union_all([offers.select(*scale, "point", record), _on_scales(asks, "ask.length").select(*scale, "point", "ask")])
+    questions = _on_scales(asks, "ask.length").select(*scale, "point", "ask")
+    points = union_all([offers.select(*scale, "point", record), questions])
     # Records have no ask, so they sort before an ask at the same point.
     rising = SlicedWindow(scale, ["point", "ask"], F.rint("point"))
     return rising.fill_forward(points, "record").where(present("ask", "record")).select("ask", "match_kind", "record.*")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import SONG, present
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import SkewedKeys
 from playmart.operators.layout import use_all_cores
 from playmart.operators.ranking import least_per_key
 from playmart.plans.star import listings
@@ -44,8 +44,11 @@ def edit_distance_join(
     than once.
     """
     probes, segments = _keyed(left, left_fields, edits, _probes), _keyed(right, right_fields, edits, _segments)
-    first, second = (F.levenshtein(mine, theirs) for mine, theirs in zip(left_fields, right_fields))
-    candidates = skew_join(probes, materialize(segments), ["block"]).drop("block")
+    fan_out = sum(len(_probes("", share)) * len(_probes("", edits - share)) for share in range(edits + 1))
+    candidates = SkewedKeys(probes, ["block"], fan_out).join(probes, materialize(segments)).drop("block")
+    first, second = (
+        F.nullif(F.levenshtein(mine, theirs, edits), F.lit(-1)) for mine, theirs in zip(left_fields, right_fields)
+    )
     return candidates.withColumn("distance", first + second).where(F.col("distance") <= edits)
 
 

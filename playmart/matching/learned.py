@@ -1,9 +1,9 @@
 """Link unmatched plays to catalog songs by a model that is learned from the data, without hand labels.
 
 Names and durations are independent evidence, so one can teach the other. A candidate whose duration is
-the played length to the millisecond is almost surely right, and one whose duration differs almost
+the played length to the millisecond is almost surely right, and one whose duration is far off almost
 surely wrong. From these a model learns what real misspellings look like in the names alone. Its odds
-are then updated by the duration, and so still decide when a length is missing or wrong.
+are then updated by the duration, and so still decide when a length is missing or a little off.
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ from playmart.operators.ranking import least_per_key
 from playmart.plans.star import listings
 from playmart.scratch import materialize
 
-_SAME_SECONDS = 0.0005
+# How a duration compares with a played length, by the greatest difference in seconds.
+_FITS = {"same": 0.0005, "close": 3.0, "far": math.inf}
+_FEATURES = ("artist_likeness", "title_likeness", "weaker_likeness", "word_overlap")
 
 
 def learned_matches(logs: DataFrame, catalog: DataFrame, least_probability: float = 0.5) -> DataFrame:
@@ -32,21 +34,21 @@ def learned_matches(logs: DataFrame, catalog: DataFrame, least_probability: floa
     found if its names are a typo away, or if its length and one of its two names agree. Names whose
     likeliest song stays below ``least_probability`` are taken to be missing from the catalog.
     """
-    lengths = materialize(logs.where(present(*SONG)).groupBy(*SONG, F.when(F.col("length") > 0, F.col("length")).alias("seconds")).count())
-    listed = listings(catalog, "song_id", "artist_id", "duration").withColumnRenamed("duration", "seconds")
-    asks = materialize(_described(_with_usual_length(lengths.join(listed.select(*SONG).distinct(), list(SONG), "left_anti")), "ask"))
+    logged = materialize(_logged_songs(logs))
+    listed = listings(catalog, "song_id", "artist_id", "duration")
+    asks = materialize(_described(logged.join(listed.select(*SONG).distinct(), list(SONG), "left_anti"), "ask"))
     entries = materialize(_described(listed.where(present("song_id")).distinct(), "entry"))
 
-    features = _name_features()
-    pairs = union_all([_candidates(asks, entries), _rivals(asks, entries)]).distinct()
-    agrees = F.abs(F.col("ask.seconds") - F.col("entry.seconds")) < _SAME_SECONDS
-    pairs = materialize(pairs.withColumns(features | {"agrees": agrees}))
-    names = fit_logistic(pairs.where(present("agrees")), list(features), "agrees", penalty=1.0)
+    pairs = union_all(find(asks, entries) for find in (_similar_names, _same_lengths, _rivals))
+    pairs = materialize(_compared(pairs.distinct()))
+    examples = pairs.where(F.col("fit") != "close").withColumn("is_right", F.col("fit") == "same")
+    names = fit_logistic(examples, _FEATURES, "is_right", penalty=1.0).log_odds()
 
-    if_agrees, if_not = _duration_evidence(lengths, entries, pairs.where(names.log_odds() < 0))
-    evidence = F.when(F.col("agrees"), if_agrees).when(~F.col("agrees"), if_not).otherwise(0.0)
-    scored = pairs.select("ask", "entry", (-sigmoid(names.log_odds() + evidence)).alias("doubt"))
-    best = least_per_key(scored.where(-F.col("doubt") >= least_probability), ["ask"], ["doubt", "entry"])
+    exact = logged.join(listed.groupBy(*SONG).agg(F.min("duration").alias("listed")), list(SONG))
+    evidence = _duration_evidence(exact.withColumn("fit", _fit("duration", "listed")), pairs.where(names < 0))
+    scored = pairs.withColumn("probability", sigmoid(names + evidence)).withColumn("doubt", 1 - F.col("probability"))
+    likely = scored.where(F.col("probability") >= least_probability)
+    best = least_per_key(likely, ["ask"], ["doubt", "edits", "entry", "probability"])
     return best.select(
         "ask.artist",
         "ask.song",
@@ -55,35 +57,49 @@ def learned_matches(logs: DataFrame, catalog: DataFrame, least_probability: floa
         "entry.artist_id",
         F.col("entry.artist").alias("artist_name"),
         F.col("entry.song").alias("title"),
-        (-F.col("doubt")).alias("probability"),
+        "probability",
     )
 
 
-def _with_usual_length(lengths: DataFrame) -> DataFrame:
-    usual = F.max(F.when(present("seconds"), F.struct("count", "seconds")))["seconds"]
-    return lengths.groupBy(*SONG).agg(F.sum("count").alias("plays"), usual.alias("seconds"))
+def _logged_songs(logs: DataFrame) -> DataFrame:
+    """Each logged artist and song with its plays and, as ``duration``, its most frequent positive length."""
+    length = F.when(F.col("length") > 0, F.col("length")).alias("length")
+    lengths = logs.where(present(*SONG)).groupBy(*SONG, length).count()
+    usual = F.max(F.when(present("length"), F.struct("count", "length")))["length"]
+    return lengths.groupBy(*SONG).agg(F.sum("count").alias("plays"), usual.alias("duration"))
 
 
 def _described(songs: DataFrame, name: str) -> DataFrame:
-    """One struct per song, with its names in plain form and stripped to their core."""
-    plain_names = songs.withColumns({"credit": plain("artist"), "title": plain("song")})
-    cores = plain_names.withColumns({"core_artist": without_guests("credit"), "core_title": without_version("title")})
-    return cores.select(F.struct("*").alias(name))
+    """One struct per song, which also holds its names stripped to their core."""
+    cores = {"core_artist": without_guests(plain("artist")), "core_title": without_version(plain("song"))}
+    return songs.withColumns(cores).select(F.struct("*").alias(name))
 
 
-def _candidates(asks: DataFrame, entries: DataFrame) -> DataFrame:
-    cores = {side: (f"{side}.core_artist", f"{side}.core_title") for side in ("ask", "entry")}
-    near = edit_distance_join(asks, cores["ask"], entries, cores["entry"], MOST_EDITS).drop("distance")
+def _similar_names(asks: DataFrame, entries: DataFrame) -> DataFrame:
+    """Pairs whose cores are a typo apart at most. Only the distinct cores take part in the search."""
+    cores = {side: (f"{side}_artist", f"{side}_title") for side in ("ask", "entry")}
+    asks, entries = (
+        rows.select(side, f"{side}.core_artist", f"{side}.core_title").toDF(side, *cores[side])
+        for rows, side in ((asks, "ask"), (entries, "entry"))
+    )
+    ask_cores, entry_cores = asks.drop("ask").distinct(), entries.drop("entry").distinct()
+    near = materialize(edit_distance_join(ask_cores, cores["ask"], entry_cores, cores["entry"], MOST_EDITS).distinct())
+    return skew_join(entries, skew_join(asks, near, cores["ask"]), cores["entry"]).select("ask", "entry")
+
+
+def _same_lengths(asks: DataFrame, entries: DataFrame) -> DataFrame:
+    """Pairs that agree in one core and, to the millisecond, in length."""
     timed_asks, timed_entries = (
-        _by_core(rows, side).withColumn("millis", F.rint(F.col(f"{side}.seconds") * 1000))
+        _by_core(rows, side).withColumn("millis", F.rint(F.col(f"{side}.duration") * 1000))
         for rows, side in ((asks, "ask"), (entries, "entry"))
     )
-    return near.unionByName(skew_join(timed_asks, timed_entries, ["field", "core", "millis"]).select("ask", "entry"))
+    return skew_join(timed_asks, timed_entries, ["field", "core", "millis"]).select("ask", "entry")
 
 
 def _rivals(asks: DataFrame, entries: DataFrame) -> DataFrame:
     """Near misses to learn from: for each ask, one arbitrary song by its artist and one with its title."""
-    one_each = _by_core(entries, "entry").groupBy("field", "core").agg(F.min_by("entry", F.xxhash64("entry")).alias("entry"))
+    arbitrary = F.min_by("entry", F.xxhash64("entry")).alias("entry")
+    one_each = _by_core(entries, "entry").groupBy("field", "core").agg(arbitrary)
     return skew_join(_by_core(asks, "ask"), one_each, ["field", "core"]).select("ask", "entry")
 
 
@@ -91,23 +107,39 @@ def _by_core(rows: DataFrame, side: str) -> DataFrame:
     return rows.select(side, F.posexplode(F.array(f"{side}.core_artist", f"{side}.core_title")).alias("field", "core"))
 
 
-def _name_features() -> dict[str, Column]:
-    def likeness(field: str) -> Column:
-        mine, theirs = F.col(f"ask.{field}"), F.col(f"entry.{field}")
-        return 1 - F.levenshtein(mine, theirs) / F.greatest(F.length(mine), F.length(theirs), F.lit(1))
-
-    features = {f"{field}_likeness": likeness(field) for field in ("credit", "title", "core_artist", "core_title")}
-    return features | {"weaker_likeness": F.least(likeness("core_artist"), likeness("core_title"))}
-
-
-def _duration_evidence(lengths: DataFrame, entries: DataFrame, unlike: DataFrame) -> tuple[float, float]:
-    """The log likelihood ratios of an agreeing and of a differing duration.
-
-    How often durations agree is measured on exactly matched songs, and on pairs whose names are unlike.
-    """
-    durations = entries.groupBy("entry.artist", "entry.song").agg(F.min("entry.seconds").alias("duration"))
-    matched = _with_usual_length(lengths).join(durations, list(SONG))
-    matched = matched.withColumn("agrees", F.abs(F.col("seconds") - F.col("duration")) < _SAME_SECONDS)
-    rate = (F.count_if("agrees") + 1) / (F.count("agrees") + 2)
-    if_right, if_wrong = (rows.agg(rate).first()[0] for rows in (matched, unlike))
-    return math.log(if_right / if_wrong), math.log((1 - if_right) / (1 - if_wrong))
+def _compared(pairs: DataFrame) -> DataFrame:
+    """Add the features of the cores, the ``fit`` of the duration, and the full names' ``edits``, to break ties."""
+    ask_words, entry_words = (
+        F.array_distinct(F.split(F.concat_ws(" ", f"{side}.core_artist", f"{side}.core_title"), " "))
+        for side in ("ask", "entry")
+    )
+    shared_words = F.size(F.array_intersect(ask_words, entry_words))
+    measures = {
+        "artist_likeness": _likeness("core_artist"),
+        "title_likeness": _likeness("core_title"),
+        "word_overlap": shared_words / F.least(F.size(ask_words), F.size(entry_words)),
+        "fit": _fit("ask.duration", "entry.duration"),
+        "edits": F.levenshtein("ask.artist", "entry.artist") + F.levenshtein("ask.song", "entry.song"),
+    }
+    return pairs.withColumns(measures).withColumn("weaker_likeness", F.least("artist_likeness", "title_likeness"))
+
+
+def _likeness(field: str) -> Column:
+    mine, theirs = F.col(f"ask.{field}"), F.col(f"entry.{field}")
+    longer = F.greatest(F.length(mine), F.length(theirs))
+    return F.when(mine == theirs, 1.0).otherwise(1 - F.levenshtein(mine, theirs) / longer)
+
+
+def _fit(played: str, listed: str) -> Column:
+    difference = F.abs(F.col(played) - F.col(listed))
+    return F.coalesce(*(F.when(difference <= most, name) for name, most in _FITS.items()))
+
+
+def _duration_evidence(right: DataFrame, wrong: DataFrame) -> Column:
+    """The log likelihood ratio of a row's ``fit``, from how often it occurs among right and wrong pairs."""
+    shares = [(F.count_if(F.col("fit") == name) + 1) / (F.count("fit") + len(_FITS)) for name in _FITS]
+    if_right, if_wrong = (pairs.agg(*shares).first() for pairs in (right, wrong))
+    ratios = {name: math.log(mine / theirs) for name, mine, theirs in zip(_FITS, if_right, if_wrong)}
+    # Players that round lengths may be absent from the exact matches. Being close never speaks against a song.
+    ratios["close"] = max(ratios["close"], 0.0)
+    return F.coalesce(*(F.when(F.col("fit") == name, ratio) for name, ratio in ratios.items()), F.lit(0.0))

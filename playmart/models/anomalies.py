@@ -38,7 +38,9 @@ class _Normal:
     def terms(self) -> Column:
         """Each feature's part in an account's squared Mahalanobis distance."""
         offsets = [f"(features[{n}] - {mean:.9f}D)" for n, mean in enumerate(self.mean)]
-        pulls = [" + ".join(f"{weight:.9f}D * {offset}" for weight, offset in zip(row, offsets)) for row in self.precision]
+        pulls = [
+            " + ".join(f"{weight:.9f}D * {offset}" for weight, offset in zip(row, offsets)) for row in self.precision
+        ]
         return F.expr(f"array({', '.join(f'{offset} * ({pull})' for offset, pull in zip(offsets, pulls))})")
 
     def scored(self, accounts: DataFrame) -> DataFrame:
@@ -61,7 +63,8 @@ def abnormal_accounts(logs: DataFrame, least_plays: int = 50, sigmas: float = 3.
         normal = _fit(normal.scored(accounts).where(established & (F.col("score") <= _score_at(2.0))))
     flagged = established & (F.col("score") > _score_at(sigmas))
     reason = F.lit(list(FEATURES))[F.array_position("terms", F.array_max("terms")) - 1]
-    return normal.scored(accounts).select("user_id", "plays", "score", flagged.alias("flagged"), F.when(flagged, reason).alias("reason"))
+    verdicts = normal.scored(accounts).withColumns({"flagged": flagged, "reason": F.when(flagged, reason)})
+    return verdicts.select("user_id", "plays", "score", "flagged", "reason")
 
 
 def _features(logs: DataFrame) -> DataFrame:
@@ -72,7 +75,8 @@ def _features(logs: DataFrame) -> DataFrame:
         F.count_distinct("artist").alias("artists"),
         F.max("count").alias("top_song_plays"),
     )
-    stays = plays.select("user_id", "location", floor_div("ts", HOUR_MS).alias("hour"), floor_div("ts", DAY_MS).alias("day"))
+    stays = plays.withColumns({"hour": floor_div("ts", HOUR_MS), "day": floor_div("ts", DAY_MS)})
+    stays = stays.select("user_id", "location", "hour", "day")
     rhythms = stays.distinct().groupBy("user_id").agg(
         F.count_distinct("day").alias("days"),
         F.count_distinct("hour").alias("hours"),

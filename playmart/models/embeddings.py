@@ -27,21 +27,21 @@ def song_vectors(logs: DataFrame, dimensions: int = 32, steps: int = 6) -> DataF
     The dot product of two vectors is the songs' similarity. ``neighbours`` counts the adjacent plays
     that a vector was learned from, and so tells how far to trust it.
     """
-    steps_taken = song_transitions(logs).select(
-        F.array(*SONG).alias("a"), F.array("next_artist", "next_song").alias("b"), "transitions"
-    )
-    pairs = materialize(both_ways(steps_taken, "track", "other").groupBy("track", "other").agg(F.sum("transitions").alias("together")))
-    songs = materialize(pairs.groupBy("track").agg(F.sum("together").alias("neighbours")))
-    others = SkewedKeys(pairs, ["other"])
-    edges = materialize(_edges(pairs, others, songs))
-
-    vectors = songs.select("track", _vector(dimensions, "double(pmod(xxhash64(track, {n}), 2) * 2 - 1)").alias("vector"))
+    moves = song_transitions(logs).withColumns({"a": F.array(*SONG), "b": F.array("next_artist", "next_song")})
+    pairs = moves.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    pairs = materialize(pairs.agg(F.sum("transitions").alias("together")))
+    songs = both_ways(pairs, "track", "other").groupBy("track").agg(F.sum("together").alias("neighbours"))
+    songs = materialize(songs.withColumn("node", F.monotonically_increasing_id()))
+    edges = materialize(_edges(pairs, songs))
+    sources = SkewedKeys(edges, ["node"])
+
+    vectors = songs.select("node", _vector(dimensions, "float(pmod(xxhash64(track, {n}), 2) * 2 - 1)").alias("vector"))
     for _ in range(steps):
-        pulled = others.join(edges, vectors.withColumnRenamed("track", "other"))
-        sums = pulled.groupBy("track").agg(_vector(dimensions, "sum(weight * vector[{n}])").alias("vector"))
-        vectors = materialize(sums.select("track", _unit("vector").alias("vector")))
+        pulled = sources.join(edges, materialize(vectors)).groupBy(F.col("target").alias("node"))
+        sums = pulled.agg(_vector(dimensions, "sum(weight * vector[{n}])").alias("vector"))
+        vectors = sums.select("node", _unit("vector").alias("vector"))
     names = [F.col("track")[index].alias(name) for index, name in enumerate(SONG)]
-    return songs.join(vectors, "track").select(*names, "neighbours", "vector")
+    return songs.join(materialize(vectors), "node").select(*names, "neighbours", "vector")
 
 
 def more_like_this(vectors: DataFrame, artist: str, song: str, count: int = 10) -> DataFrame:
@@ -52,13 +52,15 @@ def more_like_this(vectors: DataFrame, artist: str, song: str, count: int = 10)
     return scored.orderBy(F.desc("similarity"), *SONG).limit(count)
 
 
-def _edges(pairs: DataFrame, others: SkewedKeys, songs: DataFrame) -> DataFrame:
+def _edges(pairs: DataFrame, songs: DataFrame) -> DataFrame:
     """Weights by count times pointwise mutual information, so that a hit that follows everything pulls little."""
-    counted = others.join(use_all_cores(pairs), songs.toDF("other", "other_neighbours"))
-    counted = SkewedKeys(pairs, ["track"]).join(counted, songs)
-    by_chance = F.col("neighbours") / songs.agg(F.sum("neighbours")).scalar() * F.col("other_neighbours")
-    weighted = counted.select("track", "other", (F.col("together") * F.log(F.col("together") / by_chance)).alias("weight"))
-    return weighted.where(F.col("weight") > 0).union(songs.select("track", "track", F.lit(_SELF_WEIGHT)))
+    counted = use_all_cores(pairs)
+    for end in ("a", "b"):
+        counted = SkewedKeys(pairs, [end]).join(counted, songs.toDF(end, f"neighbours_{end}", f"node_{end}"))
+    by_chance = F.col("neighbours_a") / songs.agg(F.sum("neighbours")).scalar() * F.col("neighbours_b")
+    weight = F.col("together") * F.log(F.col("together") / by_chance)
+    links = counted.select("node_a", "node_b", weight).toDF("a", "b", "weight").where(F.col("weight") > 0)
+    return both_ways(links, "node", "target").union(songs.select("node", "node", F.lit(_SELF_WEIGHT)))
 
 
 def _vector(dimensions: int, element: str) -> Column:

@@ -31,15 +31,19 @@ def hourly_forecast(logs: DataFrame, cut: date) -> DataFrame:
     plays = logs.where(present("artist", "location") & (F.col("ts") < cut_ms + WEEK_MS))
     hourly = materialize(plays.groupBy("location", floor_div(F.col("ts") - cut_ms, HOUR_MS).alias("hour")).count())
     past = hourly.where(hour < 0).withColumns(clock | {"weeks_back": -floor_div(hour, WEEK_HOURS)})
-    common_hours, common_days, weeks = past.agg(_shares("hour_of_day", 24), _shares("day_of_week", 7), F.max("weeks_back")).first()
+    common = past.agg(_shares("hour_of_day", 24), _shares("day_of_week", 7), F.max("weeks_back"))
+    common_hours, common_days, weeks = common.first()
 
     weight = F.pow(F.lit(_DECAY), F.col("weeks_back") - 1) * (1 - _DECAY) / (1 - _DECAY ** (weeks or 1))
     locations = past.groupBy("location").agg(
-        F.sum(F.col("count") * weight).alias("volume"), F.sum("count").alias("seen"), _totals("hour_of_day", 24).alias("by_hour")
+        F.sum(F.col("count") * weight).alias("volume"),
+        F.sum("count").alias("seen"),
+        _totals("hour_of_day", 24).alias("by_hour"),
     )
     hours = locations.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1)))).withColumns(clock)
     of_day = F.col("hour_of_day")
-    hour_share = (F.col("by_hour")[of_day] + _RHYTHM_PRIOR * F.lit(common_hours)[of_day]) / (F.col("seen") + _RHYTHM_PRIOR)
+    borrowed = _RHYTHM_PRIOR * F.lit(common_hours)[of_day]
+    hour_share = (F.col("by_hour")[of_day] + borrowed) / (F.col("seen") + _RHYTHM_PRIOR)
     forecast = F.col("volume") * F.lit(common_days)[F.col("day_of_week")] * hour_share
     return (
         hours.select("location", "hour", forecast.alias("forecast"))

@@ -46,5 +46,6 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, penal
         return LogisticModel(math.log((positives + 1) / (rows - positives + 1)), {})
     estimator = LogisticRegression(regParam=penalty / rows, tol=1e-5)
     fitted = estimator.fit(training.withColumn("features", array_to_vector("features")))
-    intercept, *weights = (round(float(value), _COEFFICIENT_DIGITS) for value in (fitted.intercept, *fitted.coefficients))
+    coefficients = (fitted.intercept, *fitted.coefficients)
+    intercept, *weights = (round(float(value), _COEFFICIENT_DIGITS) for value in coefficients)
     return LogisticModel(intercept, dict(zip(features, weights)))

@@ -20,7 +20,13 @@ from playmart.scratch import materialize
 PERIOD_DAYS = 28
 # How many days before the real cut each training cut lies. None may be less than a period.
 _TRAINING_LAGS = (28, 42, 56)
-_PAGES = {"likes": "Like", "dislikes": "Dislike", "plans": "Plans", "checkouts": "Checkout", "closings": "Close Account"}
+_PAGES = {
+    "likes": "Like",
+    "dislikes": "Dislike",
+    "plans": "Plans",
+    "checkouts": "Checkout",
+    "closings": "Close Account",
+}
 
 
 def churn_probabilities(logs: DataFrame, cut: date) -> DataFrame:
@@ -39,7 +45,8 @@ def upgrade_probabilities(logs: DataFrame, cut: date) -> DataFrame:
 def _snapshots(logs: DataFrame, cut: date) -> DataFrame:
     """Per user and cut: counts over the period before it and outcomes of the one after. ``lag`` 0 is the real cut."""
     cut_ms = midnight_ms(cut)
-    needed = F.col("ts").between(cut_ms - (max(_TRAINING_LAGS) + PERIOD_DAYS) * DAY_MS, cut_ms + PERIOD_DAYS * DAY_MS - 1)
+    first_ms = cut_ms - (max(_TRAINING_LAGS) + PERIOD_DAYS) * DAY_MS
+    needed = F.col("ts").between(first_ms, cut_ms + PERIOD_DAYS * DAY_MS - 1)
     counted = {"events": F.lit(True), "free": F.col("level") == "free", "paid": is_paid()}
     counted |= {name: F.col("page") == page for name, page in _PAGES.items()}
     daily = (
@@ -48,7 +55,8 @@ def _snapshots(logs: DataFrame, cut: date) -> DataFrame:
         .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
     )
     day = F.col("day") + F.col("lag")
-    around = daily.withColumn("lag", F.explode(F.lit([0, *_TRAINING_LAGS]))).where(day.between(-PERIOD_DAYS, PERIOD_DAYS - 1))
+    per_cut = daily.withColumn("lag", F.explode(F.lit([0, *_TRAINING_LAGS])))
+    around = per_cut.where(day.between(-PERIOD_DAYS, PERIOD_DAYS - 1))
     snapshots = around.groupBy("user_id", "lag").agg(
         *(F.sum(F.when(day < 0, F.col(name))).alias(name) for name in counted),
         F.count_if(day < 0).alias("active_days"),

@@ -53,18 +53,20 @@ def _affinities(members: DataFrame, neighbours: int) -> DataFrame:
 
 
 def _popular_offers(heard: DataFrame, learned: DataFrame, count: int) -> DataFrame:
-    """Enough popular artists to fill each short list: whoever heard n artists lacks ``count`` of the first n + ``count``."""
+    """Enough popular artists to fill each short list. For a user who heard n, the first n + ``count`` suffice."""
     taken = union_all([heard, learned])
     users = taken.groupBy("user_id").agg(F.count("score").alias("offers"), (F.count("liking") + count).alias("depth"))
     firsts = F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW)))
     stretches = users.where(F.col("offers") < count).withColumn("first", firsts).repartition("user_id", "first")
     ranks = F.explode(F.sequence("first", F.least("depth", F.col("first") + _RANKS_PER_ROW - 1)))
-    popular = skew_join(stretches.select("user_id", ranks.alias("rank")), materialize(_popularity_ranks(heard)), ["rank"])
+    wanted = stretches.select("user_id", ranks.alias("rank"))
+    popular = skew_join(wanted, materialize(_popularity_ranks(heard)), ["rank"])
     return popular.join(taken, ["user_id", "artist"], "left_anti")
 
 
 def _popularity_ranks(heard: DataFrame) -> DataFrame:
     """Artists numbered from 1 by listeners. Ties are cut by hash, since most artists tie at one listener."""
-    artists = heard.groupBy("artist").agg((-F.count("*")).alias("tier"), F.pmod(F.xxhash64("artist"), F.lit(64)).alias("lot"))
+    artists = heard.groupBy("artist").agg((-F.count("*")).alias("tier"))
+    artists = artists.withColumn("lot", F.pmod(F.xxhash64("artist"), F.lit(64)))
     in_order = SlicedWindow([], ["tier", "lot", "artist"], F.struct("tier", "lot"))
     return in_order.with_running_sums(artists, rank=F.lit(1)).select("artist", "rank")

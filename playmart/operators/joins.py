@@ -16,18 +16,23 @@ _SAMPLE_SHARE = 0.01
 _LEAST_SAMPLED_ROWS = 10
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows' estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(rows: DataFrame, fan_out: int = 1) -> bool:
+    """Whether the rows' estimated size, times ``fan_out``, is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) * fan_out <= limit
 
 
 class SkewedKeys:
-    """The join keys of a large table. Its hot keys are looked for once, when a join first needs them."""
+    """The join keys of a large table. Its hot keys are looked for once, when a join first needs them.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    Args:
+        fan_out: How many times an ``explode`` multiplied ``rows``, which Spark's size estimate overlooks.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], fan_out: int = 1):
         self._rows = rows
         self._keys = list(keys)
+        self._fan_out = fan_out
 
     def join(self, large: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
         """Inner, left, semi or anti join of ``large``, whose keys are distributed like these, to ``other``.
@@ -48,7 +53,7 @@ class SkewedKeys:
     @cached_property
     def _hot(self) -> DataFrame | None:
         """Keys that hold over half a task's fair share: fewer than two per shuffle partition."""
-        if fits_broadcast(self._rows):
+        if fits_broadcast(self._rows, self._fan_out):
             return None
         sample = self._rows.select(F.xxhash64(*self._keys).alias("_key")).sample(_SAMPLE_SHARE, seed=0)
         counts = sample.groupBy("_key").count()

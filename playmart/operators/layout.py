@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SPLIT_BYTES = 128 * 1024 * 1024
+# Spark cuts no file into splits smaller than this.
+_SPLIT_BYTES = 4 * 1024 * 1024
 _LEAST_TASK_BYTES = 128 * 1024
-# monotonically_increasing_id keeps the row's position within its task in this many low bits.
-_POSITION_BITS = 33
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -30,16 +28,19 @@ def even(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
+def useful_tasks(rows: DataFrame) -> int:
+    """How many of the cluster's cores the rows can keep busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(cores, estimated_bytes(rows) // _LEAST_TASK_BYTES + 1)
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread an input that is too small to fill the cluster, ahead of costly work on each row.
 
     An input with a file split for every core is returned as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows)
-    if not _LEAST_TASK_BYTES < size < cores * _SPLIT_BYTES:
-        return rows
-    return rows.repartition(min(cores, math.ceil(size / _LEAST_TASK_BYTES)))
+    tasks = useful_tasks(rows)
+    return rows.repartition(tasks) if tasks > 1 and estimated_bytes(rows) < tasks * _SPLIT_BYTES else rows
 
 
 def sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -55,15 +56,3 @@ def sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 def disjoint_ranges(rows: DataFrame, order: Sequence[str], partitions: int) -> DataFrame:
     """Sorted partitions that hold consecutive ranges and share no value."""
     return rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-
-
-def unique_number(first: int, tasks: int) -> Column:
-    """A number from ``first`` up that no other row of a stage of at most ``tasks`` tasks gets.
-
-    Tasks take turns, so the numbers stay nearly dense and appends cannot use up the range. Use it after
-    the last shuffle of a write: a repeated task then renumbers only rows that it also rewrites.
-    """
-    position = F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1)
-    task = F.spark_partition_id()
-    turn = F.when(task < tasks, task).otherwise(F.raise_error(F.lit(f"More than {tasks} tasks generate keys")))
-    return position * tasks + turn + first

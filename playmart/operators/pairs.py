@@ -71,7 +71,8 @@ class Baskets:
         copies = members.withColumn("own", F.pmod(F.xxhash64("item"), blocks))
         copies = copies.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         own, other = F.col("own"), F.col("other")
-        tiles = copies.groupBy(*self._basket, F.least(own, other).alias("low"), F.greatest(own, other).alias("high")).agg(
+        copies = copies.withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
+        tiles = copies.groupBy(*self._basket, "low", "high").agg(
             F.collect_list(F.when(own <= other, F.col("item"))).alias("lefts"),
             F.collect_list(F.when(own >= other, F.col("item"))).alias("rights"),
         )

@@ -14,6 +14,10 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _INCLUDE = re.compile(r"\$(\w+)(?:\(([\w=, ]+)\))?")
 
 
+def has_plain_sql(name: str) -> bool:
+    return name in _FILES
+
+
 def plain_sql(name: str) -> str:
     """The complete statement of that name."""
     return _INCLUDE.sub(_included, _FILES[name].read_text(encoding="utf-8"))

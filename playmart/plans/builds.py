@@ -13,7 +13,7 @@ from playmart.functions.events import is_complete_play, is_play
 from playmart.functions.timeparts import utc_date
 from playmart.operators.joins import skew_join
 from playmart.plans import star
-from playmart.schemas import REJECTED_PLAYS, SONGPLAYS, TIME
+from playmart.schemas import REJECTED_PLAYS, SONGPLAYS, STAGING_LOGS, TIME
 from playmart.warehouse import Warehouse, draft_of
 
 log = logging.getLogger(__name__)
@@ -49,26 +49,36 @@ def insert_clean_months(warehouse: Warehouse, logs: DataFrame, catalog: DataFram
     """Append plays to the fact in monthly batches, each all or nothing, and report on every batch.
 
     A single play without time or user refuses its batch; plays without a time form batch ``unknown``.
-    Batches are audited before any is written, so a refused one costs no join and no write. The audit
-    is stored as ``fact_batches``, where ``refused_for`` names the required columns that held a null.
+    Batches are audited before any is written, so a refused one costs no join, and all accepted ones go
+    in with one guarded write, each as a load of its own. The audit is stored as ``fact_batches``, where
+    ``refused_for`` names the required columns that held a null.
     """
     month = F.substring(utc_date("ts").cast("string"), 1, len("yyyy-mm"))
     plays = logs.where(is_play()).withColumn("batch", F.coalesce(month, F.lit("unknown")))
-    audit = plays.groupBy("batch").agg(
+    last_load = max([0, *warehouse.part_numbers(SONGPLAYS), *warehouse.part_numbers(STAGING_LOGS)])
+    audit = warehouse.store("fact_batches", _audit(plays, last_load))
+
+    accepted = skew_join(plays, audit.where("accepted").select("batch", "load_no"), ["batch"])
+    fact_plays = star.fact_plays(accepted, strict=True, keep=["load_no"])
+    warehouse.insert(SONGPLAYS, star.with_catalog_ids(fact_plays, catalog))
+
+    stored = warehouse.read_numbered(SONGPLAYS).where(F.col("load_no") > last_load)
+    counts = stored.groupBy("load_no").agg(F.count("*").alias("fact_rows"))
+    return audit.join(counts, "load_no", "left").fillna(0, ["fact_rows"]).drop("load_no")
+
+
+def _audit(plays: DataFrame, last_load: int) -> DataFrame:
+    batches = plays.groupBy("batch").agg(
         F.count("*").alias("plays"),
         F.count_if(F.col("ts").isNull()).alias("null_times"),
         F.count_if(F.col("user_id").isNull()).alias("null_users"),
     )
-    faulty = F.concat_ws(",", F.when(F.col("null_times") > 0, "start_time"), F.when(F.col("null_users") > 0, "user_id"))
-    verdict = {"accepted": faulty == "", "refused_for": F.nullif(faulty, F.lit(""))}
-    audit = warehouse.store("fact_batches", audit.withColumns(verdict))
-
-    accepted = skew_join(plays, audit.where("accepted").select("batch"), ["batch"], "left_semi")
-    warehouse.insert(SONGPLAYS, star.songplays(accepted, catalog, strict=True))
-
-    stored_month = F.substring(F.col("start_time").cast("date").cast("string"), 1, len("yyyy-mm"))
-    stored = warehouse.read(SONGPLAYS).groupBy(stored_month.alias("batch")).agg(F.count("*").alias("fact_rows"))
-    return audit.join(stored, "batch", "left").fillna(0, ["fact_rows"])
+    nulls = {"start_time": F.col("null_times"), "user_id": F.col("null_users")}
+    faulty = F.concat_ws(",", *(F.when(count > 0, column) for column, count in nulls.items()))
+    # This window sees one row per calendar month.
+    load_no = last_load + F.row_number().over(Window.orderBy("batch"))
+    verdict = {"accepted": faulty == "", "refused_for": F.nullif(faulty, F.lit("")), "load_no": load_no}
+    return batches.withColumns(verdict)
 
 
 def write_fact_in_time_ranges(

@@ -40,7 +40,7 @@ def wide_plays(fact: DataFrame, users: DataFrame, songs: DataFrame, artists: Dat
     Dimension keys repeat, so each is first reduced to its least variant. The time dimension is a
     function of ``start_time``, so its columns are computed rather than joined.
     """
-    artists = artists.select("artist_id", F.col("name").alias("artist_name"), F.col("location").alias("artist_location"))
+    artists = artists.withColumnsRenamed({"name": "artist_name", "location": "artist_location"})
     variants = {
         "user_id": least_per_key(users, ["user_id"], ["first_name", "last_name", "gender"]),
         "song_id": least_per_key(songs, ["song_id"], ["title", "year"]).withColumnRenamed("year", "release_year"),

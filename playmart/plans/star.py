@@ -6,6 +6,8 @@ and the fact looks plays up in the raw catalog, so a song listed twice doubles i
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,20 +55,25 @@ def listing_counts(catalog: DataFrame) -> DataFrame:
     return listings(catalog).groupBy(*SONG).agg(F.count("*").alias("matches"))
 
 
-def fact_plays(logs: DataFrame, strict: bool = False) -> DataFrame:
-    """The fact's columns that come from a play, with its artist and song.
+def fact_plays(logs: DataFrame, strict: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """The fact's columns that come from a play, with its artist and song and any columns to ``keep``.
 
     Plays without a time or user are left out, unless ``strict``: then they stay, and fail the write.
     """
     plays = logs.where(is_play() if strict else is_complete_play())
     return plays.select(
-        wall_time("ts").alias("start_time"), "user_id", "level", "session_id", "location", "user_agent", *SONG
+        wall_time("ts").alias("start_time"), "user_id", "level", "session_id", "location", "user_agent", *SONG, *keep
     )
 
 
+def with_catalog_ids(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Replace artist and song by ids: each play once per exactly matching record, or once with null ids."""
+    return skew_join(plays, listings(catalog, "song_id", "artist_id"), SONG, "left").drop(*SONG)
+
+
 def songplays(logs: DataFrame, catalog: DataFrame, strict: bool = False) -> DataFrame:
-    """The fact before it has its key: each play once per matching catalog record, or once with null ids."""
-    return skew_join(fact_plays(logs, strict), listings(catalog, "song_id", "artist_id"), SONG, "left").drop(*SONG)
+    """The play fact. It gets its key when it is written."""
+    return with_catalog_ids(fact_plays(logs, strict), catalog)
 
 
 def rejected_plays(logs: DataFrame) -> DataFrame:

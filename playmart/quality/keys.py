@@ -20,7 +20,10 @@ def _repeated_keys(table: Table, rows: DataFrame) -> DataFrame:
     names = [F.when(_varies(name), name) for name in sorted(table.columns) if name != table.key]
     keys = rows.groupBy(table.key).agg(F.count("*").alias("row_count"), F.concat_ws(",", *names).alias("differing"))
     return keys.where(F.col("row_count") > 1).select(
-        F.lit(table.name).alias("table_name"), F.col(table.key).cast("string").alias("key_value"), "row_count", "differing"
+        F.lit(table.name).alias("table_name"),
+        F.col(table.key).cast("string").alias("key_value"),
+        "row_count",
+        "differing",
     )
 
 

@@ -48,4 +48,5 @@ def _cell(position: int, name: str, kind: str) -> Column:
 def _column_list(rows: DataFrame) -> DataFrame:
     """One row per column, so that those of an empty table are profiled too."""
     kinds = F.create_map(*(F.lit(text) for column in rows.dtypes for text in column))
-    return rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(kinds).alias("position", "column_name", "kind"))
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    return one_row.select(F.posexplode(kinds).alias("position", "column_name", "kind"))

@@ -57,7 +57,8 @@ def _streaks(plays: DataFrame) -> DataFrame:
     days = plays.select("user_id", utc_date("ts").alias("day")).distinct()
     # Consecutive days keep the same distance to their rank.
     run = F.unix_date("day") - F.row_number().over(Window.partitionBy("user_id").orderBy("day"))
-    runs = days.withColumn("run", run).groupBy("user_id", "run").agg(F.count("*").alias("days"), F.min("day").alias("start"))
+    runs = days.withColumn("run", run).groupBy("user_id", "run")
+    runs = runs.agg(F.count("*").alias("days"), F.min("day").alias("start"))
     return runs.groupBy("user_id").agg(
         F.sum("days").cast("int").alias("active_days"),
         F.max("days").cast("int").alias("longest_streak"),
@@ -79,7 +80,9 @@ def active_users(logs: DataFrame) -> DataFrame:
         F.least(F.datediff(F.lead("day").over(by_user), "day"), F.lit(longest)).alias("pause"),
         F.lag("day").over(by_user).isNull().alias("is_first"),
     )
-    counts = materialize(visits.groupBy("day", "pause").agg(F.count("*").alias("users"), F.count_if("is_first").alias("new")))
+    counts = materialize(
+        visits.groupBy("day", "pause").agg(F.count("*").alias("users"), F.count_if("is_first").alias("new"))
+    )
     age = F.col("age")
     totals = (
         counts.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("pause") - 1)))
@@ -134,7 +137,8 @@ def weekly_retention(logs: DataFrame) -> DataFrame:
         .groupBy("user_id", F.when(is_play(), week_start("ts")).alias("active_week"))
         .agg(F.min("registration").alias("registration"))
     )
-    users = weeks.where(present("registration")).groupBy("user_id").agg(week_start(F.min("registration")).alias("cohort_week"))
+    cohort_week = week_start(F.min("registration")).alias("cohort_week")
+    users = weeks.where(present("registration")).groupBy("user_id").agg(cohort_week)
     sizes = users.groupBy("cohort_week").agg(F.count("*").alias("cohort_size"))
     active = (
         weeks.join(users, "user_id")
@@ -153,7 +157,8 @@ def weekly_upgrade_funnel(logs: DataFrame, within_ms: int = FUNNEL_MS) -> DataFr
     for page, after, stage in (("Checkout", "viewed", "checked_out"), ("Upgrade", "checked_out", "upgraded")):
         users = materialize(users)
         visits = events.where(F.col("page") == page).select("user_id", "ts")
-        in_time = skew_join(visits, users, ["user_id"]).where(F.col("ts").between(F.col(after), F.col("viewed") + within_ms))
+        deadline = F.col("viewed") + within_ms
+        in_time = skew_join(visits, users, ["user_id"]).where(F.col("ts").between(F.col(after), deadline))
         users = users.join(in_time.groupBy("user_id").agg(F.min("ts").alias(stage)), "user_id", "left")
     return users.groupBy(week_start("viewed").alias("week_start")).agg(
         *(F.count(stage).alias(stage) for stage in ("viewed", "checked_out", "upgraded")),

@@ -45,9 +45,10 @@ def weekday_hours(fact: DataFrame) -> DataFrame:
         F.count_if(is_paid()).alias("paid_count"),
         F.count_distinct("user_id").alias("listeners"),
     )
-    hours = fact.sparkSession.range(7 * 24, numPartitions=1).selectExpr("int(id div 24) AS weekday", "int(id % 24) AS hour")
+    week = fact.sparkSession.range(7 * 24, numPartitions=1)
+    hours = week.selectExpr("int(id div 24) AS weekday", "int(id % 24) AS hour").join(used, ["weekday", "hour"], "left")
     day_total = F.sum("play_count").over(Window.partitionBy("weekday"))
-    return hours.join(used, ["weekday", "hour"], "left").fillna(0).withColumn("share_of_day", F.try_divide("play_count", day_total))
+    return hours.fillna(0).withColumn("share_of_day", F.try_divide("play_count", day_total))
 
 
 def weekly_device_errors(logs: DataFrame) -> DataFrame:

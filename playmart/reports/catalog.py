@@ -53,7 +53,8 @@ def decade_coverage(logs: DataFrame, catalog: DataFrame) -> DataFrame:
     songs = identified.groupBy("song_id").agg((year - year % 10).alias("decade"))
     logged = logs.where(present(*SONG)).groupBy(*SONG).count()
     played = skew_join(listings(identified, "song_id").distinct(), logged, SONG)
-    songs = songs.join(played.groupBy("song_id").agg(F.sum("count").alias("each")), "song_id", "left").fillna(0, ["each"])
+    per_song = played.groupBy("song_id").agg(F.sum("count").alias("each"))
+    songs = songs.join(per_song, "song_id", "left").fillna(0, ["each"])
     tiers = songs.groupBy("decade", "each").agg(F.count("*").alias("songs"), F.sum("each").alias("plays"))
 
     decade = Window.partitionBy("decade")

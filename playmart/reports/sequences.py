@@ -41,7 +41,8 @@ def next_songs(logs: DataFrame, count: int = 3) -> DataFrame:
     totals = transitions.groupBy(*SONG).agg(F.sum("transitions").alias("total"))
     best = top_per_group(transitions, SONG, [F.desc("transitions"), "next_artist", "next_song"], count)
     probability = (F.col("transitions") / F.col("total")).alias("probability")
-    return best.join(totals, list(SONG)).select(*SONG, "position", "next_artist", "next_song", "transitions", probability)
+    with_totals = best.join(totals, list(SONG))
+    return with_totals.select(*SONG, "position", "next_artist", "next_song", "transitions", probability)
 
 
 def skip_rates(logs: DataFrame, skip_ms: int = SKIP_MS) -> DataFrame:

@@ -14,7 +14,8 @@ from playmart.scratch import materialize
 
 def session_spans(logs: DataFrame) -> DataFrame:
     """Each session's first and last event time, ``start_ts`` and ``end_ts``."""
-    return logs.where(present(*SESSION, "ts")).groupBy(*SESSION).agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"))
+    sessions = logs.where(present(*SESSION, "ts")).groupBy(*SESSION)
+    return sessions.agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"))
 
 
 def session_table(logs: DataFrame) -> DataFrame:
@@ -64,7 +65,9 @@ def account_overlaps(logs: DataFrame) -> DataFrame:
     with those in its own place; the difference is its conflicts.
     """
     sessions = logs.where(present(*SESSION, "artist", "ts", "location")).groupBy(*SESSION)
-    sessions = sessions.agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.min("location").alias("place"))
+    sessions = sessions.agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.min("location").alias("place")
+    )
     sessions = materialize(sessions.where(F.col("start_ts") < F.col("end_ts")))
 
     everywhere = F.struct(F.lit(1).alias("sign"), F.lit("").alias("place"))

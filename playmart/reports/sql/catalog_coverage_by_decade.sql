@@ -1,5 +1,6 @@
 WITH decades AS (
-    SELECT song_id, min(year) FILTER (year > 0) // 10 * 10 AS decade FROM song_catalog WHERE song_id IS NOT NULL GROUP BY 1
+    SELECT song_id, min(year) FILTER (year > 0) // 10 * 10 AS decade
+    FROM song_catalog WHERE song_id IS NOT NULL GROUP BY song_id
 ), played AS (
     SELECT song_id, count(artist) AS heard
     FROM (SELECT DISTINCT song_id, title, artist_name FROM song_catalog)

@@ -18,10 +18,11 @@ class Table:
         columns: Spark SQL type by column name, in order.
         key: The declared primary key. It may not be null, but repeats are not rejected.
         required: Further columns that may not be null.
-        generated_key: Fill ``key`` with unique numbers on write. Needs a ``sort_key``.
+        generated_key: Rows written without a ``key`` get unique numbers, from 0 and with gaps.
         sort_key: Files hold consecutive ranges of this column, so readers can skip them.
         even: Without a sort key, spread the rows evenly over the files.
         partition_by: Columns whose values name folders.
+        numbered_by: Instead, the name of an extra folder column: the load or batch that wrote a row.
     """
 
     name: str
@@ -32,6 +33,17 @@ class Table:
     sort_key: str | None = None
     even: bool = False
     partition_by: tuple[str, ...] = ()
+    numbered_by: str | None = None
+
+    @property
+    def folders(self) -> tuple[str, ...]:
+        return (self.numbered_by,) if self.numbered_by else tuple(self.partition_by)
+
+    @property
+    def stored_columns(self) -> dict[str, str]:
+        """All columns as the catalog orders them: those that name folders come last."""
+        in_files = {name: kind for name, kind in self.columns.items() if name not in self.folders}
+        return in_files | {name: self.columns.get(name, "int") for name in self.folders}
 
     @property
     def ddl(self) -> str:
@@ -43,9 +55,12 @@ class Table:
     def with_columns(self, **columns: str) -> Table:
         return replace(self, columns={**self.columns, **columns})
 
-    def keeping_keys(self) -> Table:
-        """The table for a rewrite of stored rows, which bring their generated keys along."""
-        return replace(self, generated_key=False)
+    def already_even(self) -> Table:
+        """The table for rows that come evenly spread, as from a scan or a distinct, and need no shuffle."""
+        return replace(self, even=False)
+
+    def numbered(self, column: str) -> Table:
+        return replace(self, numbered_by=column)
 
     def partitioned(self, **columns: str) -> Table:
         return replace(self.with_columns(**columns), partition_by=tuple(columns))
@@ -92,6 +107,7 @@ STAGING_LOGS = Table(
         "user_id": "bigint",
     },
     even=True,
+    numbered_by="load_no",
 )
 
 USERS = Table(
@@ -147,11 +163,12 @@ SONGPLAYS = Table(
     required=("start_time", "user_id"),
     generated_key=True,
     sort_key="start_time",
+    numbered_by="load_no",
 )
 
 WAREHOUSE_TABLES = (STAGING_SONGS, STAGING_LOGS, USERS, SONGS, ARTISTS, TIME, SONGPLAYS)
 
-REJECTED_PLAYS = Table("rejected_plays", {**STAGING_LOGS.columns, "reason": "string"})
+REJECTED_PLAYS = Table("rejected_plays", {**STAGING_LOGS.columns, "reason": "string"}, numbered_by="load_no")
 
 REJECT_COLUMNS = {
     "file_path": "string",

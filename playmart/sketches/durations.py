@@ -18,6 +18,7 @@ def weekly_session_quantiles(logs: DataFrame, percents: Sequence[int] = (50, 90,
     """Per week in which sessions start and per percentile, the length of a session at about that rank."""
     lengths = F.percentile_approx(F.col("end_ts") - F.col("start_ts"), [pct / 100 for pct in percents], _ACCURACY)
     weeks = session_spans(logs).groupBy(week_start("start_ts").alias("week_start"))
-    weeks = weeks.agg(F.count("*").alias("sessions"), F.map_from_arrays(F.lit(list(percents)), lengths).alias("lengths"))
+    by_percent = F.map_from_arrays(F.lit(list(percents)), lengths)
+    weeks = weeks.agg(F.count("*").alias("sessions"), by_percent.alias("lengths"))
     quantiles = weeks.select("*", F.explode("lengths").alias("pct", "duration_ms"))
     return quantiles.select("week_start", "pct", "sessions", "duration_ms")

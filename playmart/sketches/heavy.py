@@ -23,5 +23,9 @@ def monthly_heavy_songs(logs: DataFrame, share: float = 1 / 500) -> DataFrame:
     songs = months.agg(F.count("*").alias("month_plays"), frequent.alias("frequent")).select("*", F.inline("frequent"))
     names = F.from_json("item", "array<string>")
     return songs.where(F.col("count") >= 0.75 * share * F.col("month_plays")).select(
-        "month_start", names[0].alias("artist"), names[1].alias("song"), F.col("count").alias("estimated_plays"), "month_plays"
+        "month_start",
+        names[0].alias("artist"),
+        names[1].alias("song"),
+        F.col("count").alias("estimated_plays"),
+        "month_plays",
     )

@@ -35,7 +35,7 @@ def similar_listeners(logs: DataFrame, threshold: float = 0.5, least_artists: in
         Baskets(buckets, ["bucket"], "user")
         .meetings()
         .where(F.least(size_a, size_b) >= threshold * F.greatest(size_a, size_b))
-        .select(F.col("a.user_id").alias("user_id"), F.col("b.user_id").alias("user_b"), (size_a + size_b).alias("sizes"))
+        .selectExpr("a.user_id", "b.user_id AS user_b", "a.size + b.size AS sizes")
         .distinct()
     )
     of_first = users.join(heard, proposed).withColumnRenamed("user_id", "user_a")
@@ -55,7 +55,8 @@ def _buckets(heard: DataFrame, width: int, bands: int) -> DataFrame:
     """Each user's bucket in every band. A user's rows meet before they are multiplied by the bands."""
     part = F.pmod(F.xxhash64("artist"), F.ceil(F.col("size") / _ARTISTS_PER_TASK))
     together = heard.repartition(shuffle_partitions(heard.sparkSession), "user_id", part)
-    banded = together.withColumn("code", F.xxhash64("artist")).withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    hashed = together.withColumn("code", F.xxhash64("artist"))
+    banded = hashed.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
     least_hashes = [F.min(F.xxhash64("code", F.col("band") * width + row)) for row in range(width)]
     buckets = banded.groupBy("user_id", "size", "band").agg(F.xxhash64(*least_hashes).alias("bucket"))
     return buckets.select("bucket", F.struct("user_id", "size").alias("user"))

@@ -16,9 +16,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.text import sql_string
 from playmart.schemas import DEFAULT_WIDTH, REJECT_COLUMNS, WIDTHS, Table
 from playmart.sources.path_lists import JsonPath, spark_path
 
@@ -27,21 +28,24 @@ _OBJECT_START = r"\A[ \t\r\n]*\{"
 _NOT_BLANK = r"[^ \t\r\n]"
 
 
-def with_json_object(raw: DataFrame) -> DataFrame:
-    """The non-blank rows of ``raw`` with ``record``, their body as a variant; null if it is malformed.
+def parse_bodies(raw: DataFrame) -> DataFrame:
+    """The non-blank rows of ``raw``, parsed for ``value_at``, and whether each is ``malformed``.
 
     Spark's parser stops after the first value. To notice text behind it, the body is parsed inside an
     array, followed by its own hash: the hash is the second element only if the body was one value.
     """
-    seal = F.xxhash64("body").cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), seal, F.lit("]")))
-    one_value = F.try_variant_get("record", "$[1]", "string") == seal
-    one_object = one_value & F.col("body").rlike(_OBJECT_START) & F.is_valid_utf8("body")
-    return (
-        raw.where(F.col("body").rlike(_NOT_BLANK))
-        .withColumn("record", sealed)
-        .withColumn("record", F.when(one_object, F.try_variant_get("record", "$[0]", "variant")))
-    )
+    body = F.col("body")
+    records = raw.where(body.startswith("{") | body.rlike(_NOT_BLANK))
+    records = records.withColumn("seal", F.xxhash64(body).cast("string"))
+    records = records.withColumn("sealed", F.expr("try_parse_json(concat('[', body, ',', seal, ']'))"))
+    one_value = F.try_variant_get("sealed", "$[1]", "string").eqNullSafe(F.col("seal"))
+    is_object = body.startswith("{") | body.rlike(_OBJECT_START)
+    return records.withColumn("malformed", ~(one_value & is_object & F.is_valid_utf8(body)))
+
+
+def value_at(path: JsonPath, kind: str) -> str:
+    """SQL for the value at ``path`` in a row of ``parse_bodies``; null if there is none of that kind."""
+    return f"try_variant_get(sealed, {sql_string(spark_path((0, *path)))}, '{kind}')"
 
 
 def parse_records(raw: DataFrame, table: Table, paths: Sequence[JsonPath]) -> DataFrame:
@@ -50,15 +54,14 @@ def parse_records(raw: DataFrame, table: Table, paths: Sequence[JsonPath]) -> Da
     ``reason`` is null if the record is loadable. Otherwise ``column_name`` is the first faulty column
     (null for a malformed record), and ``body`` keeps the raw text.
     """
-    columns = table.columns
-    texts = [_text_at(path, columns[name]).alias(f"{name}_text") for name, path in zip(columns, paths, strict=True)]
-    malformed = F.col("record").isNull().alias("malformed")
-    extracted = with_json_object(raw).select("file_path", "line_no", "body", malformed, *texts)
-    typed = extracted.selectExpr("*", *(f"{_typed(f'{name}_text', kind)} AS `{name}`" for name, kind in columns.items()))
-    # A generator keeps later filters on the reason from being pushed down, which would repeat the parse.
-    checked = typed.selectExpr("*", f"inline(array({_first_fault(table)}))")
-    rejected_body = F.when(F.col("reason").isNotNull(), F.col("body")).alias("body")
-    return checked.select(*columns, "file_path", "line_no", "column_name", "reason", rejected_body)
+    sources = dict(zip(table.columns, paths, strict=True))
+    texts = [f"{value_at(path, 'string')} AS {name}_text" for name, path in sources.items()]
+    values = [f"{_typed(f'{name}_text', table.columns[name], path)} AS `{name}`" for name, path in sources.items()]
+    typed = parse_bodies(raw).selectExpr("*", *texts).selectExpr("*", *values)
+    checked = typed.selectExpr("*", f"{_first_fault(table)} AS fault")
+    fields = [*table.columns, "fault.column_name", "fault.reason", "if(fault IS NULL, NULL, body) AS body"]
+    # A generator keeps later filters from being pushed down, where each would repeat the parse.
+    return checked.selectExpr("file_path", "line_no", f"inline(array(struct({', '.join(fields)})))")
 
 
 def loadable(parsed: DataFrame, table: Table) -> DataFrame:
@@ -71,38 +74,44 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def _text_at(path: JsonPath, kind: str) -> Column:
-    text = F.try_variant_get("record", spark_path(path), "string")
-    if kind != "string":
-        return text
-    # A variant sorts keys and drops ".0", so the rare value that is not a string is taken from the body.
-    not_string = F.schema_of_variant(F.try_variant_get("record", spark_path(path), "variant")) != "STRING"
-    as_written = F.coalesce(F.get_json_object("body", spark_path(path)), text)
-    return F.when(text.rlike(r"\A[-0-9{\[]"), F.when(not_string, as_written).otherwise(text)).otherwise(text)
+def _typed(text: str, kind: str, path: JsonPath) -> str:
+    """SQL for a text column's value as ``kind``, null if it has none. Cheap tests for the usual case come first."""
+    if kind == "string":
+        return _string(text, path)
+    return _double(text) if kind == "double" else _whole_number(text, kind)
 
 
-def _typed(text: str, kind: str) -> str:
-    """SQL for the value of a text column as ``kind``; null if it is not a number of that kind."""
-    if kind == "string":
-        return text
-    is_number = f"{text} RLIKE r'{_JSON_NUMBER}'"
-    size = f"abs(try_cast({text} AS double))"
-    if kind == "double":
-        return f"CASE WHEN {is_number} AND {size} < double('inf') THEN try_cast({text} AS double) END"
-    # A number is whole exactly if the nearest integer has the same significant digits.
+def _string(text: str, path: JsonPath) -> str:
+    """A variant sorts keys and drops ".0", so the rare number, array or object is taken from the body."""
+    return f"""CASE
+        WHEN {text} IS NOT NULL AND ({text} < ':' OR startswith({text}, '[') OR startswith({text}, '{{'))
+            AND schema_of_variant({value_at(path, "variant")}) != 'STRING'
+            THEN coalesce(get_json_object(body, {sql_string(spark_path(path))}), {text})
+        ELSE {text}
+    END"""
+
+
+def _double(text: str) -> str:
+    value = f"try_cast({text} AS double)"
+    return f"CASE WHEN {text} RLIKE r'{_JSON_NUMBER}' AND abs({value}) < double('inf') THEN {value} END"
+
+
+def _whole_number(text: str, kind: str) -> str:
+    """A number with a point or exponent is whole exactly if the nearest integer has the same significant digits."""
     nearest = f"try_cast({text} AS decimal(20, 0))"
     digits = f"trim(BOTH '0' FROM regexp_replace({text}, '[-.]|[eE].*', ''))"
     return f"""CASE
-        WHEN NOT {is_number} THEN NULL
-        WHEN {text} NOT RLIKE '[.eE]' THEN try_cast({text} AS {kind})
+        WHEN {text} IS NULL OR {text} = '' THEN NULL
+        WHEN string(try_cast({text} AS {kind})) = {text} THEN try_cast({text} AS {kind})
+        WHEN {text} NOT RLIKE r'{_JSON_NUMBER}' THEN NULL
         WHEN {digits} = '' THEN 0
-        WHEN {size} BETWEEN 1 AND 1e19 AND {digits} = trim(BOTH '-0' FROM string({nearest}))
+        WHEN abs(try_cast({text} AS double)) BETWEEN 1 AND 1e19 AND {digits} = trim(BOTH '-0' FROM string({nearest}))
             THEN try_cast({nearest} AS {kind})
     END"""
 
 
 def _first_fault(table: Table) -> str:
-    """SQL for the ``column_name`` and ``reason`` of a typed record's first fault."""
+    """SQL for the ``column_name`` and ``reason`` of a typed record's first fault, null if it has none."""
     checks = [("malformed", "NULL", "malformed")]
     for name, kind in table.columns.items():
         if kind == "string":
@@ -113,4 +122,4 @@ def _first_fault(table: Table) -> str:
         f"WHEN {failed} THEN named_struct('column_name', {column}, 'reason', '{reason}')"
         for failed, column, reason in checks
     )
-    return f"CASE {cases} ELSE named_struct('column_name', NULL, 'reason', NULL) END"
+    return f"CASE {cases} END"

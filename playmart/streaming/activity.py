@@ -20,7 +20,7 @@ SLIDE_MS = 15 * MINUTE_MS
 
 _COUNTS = {"events": "bigint", "plays": "bigint", "errors": "bigint"}
 HOURLY_ACTIVITY = Table("hourly_activity", {"window_start": "timestamp_ntz", **_COUNTS, "listeners": "bigint"})
-_QUARTERS = Table("activity_quarters", {"quarter_ms": "bigint", "listener": "bigint", **_COUNTS}, sort_key="quarter_ms")
+_QUARTERS = Table("activity_quarters", {"quarter_ms": "bigint", "user_id": "bigint", **_COUNTS}, sort_key="quarter_ms")
 
 
 def start_hourly_activity(warehouse: Warehouse, events: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -44,7 +44,7 @@ def start_hourly_activity(warehouse: Warehouse, events: DataFrame, run: StreamRu
 
 def _quarter_counts(events: DataFrame) -> DataFrame:
     quarter = (floor_div("ts", SLIDE_MS) * SLIDE_MS).alias("quarter_ms")
-    return events.groupBy(quarter, F.when(is_play(), F.col("user_id")).alias("listener")).agg(
+    return events.groupBy(quarter, F.when(is_play(), F.col("user_id")).alias("user_id")).agg(
         F.count("*").alias("events"), F.count_if(is_play()).alias("plays"), F.count_if(is_error()).alias("errors")
     )
 
@@ -56,5 +56,5 @@ def _in_windows(quarters: DataFrame) -> DataFrame:
 
 def _window_counts(quarters: DataFrame) -> DataFrame:
     return quarters.groupBy(wall_time("window_ms").alias("window_start")).agg(
-        *(F.sum(name).alias(name) for name in _COUNTS), F.count_distinct("listener").alias("listeners")
+        *(F.sum(name).alias(name) for name in _COUNTS), F.count_distinct("user_id").alias("listeners")
     )

@@ -29,7 +29,8 @@ def start_daily_charts(warehouse: Warehouse, events: DataFrame, run: StreamRun,
 
     def update(changed: DataFrame, batch_id: int) -> None:
         stored = charts.before(batch_id)
-        contenders = changed.unionByName(stored.drop("position")).groupBy("play_date", *SONG).agg(F.max("plays").alias("plays"))
+        contenders = changed.unionByName(stored.drop("position"))
+        contenders = contenders.groupBy("play_date", *SONG).agg(F.max("plays").alias("plays"))
         ranked = top_per_group(contenders, ["play_date"], [F.desc("plays"), *SONG], size)
         charts.write(ranked.join(stored, stored.columns, "left_anti"), batch_id)
 

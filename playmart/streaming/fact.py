@@ -5,11 +5,10 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.concurrency import run_together
-from playmart.functions.events import is_play
+from playmart.functions.events import is_complete_play, is_play
 from playmart.operators.joins import rows_not_in
 from playmart.operators.pruning import on_days_of
 from playmart.plans import star
@@ -21,21 +20,27 @@ from playmart.warehouse import Warehouse
 
 LIVE_SONGPLAYS = SONGPLAYS.named("live_songplays")
 LIVE_REJECTED_PLAYS = REJECTED_PLAYS.named("live_rejected_plays")
-_SEEN_PLAYS = Table("live_seen_plays", STAGING_LOGS.columns, sort_key="ts")
+_SEEN_PLAYS = Table("live_seen_plays", STAGING_LOGS.columns)
 
 
 def start_songplays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, run: StreamRun) -> StreamingQuery:
     """Append each distinct play to ``live_songplays``, however far apart its copies arrive.
 
-    Remembering every play is too much for a state store, so the plays seen lie in a table sorted by
-    time, of which a batch reads only its own days. Plays without time or user are quarantined.
+    Remembering every play is too much for a state store, so the plays seen lie in a table, of which a
+    batch reads only the files that reach its own days. Plays without time or user are quarantined.
     """
-    fact, quarantine, seen = (AppendTable(warehouse, table) for table in (LIVE_SONGPLAYS, LIVE_REJECTED_PLAYS, _SEEN_PLAYS))
+    fact, seen = AppendTable(warehouse, LIVE_SONGPLAYS), AppendTable(warehouse, _SEEN_PLAYS)
+    quarantine = AppendTable(warehouse, LIVE_REJECTED_PLAYS)
+
+    def accept(batch: DataFrame, batch_id: int) -> None:
+        plays = batch.where(is_complete_play())
+        seen.write(rows_not_in(plays, seen.before(batch_id, on_days_of(plays, "ts"))), batch_id)
+        fact.write(star.songplays(seen.written_by(batch_id), catalog), batch_id)
+
+    def reject(batch: DataFrame, batch_id: int) -> None:
+        quarantine.write(rows_not_in(star.rejected_plays(batch), quarantine.before(batch_id)), batch_id)
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        new = materialize(rows_not_in(batch, seen.before(batch_id, on_days_of(batch, "ts") | F.col("ts").isNull())))
-        contents = {fact: star.songplays(new, catalog), quarantine: star.rejected_plays(new), seen: new}
-        run_together(warehouse.spark, [partial(table.write, rows, batch_id) for table, rows in contents.items()])
+        run_together(warehouse.spark, [partial(step, batch, batch_id) for step in (accept, reject)])
 
     return run.start(events.where(is_play()), extend)

@@ -29,7 +29,9 @@ def watch_folder(spark: SparkSession, log_folder: str, files_per_batch: int = 10
     return with_origin(reader.text(log_folder, lineSep="\n", recursiveFileLookup=True))
 
 
-def start_log_ingest(warehouse: Warehouse, lines: DataFrame, paths: Sequence[JsonPath], run: StreamRun) -> StreamingQuery:
+def start_log_ingest(
+    warehouse: Warehouse, lines: DataFrame, paths: Sequence[JsonPath], run: StreamRun
+) -> StreamingQuery:
     """Append each line, exactly once, to ``live_staging_logs`` or, with the reason, to its quarantine.
 
     ``lines`` comes from ``watch_folder``, or is a stream of an archive's rows.
@@ -39,7 +41,8 @@ def start_log_ingest(warehouse: Warehouse, lines: DataFrame, paths: Sequence[Jso
     def load(batch: DataFrame, batch_id: int) -> None:
         numbered = batch if "line_no" in batch.columns else number_lines(batch)
         contents = staged_contents(parse_records(numbered, STAGING_LOGS, paths), LIVE_LOGS)
-        run_together(warehouse.spark, [partial(targets[table.name].write, rows, batch_id) for table, rows in contents.items()])
+        writes = [partial(targets[table.name].write, rows, batch_id) for table, rows in contents.items()]
+        run_together(warehouse.spark, writes)
 
     return run.start(lines, load)
 
@@ -55,4 +58,5 @@ def ingested_files(warehouse: Warehouse) -> DataFrame:
     )
     rejected = warehouse.read(quarantine_of(LIVE_LOGS)).groupBy("file_path").agg(F.count("*").alias("rejected"))
     counts = ["loaded", "rejected", "plays", "users"]
-    return loaded.join(rejected, "file_path", "full").fillna(0, counts).select("file_path", *counts, "first_ts", "last_ts")
+    files = loaded.join(rejected, "file_path", "full").fillna(0, counts)
+    return files.select("file_path", *counts, "first_ts", "last_ts")

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.operators.layout import useful_tasks
 from playmart.scratch import scratch_path
 
 REPLAY_BATCHES = 3
@@ -65,6 +66,7 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BA
     files = len(table.inputFiles())
     if files < max(batches, 2):
         path = scratch_path(spark, "replay")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / (2 * batches))).parquet(path)
+        rows_per_file = math.ceil(table.count() / (batches * useful_tasks(table)))
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         files = len(spark.read.schema(schema).parquet(path).inputFiles())
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)

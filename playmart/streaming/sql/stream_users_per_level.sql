@@ -1,2 +1,2 @@
-SELECT *, (SELECT count(*) FROM $latest_user_rows AS latest WHERE latest.level IS NOT DISTINCT FROM ever.level) AS current_count
+SELECT *, (SELECT count(*) FROM $latest_user_rows WHERE level IS NOT DISTINCT FROM ever.level) AS current_count
 FROM $users_per_level AS ever

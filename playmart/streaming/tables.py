@@ -22,22 +22,21 @@ class AppendTable:
 
     def __init__(self, warehouse: Warehouse, table: Table):
         self._warehouse = warehouse
-        self._table = table.partitioned(batch_id="bigint")
-        warehouse.recover(self._table)
+        self._table = table.numbered("batch_id")
         warehouse.create(self._table)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        self._warehouse.write_partition(self._table, batch_id, rows)
+        self._warehouse.write_part(self._table, batch_id, rows)
 
     def written_by(self, batch_id: int) -> DataFrame:
-        return self._warehouse.read(self._table).where(F.col("batch_id") == batch_id).drop("batch_id")
+        return self._warehouse.read_part(self._table, batch_id)
 
     def before(self, batch_id: int, where: Column | None = None) -> DataFrame:
         """The table as that batch found it."""
         return self._batches_before(batch_id, where).drop("batch_id")
 
     def _batches_before(self, batch_id: int, where: Column | None) -> DataFrame:
-        rows = self._warehouse.read(self._table).where(F.col("batch_id") < batch_id)
+        rows = self._warehouse.read_numbered(self._table).where(F.col("batch_id") < batch_id)
         return rows if where is None else rows.where(where)
 
 
@@ -52,7 +51,12 @@ class UpsertTable(AppendTable):
     """
 
     def __init__(
-        self, warehouse: Warehouse, table: Table, keys: Sequence[str], live: str = "true", compact_every: int = COMPACT_EVERY
+        self,
+        warehouse: Warehouse,
+        table: Table,
+        keys: Sequence[str],
+        live: str = "true",
+        compact_every: int = COMPACT_EVERY,
     ):
         super().__init__(warehouse, table.named(f"{table.name}_changes"))
         self._compact_every = compact_every
@@ -61,7 +65,7 @@ class UpsertTable(AppendTable):
         warehouse.define_view(table, self._latest.format(changes=warehouse.full_name(self._table)))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        self._warehouse.overwrite_partitions(self._table, rows.withColumn("batch_id", F.lit(batch_id)))
+        super().write(rows, batch_id)
         if batch_id > 0 and batch_id % self._compact_every == 0:
             folded = self.before(batch_id).withColumn("batch_id", F.lit(batch_id - 1))
             newest = self.written_by(batch_id).withColumn("batch_id", F.lit(batch_id))

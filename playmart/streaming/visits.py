@@ -57,7 +57,8 @@ def _changed_visits(pieces: DataFrame, stored: DataFrame) -> DataFrame:
     share = F.struct(F.col("visit_start").alias("start_ts"), "events", "plays", "changed")
     removal = F.struct("start_ts", F.lit(0).alias("events"), F.lit(0).alias("plays"), F.lit(True).alias("changed"))
     absorbed = ~F.col("changed") & (F.col("start_ts") != F.col("visit_start"))
-    entries = spans.select("user_id", "end_ts", F.inline(F.when(absorbed, F.array(share, removal)).otherwise(F.array(share))))
+    effects = F.when(absorbed, F.array(share, removal)).otherwise(F.array(share))
+    entries = spans.select("user_id", "end_ts", F.inline(effects))
     merged = entries.groupBy("user_id", "start_ts").agg(
         F.max("end_ts").alias("end_ts"),
         F.sum("events").alias("events"),

@@ -2,12 +2,13 @@
 
 Parquet tables enforce no constraints and cannot be overwritten safely, so every write here checks
 required columns, and a table is replaced by writing a draft and renaming it. One job writes to a
-table at a time. Files are only ever removed by the catalog, when a table or partition is replaced
-or dropped.
+table at a time. Files are only ever removed by Spark, when a table or partition is replaced or dropped.
 """
 
 from __future__ import annotations
 
+import dataclasses
+import json
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -16,16 +17,18 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
 from playmart.errors import MissingTableError, RequiredValueError
+from playmart.functions.text import sql_string
 from playmart.operators import layout
 from playmart.operators.joins import rows_not_in
 from playmart.schemas import Table
 from playmart.scratch import scratch_path
 
+_DECLARATION_PROPERTY = "playmart.declaration"
 _NULL_MESSAGE = "Required column {} is null"
 _NULL_FAILURE = re.compile(_NULL_MESSAGE.format(r"\w+"))
 
@@ -36,6 +39,7 @@ def draft_of(table: Table) -> Table:
 
 
 def _previous(table: Table) -> Table:
+    """The table under the name it has while its replacement is published."""
     return table.named(f"{table.name}__previous")
 
 
@@ -58,71 +62,86 @@ class Warehouse:
         return f"`{self.database}`.`{table.name}`"
 
     def exists(self, table: Table) -> bool:
-        return self.spark.catalog.tableExists(self.full_name(table))
+        return self._readable_name(table) is not None
+
+    def tables(self) -> list[Table]:
+        """The declarations of all tables that this library has created here, even if only as a draft."""
+        found = {}
+        for listed in self.spark.sql(f"SHOW TABLES IN `{self.database}`").where("NOT isTemporary").collect():
+            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES `{self.database}`.`{listed.tableName}`").collect())
+            if declaration := properties.get(_DECLARATION_PROPERTY):
+                name = re.sub("__(draft|previous)$", "", listed.tableName)
+                found[name] = Table(**json.loads(declaration)).named(name)
+        return list(found.values())
 
     def read(self, table: Table) -> DataFrame:
-        """The table's current rows, with the columns in declared order."""
-        if not self.exists(table):
-            raise MissingTableError(f"Table {self.database}.{table.name} has not been built yet.")
-        self.spark.catalog.refreshTable(self.full_name(table))
-        return self.spark.table(self.full_name(table)).selectExpr(*(f"`{name}`" for name in table.columns))
+        """The table's current rows, with the declared columns in their order."""
+        return self._read(table, list(table.columns))
+
+    def read_numbered(self, table: Table) -> DataFrame:
+        """The rows together with the number of the load or batch that wrote each, if the table keeps one."""
+        return self._read(table, list(table.stored_columns))
+
+    def read_part(self, table: Table, number: int) -> DataFrame:
+        """The rows of one load or batch."""
+        return self.read_numbered(table).where(F.col(table.numbered_by) == number).drop(table.numbered_by)
+
+    def part_numbers(self, table: Table) -> list[int]:
+        """The loads or batches that have rows in the table, ascending. This reads only the catalog."""
+        if not table.numbered_by or not (name := self._readable_name(table)):
+            return []
+        return sorted(int(row[0].partition("=")[2]) for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect())
 
     def create(self, table: Table) -> None:
         """Create the table if it is absent. An existing table keeps its rows."""
-        location = f"LOCATION {_quoted(self.location)}" if self.location else ""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` {location}")
-        statement = f"CREATE TABLE IF NOT EXISTS {self.full_name(table)} ({table.ddl}) USING parquet"
-        if table.partition_by:
-            statement += f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(table.partition_by)})"
-        self.spark.sql(statement)
+        name = self._readable_name(table)
+        if name is None:
+            location = f"LOCATION {sql_string(self.location)}" if self.location else ""
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` {location}")
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.full_name(table)} {_definition(table)}")
+        elif name != self.full_name(table):
+            self._rename(_previous(table), table)
 
     def define_view(self, table: Table, query: str) -> None:
         """Make ``table`` a view of other tables in this database."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(table)} AS {query}")
 
     def drop(self, table: Table) -> None:
-        """Drop the table and its data, if it is present."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(table)} PURGE")
+        """Drop the table and its data, if it is present, with whatever a killed job left of it."""
+        for version in (draft_of(table), _previous(table), table):
+            self._drop(version)
 
     def insert(self, table: Table, rows: DataFrame, files: int | None = None) -> None:
         """Append rows, all or nothing. Values land by column name; columns left out are null.
 
-        Generated keys continue above the highest one stored. With ``files``, a sorted table gets that
-        many new files, which share no value of the sort key.
+        Rows without a load number join the latest load. Generated keys continue above the highest one
+        stored. With ``files``, a sorted table gets that many new files, which share no sort key value.
         """
-        first_key = self._next_key(table)
-        self.create(table)
-        with _naming_null_columns():
-            _prepared(table, rows, first_key, files).write.insertInto(self.full_name(table))
+        latest = max(self.part_numbers(table), default=None)
+        if table.numbered_by and table.numbered_by not in rows.columns:
+            rows = rows.withColumn(table.numbered_by, F.lit(1 if latest is None else latest))
+        self._write(table, _prepared(table, rows, self._next_key(table, latest), files))
 
     def insert_missing(self, table: Table, rows: DataFrame) -> None:
-        """Append those of the distinct ``rows`` that the table does not hold yet."""
+        """Append those of some distinct rows that the table does not hold yet."""
         self.insert(table, rows_not_in(rows, self.read(table)) if self.exists(table) else rows)
 
-    def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions in which ``rows`` fall, and leave the files of all others untouched."""
-        self.create(table)
-        with _naming_null_columns():
-            _prepared(table, rows, self._next_key(table)).write.insertInto(self.full_name(table), overwrite=True)
+    def write_part(self, table: Table, number: int, rows: DataFrame) -> None:
+        """Make ``rows`` the content of one load or batch, so that a repeated write doubles nothing.
 
-    def partition_numbers(self, table: Table) -> list[int]:
-        """The loads or batches in a table partitioned by their number, ascending. Reads only the catalog."""
-        if not self.exists(table):
-            return []
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.full_name(table)}").collect()
-        return sorted(int(row.partition.partition("=")[2]) for row in listed)
+        ``rows`` may read the table's other parts. Generated keys continue above those of lower numbers.
+        """
+        stored = self.part_numbers(table)
+        if number in stored:
+            self.spark.sql(f"ALTER TABLE {self._readable_name(table)} DROP PARTITION ({table.numbered_by} = {number})")
+        earlier = [other for other in stored if other < number]
+        first_key = self._next_key(table, earlier[-1]) if earlier else 0
+        numbered = rows.withColumn(table.numbered_by, F.lit(number))
+        self._write(table, _prepared(table, numbered, first_key), overwrite=True)
 
-    def write_partition(self, table: Table, number: int, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the newest numbered partition, so that a repeated write doubles nothing."""
-        (column,) = table.partition_by
-        self.create(table)
-        with _naming_null_columns():
-            rows.sparkSession.sql(
-                f"INSERT OVERWRITE {self.full_name(table)} PARTITION ({column} = {number:d}) SELECT * FROM {{rows}}",
-                rows=_prepared(table, rows, self._first_key_of_partition(table, number)).drop(column),
-            )
-        # A stream's batches come from a session of their own, whose writes this one does not notice.
-        self.spark.catalog.refreshTable(self.full_name(table))
+    def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
+        """Replace the partitions in which ``rows`` fall, and leave the files of all others untouched."""
+        self._write(table, _prepared(table, rows, self._next_key(table)), overwrite=True)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table, which ``rows`` may read from, and return it as stored."""
@@ -140,87 +159,105 @@ class Warehouse:
 
     @contextmanager
     def drafting(self, tables: Sequence[Table]) -> Iterator[None]:
-        """Publish the drafts of ``tables`` that the block writes, or discard them if it fails."""
-        for table in tables:
-            self.recover(table)
+        """Publish, in order, the drafts of ``tables`` that the block writes, or discard them if it fails."""
+        self._drop_drafts(tables)
         try:
             yield
             self._publish(tables)
         except Exception:
-            for table in tables:
-                self.drop(draft_of(table))
+            self._drop_drafts(tables)
             raise
 
     def write_drafts(self, contents: Mapping[Table, DataFrame]) -> None:
         """Write the drafts of several tables at once, inside a ``drafting`` block."""
         run_together(self.spark, [partial(self.insert, draft_of(table), rows) for table, rows in contents.items()])
 
-    def recover(self, table: Table) -> None:
-        """Clear what a killed job left of an earlier replacement."""
-        self.drop(draft_of(table))
-        if self.exists(_previous(table)):
-            if self.exists(table):
-                self.drop(_previous(table))
-            else:
-                self._rename(_previous(table), table)
+    def _listed(self, table: Table) -> bool:
+        return self.spark.catalog.tableExists(self.full_name(table))
 
-    def _next_key(self, table: Table) -> int:
-        if not table.generated_key or not self.exists(table):
-            return 0
-        return _key_above(table, self.read(table))
+    def _readable_name(self, table: Table) -> str | None:
+        """Between the two renames of a replacement, where a job may also have died, the old table stands in."""
+        return next((self.full_name(version) for version in (table, _previous(table)) if self._listed(version)), None)
 
-    def _first_key_of_partition(self, table: Table, number: int) -> int:
-        """Keys rise from partition to partition, so only the latest earlier one that has rows is read."""
-        if not table.generated_key:
+    def _read(self, table: Table, columns: Sequence[str]) -> DataFrame:
+        if not (name := self._readable_name(table)):
+            raise MissingTableError(f"Table {self.database}.{table.name} has not been built yet.")
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name).selectExpr(*(f"`{column}`" for column in columns))
+
+    def _write(self, table: Table, prepared: DataFrame, overwrite: bool = False) -> None:
+        self.create(table)
+        with _naming_null_columns():
+            prepared.write.insertInto(self.full_name(table), overwrite)
+        if prepared.sparkSession is not self.spark:
+            # A stream's batches come from a session of their own, whose writes this one does not notice.
+            self.spark.catalog.refreshTable(self.full_name(table))
+
+    def _next_key(self, table: Table, latest_part: int | None = None) -> int:
+        """Keys rise from load to load, so the highest is found by reading only the latest."""
+        if not table.generated_key or not self.exists(table):
             return 0
-        earlier = [other for other in reversed(self.partition_numbers(table)) if other < number]
-        keys = (_key_above(table, self.read(table).where(F.col(table.partition_by[0]) == other)) for other in earlier)
-        return next((key for key in keys if key > 0), 0)
+        stored = self.read(table) if latest_part is None else self.read_part(table, latest_part)
+        return stored.agg(F.coalesce(F.max(table.key) + 1, F.lit(0))).first()[0]
 
     def _publish(self, tables: Sequence[Table]) -> None:
-        replaced = [table for table in tables if self.exists(table)]
         with ExitStack() as undo:
             for table in tables:
-                if table in replaced:
+                if self._listed(table):
+                    self._drop(_previous(table))
                     self._rename(table, _previous(table))
                     undo.callback(self._rename, _previous(table), table)
                 self._rename(draft_of(table), table)
                 undo.callback(self._rename, table, draft_of(table))
             undo.pop_all()
-        for table in replaced:
-            self.drop(_previous(table))
+        for table in tables:
+            self._drop(_previous(table))
+
+    def _drop_drafts(self, tables: Sequence[Table]) -> None:
+        for table in tables:
+            self._drop(draft_of(table))
+
+    def _drop(self, table: Table) -> None:
+        if self._listed(table):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(table)} PURGE")
 
     def _rename(self, old: Table, new: Table) -> None:
         self.spark.sql(f"ALTER TABLE {self.full_name(old)} RENAME TO {self.full_name(new)}")
 
 
-def _key_above(table: Table, stored: DataFrame) -> int:
-    return stored.agg(F.coalesce(F.max(table.key) + 1, F.lit(0))).first()[0]
+def _definition(table: Table) -> str:
+    columns = ", ".join(f"`{name}` {kind}" for name, kind in table.stored_columns.items())
+    declaration = sql_string(json.dumps(dataclasses.asdict(table)))
+    clauses = [f"({columns}) USING parquet TBLPROPERTIES ('{_DECLARATION_PROPERTY}' = {declaration})"]
+    if table.folders:
+        clauses.append(f"PARTITIONED BY ({', '.join(table.folders)}) OPTIONS (partitionOverwriteMode 'dynamic')")
+    return " ".join(clauses)
 
 
 def _prepared(table: Table, rows: DataFrame, first_key: int, files: int | None = None) -> DataFrame:
-    """``rows`` checked, laid out and keyed, in the catalog's column order: partition columns last."""
+    """``rows`` checked, laid out and keyed, in the catalog's column order."""
     given = rows.columns
-    settable = [name for name in table.columns if not (table.generated_key and name == table.key)]
-    if unknown := [name for name in given if name not in settable]:
-        raise ValueError(f"Cannot write columns {unknown} to table {table.name}.")
-    rows = rows.select(*(_checked(table, name, F.col(name) if name in given else F.lit(None)) for name in settable))
+    if unknown := [name for name in given if name not in table.stored_columns]:
+        raise ValueError(f"Table {table.name} has no columns {unknown}.")
+    generated = table.key if table.generated_key and table.key not in given else None
+    supplied = [name for name in table.stored_columns if name != generated]
+    rows = rows.selectExpr(*(_checked(table, name, name in given) for name in supplied))
     if table.sort_key:
-        order = [name for name in table.partition_by if name in given and name != table.sort_key] + [table.sort_key]
+        order = [*table.folders, table.sort_key]
         rows = layout.disjoint_ranges(rows, order, files) if files else layout.sorted_ranges(rows, order)
     elif table.even:
         rows = layout.even(rows)
-    if table.generated_key:
-        tasks = files or layout.shuffle_partitions(rows.sparkSession)
-        rows = rows.withColumn(table.key, layout.unique_number(first_key, tasks))
-    ordered = [name for name in table.columns if name not in table.partition_by] + list(table.partition_by)
-    return rows.selectExpr(*(f"`{name}`" for name in ordered))
+    if generated:
+        # Keys are given after the last shuffle, so a repeated task renumbers only rows that it also rewrites.
+        rows = rows.withColumn(generated, F.monotonically_increasing_id() + first_key)
+    return rows.selectExpr(*(f"`{name}`" for name in table.stored_columns))
 
 
-def _checked(table: Table, name: str, value: Column) -> Column:
+def _checked(table: Table, name: str, is_given: bool) -> str:
+    value = f"`{name}`" if is_given else "NULL"
     if name == table.key or name in table.required:
-        value = F.coalesce(value, F.raise_error(F.lit(_NULL_MESSAGE.format(name))))
-    return value.alias(name)
+        value = f"coalesce({value}, raise_error('{_NULL_MESSAGE.format(name)}'))"
+    return f"{value} AS `{name}`"
 
 
 @contextmanager
@@ -233,7 +270,3 @@ def _naming_null_columns() -> Iterator[None]:
         if "USER_RAISED_EXCEPTION" in text and (found := _NULL_FAILURE.search(text)):
             raise RequiredValueError(f"{found.group()}; nothing was written.") from error
         raise
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
