@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from playmart.errors import PlaymartError
+from playmart.maintenance.delivery import apply_delivery
 from playmart.plans.refresh import drop_warehouse_tables, refresh_warehouse
 from playmart.ready_made import ready_made_queries
 from playmart.reports.standard import standard_reports
@@ -35,14 +36,16 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     refresh = commands.add_parser("refresh", help="rebuild the warehouse from raw JSON and show its reports")
-    refresh.add_argument("--songs", required=True, help="folder or archive of song files")
-    refresh.add_argument("--logs", required=True, help="folder or archive of event logs")
-    refresh.add_argument("--paths", required=True, help="path list for the event logs")
     refresh.add_argument("--location", help="folder for the database, if it has to be created")
     refresh.add_argument("--strict", action="store_true", help="fail on a bad record instead of quarantining it")
+    append = commands.add_parser("append", help="add what is new in a further delivery of raw JSON")
+    for command in (refresh, append):
+        command.add_argument("--songs", required=True, help="folder or archive of song files")
+        command.add_argument("--logs", required=True, help="folder or archive of event logs")
+        command.add_argument("--paths", required=True, help="path list for the event logs")
     reports = commands.add_parser("reports", help="show the two standard reports of a built warehouse")
     drop = commands.add_parser("drop", help="drop the tables that a refresh builds")
-    for command, run in ((refresh, _refresh), (reports, _reports), (drop, _drop)):
+    for command, run in ((refresh, _refresh), (append, _append), (reports, _reports), (drop, _drop)):
         command.add_argument("--database", required=True, help="catalog database of the warehouse")
         command.set_defaults(run=run)
 
@@ -65,6 +68,10 @@ def _refresh(options: argparse.Namespace) -> None:
     _reports(options)
 
 
+def _append(options: argparse.Namespace) -> None:
+    apply_delivery(Warehouse(_session(), options.database), options.songs, options.logs, options.paths).show()
+
+
 def _reports(options: argparse.Namespace) -> None:
     standard_reports(Warehouse(_session(), options.database)).show(_SHOWN_ROWS, truncate=False)
 

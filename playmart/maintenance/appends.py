@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart.operators.joins import rows_not_in
+from playmart.operators.pruning import on_days_of
 from playmart.plans import star
 from playmart.schemas import REJECTED_PLAYS, SONGPLAYS, STAGING_LOGS
 from playmart.warehouse import Warehouse
@@ -22,8 +24,10 @@ def append_events(warehouse: Warehouse, logs: DataFrame, catalog: DataFrame) ->
     warehouse.create(SONGPLAYS)
     staged = warehouse.part_numbers(STAGING_LOGS)
     completed = max(warehouse.part_numbers(SONGPLAYS), default=0)
-    new = rows_not_in(logs, warehouse.read(STAGING_LOGS)) if staged else logs
-    warehouse.write_part(STAGING_LOGS.already_even(), max([completed, *staged]) + 1, new)
+    if staged:
+        same_days = on_days_of(logs, "ts") | F.col("ts").isNull()
+        logs = rows_not_in(logs, warehouse.read(STAGING_LOGS).where(same_days))
+    warehouse.write_part(STAGING_LOGS.already_even(), max([completed, *staged]) + 1, logs)
 
     for load_no in warehouse.part_numbers(STAGING_LOGS):
         if load_no > completed:

@@ -8,33 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
-from playmart.operators.joins import rows_not_in, union_all
 from playmart.plans import star
-from playmart.schemas import Table
+from playmart.plans.refresh import table_counts
+from playmart.schemas import DIMENSIONS
 from playmart.scratch import materialize
 from playmart.warehouse import Warehouse
 
 
-def merge_into_dimensions(warehouse: Warehouse, logs: DataFrame, catalog: DataFrame) -> DataFrame:
+def insert_dimension_rows(warehouse: Warehouse, logs: DataFrame, catalog: DataFrame) -> None:
     """Insert each dimension row of the delivered events and songs that is not stored yet.
 
     Whole rows are compared, and nothing is updated or deleted, so the tables end up equal to a rebuild
-    from all deliveries, and merging one twice adds nothing. Returns each table's ``rows_before``,
-    ``rows_added``, ``rows_after`` and ``new_keys``.
+    from all deliveries, and merging one twice adds nothing.
     """
-    merges = [partial(_merge, warehouse, table, rows) for table, rows in star.dimensions(logs, catalog).items()]
-    return union_all(run_together(warehouse.spark, merges))
-
-
-def _merge(warehouse: Warehouse, table: Table, delivered: DataFrame) -> DataFrame:
-    stored = warehouse.read(table)
-    added = materialize(rows_not_in(delivered, stored))
-    rows_before, new_keys = stored.count(), rows_not_in(added.select(table.key), stored).count()
-    warehouse.insert(table, added)
-    return added.agg(
-        F.lit(table.name).alias("table_name"),
-        F.lit(rows_before).cast("bigint").alias("rows_before"),
-        F.count("*").alias("rows_added"),
-        F.lit(warehouse.read(table).count()).cast("bigint").alias("rows_after"),
-        F.lit(new_keys).cast("bigint").alias("new_keys"),
+    delivered = star.dimensions(logs, catalog)
+    run_together(warehouse.spark, [partial(warehouse.insert_missing, table, rows) for table, rows in delivered.items()])
+
+
+def merge_into_dimensions(warehouse: Warehouse, logs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``insert_dimension_rows``, and what each table gained, from counting it before and after."""
+    before = materialize(table_counts(warehouse, DIMENSIONS).toDF("table_name", "rows_before", "keys_before"))
+    insert_dimension_rows(warehouse, logs, catalog)
+    return table_counts(warehouse, DIMENSIONS).join(before, "table_name").select(
+        "table_name",
+        "rows_before",
+        (F.col("row_count") - F.col("rows_before")).alias("rows_added"),
+        F.col("row_count").alias("rows_after"),
+        (F.col("key_count") - F.col("keys_before")).alias("new_keys"),
     )

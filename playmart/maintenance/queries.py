@@ -5,12 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.maintenance import appends, dedupe, erasure, history, masters, merges, rematch, restate, upserts
+from playmart.maintenance.delivery import apply_delivery
 from playmart.plans import loads, star
 from playmart.schemas import SONGPLAYS, STAGING_LOGS, STAGING_SONGS, USERS
 from playmart.sources.data_folder import DataFolder
 from playmart.warehouse import Warehouse
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the JSON delivery to a whole warehouse built from the history; returns row and key counts."""
+    data, warehouse = DataFolder(spark, data_dir), Warehouse.temporary(spark)
+    staging = {STAGING_LOGS.already_even(): data.logs, STAGING_SONGS.already_even(): data.catalog}
+    warehouse.replace_all(staging | star.derived_tables(data.logs, data.catalog))
+    return apply_delivery(warehouse, data.song_files, data.log_files, data.log_paths)
+
+
 def merge_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the JSON delivery into the four stored dimensions; returns what each gained."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse.temporary(spark)

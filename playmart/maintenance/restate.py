@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import present
 from playmart.functions.timeparts import utc_date
-from playmart.operators.joins import rows_not_in
 from playmart.operators.pruning import on_days_of
 from playmart.schemas import Table
 from playmart.scratch import materialize
@@ -24,13 +23,11 @@ def write_daily_plays(warehouse: Warehouse, logs: DataFrame) -> None:
 def restate_days(warehouse: Warehouse, history: DataFrame, delivery: DataFrame) -> DataFrame:
     """Rewrite the days of the summary that gain a play from ``delivery``, and report on all days.
 
-    ``history`` holds the events summarised so far. It is read only for the delivery's days,
-    and counted again only for days with a new play. Events that are merely sent again change nothing.
+    ``history`` holds the events summarised so far, and is read only for the delivery's days. Events that
+    are merely sent again change nothing.
     """
     delivered = _timed_plays(delivery)
-    known = _timed_plays(history.where(on_days_of(delivered, "ts")))
-    new = materialize(rows_not_in(delivered, known))
-    recounted = _summary(_timed_plays(history.where(on_days_of(new, "ts"))).unionByName(new))
+    recounted = _summary(_timed_plays(history.where(on_days_of(delivered, "ts"))).unionByName(delivered))
 
     before = warehouse.read(DAILY_PLAYS).withColumnsRenamed({"plays": "plays_before", "listeners": "listeners_before"})
     days = before.join(recounted, "play_date", "full").fillna(0, ["plays_before", "listeners_before"])

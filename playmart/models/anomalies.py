@@ -26,6 +26,8 @@ FEATURES = {
 }
 # Variance added to every feature, so that a habit in which nearly all agree cannot give endless scores.
 _LEAST_VARIANCE = 0.01
+_TYPICAL_SIGMAS = 2.0
+_REFITS = 2
 
 
 @dataclass(frozen=True)
@@ -51,20 +53,18 @@ class _Normal:
 def abnormal_accounts(logs: DataFrame, least_plays: int = 50, sigmas: float = 3.0) -> DataFrame:
     """Every listener's ``score``: how far their habits lie from the normal ones, given how these vary together.
 
-    Normal behaviour is learned from the accounts with ``least_plays``, then again without the outliers
-    among them, so that these cannot hide each other. Such an account is ``flagged`` if its score is as
-    rare among normal ones as ``sigmas`` standard deviations. ``reason`` then names the feature that
-    adds most to the score.
+    An account is ``flagged`` if its score is as rare among normal ones as ``sigmas`` standard deviations,
+    and ``reason`` then names the feature that adds most to it. An account with fewer than ``least_plays``
+    has shown no habits yet: its score is scaled down accordingly, and it is never flagged.
     """
     accounts = materialize(_features(logs))
     established = F.col("plays") >= least_plays
-    normal = _fit(accounts.where(established))
-    for _ in range(2):
-        normal = _fit(normal.scored(accounts).where(established & (F.col("score") <= _score_at(2.0))))
+    scored = _fit_robustly(accounts.where(established)).scored(accounts)
     flagged = established & (F.col("score") > _score_at(sigmas))
     reason = F.lit(list(FEATURES))[F.array_position("terms", F.array_max("terms")) - 1]
-    verdicts = normal.scored(accounts).withColumns({"flagged": flagged, "reason": F.when(flagged, reason)})
-    return verdicts.select("user_id", "plays", "score", "flagged", "reason")
+    evidence = F.sqrt(F.least(F.col("plays") / least_plays, F.lit(1.0)))
+    verdict = {"score": F.col("score") * evidence, "flagged": flagged, "reason": F.when(flagged, reason)}
+    return scored.withColumns(verdict).select("user_id", "plays", *verdict)
 
 
 def _features(logs: DataFrame) -> DataFrame:
@@ -87,6 +87,14 @@ def _features(logs: DataFrame) -> DataFrame:
     return tastes.join(rhythms, "user_id").select("user_id", "plays", features.alias("features"))
 
 
+def _fit_robustly(accounts: DataFrame) -> _Normal:
+    """Fit, then fit again without the outliers, so that these cannot hide each other."""
+    normal = _fit(accounts)
+    for _ in range(_REFITS):
+        normal = _fit(normal.scored(accounts).where(F.col("score") <= _score_at(_TYPICAL_SIGMAS)))
+    return normal
+
+
 def _fit(accounts: DataFrame) -> _Normal:
     size = len(FEATURES)
     rows, columns = np.triu_indices(size)

@@ -14,6 +14,8 @@ from playmart.scratch import materialize
 # The sample only decides which keys are spread. Every row is joined either way.
 _SAMPLE_SHARE = 0.01
 _LEAST_SAMPLED_ROWS = 10
+# Pieces of a hot key land on tasks at random, so they are cut finer than one per task.
+_PIECES_PER_TASK = 4
 
 
 def fits_broadcast(rows: DataFrame, fan_out: int = 1) -> bool:
@@ -52,13 +54,13 @@ class SkewedKeys:
 
     @cached_property
     def _hot(self) -> DataFrame | None:
-        """Keys that hold over half a task's fair share: fewer than two per shuffle partition."""
+        """Keys worth more than one piece. Their shares add up to 1 at most, so they are few enough to broadcast."""
         if fits_broadcast(self._rows, self._fan_out):
             return None
         sample = self._rows.select(F.xxhash64(*self._keys).alias("_key")).sample(_SAMPLE_SHARE, seed=0)
         counts = sample.groupBy("_key").count()
         share = F.col("count") / counts.agg(F.sum("count")).scalar()
-        ways = F.ceil(share * 2 * shuffle_partitions(sample.sparkSession)).cast("int")
+        ways = F.ceil(share * _PIECES_PER_TASK * shuffle_partitions(sample.sparkSession)).cast("int")
         frequent = counts.where(F.col("count") >= _LEAST_SAMPLED_ROWS).select("_key", ways.alias("_ways"))
         return materialize(frequent.where(F.col("_ways") > 1))
 

@@ -11,7 +11,7 @@ from playmart.errors import BadRecordError
 from playmart.functions.text import folder_of
 from playmart.operators.joins import skew_join, union_all
 from playmart.schemas import STAGING_LOGS, STAGING_SONGS, Table, quarantine_of
-from playmart.scratch import materialize
+from playmart.scratch import materialize, scratch_scope
 from playmart.sources.files import read_lines, read_whole_files
 from playmart.sources.path_lists import paths_by_name, read_path_list
 from playmart.sources.records import loadable, parse_records, rejected
@@ -45,13 +45,17 @@ def staged_contents(parsed: DataFrame, table: Table, strict: bool = False) -> di
 
 def load_songs(warehouse: Warehouse, song_folder: str, strict: bool = False) -> DataFrame:
     """Replace ``staging_songs`` and its quarantine by a folder's records, and return the stored rows."""
-    warehouse.replace_all(staged_contents(parse_songs(warehouse.spark, song_folder), STAGING_SONGS, strict))
+    with scratch_scope(warehouse.spark):
+        parsed = parse_songs(warehouse.spark, song_folder)
+        warehouse.replace_all(staged_contents(parsed, STAGING_SONGS, strict))
     return warehouse.read(STAGING_SONGS)
 
 
 def load_logs(warehouse: Warehouse, log_folder: str, path_file: str, strict: bool = False) -> DataFrame:
     """Replace ``staging_logs`` and its quarantine by a folder's records, and return the stored rows."""
-    warehouse.replace_all(staged_contents(parse_logs(warehouse.spark, log_folder, path_file), STAGING_LOGS, strict))
+    with scratch_scope(warehouse.spark):
+        parsed = parse_logs(warehouse.spark, log_folder, path_file)
+        warehouse.replace_all(staged_contents(parsed, STAGING_LOGS, strict))
     return warehouse.read(STAGING_LOGS)
 
 

@@ -12,15 +12,8 @@ from playmart.concurrency import run_together
 from playmart.operators.joins import union_all
 from playmart.plans import star
 from playmart.plans.loads import parse_logs, parse_songs, staged_contents
-from playmart.schemas import (
-    REJECTED_PLAYS,
-    SONGPLAYS,
-    STAGING_LOGS,
-    STAGING_SONGS,
-    WAREHOUSE_TABLES,
-    Table,
-    quarantine_of,
-)
+from playmart.schemas import REJECTED_PLAYS, STAGING_LOGS, STAGING_SONGS, WAREHOUSE_TABLES, Table, quarantine_of
+from playmart.scratch import scratch_scope
 from playmart.warehouse import Warehouse, draft_of
 
 REFRESHED_TABLES = (*WAREHOUSE_TABLES, quarantine_of(STAGING_SONGS), quarantine_of(STAGING_LOGS), REJECTED_PLAYS)
@@ -42,20 +35,20 @@ def refresh_warehouse(
         path_file: The path list that maps events to the columns of ``staging_logs``.
         strict: Fail on a bad record or a play without time or user, instead of quarantining it.
     """
-    parsed = {
-        STAGING_LOGS: parse_logs(warehouse.spark, log_folder, path_file),
-        STAGING_SONGS: parse_songs(warehouse.spark, song_folder),
-    }
+    spark = warehouse.spark
+    with scratch_scope(spark), warehouse.drafting(REFRESHED_TABLES):
+        stagings = [
+            partial(_stage, warehouse, parse_logs(spark, log_folder, path_file), STAGING_LOGS, strict),
+            partial(_stage, warehouse, parse_songs(spark, song_folder), STAGING_SONGS, strict),
+        ]
+        logs, catalog = run_together(spark, stagings)
+        warehouse.write_drafts(star.derived_tables(logs, catalog, strict))
+    return table_counts(warehouse)
 
-    def stage(table: Table) -> DataFrame:
-        warehouse.write_drafts(staged_contents(parsed[table], table, strict))
-        return warehouse.read(draft_of(table))
 
-    with warehouse.drafting(REFRESHED_TABLES):
-        logs, catalog = run_together(warehouse.spark, [partial(stage, table) for table in parsed])
-        fact = {SONGPLAYS: star.songplays(logs, catalog, strict), REJECTED_PLAYS: star.rejected_plays(logs)}
-        warehouse.write_drafts(fact | star.dimensions(logs, catalog))
-    return table_counts(warehouse)
+def _stage(warehouse: Warehouse, parsed: DataFrame, table: Table, strict: bool) -> DataFrame:
+    warehouse.write_drafts(staged_contents(parsed, table, strict))
+    return warehouse.read(draft_of(table))
 
 
 def drop_warehouse_tables(warehouse: Warehouse) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playmart.functions.events import SONG, is_complete_play, is_play, present
 from playmart.functions.timeparts import calendar_parts, wall_time
 from playmart.operators.joins import skew_join
-from playmart.schemas import ARTISTS, SONGS, TIME, USERS, Table
+from playmart.schemas import ARTISTS, REJECTED_PLAYS, SONGPLAYS, SONGS, TIME, USERS, Table
 
 
 def users(logs: DataFrame) -> DataFrame:
@@ -81,3 +81,9 @@ def rejected_plays(logs: DataFrame) -> DataFrame:
     missing = [F.when(F.col(name).isNull(), f"missing_{name}") for name in ("ts", "user_id")]
     incomplete = logs.where(is_play() & (F.col("ts").isNull() | F.col("user_id").isNull()))
     return incomplete.withColumn("reason", F.concat_ws(",", *missing))
+
+
+def derived_tables(logs: DataFrame, catalog: DataFrame, strict: bool = False) -> dict[Table, DataFrame]:
+    """Everything that is built from staging: the fact, its quarantine and the dimensions."""
+    fact = {SONGPLAYS: songplays(logs, catalog, strict), REJECTED_PLAYS: rejected_plays(logs)}
+    return fact | dimensions(logs, catalog)

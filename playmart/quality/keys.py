@@ -1,4 +1,4 @@
-"""Declared keys that are not unique."""
+"""Declared keys that are not unique, and fact keys that their dimension lacks."""
 
 from __future__ import annotations
 
@@ -16,6 +16,30 @@ def key_violations(dimensions: Mapping[Table, DataFrame]) -> DataFrame:
     return union_all(_repeated_keys(table, rows) for table, rows in dimensions.items())
 
 
+def key_coverage(fact: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
+    """What joining the fact to each dimension would lose and multiply.
+
+    Of the ``fact_rows``, an inner join drops the ``null_keys`` and the ``orphan_rows``, whose
+    ``orphan_keys`` the dimension lacks, and returns ``joined_rows``. Both sides are counted per key first.
+    """
+    return union_all(_coverage(fact, table, rows) for table, rows in dimensions.items())
+
+
+def _coverage(fact: DataFrame, table: Table, rows: DataFrame) -> DataFrame:
+    partners = rows.groupBy(table.key).agg(F.count("*").alias("matches"))
+    keys = fact.groupBy(table.key).count().join(partners, table.key, "left")
+    count, no_key = F.col("count"), F.col(table.key).isNull()
+    is_orphan = ~no_key & F.col("matches").isNull()
+    return keys.agg(
+        F.lit(table.name).alias("table_name"),
+        F.sum(count).alias("fact_rows"),
+        F.sum(F.when(no_key, count)).alias("null_keys"),
+        F.sum(F.when(is_orphan, count)).alias("orphan_rows"),
+        F.count_if(is_orphan).alias("orphan_keys"),
+        F.sum(count * F.col("matches")).alias("joined_rows"),
+    ).fillna(0)
+
+
 def _repeated_keys(table: Table, rows: DataFrame) -> DataFrame:
     names = [F.when(_varies(name), name) for name in sorted(table.columns) if name != table.key]
     keys = rows.groupBy(table.key).agg(F.count("*").alias("row_count"), F.concat_ws(",", *names).alias("differing"))

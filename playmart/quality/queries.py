@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans import builds, star
-from playmart.quality import drift, gaps, keys, lookups, profile, reconcile
+from playmart.plans import builds, loads, star
+from playmart.quality import drift, gaps, keys, lateness, lookups, profile, reconcile
 from playmart.schemas import ARTISTS, SONGS, STAGING_LOGS, USERS
+from playmart.scratch import materialize
 from playmart.sources.data_folder import DataFolder
 from playmart.sources.files import read_lines
 from playmart.sources.path_lists import read_path_list
+from playmart.sources.records import loadable
 from playmart.warehouse import Warehouse
 
 
@@ -28,6 +30,20 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def foreign_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the log delivery's fact rows would join to the history's dimensions, if these were not merged first."""
+    data = DataFolder(spark, data_dir)
+    delivered = materialize(loadable(loads.parse_logs(spark, data.log_files, data.log_paths), STAGING_LOGS))
+    fact = materialize(star.songplays(delivered, data.catalog))
+    return keys.key_coverage(fact, star.dimensions(data.logs, data.catalog))
+
+
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days late the log delivery's events were, per day of arrival."""
+    data = DataFolder(spark, data_dir)
+    return lateness.lateness_by_day(loads.parse_logs(spark, data.log_files, data.log_paths))
+
+
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics of every column of the event and song history."""
     data = DataFolder(spark, data_dir)

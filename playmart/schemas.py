@@ -166,7 +166,8 @@ SONGPLAYS = Table(
     numbered_by="load_no",
 )
 
-WAREHOUSE_TABLES = (STAGING_SONGS, STAGING_LOGS, USERS, SONGS, ARTISTS, TIME, SONGPLAYS)
+DIMENSIONS = (USERS, SONGS, ARTISTS, TIME)
+WAREHOUSE_TABLES = (STAGING_SONGS, STAGING_LOGS, *DIMENSIONS, SONGPLAYS)
 
 REJECTED_PLAYS = Table("rejected_plays", {**STAGING_LOGS.columns, "reason": "string"}, numbered_by="load_no")
 

@@ -1,9 +1,15 @@
-"""Intermediate results on shared storage, where the loss of an executor cannot take them."""
+"""Intermediate results on shared storage, where the loss of an executor cannot take them.
+
+Everything lies in folders that this module makes itself, under new random names. Only those are removed.
+"""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark import SparkContext
@@ -14,10 +20,28 @@ from playmart.errors import PlaymartError
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+class _NewFolder:
+    """A newly made folder on any Hadoop file system."""
+
+    def __init__(self, context: SparkContext, parent: str):
+        self._path = context._jvm.org.apache.hadoop.fs.Path(parent, f"playmart-{uuid.uuid4().hex}")
+        self._file_system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
+        self._file_system.mkdirs(self._path)
+        self.uri = self._file_system.makeQualified(self._path).toString()
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        self._file_system.deleteOnExit(self._path)
+
+
+_scope: ContextVar[_NewFolder | None] = ContextVar("scratch_scope", default=None)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's own subfolder of the cluster's shared folder."""
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    return f"{_application_folder(spark.sparkContext, shared)}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the cluster's shared folder. It lasts as long as the application, or the scope."""
+    return f"{_current_folder(spark).uri}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -31,15 +55,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate results of a block when it ends. Nothing that reads them may outlive it."""
+    folder = _NewFolder(spark.sparkContext, _current_folder(spark).uri)
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
+def _current_folder(spark: SparkSession) -> _NewFolder:
+    return _scope.get() or _application_folder(spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None))
+
+
 @cache
-def _application_folder(context: SparkContext, shared: str | None) -> str:
-    """Make a new folder that is removed, with all it holds, when the application ends."""
-    parent = shared or context.getCheckpointDir() or _single_machine_folder(context.master)
-    folder = context._jvm.org.apache.hadoop.fs.Path(parent, f"playmart-{uuid.uuid4().hex}")
-    file_system = folder.getFileSystem(context._jsc.hadoopConfiguration())
-    file_system.mkdirs(folder)
-    file_system.deleteOnExit(folder)
-    return file_system.makeQualified(folder).toString()
+def _application_folder(context: SparkContext, shared: str | None) -> _NewFolder:
+    folder = _NewFolder(context, shared or context.getCheckpointDir() or _single_machine_folder(context.master))
+    folder.remove_on_exit()
+    return folder
 
 
 def _single_machine_folder(master: str) -> str:

@@ -32,7 +32,7 @@ def similar_listeners(logs: DataFrame, threshold: float = 0.5, least_artists: in
 
     size_a, size_b = F.col("a.size"), F.col("b.size")
     proposed = materialize(
-        Baskets(buckets, ["bucket"], "user")
+        Baskets(materialize(_worth_pairing(buckets)), ["bucket"], "user")
         .meetings()
         .where(F.least(size_a, size_b) >= threshold * F.greatest(size_a, size_b))
         .selectExpr("a.user_id", "b.user_id AS user_b", "a.size + b.size AS sizes")
@@ -60,3 +60,10 @@ def _buckets(heard: DataFrame, width: int, bands: int) -> DataFrame:
     least_hashes = [F.min(F.xxhash64("code", F.col("band") * width + row)) for row in range(width)]
     buckets = banded.groupBy("user_id", "size", "band").agg(F.xxhash64(*least_hashes).alias("bucket"))
     return buckets.select("bucket", F.struct("user_id", "size").alias("user"))
+
+
+def _worth_pairing(buckets: DataFrame) -> DataFrame:
+    """One bucket for each set of two or more users. Copies of an account meet in every band, but are paired once."""
+    members = buckets.groupBy("bucket").agg(F.count("*").alias("users"), F.bit_xor(F.xxhash64("user")).alias("who"))
+    kept = members.where(F.col("users") > 1).groupBy("users", "who").agg(F.min("bucket").alias("bucket"))
+    return skew_join(buckets, materialize(kept), ["bucket"], "left_semi")

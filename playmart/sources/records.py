@@ -61,7 +61,7 @@ def parse_records(raw: DataFrame, table: Table, paths: Sequence[JsonPath]) -> Da
     checked = typed.selectExpr("*", f"{_first_fault(table)} AS fault")
     fields = [*table.columns, "fault.column_name", "fault.reason", "if(fault IS NULL, NULL, body) AS body"]
     # A generator keeps later filters from being pushed down, where each would repeat the parse.
-    return checked.selectExpr("file_path", "line_no", f"inline(array(struct({', '.join(fields)})))")
+    return checked.selectExpr(f"inline(array(struct({', '.join(fields)})))", "file_path", "line_no")
 
 
 def loadable(parsed: DataFrame, table: Table) -> DataFrame:

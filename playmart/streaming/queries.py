@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.schemas import STAGING_LOGS
 from playmart.sources.data_folder import DataFolder
-from playmart.sources.files import LINE_SCHEMA
+from playmart.sources.files import LINE_SCHEMA, read_lines
 from playmart.sources.path_lists import read_path_list
 from playmart.streaming import activity, attribution, charts, fact, ingest, levels, visits
 from playmart.streaming.runner import StreamRun, replay
@@ -21,8 +21,8 @@ def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the log delivery batch by batch; returns what each file contributed."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse.temporary(spark)
     paths = read_path_list(spark, data.log_paths, STAGING_LOGS)
-    lines = replay(spark, data.log_files, LINE_SCHEMA)
-    ingest.start_log_ingest(warehouse, lines, paths, StreamRun.temporary(spark)).awaitTermination()
+    run = StreamRun.temporary(read_lines(spark, data.log_files))
+    ingest.start_log_ingest(warehouse, replay(spark, data.log_files, LINE_SCHEMA), paths, run).awaitTermination()
     return ingest.ingested_files(warehouse)
 
 
@@ -58,7 +58,7 @@ def stream_advert_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_history(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery]) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
-    events = replay(spark, DataFolder(spark, data_dir).log_history, STAGING_LOGS.ddl)
-    start(warehouse, events, run=StreamRun.temporary(spark)).awaitTermination()
+    data, warehouse = DataFolder(spark, data_dir), Warehouse.temporary(spark)
+    events = replay(spark, data.log_history, STAGING_LOGS.ddl)
+    start(warehouse, events, run=StreamRun.temporary(data.logs)).awaitTermination()
     return warehouse

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.operators.layout import useful_tasks
-from playmart.scratch import scratch_path
+from playmart.operators.layout import estimated_bytes, shuffle_partitions, useful_tasks
+from playmart.scratch import scratch_path, scratch_scope
 
 REPLAY_BATCHES = 3
+_LEAST_PARTITION_BYTES = 1024 * 1024
 
 # No event is ever too late here, so state is never evicted. It belongs on disk, not on the heap.
 _STATE_DEFAULTS = {
@@ -32,28 +34,37 @@ class StreamRun:
             folder and warehouse; the two belong together.
         every: An interval such as ``"15 minutes"``. Without one, the stream takes in what has arrived
             and then ends.
+        partitions: Tasks per shuffle and state stores per operator, if not the session's number. Spark
+            fixes it for good when a checkpoint is first used.
     """
 
     checkpoint: str
     every: str | None = None
+    partitions: int | None = None
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> StreamRun:
-        return cls(scratch_path(spark, "stream"))
+    def temporary(cls, whole_input: DataFrame) -> StreamRun:
+        """A single run with a throwaway checkpoint, and no more state stores than its input can use."""
+        spark = whole_input.sparkSession
+        needed = estimated_bytes(whole_input) // _LEAST_PARTITION_BYTES + 1
+        return cls(scratch_path(spark, "stream"), partitions=min(needed, shuffle_partitions(spark)))
 
     def start(self, rows: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
         """Pass each batch of ``rows`` and its number to ``apply``, which must tolerate getting one again."""
+        spark = rows.sparkSession
+
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(spark):
+                apply(batch, batch_id)
+
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = rows.writeStream.outputMode(mode).foreachBatch(apply).trigger(**trigger)
-        settings = rows.sparkSession.conf
-        unset = [name for name in _STATE_DEFAULTS if settings.get(name, None) is None]
-        try:
-            for name in unset:
-                settings.set(name, _STATE_DEFAULTS[name])
+        writer = rows.writeStream.outputMode(mode).foreachBatch(apply_and_tidy).trigger(**trigger)
+        settings = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        # A stream takes a copy of the session's settings when it starts.
+        with _temporarily(spark, settings):
             return writer.start(checkpointLocation=self.checkpoint)
-        finally:
-            for name in unset:
-                settings.unset(name)
 
 
 def replay(spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -70,3 +81,18 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BA
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         files = len(spark.read.schema(schema).parquet(path).inputFiles())
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
+
+
+@contextmanager
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

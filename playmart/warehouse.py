@@ -123,8 +123,8 @@ class Warehouse:
         self._write(table, _prepared(table, rows, self._next_key(table, latest), files))
 
     def insert_missing(self, table: Table, rows: DataFrame) -> None:
-        """Append those of some distinct rows that the table does not hold yet."""
-        self.insert(table, rows_not_in(rows, self.read(table)) if self.exists(table) else rows)
+        """Append, once each, the rows that the table does not hold yet."""
+        self.insert(table, rows_not_in(rows, self.read(table)) if self.exists(table) else rows.distinct())
 
     def write_part(self, table: Table, number: int, rows: DataFrame) -> None:
         """Make ``rows`` the content of one load or batch, so that a repeated write doubles nothing.

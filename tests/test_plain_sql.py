@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from playmart.plain_sql import has_plain_sql, plain_sql
@@ -10,10 +12,29 @@ QUERIES = {name: query for name, query in ready_made_queries().items() if has_pl
 OPEN_COLUMNS = ("songplay_id", "first_file", "last_file")
 
 
-@pytest.mark.parametrize("data", ["rough_data", "small_data"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, request, name, data):
-    data_dir, statement = request.getfixturevalue(data), plain_sql(name)
+def compare(spark, name, data_dir):
+    statement = plain_sql(name)
     heading = statement.splitlines()[0]
     open_columns = [column for column in OPEN_COLUMNS if heading.startswith("-- Without") and column in heading]
     assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, statement, open_columns)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, running a few at a time, since one alone leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(3) as batches, ThreadPoolExecutor(1) as streams:
+        futures = {}
+        for case in cases:
+            name, data = case["name"], case["data"]
+            pool = streams if name.startswith("stream_") else batches
+            futures[name, data] = pool.submit(compare, spark.newSession(), name, request.getfixturevalue(data))
+        yield futures
+        for future in futures.values():
+            future.cancel()
+
+
+@pytest.mark.parametrize("data", ["rough_data", "small_data"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(comparisons, name, data):
+    comparisons[name, data].result()

@@ -8,7 +8,7 @@ from playmart import Warehouse, refresh_warehouse, standard_reports
 from playmart.__main__ import main
 from playmart.errors import BadRecordError, MissingTableError, RequiredValueError
 from playmart.plans import star
-from playmart.plans.refresh import REFRESHED_TABLES
+from playmart.plans.refresh import REFRESHED_TABLES, table_counts
 from playmart.reports.standard import expected_rows_per_song, top_songs
 from playmart.schemas import ARTISTS, REJECTED_PLAYS, SONGPLAYS, STAGING_LOGS, TIME, USERS, quarantine_of
 from tests.builders import catalog_of, logs_of, play, record, write_delivery
@@ -136,7 +136,7 @@ def test_reports_need_a_built_warehouse(warehouse):
         standard_reports(warehouse)
 
 
-def test_command_line_refreshes_reports_and_drops(spark, delivery, tmp_path, capsys):
+def test_command_line_refreshes_appends_and_drops(spark, delivery, tmp_path, capsys):
     songs, logs, paths = delivery
     target = ["--database", "from_command_line"]
     inputs = ["--songs", songs, "--logs", logs, "--paths", paths]
@@ -144,6 +144,9 @@ def test_command_line_refreshes_reports_and_drops(spark, delivery, tmp_path, cap
     assert "Blue Hour" in capsys.readouterr().out
     assert (tmp_path / "songplays").is_dir()
 
+    assert main(["append", *inputs, *target]) == 0
+    assert_same_rows(table_counts(Warehouse(spark, target[1])).collect(), COUNTS)
+
     assert main(["drop", *target]) == 0
     assert not list(tmp_path.iterdir())
     assert main(["reports", *target]) == 1

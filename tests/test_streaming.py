@@ -9,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from playmart.plain_sql import plain_sql
 from playmart.schemas import STAGING_LOGS, Table, quarantine_of
+from playmart.scratch import materialize
 from playmart.sources.data_folder import DataFolder
 from playmart.sources.path_lists import paths_by_name
 from playmart.streaming import activity, attribution, charts, fact, ingest, levels, visits
 from playmart.streaming.runner import StreamRun, replay
 from playmart.streaming.tables import UpsertTable
-from tests.builders import arrow_table, play, rows_in, write_files
+from tests.builders import arrow_table, files_of, play, rows_in, write_files
 from tests.compare import assert_matches_sql, assert_same_rows
 
 JOBS = {
@@ -71,15 +72,15 @@ def test_shuffled_arrival_and_a_crash_change_nothing(spark, warehouse, rough_dat
 
 
 def test_a_late_event_joins_two_visits_and_another_extends_them(spark, warehouse, tmp_path):
-    gap, run = visits.GAP_MS, StreamRun.temporary(spark)
+    gap, inbox, run = visits.GAP_MS, tmp_path / "inbox", StreamRun(str(tmp_path / "checkpoint"))
     steps = [
         ([0, 2 * gap], [(0, 0, 1), (2 * gap, 2 * gap, 1)]),
         ([gap], [(0, 2 * gap, 3)]),
         ([3 * gap, 4 * gap + 1], [(0, 3 * gap, 4), (4 * gap + 1, 4 * gap + 1, 1)]),
     ]
     for number, (times, expected) in enumerate(steps):
-        deliver(tmp_path, str(number), map(play, times))
-        visits.start_visits(warehouse, arrivals(spark, tmp_path), run).awaitTermination()
+        deliver(inbox, str(number), map(play, times))
+        visits.start_visits(warehouse, arrivals(spark, inbox), run).awaitTermination()
         assert_same_rows(warehouse.read(visits.VISITS).select("start_ts", "end_ts", "events").collect(), expected)
 
 
@@ -108,14 +109,23 @@ def test_compaction_keeps_the_rows_and_lets_the_last_batch_repeat(spark, warehou
     counts = UpsertTable(warehouse, table, ["id"], live="n > 0", compact_every=3)
     for batch_id, ids, n in [(0, (0, 4), 1), (1, (1, 3), 2), (2, (2, 3), 0), (3, (3, 5), 3), (3, (3, 5), 3)]:
         counts.write(spark.range(*ids).selectExpr("id", f"{n} AS n"), batch_id)
-    assert warehouse.part_numbers(table.named("counts_changes")) == [2, 3]
+    assert warehouse.part_numbers(table.named("counts_changes").numbered("batch_id")) == [2, 3]
     assert_same_rows(counts.before(3).collect(), [(0, 1), (1, 2), (3, 1)])
     assert_same_rows(warehouse.read(table).collect(), [(0, 1), (1, 2), (3, 3), (4, 3)])
 
 
-def test_a_replay_has_several_batches_and_leaves_the_settings(spark, small_data):
-    data, sizes, before = DataFolder(spark, small_data), [], spark.conf.getAll
-    events = replay(spark, data.log_history, STAGING_LOGS.ddl)
-    StreamRun.temporary(spark).start(events, lambda batch, _: sizes.append(batch.count())).awaitTermination()
-    assert len(sizes) == 3 and sum(sizes) == data.logs.count()
+def test_a_replay_has_several_batches_keeps_state_on_disk_and_tidies_up(spark, small_data):
+    data, totals, scratch_files, before = DataFolder(spark, small_data), [], [], spark.conf.getAll
+
+    def note(batch, _):
+        stored = materialize(batch)
+        totals.append(stored.first()[0])
+        scratch_files.extend(files_of(stored))
+
+    counts = replay(spark, data.log_history, STAGING_LOGS.ddl).groupBy().count()
+    query = StreamRun.temporary(data.logs).start(counts, note, mode="update")
+    query.awaitTermination()
+    assert len(totals) == 3 and totals[-1] == data.logs.count()
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert scratch_files and not any(file.exists() for file in scratch_files)
     assert spark.conf.getAll == before
