@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import rows_not_in
 from playmart.operators.pruning import on_days_of
 from playmart.plans import star
-from playmart.schemas import REJECTED_PLAYS, SONGPLAYS, STAGING_LOGS
+from playmart.schemas import REJECTED_PLAYS, SONGPLAYS, STAGING_LOGS, Table
 from playmart.warehouse import Warehouse
 
+# Exists only while a load is under way.
+_PENDING_LOAD = Table("pending_load", {"load_no": "int"})
+
 
 def append_events(warehouse: Warehouse, logs: DataFrame, catalog: DataFrame) -> None:
     """Add a delivery's events to ``staging_logs``, and its plays to the fact, as the next load.
@@ -19,18 +22,25 @@ def append_events(warehouse: Warehouse, logs: DataFrame, catalog: DataFrame) ->
     each distinct event that equals no staged one in all columns, so a delivery sent again adds nothing.
     Earlier loads, with their keys, are never touched.
 
-    The fact is written last. A load that stops before that stays staged, and the next call completes it.
+    A load is noted as pending until its fact rows are written. If the job stops before that, the next
+    call first completes it from what was staged.
     """
-    warehouse.create(SONGPLAYS)
+    warehouse.create(STAGING_LOGS)
+    if warehouse.exists(_PENDING_LOAD):
+        _complete(warehouse, warehouse.read(_PENDING_LOAD).first().load_no, catalog)
+
     staged = warehouse.part_numbers(STAGING_LOGS)
-    completed = max(warehouse.part_numbers(SONGPLAYS), default=0)
     if staged:
         same_days = on_days_of(logs, "ts") | F.col("ts").isNull()
         logs = rows_not_in(logs, warehouse.read(STAGING_LOGS).where(same_days))
-    warehouse.write_part(STAGING_LOGS.already_even(), max([completed, *staged]) + 1, logs)
+    load_no = max([0, *staged, *warehouse.part_numbers(SONGPLAYS)]) + 1
+    warehouse.replace_all({_PENDING_LOAD: warehouse.spark.sql(f"SELECT {load_no} AS load_no")})
+    warehouse.write_part(STAGING_LOGS.already_even(), load_no, logs)
+    _complete(warehouse, load_no, catalog)
+
 
-    for load_no in warehouse.part_numbers(STAGING_LOGS):
-        if load_no > completed:
-            events = warehouse.read_part(STAGING_LOGS, load_no)
-            warehouse.write_part(REJECTED_PLAYS, load_no, star.rejected_plays(events))
-            warehouse.write_part(SONGPLAYS, load_no, star.songplays(events, catalog))
+def _complete(warehouse: Warehouse, load_no: int, catalog: DataFrame) -> None:
+    events = warehouse.read_part(STAGING_LOGS, load_no)
+    warehouse.write_part(REJECTED_PLAYS, load_no, star.rejected_plays(events))
+    warehouse.write_part(SONGPLAYS, load_no, star.songplays(events, catalog))
+    warehouse.drop(_PENDING_LOAD)

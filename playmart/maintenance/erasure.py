@@ -22,8 +22,8 @@ def closed_users(logs: DataFrame) -> DataFrame:
 def erase_closed_users(warehouse: Warehouse) -> DataFrame:
     """Rewrite every table that has a ``user_id`` without the rows of closed users, and drop its old files.
 
-    Rows without a user stay, and fact rows keep their keys. Raw text in the load quarantines names no
-    user that could be trusted, and is not searched. Returns each table's ``rows_before``,
+    Rows without a user stay, and fact rows keep their keys. Raw text in the load quarantines, and
+    the state in streams' checkpoints, are not searched. Returns each table's ``rows_before``,
     ``rows_deleted``, ``users_deleted`` and ``rows_after``.
     """
     closed = materialize(closed_users(warehouse.read(STAGING_LOGS)))

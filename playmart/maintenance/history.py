@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import present
 from playmart.functions.timeparts import HOUR_MS, floor_div
+from playmart.operators.joins import skew_join
 from playmart.operators.ordered import SlicedWindow
 from playmart.scratch import materialize
 
@@ -17,8 +18,9 @@ def level_history(logs: DataFrame) -> DataFrame:
     Where a user has several levels at one instant, the greatest holds.
     """
     timeline = SlicedWindow(["user_id"], ["ts"], floor_div("ts", HOUR_MS))
-    levels = logs.where(present("user_id", "ts", "level")).groupBy("user_id", "ts").agg(F.max("level").alias("level"))
-    changes = timeline.with_previous(levels, "level").where(~F.col("level").eqNullSafe(F.col("previous.level")))
+    levels = _possible_changes(logs).groupBy("user_id", "ts").agg(F.max("level").alias("level"))
+    steps = timeline.with_previous(materialize(levels), "level")
+    changes = steps.where(~F.col("level").eqNullSafe(F.col("previous.level")))
     numbered = timeline.with_running_sums(materialize(changes.drop("previous")), version_no=F.lit(1))
     return timeline.with_next(numbered).select(
         "user_id",
@@ -28,3 +30,13 @@ def level_history(logs: DataFrame) -> DataFrame:
         F.col("next.ts").alias("to_ts"),
         F.col("next").isNull().alias("is_current"),
     )
+
+
+def _possible_changes(logs: DataFrame) -> DataFrame:
+    """The few events that need ordering: a user's first of each hour, and all of an hour with several levels."""
+    user_hour = ["user_id", "hour"]
+    events = logs.where(present("user_id", "ts", "level"))
+    events = events.select("user_id", floor_div("ts", HOUR_MS).alias("hour"), "level", "ts")
+    firsts = materialize(events.groupBy(*user_hour, "level").agg(F.min("ts").alias("ts")))
+    mixed = materialize(firsts.groupBy(*user_hour).count().where(F.col("count") > 1))
+    return firsts.unionByName(skew_join(events, mixed, user_hour, "left_semi"))

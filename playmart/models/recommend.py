@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playmart.functions.events import is_complete_play
 from playmart.functions.timeparts import day_number, midnight_ms
 from playmart.graph.together import links_with_session_counts
-from playmart.operators.joins import skew_join, union_all
+from playmart.operators.joins import SkewedKeys, skew_join, union_all
 from playmart.operators.layout import use_all_cores
 from playmart.operators.ordered import SlicedWindow
 from playmart.operators.ranking import top_per_group
@@ -60,7 +60,7 @@ def _popular_offers(heard: DataFrame, learned: DataFrame, count: int) -> DataFra
     stretches = users.where(F.col("offers") < count).withColumn("first", firsts).repartition("user_id", "first")
     ranks = F.explode(F.sequence("first", F.least("depth", F.col("first") + _RANKS_PER_ROW - 1)))
     wanted = stretches.select("user_id", ranks.alias("rank"))
-    popular = skew_join(wanted, materialize(_popularity_ranks(heard)), ["rank"])
+    popular = SkewedKeys(wanted, ["rank"], fan_out=count).join(wanted, materialize(_popularity_ranks(heard)))
     return popular.join(taken, ["user_id", "artist"], "left_anti")
 
 

@@ -50,6 +50,9 @@ class SkewedKeys:
         # A row's task is the same when it is recomputed, and tells even exact copies apart.
         salted = self._with_ways(large).withColumn("_salt", F.pmod(F.spark_partition_id(), ways))
         copied = self._with_ways(other).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+        if self._fan_out > 1:
+            # Going by its size before the explode, Spark might otherwise broadcast the large side.
+            copied = copied.hint("merge")
         return salted.drop("_ways").join(copied.drop("_ways"), [*self._keys, "_salt"], how).drop("_salt")
 
     @cached_property

@@ -15,6 +15,7 @@ def on_days_of(rows: DataFrame, time: str, margin_ms: int = 0) -> Column:
 
     It is a short list of literal ranges, so Parquet statistics skip the other days' files. The ranges
     break at the widest gaps between days and bridge any others, so the condition may hold on more days.
+    Only the distinct days are collected, which the calendar bounds.
     """
     numbers = rows.where(F.col(time).isNotNull()).select(floor_div(time, DAY_MS).alias("day")).distinct()
     days = sorted(row.day for row in numbers.collect())

@@ -89,8 +89,8 @@ def build_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of three tables after each step of creating, filling and dropping them."""
     data = DataFolder(spark, data_dir)
-    sources = {STAGING_LOGS: data.logs, STAGING_SONGS: data.catalog, USERS: star.users(data.logs)}
-    return lifecycle.trace_lifecycles(sources)
+    staging = {STAGING_LOGS.already_even(): data.logs, STAGING_SONGS.already_even(): data.catalog}
+    return lifecycle.trace_lifecycles(staging | {USERS: star.users(data.logs)})
 
 
 def guarded_fact_insert(spark: SparkSession, data_dir: str) -> DataFrame:

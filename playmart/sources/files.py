@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import skew_join
 from playmart.operators.layout import use_all_cores
 from playmart.scratch import materialize
 
@@ -63,9 +64,9 @@ def number_lines(lines: DataFrame) -> DataFrame:
     counted = materialize(lines.withColumn("counter", F.monotonically_increasing_id()))
     splits = counted.groupBy(*split).agg(F.count("*").alias("lines"), F.max("counter").alias("last"))
     last_line = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
-    offsets = splits.select(*split, (last_line - F.col("last")).alias("offset"))
+    offsets = materialize(splits.select(*split, (last_line - F.col("last")).alias("offset")))
     line_no = F.col("counter") + F.col("offset")
-    return counted.join(offsets, split).select("file_path", line_no.alias("line_no"), "body")
+    return skew_join(counted, offsets, split).select("file_path", line_no.alias("line_no"), "body")
 
 
 def _is_archive(location: str) -> bool:

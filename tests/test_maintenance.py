@@ -61,6 +61,15 @@ def test_an_interrupted_append_to_a_refreshed_warehouse_is_completed_once(spark,
     assert [row.reason for row in warehouse.read(REJECTED_PLAYS).collect()] == ["missing_ts"]
 
 
+def test_an_append_after_a_rebuild_of_the_fact_doubles_nothing(spark, warehouse):
+    catalog = catalog_of(spark, [record("SO1")])
+    for ts in (1000, 2000):
+        appends.append_events(warehouse, logs_of(spark, [play(ts)]), catalog)
+    warehouse.replace(SONGPLAYS, star.songplays(warehouse.read(STAGING_LOGS), catalog))
+    appends.append_events(warehouse, logs_of(spark, [play(3000)]), catalog)
+    assert sorted(row.start_time.second for row in warehouse.read(SONGPLAYS).collect()) == [1, 2, 3]
+
+
 def test_a_late_event_never_overwrites_a_newer_one(spark, warehouse):
     upserts.upsert_users(warehouse, logs_of(spark, [play(5, user, level="paid") for user in (1, 2, 3)]))
     delivery = logs_of(spark, [play(4, 1, level="free"), play(6, 2), play(6, 3, level="paid"), play(1, 4)])

@@ -4,11 +4,14 @@ import re
 
 import pytest
 
+from playmart.matching.fuzzy import edit_distance_join
 from playmart.plans import loads, star
 from playmart.reports import queries
 from playmart.schemas import STAGING_LOGS
+from playmart.scratch import materialize
 from playmart.sources.data_folder import DataFolder
 from playmart.sources.records import loadable
+from tests.builders import settings
 
 
 @pytest.fixture
@@ -43,6 +46,15 @@ def test_a_large_catalog_is_joined_with_salt_instead_of_broadcast(data, plan_of,
     assert len(re.findall(r"hashpartitioning\(artist#\d+, song#\d+, _salt", plan)) == 2
 
 
+def test_exploded_typo_probes_are_never_broadcast(spark, data, plan_of):
+    typed = materialize(data.logs.select("artist", "song").distinct())
+    listed = data.catalog.select("artist_name", "title")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20KB"}):
+        near = edit_distance_join(typed, ("artist", "song"), listed, ("artist_name", "title"), 2)
+        near.collect()
+    assert "BroadcastHashJoin Inner" not in plan_of(near)
+
+
 def test_top_songs_are_taken_without_a_full_sort(spark, small_data, plan_of):
     plan = plan_of(queries.top_played_songs(spark, small_data))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
