@@ -27,3 +27,7 @@ class UnbalancedLoadError(PlaymartError):
 
 class StepFailedError(PlaymartError):
     """A build step failed on every attempt."""
+
+
+class CheckpointMismatchError(PlaymartError):
+    """A stream was started with another checkpoint than the one that filled its tables."""

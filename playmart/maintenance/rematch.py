@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import SONG
-from playmart.operators.joins import skew_join
 from playmart.plans import star
 from playmart.schemas import SONGPLAYS, Table
 from playmart.warehouse import Warehouse
@@ -48,7 +47,7 @@ def rematch(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
 
 def _looked_up(plays: DataFrame, catalog: DataFrame, lookup_no: int) -> DataFrame:
     records = star.listings(catalog, "song_id", "artist_id").withColumn("lookup_no", F.lit(lookup_no))
-    return skew_join(plays, records, SONG, "left").fillna(UNMATCHED, ["lookup_no"])
+    return star.look_up(plays, records).fillna(UNMATCHED, ["lookup_no"])
 
 
 def _apply_pending(warehouse: Warehouse) -> None:

@@ -1,4 +1,7 @@
-"""One catalog record per play, tolerating case and spacing and choosing by duration."""
+"""One catalog record per play, tolerating case and spacing and choosing by duration.
+
+An *ask* is a distinct artist, song and played length, for which the best record is sought.
+"""
 
 from __future__ import annotations
 
@@ -22,7 +25,7 @@ def best_matches(logs: DataFrame, catalog: DataFrame, crowd: int = CROWD) -> Dat
 
     Candidates have a song id, and the play's artist and title but for case and spacing. An ``exact``
     spelling beats a ``folded`` one; then the duration nearest to the played length wins, then the least
-    ids. Each distinct artist, song and length is decided once. It is compared with each candidate if
+    ids. Each ask is decided once, however often it was played. It is compared with each candidate if
     there are at most ``crowd``, and otherwise finds its nearest ones by sorting.
     """
     plays = logs.where(is_complete_play()).select("ts", "user_id", "session_id", F.struct(*SONG, "length").alias("ask"))

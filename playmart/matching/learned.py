@@ -4,6 +4,8 @@ Names and durations are independent evidence, so one can teach the other. A cand
 the played length to the millisecond is almost surely right, and one whose duration is far off almost
 surely wrong. From these a model learns what real misspellings look like in the names alone. Its odds
 are then updated by the duration, and so still decide when a length is missing or a little off.
+
+An *ask* is a logged artist and song that the catalog does not list; an *entry* is a catalog song.
 """
 
 from __future__ import annotations
@@ -140,6 +142,6 @@ def _duration_evidence(right: DataFrame, wrong: DataFrame) -> Column:
     shares = [(F.count_if(F.col("fit") == name) + 1) / (F.count("fit") + len(_FITS)) for name in _FITS]
     if_right, if_wrong = (pairs.agg(*shares).first() for pairs in (right, wrong))
     ratios = {name: math.log(mine / theirs) for name, mine, theirs in zip(_FITS, if_right, if_wrong)}
-    # Players that round lengths may be absent from the exact matches. Being close never speaks against a song.
+    # Players that send whole seconds may be absent from the exact matches, so being close is never held against.
     ratios["close"] = max(ratios["close"], 0.0)
     return F.coalesce(*(F.when(F.col("fit") == name, ratio) for name, ratio in ratios.items()), F.lit(0.0))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playmart.functions.timeparts import calendar_parts
 from playmart.operators.joins import SkewedKeys

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import SONG, is_complete_play, is_play, present
 from playmart.functions.timeparts import calendar_parts, wall_time
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import fits_broadcast, skew_join
 from playmart.schemas import ARTISTS, REJECTED_PLAYS, SONGPLAYS, SONGS, TIME, USERS, Table
 
 
@@ -66,9 +66,21 @@ def fact_plays(logs: DataFrame, strict: bool = False, keep: Sequence[str] = ())
     )
 
 
+def look_up(plays: DataFrame, records: DataFrame) -> DataFrame:
+    """Each play once per record of ``listings`` with exactly its artist and song, or once with nulls.
+
+    If the records must be shuffled, the copies of one travel as a count and are restored after the join.
+    """
+    if fits_broadcast(records):
+        return skew_join(plays, records, SONG, "left")
+    matched = skew_join(plays, records.groupBy(*records.columns).count(), SONG, "left")
+    copies = F.explode(F.sequence(F.lit(1), F.coalesce("count", F.lit(1))))
+    return matched.withColumn("copy", copies).drop("count", "copy")
+
+
 def with_catalog_ids(plays: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Replace artist and song by ids: each play once per exactly matching record, or once with null ids."""
-    return skew_join(plays, listings(catalog, "song_id", "artist_id"), SONG, "left").drop(*SONG)
+    """Replace the plays' artist and song by the ids that a ``look_up`` finds."""
+    return look_up(plays, listings(catalog, "song_id", "artist_id")).drop(*SONG)
 
 
 def songplays(logs: DataFrame, catalog: DataFrame, strict: bool = False) -> DataFrame:

@@ -38,7 +38,9 @@ def song_play_counts(counts: DataFrame, songs: DataFrame, artists: DataFrame) ->
     """
     titles = songs.groupBy("song_id", F.col("title").alias("song_title")).agg(F.count("*").alias("song_rows"))
     names = artists.groupBy("artist_id", F.col("name").alias("artist_name")).agg(F.count("*").alias("artist_rows"))
-    named = SkewedKeys(songs, ["artist_id"]).join(counts.join(titles, "song_id"), names)
+    # The counts have about one row per song, so an id is hot among them where it is among the songs.
+    titled = SkewedKeys(songs, ["song_id"]).join(counts, titles)
+    named = SkewedKeys(songs, ["artist_id"]).join(titled, names)
     pairings = F.col("play_count") * F.col("song_rows") * F.col("artist_rows")
     return named.groupBy("song_title", "artist_name").agg(F.sum(pairings).alias("play_count"))
 

@@ -13,7 +13,6 @@ from playmart.operators.joins import rows_not_in
 from playmart.operators.pruning import on_days_of
 from playmart.plans import star
 from playmart.schemas import REJECTED_PLAYS, SONGPLAYS, STAGING_LOGS, Table
-from playmart.scratch import materialize
 from playmart.streaming.runner import StreamRun
 from playmart.streaming.tables import AppendTable
 from playmart.warehouse import Warehouse

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.errors import CheckpointMismatchError
 from playmart.schemas import Table
 from playmart.warehouse import Warehouse
 
@@ -26,6 +27,9 @@ class AppendTable:
         warehouse.create(self._table)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows. Only the latest batch can be a repeat; an older number would destroy data."""
+        if (latest := max(self._warehouse.part_numbers(self._table), default=0)) > batch_id:
+            raise CheckpointMismatchError(f"{self._table.name} holds batch {latest}, but the stream is at {batch_id}.")
         self._warehouse.write_part(self._table, batch_id, rows)
 
     def written_by(self, batch_id: int) -> DataFrame:

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from playmart.errors import RequiredValueError, StepFailedError, UnbalancedLoadError
 from playmart.functions.timeparts import DAY_MS
+from playmart.plain_sql import plain_sql
 from playmart.plans import builds, exports, resume, star
 from playmart.quality.reconcile import reconcile_fact
 from playmart.schemas import SONGPLAYS, TIME, USERS
 from playmart.sources.data_folder import DataFolder
 from playmart.warehouse import Warehouse, draft_of
 from tests.builders import catalog_of, files_of, logs_of, play, record
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 
 
 def test_plays_without_a_time_are_counted(spark, warehouse):
@@ -31,6 +32,12 @@ def test_a_strict_fact_build_names_the_null_column(spark, warehouse):
     assert warehouse.read(SONGPLAYS).count() == 1
 
 
+def test_the_fact_is_the_same_when_the_catalog_is_too_large_to_broadcast(spark, rough_data, no_broadcast):
+    data = DataFolder(spark, rough_data)
+    fact = star.songplays(data.logs, data.catalog).select(*list(SONGPLAYS.columns)[1:])
+    assert_matches_sql(fact, rough_data, plain_sql("build_songplays"))
+
+
 def test_only_clean_months_are_inserted(spark, warehouse):
     logs = logs_of(spark, [play(1), play(2), play(31 * DAY_MS), play(32 * DAY_MS, None), play(None, None), play(-1)])
     audit = builds.insert_clean_months(warehouse, logs, catalog_of(spark, [record("SO1"), record("SO2")]))

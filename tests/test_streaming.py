@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playmart.errors import CheckpointMismatchError
 from playmart.plain_sql import plain_sql
 from playmart.schemas import STAGING_LOGS, Table, quarantine_of
 from playmart.scratch import materialize
@@ -14,7 +15,7 @@ from playmart.sources.data_folder import DataFolder
 from playmart.sources.path_lists import paths_by_name
 from playmart.streaming import activity, attribution, charts, fact, ingest, levels, visits
 from playmart.streaming.runner import StreamRun, replay
-from playmart.streaming.tables import UpsertTable
+from playmart.streaming.tables import AppendTable, UpsertTable
 from tests.builders import arrow_table, files_of, play, rows_in, write_files
 from tests.compare import assert_matches_sql, assert_same_rows
 
@@ -114,6 +115,15 @@ def test_compaction_keeps_the_rows_and_lets_the_last_batch_repeat(spark, warehou
     assert_same_rows(warehouse.read(table).collect(), [(0, 1), (1, 2), (3, 3), (4, 3)])
 
 
+def test_a_new_checkpoint_cannot_overwrite_a_filled_table(spark, warehouse):
+    table = AppendTable(warehouse, Table("numbers", {"id": "bigint"}))
+    for batch_id in (0, 1, 1):
+        table.write(spark.range(2), batch_id)
+    with pytest.raises(CheckpointMismatchError):
+        table.write(spark.range(9), 0)
+    assert table.before(2).count() == 4
+
+
 def test_a_replay_has_several_batches_keeps_state_on_disk_and_tidies_up(spark, small_data):
     data, totals, scratch_files, before = DataFolder(spark, small_data), [], [], spark.conf.getAll
 
