@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from playmart.errors import PlaymartError
 from playmart.maintenance.delivery import apply_delivery
-from playmart.plans.refresh import drop_warehouse_tables, refresh_warehouse
+from playmart.plans.refresh import refresh_warehouse
 from playmart.ready_made import ready_made_queries
 from playmart.reports.standard import standard_reports
 from playmart.warehouse import Warehouse
@@ -44,8 +44,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--logs", required=True, help="folder or archive of event logs")
         command.add_argument("--paths", required=True, help="path list for the event logs")
     reports = commands.add_parser("reports", help="show the two standard reports of a built warehouse")
-    drop = commands.add_parser("drop", help="drop the tables that a refresh builds")
-    for command, run in ((refresh, _refresh), (append, _append), (reports, _reports), (drop, _drop)):
+    for command, run in ((refresh, _refresh), (append, _append), (reports, _reports)):
         command.add_argument("--database", required=True, help="catalog database of the warehouse")
         command.set_defaults(run=run)
 
@@ -76,10 +75,6 @@ def _reports(options: argparse.Namespace) -> None:
     standard_reports(Warehouse(_session(), options.database)).show(_SHOWN_ROWS, truncate=False)
 
 
-def _drop(options: argparse.Namespace) -> None:
-    drop_warehouse_tables(Warehouse(_session(), options.database))
-
-
 def _query(options: argparse.Namespace) -> None:
     result = ready_made_queries()[options.name](_session(), options.data_dir)
     if options.output:

@@ -45,8 +45,9 @@ def hourly_forecast(logs: DataFrame, cut: date) -> DataFrame:
     borrowed = _RHYTHM_PRIOR * F.lit(common_hours)[of_day]
     hour_share = (F.col("by_hour")[of_day] + borrowed) / (F.col("seen") + _RHYTHM_PRIOR)
     forecast = F.col("volume") * F.lit(common_days)[F.col("day_of_week")] * hour_share
+    # The order of distributed sums varies. Cutting the last digits keeps the forecast repeatable.
     return (
-        hours.select("location", "hour", forecast.alias("forecast"))
+        hours.select("location", "hour", F.round(forecast, 9).alias("forecast"))
         .join(hourly.where(hour >= 0), ["location", "hour"], "left")
         .select(
             "location",

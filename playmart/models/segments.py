@@ -26,11 +26,12 @@ def time_of_day_segments(logs: DataFrame, segments: int = 4, seed: int = 0) -> D
     if users.isEmpty():
         return users.select("user_id", "plays", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
     points = users.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)
-    assigned = model.transform(points)
+    # The block solver fails when initialisation finds fewer centres than asked for.
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, solver="row", predictionCol="segment")
+    assigned = k_means.fit(points).transform(points)
     means = _means(assigned)
     while unused := set(range(segments)) - set(means):
-        # k-means can leave a segment empty. The profile that fits its own segment worst then founds it.
+        # An empty segment is founded by the profile that fits its own worst.
         misfit = assigned.withColumn("distance", _distance(means)).orderBy(F.desc("distance"), "profile").first()
         if misfit.distance < 1e-12:
             break

@@ -51,12 +51,6 @@ def _stage(warehouse: Warehouse, parsed: DataFrame, table: Table, strict: bool)
     return warehouse.read(draft_of(table))
 
 
-def drop_warehouse_tables(warehouse: Warehouse) -> None:
-    """Drop those of a refresh's tables that exist. Other tables in the database stay."""
-    for table in REFRESHED_TABLES:
-        warehouse.drop(table)
-
-
 def table_counts(warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE_TABLES) -> DataFrame:
     """Each stored table's ``row_count``, and ``key_count``: its distinct keys, null if it declares none."""
     return union_all(

@@ -8,7 +8,8 @@ WITH cells AS (
     UNION ALL SELECT 'song_catalog', column_name, column_type = 'VARCHAR' FROM (DESCRIBE song_catalog)
 )
 SELECT table_name, column_name, count(cells.column_name) AS row_count, row_count - count(text) AS null_count,
-       count(DISTINCT text) AS distinct_count, if(is_text, count(*) FILTER (text = ''), NULL) AS empty_count,
+       count(DISTINCT if(text = '-0.0' AND NOT is_text, '0.0', text)) AS distinct_count,
+       if(is_text, count(*) FILTER (text = ''), NULL) AS empty_count,
        (max(strlen(text)) FILTER (is_text))::INT AS max_bytes,
        min(try_cast(text AS DOUBLE)) FILTER (NOT is_text) AS min_value,
        max(try_cast(text AS DOUBLE)) FILTER (NOT is_text) AS max_value

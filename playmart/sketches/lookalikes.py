@@ -46,7 +46,7 @@ def similar_listeners(logs: DataFrame, threshold: float = 0.5, least_artists: in
 
 
 def _banding(users: int, threshold: float) -> tuple[int, int]:
-    """Hashes per band, and bands. Bands widen with the users, which keeps chance meetings per user level."""
+    """Hashes per band, and bands. Bands widen with the users, so that chance meetings per user stay few."""
     width = min(max(math.ceil(math.log10(users + 1)), _BAND_WIDTHS[0]), _BAND_WIDTHS[-1])
     return width, math.ceil(-math.log(MISS_RATE) / threshold**width)
 

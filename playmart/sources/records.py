@@ -82,7 +82,10 @@ def _typed(text: str, kind: str, path: JsonPath) -> str:
 
 
 def _string(text: str, path: JsonPath) -> str:
-    """A variant sorts keys and drops ".0", so the rare number, array or object is taken from the body."""
+    """A variant sorts keys and drops ".0", so the rare number, array or object is taken from the body.
+
+    The type is only looked up for text that could be one of those. Digits and the minus sort below the colon.
+    """
     return f"""CASE
         WHEN {text} IS NOT NULL AND ({text} < ':' OR startswith({text}, '[') OR startswith({text}, '{{'))
             AND schema_of_variant({value_at(path, "variant")}) != 'STRING'

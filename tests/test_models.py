@@ -133,9 +133,9 @@ def test_segments_are_tight_and_nearest(spark, request, data):
     assert np.sum(own**2) <= 0.7 * np.sum((profiles - profiles.mean(0)) ** 2)
 
 
-@pytest.mark.parametrize("profiles", [1, 4])
-def test_every_segment_is_used_if_there_are_enough_profiles(spark, profiles):
-    events = [play(3 * HOUR_MS * (user if user < profiles else 0), user) for user in range(300)]
+@pytest.mark.parametrize(("profiles", "users"), [(1, 1), (1, 300), (4, 300)])
+def test_every_segment_is_used_if_there_are_enough_profiles(spark, profiles, users):
+    events = [play(3 * HOUR_MS * (user if user < profiles else 0), user) for user in range(users)]
     rows = segments.time_of_day_segments(logs_of(spark, events)).collect()
     assert len({row.segment for row in rows}) == profiles and {row.distance for row in rows} == {0.0}
 

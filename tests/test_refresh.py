@@ -136,7 +136,7 @@ def test_reports_need_a_built_warehouse(warehouse):
         standard_reports(warehouse)
 
 
-def test_command_line_refreshes_appends_and_drops(spark, delivery, tmp_path, capsys):
+def test_command_line_refreshes_appends_and_reports(spark, delivery, tmp_path, capsys):
     songs, logs, paths = delivery
     target = ["--database", "from_command_line"]
     inputs = ["--songs", songs, "--logs", logs, "--paths", paths]
@@ -147,9 +147,8 @@ def test_command_line_refreshes_appends_and_drops(spark, delivery, tmp_path, cap
     assert main(["append", *inputs, *target]) == 0
     assert_same_rows(table_counts(Warehouse(spark, target[1])).collect(), COUNTS)
 
-    assert main(["drop", *target]) == 0
-    assert not list(tmp_path.iterdir())
-    assert main(["reports", *target]) == 1
+    assert main(["reports", *target]) == 0
+    assert main(["reports", "--database", "never_built"]) == 1
     assert "has not been built" in capsys.readouterr().err
 
 
