@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import cache
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
@@ -60,8 +61,9 @@ def write_data_folder(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
-def rows_in(data_dir: str, table: str) -> list[dict]:
-    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+@cache
+def rows_in(data_dir: str, table: str) -> tuple[dict, ...]:
+    return tuple(pq.read_table(f"{data_dir}/{table}.parquet").to_pylist())
 
 
 def write_files(folder: Path, files: Mapping[str, str]) -> str:

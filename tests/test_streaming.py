@@ -54,7 +54,8 @@ def arrivals(spark, inbox):
 def test_shuffled_arrival_and_a_crash_change_nothing(spark, warehouse, rough_data, tmp_path, name):
     start, result = JOBS[name]
     inputs = {"catalog": DataFolder(spark, rough_data).catalog} if start is fact.start_songplays else {}
-    events, inbox, checkpoint = rows_in(rough_data, "app_logs"), tmp_path / "inbox", str(tmp_path / "checkpoint")
+    inbox, checkpoint = tmp_path / "inbox", str(tmp_path / "checkpoint")
+    events = list(rows_in(rough_data, "app_logs"))
     random.Random(6).shuffle(events)
 
     deliver(inbox, "first", events[:300])
