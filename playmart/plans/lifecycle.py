@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
 from playmart.operators.joins import union_all
+from playmart.operators.layout import use_all_cores
 from playmart.schemas import Table
 from playmart.scratch import materialize
 from playmart.warehouse import Warehouse
@@ -25,7 +26,7 @@ def trace_lifecycles(sources: Mapping[Table, DataFrame]) -> DataFrame:
     5. Drop twice, then create.
     """
     warehouse = Warehouse.temporary(next(iter(sources.values())).sparkSession)
-    traces = [partial(_trace, warehouse, table, rows) for table, rows in sources.items()]
+    traces = [partial(_trace, warehouse, table, use_all_cores(rows)) for table, rows in sources.items()]
     return union_all(run_together(warehouse.spark, traces))
 
 
