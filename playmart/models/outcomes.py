@@ -18,6 +18,8 @@ from playmart.models.logistic import fit_logistic
 from playmart.scratch import materialize
 
 PERIOD_DAYS = 28
+# Looking at the plans is rare but a lasting trait, so it is measured over a longer time.
+_INTEREST_DAYS = 84
 # How many days before the real cut each training cut lies. None may be less than a period.
 _TRAINING_LAGS = (28, 42, 56)
 _PAGES = {
@@ -38,14 +40,15 @@ def churn_probabilities(logs: DataFrame, cut: date) -> DataFrame:
 def upgrade_probabilities(logs: DataFrame, cut: date) -> DataFrame:
     """For each user who was only free in the period before ``cut``, the ``probability`` of paying in the next."""
     free_users = _snapshots(logs, cut).where((F.col("free") > 0) & (F.col("paid") == 0))
-    features = _engagement() | {"plans_rate": _log_rate("plans"), "checked_out": F.log1p("checkouts")}
+    interest = _log_rate("long_term_plans", among="long_term_free")
+    features = _engagement() | {"interest": interest, "checked_out": F.log1p("checkouts")}
     return _predict(free_users, features, "upgraded")
 
 
 def _snapshots(logs: DataFrame, cut: date) -> DataFrame:
     """Per user and cut: counts over the period before it and outcomes of the one after. ``lag`` 0 is the real cut."""
     cut_ms = midnight_ms(cut)
-    first_ms = cut_ms - (max(_TRAINING_LAGS) + PERIOD_DAYS) * DAY_MS
+    first_ms = cut_ms - (max(_TRAINING_LAGS) + _INTEREST_DAYS) * DAY_MS
     needed = F.col("ts").between(first_ms, cut_ms + PERIOD_DAYS * DAY_MS - 1)
     counted = {"events": F.lit(True), "free": F.col("level") == "free", "paid": is_paid()}
     counted |= {name: F.col("page") == page for name, page in _PAGES.items()}
@@ -56,11 +59,13 @@ def _snapshots(logs: DataFrame, cut: date) -> DataFrame:
     )
     day = F.col("day") + F.col("lag")
     per_cut = daily.withColumn("lag", F.explode(F.lit([0, *_TRAINING_LAGS])))
-    around = per_cut.where(day.between(-PERIOD_DAYS, PERIOD_DAYS - 1))
+    around = per_cut.where(day.between(-_INTEREST_DAYS, PERIOD_DAYS - 1))
+    recent = day.between(-PERIOD_DAYS, -1)
     snapshots = around.groupBy("user_id", "lag").agg(
-        *(F.sum(F.when(day < 0, F.col(name))).alias(name) for name in counted),
-        F.count_if(day < 0).alias("active_days"),
-        F.min(F.when(day < 0, -day)).alias("days_since"),
+        *(F.sum(F.when(recent, F.col(name))).alias(name) for name in counted),
+        *(F.sum(F.when(day < 0, F.col(name))).alias(f"long_term_{name}") for name in ("plans", "free")),
+        F.count_if(recent).alias("active_days"),
+        F.min(F.when(recent, -day)).alias("days_since"),
         (F.max(day) < 0).alias("churned"),
         F.bool_or((day >= 0) & (F.col("paid") > 0)).alias("upgraded"),
     )
@@ -76,9 +81,9 @@ def _engagement() -> dict[str, Column]:
     }
 
 
-def _log_rate(count: str) -> Column:
+def _log_rate(count: str, among: str = "events") -> Column:
     """A page's share of the user's events, drawn toward one in fifty when there are few."""
-    return F.log((F.col(count) + 1) / (F.col("events") + 50))
+    return F.log((F.col(count) + 1) / (F.col(among) + 50))
 
 
 def _predict(snapshots: DataFrame, features: Mapping[str, Column], outcome: str) -> DataFrame:

@@ -18,7 +18,8 @@ from playmart.warehouse import Warehouse, draft_of
 
 log = logging.getLogger(__name__)
 
-PLAYS_PER_FILE = 5_000_000
+# Spark cuts ranges from a sample of limited size, so fewer and larger files come out more even.
+PLAYS_PER_FILE = 20_000_000
 _LEAST_FILES = 8
 
 

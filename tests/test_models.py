@@ -45,7 +45,7 @@ def known_outcomes(data_dir, cut):
 
 @pytest.mark.parametrize(
     ("predict", "outcome", "least_area"),
-    [(outcomes.churn_probabilities, "churned", 0.72), (outcomes.upgrade_probabilities, "upgraded", 0.65)],
+    [(outcomes.churn_probabilities, "churned", 0.72), (outcomes.upgrade_probabilities, "upgraded", 0.72)],
 )
 def test_outcomes_are_predicted_from_the_past_alone(spark, large_data, rough_data, predict, outcome, least_area):
     rows = predict(DataFolder(spark, large_data).logs, CUT).collect()
