@@ -24,19 +24,21 @@ _COUNT_DIGITS = 12
 def frequent_sets(logs: DataFrame, least_sessions: int = 15, one_in: int = 10_000) -> DataFrame:
     """Every set of two or more artists found in ``least_sessions`` sessions, and in one in ``one_in`` of all.
 
-    Only artists that are themselves that frequent are ever gathered in an array. There are at most
-    ``one_in`` times the mean artists per session of those, however large the data or a session is.
+    The search keeps *branches*: a frequent set, ``prefix``, with the artists that may still extend it,
+    ``rest``, and the number of ``sessions`` that hold both. No large session is ever gathered in an array.
     """
     members = session_artists(logs)
     sessions = members.select(*SESSION).distinct().count()
     needed = max(least_sessions, math.ceil(sessions / one_in))
     members = materialize(_frequent_items(members, needed))
 
-    pairs = Baskets(members, SESSION, "item").shared_counts(needed)
+    baskets = Baskets(members, SESSION, "item")
+    pairs = baskets.shared_counts(needed)
     levels = [materialize(pairs.selectExpr("array(a) AS prefix", "b AS last", "shared AS sessions"))]
-    branches = _first_branches(members)
+    branches = None
     while not (extensions := _extensions(levels[-1])).isEmpty():
-        branches = use_all_cores(materialize(_grown(branches, extensions)))
+        usable = _first_branches(baskets, extensions) if branches is None else _narrowed(branches, extensions)
+        branches = use_all_cores(materialize(_grown(usable)))
         sets = branches.withColumn("last", F.explode("rest")).groupBy("prefix", "last")
         counts = sets.agg(F.sum("sessions").alias("sessions"))
         levels.append(materialize(counts.where(F.col("sessions") >= needed)))
@@ -57,11 +59,9 @@ def _frequent_items(members: DataFrame, needed: int) -> DataFrame:
     return skew_join(members, materialize(items), ["artist"]).drop("artist")
 
 
-def _first_branches(members: DataFrame) -> DataFrame:
-    """A branch stands for ``sessions`` that hold a set, ``prefix``, and might extend it by any of ``rest``."""
-    baskets = members.groupBy(*SESSION).agg(F.collect_list("item").alias("rest"))
-    starts = baskets.where(F.size("rest") > 2).withColumn("first", F.explode("rest"))
-    return starts.select(F.array("first").alias("prefix"), "rest", F.lit(1).alias("sessions"))
+def _first_branches(baskets: Baskets, extensions: DataFrame) -> DataFrame:
+    found = baskets.partners(extensions.select(F.col("prefix")[0], "allowed"))
+    return found.selectExpr("array(item) AS prefix", "partners AS rest", "1 AS sessions")
 
 
 def _extensions(sets: DataFrame) -> DataFrame:
@@ -70,10 +70,13 @@ def _extensions(sets: DataFrame) -> DataFrame:
     return prefixes.where(F.size("allowed") > 1)
 
 
-def _grown(branches: DataFrame, extensions: DataFrame) -> DataFrame:
-    """Move each allowed artist into the prefix in turn, keep the later ones, and merge equal branches."""
-    usable = skew_join(branches, extensions, ["prefix"]).withColumn("rest", F.array_intersect("allowed", "rest"))
-    moved = usable.select("prefix", "rest", "sessions", F.posexplode("rest").alias("index", "item"))
+def _narrowed(branches: DataFrame, extensions: DataFrame) -> DataFrame:
+    return skew_join(branches, extensions, ["prefix"]).withColumn("rest", F.array_intersect("allowed", "rest"))
+
+
+def _grown(branches: DataFrame) -> DataFrame:
+    """Move each artist of the rest into the prefix in turn, keep the later ones, and merge equal branches."""
+    moved = branches.select("prefix", "rest", "sessions", F.posexplode("rest").alias("index", "item"))
     later = F.slice("rest", F.col("index") + 2, F.size("rest"))
     return (
         moved.where(F.col("index") + 1 < F.size("rest"))

@@ -61,9 +61,26 @@ class Baskets:
             counts = _with_largest_baskets(materialize(found), largest, large)
         return counts.where(F.col("shared") >= at_least)
 
+    def partners(self, wanted: DataFrame) -> DataFrame:
+        """For each basket and ``item`` in it, the ``partners``: those of its wanted items that the basket holds.
+
+        ``wanted`` has an item and a sorted array of other items. Rows without a partner are left out.
+        """
+        wanted = wanted.toDF("item", "wanted")
+        in_small = skew_join(self._small_baskets().withColumn("item", F.explode("items")), wanted, ["item"])
+        found = in_small.select("item", F.array_intersect("wanted", "items").alias("partners"))
+        if self._large is not None:
+            asking = skew_join(self._large, wanted, ["item"]).withColumnRenamed("item", "asker")
+            sought = asking.select(*self._basket, "asker", F.explode("wanted").alias("item"))
+            held = sought.join(self._large, [*self._basket, "item"], "left_semi").groupBy(*self._basket, "asker")
+            found = found.union(held.agg(F.sort_array(F.collect_list("item"))).drop(*self._basket))
+        return found.where(F.size("partners") > 0)
+
+    def _small_baskets(self) -> DataFrame:
+        return self._small.groupBy(*self._basket).agg(F.sort_array(F.collect_list("item")).alias("items"))
+
     def _small_meetings(self) -> DataFrame:
-        baskets = self._small.groupBy(*self._basket).agg(F.sort_array(F.collect_list("item")).alias("items"))
-        firsts = baskets.select("items", F.posexplode("items").alias("index", "a"))
+        firsts = self._small_baskets().select("items", F.posexplode("items").alias("index", "a"))
         return firsts.select("a", F.explode(F.slice("items", F.col("index") + 2, F.size("items"))).alias("b"))
 
     def _large_meetings(self, members: DataFrame) -> DataFrame:

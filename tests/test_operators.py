@@ -87,6 +87,10 @@ def test_baskets_count_pairs_exactly(spark, block_size):
     meetings = [pair for items in baskets for pair in combinations(items, 2)]
     operator = Baskets(members, ["number"], "thing", block_size)
     assert_same_rows(operator.meetings().collect(), meetings)
+    wanted = {0: [3, 4, 29], 7: [1, 8], 9: [99]}
+    held = [(a, [b for b in others if b in items]) for items in baskets for a, others in wanted.items() if a in items]
+    partners = operator.partners(frame(spark, list(wanted.items()), "thing", "others"))
+    assert_same_rows(partners.collect(), [row for row in held if row[1]])
     for at_least in (2, 3):
         expected = [(*pair, count) for pair, count in Counter(meetings).items() if count >= at_least]
         assert_same_rows(operator.shared_counts(at_least).collect(), expected)
