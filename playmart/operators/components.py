@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import skew_join
-from playmart.scratch import materialize
+from playmart.scratch import LoopState, materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -20,9 +20,10 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     links = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links = materialize(links.where(F.col("high") != F.col("low")).distinct())
+    state = LoopState(links.sparkSession)
+    links = state.advance(links.where(F.col("high") != F.col("low")).distinct)
     while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = state.advance(lambda before: _small_star(materialize(_large_star(before))), links)
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -49,10 +49,31 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and gives the planner the true size of the result for later joins.
     """
-    spark = rows.sparkSession
+    return _stored(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, and free all intermediate results that it stored on the way."""
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_scope(spark):
+        return _stored(steps(), path)
+
+
+class LoopState:
+    """The state of an iterative job, of which only the latest version stays on disk."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder: _NewFolder | None = None
+
+    def advance(self, step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        """Materialize ``step(*arguments)``, then free its intermediate results and the state before it."""
+        previous, self._folder = self._folder, _NewFolder(self._spark.sparkContext, _current_folder(self._spark).uri)
+        with scratch_scope(self._spark):
+            state = _stored(step(*arguments), f"{self._folder.uri}/rows")
+        if previous:
+            previous.remove()
+        return state
 
 
 @contextmanager
@@ -67,6 +88,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _current_folder(spark: SparkSession) -> _NewFolder:
     return _scope.get() or _application_folder(spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None))
 
