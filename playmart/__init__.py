@@ -1,8 +1,8 @@
 """A listening-data warehouse on Spark: JSON loads, a star schema, and the jobs that live on it."""
 
-from playmart.maintenance.delivery import apply_delivery
+from playmart.maintenance.delivery import apply_delivery, run_upkeep
 from playmart.plans.refresh import refresh_warehouse
 from playmart.reports.standard import standard_reports
 from playmart.warehouse import Warehouse
 
-__all__ = ["Warehouse", "apply_delivery", "refresh_warehouse", "standard_reports"]
+__all__ = ["Warehouse", "apply_delivery", "refresh_warehouse", "run_upkeep", "standard_reports"]

@@ -5,12 +5,14 @@ from __future__ import annotations
 import argparse
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from playmart.errors import PlaymartError
-from playmart.maintenance.delivery import apply_delivery
+from playmart.maintenance.compaction import ROWS_PER_FILE, compact_fact
+from playmart.maintenance.delivery import apply_delivery, run_upkeep
+from playmart.maintenance.retraction import retract_and_report
 from playmart.plans.refresh import refresh_warehouse
 from playmart.ready_made import ready_made_queries
 from playmart.reports.standard import standard_reports
@@ -35,18 +37,26 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playmart", description="A listening-data warehouse on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    refresh = commands.add_parser("refresh", help="rebuild the warehouse from raw JSON and show its reports")
-    refresh.add_argument("--location", help="folder for the database, if it has to be created")
+    def on_warehouse(name: str, run: Callable[[argparse.Namespace], None], purpose: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=purpose)
+        command.add_argument("--database", default="playmart", help="catalog database of the warehouse")
+        command.add_argument("--location", help="the warehouse's folder, if not Spark's default for the database")
+        command.set_defaults(run=run)
+        return command
+
+    refresh = on_warehouse("refresh", _refresh, "rebuild the warehouse from raw JSON and show its reports")
     refresh.add_argument("--strict", action="store_true", help="fail on a bad record instead of quarantining it")
-    append = commands.add_parser("append", help="add what is new in a further delivery of raw JSON")
-    for command in (refresh, append):
+    append = on_warehouse("append", _append, "add what is new in a further delivery of raw JSON")
+    upkeep = on_warehouse("upkeep", _upkeep, "append, and also erase closed accounts and repair unmatched plays")
+    for command in (refresh, append, upkeep):
         command.add_argument("--songs", required=True, help="folder or archive of song files")
         command.add_argument("--logs", required=True, help="folder or archive of event logs")
         command.add_argument("--paths", required=True, help="path list for the event logs")
-    reports = commands.add_parser("reports", help="show the two standard reports of a built warehouse")
-    for command, run in ((refresh, _refresh), (append, _append), (reports, _reports)):
-        command.add_argument("--database", required=True, help="catalog database of the warehouse")
-        command.set_defaults(run=run)
+    compact = on_warehouse("compact", _compact, "merge the fact's loads into large sorted files")
+    compact.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    retract = on_warehouse("retract", _retract, "take a wrong load of events back out")
+    retract.add_argument("load_no", type=int, help="its number in the table log_loads")
+    on_warehouse("reports", _reports, "show the two standard reports of a built warehouse")
 
     query = commands.add_parser("query", help="run a ready-made query on a data folder")
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="see the list command")
@@ -61,18 +71,33 @@ def _session() -> SparkSession:
     return SparkSession.builder.appName("playmart").getOrCreate()
 
 
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    return Warehouse(_session(), options.database, options.location)
+
+
 def _refresh(options: argparse.Namespace) -> None:
-    warehouse = Warehouse(_session(), options.database, options.location)
-    refresh_warehouse(warehouse, options.songs, options.logs, options.paths, options.strict).show()
+    refresh_warehouse(_warehouse(options), options.songs, options.logs, options.paths, options.strict).show()
     _reports(options)
 
 
 def _append(options: argparse.Namespace) -> None:
-    apply_delivery(Warehouse(_session(), options.database), options.songs, options.logs, options.paths).show()
+    apply_delivery(_warehouse(options), options.songs, options.logs, options.paths).show()
+
+
+def _upkeep(options: argparse.Namespace) -> None:
+    run_upkeep(_warehouse(options), options.songs, options.logs, options.paths).show()
+
+
+def _compact(options: argparse.Namespace) -> None:
+    compact_fact(_warehouse(options), options.rows_per_file)
+
+
+def _retract(options: argparse.Namespace) -> None:
+    retract_and_report(_warehouse(options), options.load_no).show()
 
 
 def _reports(options: argparse.Namespace) -> None:
-    standard_reports(Warehouse(_session(), options.database)).show(_SHOWN_ROWS, truncate=False)
+    standard_reports(_warehouse(options)).show(_SHOWN_ROWS, truncate=False)
 
 
 def _query(options: argparse.Namespace) -> None:

@@ -31,3 +31,15 @@ class StepFailedError(PlaymartError):
 
 class CheckpointMismatchError(PlaymartError):
     """A stream was started with another checkpoint than the one that filled its tables."""
+
+
+class NoWarehouseError(PlaymartError):
+    """A folder holds no warehouse, or its warehouse cannot have the database name asked for."""
+
+
+class UnknownLoadError(PlaymartError):
+    """A load was named that the warehouse has never had."""
+
+
+class SchemaMismatchError(PlaymartError):
+    """Two tables cannot be compared, because their columns or types differ."""

@@ -38,6 +38,11 @@ def wall_time(ms: Column | str) -> Column:
     return F.timestamp_add("SECOND", truncated_div(ms, SECOND_MS), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
 
 
+def epoch_seconds(time: Column | str) -> Column:
+    """The whole seconds from the start of 1970 to a UTC wall time."""
+    return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), time)
+
+
 def day_number(ms: Column | str) -> Column:
     """Days since 1970-01-01."""
     return floor_div(ms, DAY_MS).cast("int")

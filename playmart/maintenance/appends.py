@@ -2,45 +2,65 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.concurrency import run_together
+from playmart.functions.timeparts import day_number
 from playmart.operators.joins import rows_not_in
-from playmart.operators.pruning import on_days_of
+from playmart.operators.pruning import days_of, on_days
 from playmart.plans import star
-from playmart.schemas import REJECTED_PLAYS, SONGPLAYS, STAGING_LOGS, Table
+from playmart.schemas import LOG_LOADS, REJECTED_PLAYS, SONGPLAYS, STAGING_LOGS
 from playmart.warehouse import Warehouse
 
-# Exists only while a load is under way.
-_PENDING_LOAD = Table("pending_load", {"load_no": "int"})
-
 
-def append_events(warehouse: Warehouse, logs: DataFrame, catalog: DataFrame) -> None:
-    """Add a delivery's events to ``staging_logs``, and its plays to the fact, as the next load.
+def append_events(warehouse: Warehouse, logs: DataFrame, catalog: DataFrame, keep_repeats: bool | None = None) -> int:
+    """Add a delivery's events to ``staging_logs``, and its plays to the fact, and return the load's number.
 
-    The first load, which may also be a full refresh, takes its events as they are. A later one takes
-    each distinct event that equals no staged one in all columns, so a delivery sent again adds nothing.
-    Earlier loads, with their keys, are never touched.
+    Earlier loads, with their keys, are never touched. A load is entered in ``log_loads`` last, even if it is
+    empty. If the job stops before that, the next call first completes it from what was staged.
 
-    A load is noted as pending until its fact rows are written. If the job stops before that, the next
-    call first completes it from what was staged.
+    Args:
+        keep_repeats: Take the events as they are. Otherwise take each distinct one that equals no staged one in
+            all columns, so that a delivery sent again adds nothing. By default only the first load keeps repeats.
     """
-    warehouse.create(STAGING_LOGS)
-    if warehouse.exists(_PENDING_LOAD):
-        _complete(warehouse, warehouse.read(_PENDING_LOAD).first().load_no, catalog)
-
-    staged = warehouse.part_numbers(STAGING_LOGS)
-    if staged:
-        same_days = on_days_of(logs, "ts") | F.col("ts").isNull()
-        logs = rows_not_in(logs, warehouse.read(STAGING_LOGS).where(same_days))
-    load_no = max([0, *staged, *warehouse.part_numbers(SONGPLAYS)]) + 1
-    warehouse.replace_all({_PENDING_LOAD: warehouse.spark.sql(f"SELECT {load_no} AS load_no")})
-    warehouse.write_part(STAGING_LOGS.already_even(), load_no, logs)
+    load_no = complete_loads(warehouse, catalog) + 1
+    if not (load_no == 1 if keep_repeats is None else keep_repeats):
+        logs = rows_not_in(logs, staged_on_days(warehouse, days_of(logs, "ts")))
+    # A folder per day lets later loads skip this one, even if it holds a few very late events.
+    by_day = logs.withColumn("event_day", day_number("ts")).hint("rebalance", "event_day")
+    warehouse.write_part(STAGING_LOGS.as_arranged(), load_no, by_day)
     _complete(warehouse, load_no, catalog)
+    return load_no
+
+
+def complete_loads(warehouse: Warehouse, catalog: DataFrame) -> int:
+    """Finish the load that a stopped job may have left, and return the latest load's number, or 0."""
+    warehouse.create(STAGING_LOGS)
+    staged, entered, in_fact = (
+        max(warehouse.part_numbers(table), default=0) for table in (STAGING_LOGS, LOG_LOADS, SONGPLAYS)
+    )
+    if staged > entered:
+        _complete(warehouse, staged, catalog)
+    return max(staged, entered, in_fact)
+
+
+def staged_on_days(warehouse: Warehouse, days: set[int | None]) -> DataFrame:
+    """The staged events, with their load numbers, of at least these days. None stands for events without a time.
+
+    Appended loads are skipped by their day folders, and the files of a refresh by the range of times in each.
+    """
+    in_folders = F.col("event_day").isin(list(days - {None})) | F.col("event_day").isNull()
+    return warehouse.read_numbered(STAGING_LOGS).where(in_folders & on_days(days, "ts"))
 
 
 def _complete(warehouse: Warehouse, load_no: int, catalog: DataFrame) -> None:
     events = warehouse.read_part(STAGING_LOGS, load_no)
-    warehouse.write_part(REJECTED_PLAYS, load_no, star.rejected_plays(events))
-    warehouse.write_part(SONGPLAYS, load_no, star.songplays(events, catalog))
-    warehouse.drop(_PENDING_LOAD)
+    writes = [partial(warehouse.write_part, REJECTED_PLAYS, load_no, star.rejected_plays(events))]
+    if load_no not in warehouse.part_numbers(SONGPLAYS):
+        fact = star.arranged_songplays(events, catalog)
+        writes.append(partial(warehouse.write_part, SONGPLAYS.as_arranged(), load_no, fact))
+    run_together(warehouse.spark, writes)
+    warehouse.write_part(LOG_LOADS, load_no, star.load_summary(events))

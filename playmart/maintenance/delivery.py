@@ -1,29 +1,56 @@
-"""The daily job: bring a built warehouse up to date with the next JSON delivery."""
+"""The daily job, which brings a built warehouse up to date with the next JSON delivery, and the full upkeep."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart.maintenance.appends import append_events
+from playmart.maintenance.erasure import erase_closed_users
 from playmart.maintenance.merges import insert_dimension_rows
+from playmart.maintenance.rematch import repair_unmatched
 from playmart.plans.loads import parse_logs, parse_songs, receive
-from playmart.plans.refresh import table_counts
-from playmart.schemas import STAGING_LOGS, STAGING_SONGS
+from playmart.schemas import SONGPLAYS, STAGING_LOGS, STAGING_SONGS
 from playmart.scratch import scratch_scope
 from playmart.warehouse import Warehouse
 
 
-def apply_delivery(warehouse: Warehouse, song_folder: str, log_folder: str, path_file: str) -> DataFrame:
-    """Add what is new in a delivery to all seven tables, and return their ``table_counts``.
+def apply_delivery(
+    warehouse: Warehouse, song_folder: str, log_folder: str, path_file: str, more_events: DataFrame | None = None
+) -> DataFrame:
+    """Add what is new in a delivery to all seven tables, and return each ``table_name`` with its ``rows_added``.
 
-    Songs are staged before plays are looked up, and the dimensions grow before the fact, so a reader
-    never meets a key that its dimension lacks. Every step adds only what is missing: after a failure,
-    or by mistake, the job can simply be run again.
+    Of the events and seconds already stored, only the delivery's days are read. Songs are staged before plays
+    are looked up, and the dimensions grow before the fact, so a reader never meets a key that its dimension
+    lacks. Every step adds only what is missing: after a failure, or by mistake, the job can simply be run again.
+
+    Args:
+        more_events: Events that arrive with the delivery but are typed already, such as a resend from a backup.
+    """
+    spark = warehouse.spark
+    with scratch_scope(spark):
+        logs = receive(warehouse, parse_logs(spark, log_folder, path_file, store=True), STAGING_LOGS)
+        logs = warehouse.without_erased(logs if more_events is None else logs.unionByName(more_events))
+        songs = receive(warehouse, parse_songs(spark, song_folder, store=True), STAGING_SONGS)
+        added = {STAGING_SONGS.name: warehouse.insert_missing(STAGING_SONGS, songs)}
+        added |= insert_dimension_rows(warehouse, logs, songs)
+        load_no = append_events(warehouse, logs, warehouse.read(STAGING_SONGS))
+    added |= {table.name: warehouse.read_part(table, load_no).count() for table in (STAGING_LOGS, SONGPLAYS)}
+    counts = F.map_from_arrays(F.lit(list(added)), F.lit(list(added.values())).cast("array<bigint>"))
+    return spark.range(1).select(F.explode(counts).alias("table_name", "rows_added"))
+
+
+def run_upkeep(
+    warehouse: Warehouse, song_folder: str, log_folder: str, path_file: str, more_events: DataFrame | None = None
+) -> DataFrame:
+    """Erase closed accounts, ``apply_delivery``, repair unmatched plays and erase again; returns what was added.
+
+    Unlike the daily job this reads the whole history, and rewrites the tables in which it finds something to erase
+    or repair. Running it again with the same delivery changes no row.
     """
     with scratch_scope(warehouse.spark):
-        logs = receive(warehouse, parse_logs(warehouse.spark, log_folder, path_file), STAGING_LOGS)
-        songs = receive(warehouse, parse_songs(warehouse.spark, song_folder), STAGING_SONGS)
-        warehouse.insert_missing(STAGING_SONGS, songs)
-        insert_dimension_rows(warehouse, logs, songs)
-        append_events(warehouse, logs, warehouse.read(STAGING_SONGS))
-    return table_counts(warehouse)
+        erase_closed_users(warehouse)
+        added = apply_delivery(warehouse, song_folder, log_folder, path_file, more_events)
+        repair_unmatched(warehouse, warehouse.read(STAGING_SONGS))
+        erase_closed_users(warehouse)
+    return added

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import present
 from playmart.operators.joins import skew_join, union_all
-from playmart.schemas import STAGING_LOGS, Table
+from playmart.schemas import ERASED_USERS, STAGING_LOGS, Table
 from playmart.scratch import materialize
-from playmart.warehouse import Warehouse, draft_of
+from playmart.warehouse import Warehouse
 
 CLOSING_PAGE = "Close Account"
 
@@ -20,23 +20,22 @@ def closed_users(logs: DataFrame) -> DataFrame:
 
 
 def erase_closed_users(warehouse: Warehouse) -> DataFrame:
-    """Rewrite every table that has a ``user_id`` without the rows of closed users, and drop its old files.
+    """Rewrite every table that holds rows of closed users without these, and drop its old files.
 
-    Rows without a user stay, and fact rows keep their keys. Raw text in the load quarantines, and
-    the state in streams' checkpoints, are not searched. Returns each table's ``rows_before``,
+    The users are first entered in ``erased_users``, which every later write obeys, so that neither a resend nor a
+    refresh brings them back. Rows without a user stay, and fact rows keep their keys. Raw text in the load
+    quarantines, and the state in streams' checkpoints, are not searched. Returns each table's ``rows_before``,
     ``rows_deleted``, ``users_deleted`` and ``rows_after``.
     """
-    closed = materialize(closed_users(warehouse.read(STAGING_LOGS)))
-    personal = [table for table in warehouse.tables() if "user_id" in table.columns]
-    stored = {}
-    # Staging is published last because it holds the closing events: a job killed midway finds them again.
-    for table in sorted(personal, key=lambda table: table.name == STAGING_LOGS.name):
+    warehouse.insert_missing(ERASED_USERS, closed_users(warehouse.read(STAGING_LOGS)).toDF(ERASED_USERS.key))
+    closed, stored = warehouse.read(ERASED_USERS).toDF("user_id"), {}
+    for table in (table for table in warehouse.tables() if "user_id" in table.columns):
+        warehouse.drop_leftovers(table)
         if warehouse.exists(table):
-            stored[table.already_even()] = warehouse.read_numbered(table)
-        else:
-            warehouse.drop(draft_of(table))
+            stored[table if table.sort_key else table.as_arranged()] = warehouse.read_numbered(table)
     deletions = materialize(union_all(_deletions(table, rows, closed) for table, rows in stored.items()))
-    warehouse.replace_all({table: skew_join(rows, closed, ["user_id"], "left_anti") for table, rows in stored.items()})
+    affected = {row.table_name for row in deletions.where(F.col("rows_deleted") > 0).collect()}
+    warehouse.replace_all({table: rows for table, rows in stored.items() if table.name in affected})
     remaining = union_all(
         warehouse.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("rows_after"))
         for table in stored

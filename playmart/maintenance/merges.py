@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
+from playmart.functions.timeparts import SECOND_MS
+from playmart.operators.pruning import days_of
 from playmart.plans import star
 from playmart.plans.refresh import table_counts
-from playmart.schemas import DIMENSIONS
+from playmart.schemas import ARTISTS, DIMENSIONS, SONGS, TIME, USERS
 from playmart.scratch import materialize
 from playmart.warehouse import Warehouse
 
 
-def insert_dimension_rows(warehouse: Warehouse, logs: DataFrame, catalog: DataFrame) -> None:
-    """Insert each dimension row of the delivered events and songs that is not stored yet.
+def insert_dimension_rows(warehouse: Warehouse, logs: DataFrame, catalog: DataFrame | None = None) -> dict[str, int]:
+    """Insert each dimension row of the delivered events and songs that is not stored yet; returns how many, by table.
 
     Whole rows are compared, and nothing is updated or deleted, so the tables end up equal to a rebuild
     from all deliveries, and merging one twice adds nothing.
     """
-    delivered = star.dimensions(logs, catalog)
-    run_together(warehouse.spark, [partial(warehouse.insert_missing, table, rows) for table, rows in delivered.items()])
+    delivered = {USERS: (star.users(logs),), TIME: (star.time(logs), _on_dates_of(logs))}
+    if catalog is not None:
+        delivered |= {SONGS: (star.songs(catalog),), ARTISTS: (star.artists(catalog),)}
+    inserts = [partial(warehouse.insert_missing, table, *arguments) for table, arguments in delivered.items()]
+    return {table.name: count for table, count in zip(delivered, run_together(warehouse.spark, inserts))}
 
 
 def merge_into_dimensions(warehouse: Warehouse, logs: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -36,3 +42,10 @@ def merge_into_dimensions(warehouse: Warehouse, logs: DataFrame, catalog: DataFr
         F.col("row_count").alias("rows_after"),
         (F.col("key_count") - F.col("keys_before")).alias("new_keys"),
     )
+
+
+def _on_dates_of(logs: DataFrame) -> Column:
+    """Holds for the time dimension's rows of the events' days. Parquet skips by these columns, but not by wall times."""
+    dates = [date(1970, 1, 1) + timedelta(day) for day in days_of(logs, "ts", SECOND_MS) - {None}]
+    year, month, day = (F.col(part).isin(list({getattr(one, part) for one in dates})) for part in ("year", "month", "day"))
+    return year & month & day

@@ -2,24 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from playmart.functions.events import is_play
+from playmart.functions.text import folder_of
 from playmart.maintenance import appends, dedupe, erasure, history, masters, merges, rematch, restate, upserts
-from playmart.maintenance.delivery import apply_delivery
-from playmart.plans import loads, star
+from playmart.maintenance.compaction import compact_fact, fact_with_file_numbers
+from playmart.maintenance.delivery import apply_delivery, run_upkeep
+from playmart.maintenance.retraction import retract_and_report
+from playmart.operators.joins import skew_join
+from playmart.plans import builds, loads, star
+from playmart.plans.refresh import build_from_history
 from playmart.schemas import SONGPLAYS, STAGING_LOGS, STAGING_SONGS, USERS
+from playmart.scratch import materialize
 from playmart.sources.data_folder import DataFolder
+from playmart.sources.records import loadable
 from playmart.warehouse import Warehouse
 
+WRONG_DELIVERY = "log_data/2020/03/"
+
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the JSON delivery to a whole warehouse built from the history; returns row and key counts."""
+    """Apply the JSON delivery to a whole warehouse built from the history; returns the rows that each table gained."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse.temporary(spark)
-    staging = {STAGING_LOGS.already_even(): data.logs, STAGING_SONGS.already_even(): data.catalog}
-    warehouse.replace_all(staging | star.derived_tables(data.logs, data.catalog))
+    build_from_history(warehouse, data.logs, data.catalog)
     return apply_delivery(warehouse, data.song_files, data.log_files, data.log_paths)
 
 
+def maintain_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase, take in the delivery and a resend of all plays, repair and erase again; returns the stored fact."""
+    data, warehouse = DataFolder(spark, data_dir), Warehouse.temporary(spark)
+    build_from_history(warehouse, data.logs, data.catalog)
+    run_upkeep(warehouse, data.song_files, data.log_files, data.log_paths, more_events=data.logs.where(is_play()))
+    return warehouse.read(SONGPLAYS)
+
+
+def compact_fact_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history and each delivered folder as a load, then compact; returns the fact with file numbers."""
+    data, warehouse = DataFolder(spark, data_dir), Warehouse.temporary(spark)
+    builds.write_songplays(warehouse, data.logs, data.catalog)
+    delivered = _parsed_logs(data).where(F.col("reason").isNull()).withColumn("folder", folder_of("file_path"))
+    # This window sees one row per folder. One insert then writes all loads, each into files of its own.
+    numbers = delivered.select("folder").distinct().withColumn("load_no", 1 + F.row_number().over(Window.orderBy("folder")))
+    plays = star.fact_plays(skew_join(delivered, materialize(numbers), ["folder"]), keep=["load_no"])
+    warehouse.insert(SONGPLAYS, star.with_catalog_ids(plays, data.catalog))
+    compact_fact(warehouse)
+    return fact_with_file_numbers(warehouse)
+
+
+def retract_delivery(spark: SparkSession, data_dir: str, wrong_folder: str = WRONG_DELIVERY) -> DataFrame:
+    """Load the history, a wrong folder and the other folders, then retract the second; returns what each table lost."""
+    data, warehouse = DataFolder(spark, data_dir), Warehouse.temporary(spark)
+    build_from_history(warehouse, data.logs, data.catalog)
+    parsed, is_wrong, numbers = _parsed_logs(data), F.col("file_path").startswith(wrong_folder), []
+    for logs in (loadable(parsed.where(part), STAGING_LOGS) for part in (is_wrong, ~is_wrong)):
+        merges.insert_dimension_rows(warehouse, logs)
+        numbers.append(appends.append_events(warehouse, logs, data.catalog, keep_repeats=True))
+    return retract_and_report(warehouse, numbers[0])
+
+
 def merge_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the JSON delivery into the four stored dimensions; returns what each gained."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse.temporary(spark)
@@ -65,8 +107,8 @@ def artist_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def rematch_late_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the stored fact's unmatched plays to the song delivery; returns the repaired rows."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse.temporary(spark)
-    rematch.write_repairable_fact(warehouse, data.logs, data.catalog)
-    repaired = rematch.rematch(warehouse, _delivered_songs(warehouse, data))
+    builds.write_songplays(warehouse, data.logs, data.catalog)
+    repaired = rematch.repair_unmatched(warehouse, _delivered_songs(warehouse, data))
     return repaired.select("start_time", "user_id", "session_id", "artist", "song", "song_id", "artist_id")
 
 
@@ -80,8 +122,8 @@ def restate_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete closed accounts from the stored events, users and fact; returns what each table lost."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse.temporary(spark)
-    users, fact = star.users(data.logs), star.songplays(data.logs, data.catalog)
-    warehouse.replace_all({STAGING_LOGS.already_even(): data.logs, USERS: users, SONGPLAYS: fact})
+    users, fact = star.users(data.logs), star.arranged_songplays(data.logs, data.catalog)
+    warehouse.replace_all({STAGING_LOGS.as_arranged(): data.logs, USERS: users, SONGPLAYS.as_arranged(): fact})
     return erasure.erase_closed_users(warehouse)
 
 
@@ -90,9 +132,13 @@ def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.temporary(spark).store("clean_logs", dedupe.distinct_events(DataFolder(spark, data_dir).logs))
 
 
+def _parsed_logs(data: DataFolder) -> DataFrame:
+    return loads.parse_logs(data.spark, data.log_files, data.log_paths, store=True)
+
+
 def _delivered_logs(warehouse: Warehouse, data: DataFolder) -> DataFrame:
-    return loads.receive(warehouse, loads.parse_logs(data.spark, data.log_files, data.log_paths), STAGING_LOGS)
+    return loads.receive(warehouse, _parsed_logs(data), STAGING_LOGS)
 
 
 def _delivered_songs(warehouse: Warehouse, data: DataFolder) -> DataFrame:
-    return loads.receive(warehouse, loads.parse_songs(data.spark, data.song_files), STAGING_SONGS)
+    return loads.receive(warehouse, loads.parse_songs(data.spark, data.song_files, store=True), STAGING_SONGS)

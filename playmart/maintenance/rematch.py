@@ -3,55 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from playmart.functions.events import SONG
+from playmart.functions.events import SONG, present
+from playmart.operators.joins import skew_join
 from playmart.plans import star
-from playmart.schemas import SONGPLAYS, Table
-from playmart.warehouse import Warehouse
+from playmart.schemas import SONGPLAYS
+from playmart.scratch import materialize
+from playmart.warehouse import Warehouse, draft_of
 
-# A fact that keeps each play's artist and song. ``lookup_no`` says which catalog lookup matched it: 1
-# for the first build, and one more for each repair. Unmatched plays lie in a partition of their own,
-# so a repair reads and rewrites only those.
-REPAIRABLE_SONGPLAYS = Table(
-    "repairable_songplays",
-    {name: kind for name, kind in SONGPLAYS.columns.items() if name != SONGPLAYS.key} | dict.fromkeys(SONG, "string"),
-    required=SONGPLAYS.required,
-    sort_key=SONGPLAYS.sort_key,
-    numbered_by="lookup_no",
-)
-UNMATCHED = 0
-_PENDING_REPAIR = Table("pending_repair", REPAIRABLE_SONGPLAYS.columns, numbered_by="lookup_no")
 
+def repair_unmatched(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
+    """Replace each unmatched play in the fact by one row per record that matches it, and return those rows.
 
-def write_repairable_fact(warehouse: Warehouse, logs: DataFrame, catalog: DataFrame) -> None:
-    """Replace the repairable fact. A play that matches a record with null ids still counts as matched."""
-    warehouse.drop(_PENDING_REPAIR)
-    warehouse.replace_all({REPAIRABLE_SONGPLAYS: _looked_up(star.fact_plays(logs), catalog, lookup_no=1)})
-
-
-def rematch(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
-    """Replace each unmatched play by one row per arriving record that matches it, and return those rows.
-
-    A repair changes two partitions, so their new content is first stored whole as a pending repair. If
-    the job stops while applying it, the next call applies it again before doing anything else. Running
-    a finished repair again changes nothing.
+    They are returned with their ``artist`` and ``song``, and stored with new keys in the load that they came from.
+    A play that once matched a record, even one with null ids, stays as it is, with its key. Finding the plays reads
+    two columns that are null for all others. Only if there are any is the fact replaced, whole or not at all, so a
+    repair can be run again after a stop, or after it has finished.
     """
-    _apply_pending(warehouse)
-    lookup_no = max([1, *warehouse.part_numbers(REPAIRABLE_SONGPLAYS)]) + 1
-    unmatched = warehouse.read_part(REPAIRABLE_SONGPLAYS, UNMATCHED).drop("song_id", "artist_id")
-    warehouse.replace_all({_PENDING_REPAIR: _looked_up(unmatched, arrivals, lookup_no)})
-    _apply_pending(warehouse)
-    return warehouse.read_part(REPAIRABLE_SONGPLAYS, lookup_no)
-
-
-def _looked_up(plays: DataFrame, catalog: DataFrame, lookup_no: int) -> DataFrame:
-    records = star.listings(catalog, "song_id", "artist_id").withColumn("lookup_no", F.lit(lookup_no))
-    return star.look_up(plays, records).fillna(UNMATCHED, ["lookup_no"])
-
-
-def _apply_pending(warehouse: Warehouse) -> None:
-    if lookup_no := max(warehouse.part_numbers(_PENDING_REPAIR), default=UNMATCHED):
-        for number in (lookup_no, UNMATCHED):
-            warehouse.write_part(REPAIRABLE_SONGPLAYS, number, warehouse.read_part(_PENDING_REPAIR, number))
-    warehouse.drop(_PENDING_REPAIR)
+    fact, names = warehouse.read_numbered(SONGPLAYS), dict(zip(star.UNMATCHED, SONG))
+    unmatched = fact.where(present(*names)).withColumnsRenamed(names).drop("song_id", "artist_id")
+    records = star.listings(catalog, "song_id", "artist_id")
+    records = materialize(skew_join(records, materialize(unmatched.select(*SONG).distinct()), SONG, "left_semi"))
+    plays = materialize(skew_join(unmatched, records.select(*SONG).distinct(), SONG, "left_semi"))
+    repaired = star.look_up(plays.drop(SONGPLAYS.key), records)
+    if not plays.isEmpty():
+        with warehouse.drafting([SONGPLAYS]):
+            warehouse.insert(draft_of(SONGPLAYS), fact.join(plays, SONGPLAYS.key, "left_anti"))
+            warehouse.insert(draft_of(SONGPLAYS), repaired.drop(*SONG))
+    return repaired

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import present
 from playmart.functions.timeparts import utc_date
-from playmart.operators.pruning import on_days_of
+from playmart.operators.pruning import days_of, on_days
 from playmart.schemas import Table
 from playmart.scratch import materialize
 from playmart.warehouse import Warehouse
@@ -27,7 +27,8 @@ def restate_days(warehouse: Warehouse, history: DataFrame, delivery: DataFrame)
     are merely sent again change nothing.
     """
     delivered = _timed_plays(delivery)
-    recounted = _summary(_timed_plays(history.where(on_days_of(delivered, "ts"))).unionByName(delivered))
+    same_days = history.where(on_days(days_of(delivered, "ts"), "ts"))
+    recounted = _summary(_timed_plays(same_days).unionByName(delivered))
 
     before = warehouse.read(DAILY_PLAYS).withColumnsRenamed({"plays": "plays_before", "listeners": "listeners_before"})
     days = before.join(recounted, "play_date", "full").fillna(0, ["plays_before", "listeners_before"])

@@ -16,12 +16,13 @@ _SAMPLE_SHARE = 0.01
 _LEAST_SAMPLED_ROWS = 10
 # Pieces of a hot key land on tasks at random, so they are cut finer than one per task.
 _PIECES_PER_TASK = 4
+# What one 8-byte hash takes in a broadcast hash table.
+_BYTES_PER_HASH = 40
 
 
 def fits_broadcast(rows: DataFrame, fan_out: int = 1) -> bool:
     """Whether the rows' estimated size, times ``fan_out``, is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) * fan_out <= limit
+    return estimated_bytes(rows) * fan_out <= _broadcast_limit(rows)
 
 
 class SkewedKeys:
@@ -83,13 +84,14 @@ def skew_join(large: DataFrame, other: DataFrame, keys: Sequence[str], how: str
 def rows_not_in(arriving: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct arriving rows that equal no stored row, nulls being equal.
 
-    If the arrivals' hashes are small enough to broadcast, they thin out the stored rows where these
+    If the arrivals are few enough to broadcast, their hashes thin out the stored rows where these
     are read, so the history is not shuffled. Whole rows are compared in any case.
     """
     columns = arriving.columns
     stored = stored.select(*columns)
     hashes = arriving.select(F.xxhash64(*columns).alias("_hash")).distinct()
-    if fits_broadcast(hashes):
+    # The estimate comes from compressed sizes, so it can only spare counting what is clearly too large.
+    if fits_broadcast(hashes) and arriving.count() * _BYTES_PER_HASH <= _broadcast_limit(hashes):
         stored = stored.join(F.broadcast(hashes), F.xxhash64(*columns) == F.col("_hash"), "left_semi")
     both = arriving.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)))
     return both.groupBy(*columns).agg(F.max("_stored").alias("_stored")).where(~F.col("_stored")).drop("_stored")
@@ -98,3 +100,7 @@ def rows_not_in(arriving: DataFrame, stored: DataFrame) -> DataFrame:
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of the parts, matched by column name. A column that a part lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -43,16 +43,10 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and estimated_bytes(rows) < tasks * _SPLIT_BYTES else rows
 
 
-def sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sorted partitions that hold consecutive ranges.
+def ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Partitions of about equal size that hold consecutive ranges. Spark reads ``rows`` once more to sample them.
 
     Ties are cut by the task that a row comes from, so a very frequent value spans several neighbouring
     partitions instead of swamping one.
     """
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(*order, "_origin").drop("_origin").sortWithinPartitions(*order)
-
-
-def disjoint_ranges(rows: DataFrame, order: Sequence[str], partitions: int) -> DataFrame:
-    """Sorted partitions that hold consecutive ranges and share no value."""
-    return rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,23 +12,27 @@ from playmart.functions.timeparts import DAY_MS, floor_div
 _MOST_RANGES = 32
 
 
-def on_days_of(rows: DataFrame, time: str, margin_ms: int = 0) -> Column:
-    """A condition on the millisecond column ``time`` that holds on every UTC day on which ``rows`` have one.
+def days_of(rows: DataFrame, time: str, margin_ms: int = 0) -> set[int | None]:
+    """The numbers of the UTC days that come within ``margin_ms``, at most a day, of a row's millisecond ``time``.
+
+    None is among them if a row has no time. Only the distinct days are collected, which the calendar bounds.
+    """
+    days = [floor_div(F.col(time) + shift, DAY_MS) for shift in {-margin_ms, 0, margin_ms}]
+    return {day for row in rows.select(*days).distinct().collect() for day in row}
+
+
+def on_days(days: set[int | None], time: str) -> Column:
+    """A condition on the millisecond column ``time`` that holds on all of ``days``.
 
     It is a short list of literal ranges, so Parquet statistics skip the other days' files. The ranges
     break at the widest gaps between days and bridge any others, so the condition may hold on more days.
-    Only the distinct days are collected, which the calendar bounds.
     """
-    numbers = rows.where(F.col(time).isNotNull()).select(floor_div(time, DAY_MS).alias("day")).distinct()
-    days = sorted(row.day for row in numbers.collect())
-    if not days:
-        return F.lit(False)
-    gaps = [(before, after) for before, after in zip(days, days[1:]) if after > before + 1]
+    numbers = sorted(days - {None})
+    gaps = [(before, after) for before, after in pairwise(numbers) if after > before + 1]
     breaks = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1])
-    firsts = [days[0], *(after for _, after in breaks)]
-    lasts = [*(before for before, _ in breaks), days[-1]]
-    ranges = (
-        f"`{time}` BETWEEN {first * DAY_MS - margin_ms}L AND {(last + 1) * DAY_MS - 1 + margin_ms}L"
-        for first, last in zip(firsts, lasts)
-    )
-    return F.expr(" OR ".join(ranges))
+    firsts = [*numbers[:1], *(after for _, after in breaks)]
+    lasts = [*(before for before, _ in breaks), *numbers[-1:]]
+    terms = [f"`{time}` BETWEEN {first * DAY_MS}L AND {(last + 1) * DAY_MS - 1}L" for first, last in zip(firsts, lasts)]
+    if None in days:
+        terms.append(f"`{time}` IS NULL")
+    return F.expr(" OR ".join(terms) or "false")

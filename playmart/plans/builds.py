@@ -9,18 +9,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.events import is_complete_play, is_play
-from playmart.functions.timeparts import utc_date
+from playmart.functions.events import is_play, present
+from playmart.functions.timeparts import calendar_parts, utc_date, wall_time
 from playmart.operators.joins import skew_join
+from playmart.operators.ranges import disjoint_time_ranges
 from playmart.plans import star
 from playmart.schemas import REJECTED_PLAYS, SONGPLAYS, STAGING_LOGS, TIME
-from playmart.warehouse import Warehouse, draft_of
+from playmart.scratch import materialize, scratch_scope
+from playmart.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Spark cuts ranges from a sample of limited size, so fewer and larger files come out more even.
-PLAYS_PER_FILE = 20_000_000
-_LEAST_FILES = 8
+ROWS_PER_FILE = 20_000_000
+_LEAST_FILES = 4
 
 
 class TimeBuild(NamedTuple):
@@ -30,9 +31,12 @@ class TimeBuild(NamedTuple):
 
 def write_time(warehouse: Warehouse, logs: DataFrame) -> TimeBuild:
     """Replace the time dimension, and report how many plays have no place in it."""
-    untimed = logs.where(is_play() & F.col("ts").isNull()).count()
-    log.log(logging.WARNING if untimed else logging.INFO, "%d plays lack a time", untimed)
-    return TimeBuild(warehouse.replace(TIME, star.time(logs)), untimed)
+    with scratch_scope(warehouse.spark):
+        seconds = materialize(logs.where(is_play()).groupBy(wall_time("ts").alias("start_time")).count())
+        untimed = sum(row["count"] for row in seconds.where(~present("start_time")).collect())
+        log.log(logging.WARNING if untimed else logging.INFO, "%d plays lack a time", untimed)
+        timed = seconds.where(present("start_time")).drop("count").withColumns(calendar_parts("start_time"))
+        return TimeBuild(warehouse.replace(TIME, timed), untimed)
 
 
 def write_songplays(warehouse: Warehouse, logs: DataFrame, catalog: DataFrame, strict: bool = False) -> DataFrame:
@@ -41,8 +45,8 @@ def write_songplays(warehouse: Warehouse, logs: DataFrame, catalog: DataFrame, s
     Plays without a time or user go to ``rejected_plays``. If ``strict``, one of them raises
     ``RequiredValueError`` instead, and the previous fact stays.
     """
-    fact = star.songplays(logs, catalog, strict)
-    warehouse.replace_all({SONGPLAYS: fact, REJECTED_PLAYS: star.rejected_plays(logs)})
+    fact = star.arranged_songplays(logs, catalog, strict)
+    warehouse.replace_all({SONGPLAYS.as_arranged(): fact, REJECTED_PLAYS: star.rejected_plays(logs)})
     return warehouse.read(SONGPLAYS)
 
 
@@ -83,12 +87,17 @@ def _audit(plays: DataFrame, last_load: int) -> DataFrame:
 
 
 def write_fact_in_time_ranges(
-    warehouse: Warehouse, logs: DataFrame, catalog: DataFrame, plays_per_file: int = PLAYS_PER_FILE
+    warehouse: Warehouse, logs: DataFrame, catalog: DataFrame, rows_per_file: int = ROWS_PER_FILE
 ) -> None:
-    """Replace the fact by evenly sized, sorted files, of which no two hold the same second."""
-    files = max(_LEAST_FILES, math.ceil(logs.where(is_complete_play()).count() / plays_per_file))
-    with warehouse.drafting([SONGPLAYS]):
-        warehouse.insert(draft_of(SONGPLAYS), star.songplays(logs, catalog), files)
+    """Replace the fact by sorted files, four if there are as many seconds, of which no two hold the same second.
+
+    Catalog records multiply plays, so the fact is stored first and cut from its exact counts per second. No file
+    exceeds twice the mean plus the rows of one second.
+    """
+    with scratch_scope(warehouse.spark):
+        fact = materialize(star.songplays(logs, catalog))
+        target = min(rows_per_file, math.ceil(max(fact.count(), 1) / _LEAST_FILES))
+        warehouse.replace(SONGPLAYS.as_arranged(), disjoint_time_ranges(fact, "start_time", target, _LEAST_FILES))
 
 
 def fact_files_by_day(warehouse: Warehouse) -> DataFrame:

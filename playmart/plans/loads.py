@@ -14,29 +14,28 @@ from playmart.schemas import STAGING_LOGS, STAGING_SONGS, Table, quarantine_of
 from playmart.scratch import materialize, scratch_scope
 from playmart.sources.files import read_lines, read_whole_files
 from playmart.sources.path_lists import paths_by_name, read_path_list
-from playmart.sources.records import loadable, parse_records, rejected
+from playmart.sources.records import loadable, parse_lines, rejected
 from playmart.warehouse import Warehouse
 
-LOGS_BY_FOLDER = STAGING_LOGS.named("staging_logs_by_folder").with_columns(folder="string")
+LOGS_BY_FOLDER = Table("staging_logs_by_folder", {**STAGING_LOGS.columns, "folder": "string"}, even=True)
 
 
-def parse_songs(spark: SparkSession, song_folder: str) -> DataFrame:
-    """Parse one JSON object per file, matching keys to column names."""
-    return parse_records(read_whole_files(spark, song_folder), STAGING_SONGS, paths_by_name(STAGING_SONGS))
+def parse_songs(spark: SparkSession, song_folder: str, store: bool = False) -> DataFrame:
+    """Parse one JSON object per file, matching keys to column names. ``store`` the result if it is read twice."""
+    return parse_lines(read_whole_files(spark, song_folder), STAGING_SONGS, paths_by_name(STAGING_SONGS), store)
 
 
-def parse_logs(spark: SparkSession, log_folder: str, path_file: str) -> DataFrame:
+def parse_logs(spark: SparkSession, log_folder: str, path_file: str, store: bool = False) -> DataFrame:
     """Parse one JSON object per line through a path list, which is checked before any log is read."""
     paths = read_path_list(spark, path_file, STAGING_LOGS)
-    return parse_records(read_lines(spark, log_folder), STAGING_LOGS, paths)
+    return parse_lines(read_lines(spark, log_folder), STAGING_LOGS, paths, store)
 
 
 def staged_contents(parsed: DataFrame, table: Table, strict: bool = False) -> dict[Table, DataFrame]:
-    """Split parsed records between a staging table and its quarantine, running the parse once.
+    """Split stored, parsed records between a staging table and its quarantine.
 
     If ``strict``, one bad record raises ``BadRecordError`` instead.
     """
-    parsed = materialize(parsed)
     if strict and (bad := rejected(parsed).drop("body").orderBy("file_path", "line_no").first()):
         column = f" in column {bad.column_name}" if bad.column_name else ""
         raise BadRecordError(f"{bad.file_path}, line {bad.line_no}: {bad.reason}{column}; nothing was loaded.")
@@ -46,7 +45,7 @@ def staged_contents(parsed: DataFrame, table: Table, strict: bool = False) -> di
 def load_songs(warehouse: Warehouse, song_folder: str, strict: bool = False) -> DataFrame:
     """Replace ``staging_songs`` and its quarantine by a folder's records, and return the stored rows."""
     with scratch_scope(warehouse.spark):
-        parsed = parse_songs(warehouse.spark, song_folder)
+        parsed = parse_songs(warehouse.spark, song_folder, store=True)
         warehouse.replace_all(staged_contents(parsed, STAGING_SONGS, strict))
     return warehouse.read(STAGING_SONGS)
 
@@ -54,14 +53,13 @@ def load_songs(warehouse: Warehouse, song_folder: str, strict: bool = False) ->
 def load_logs(warehouse: Warehouse, log_folder: str, path_file: str, strict: bool = False) -> DataFrame:
     """Replace ``staging_logs`` and its quarantine by a folder's records, and return the stored rows."""
     with scratch_scope(warehouse.spark):
-        parsed = parse_logs(warehouse.spark, log_folder, path_file)
+        parsed = parse_logs(warehouse.spark, log_folder, path_file, store=True)
         warehouse.replace_all(staged_contents(parsed, STAGING_LOGS, strict))
     return warehouse.read(STAGING_LOGS)
 
 
 def receive(warehouse: Warehouse, parsed: DataFrame, table: Table) -> DataFrame:
-    """The loadable rows of a further delivery. Its other records join the quarantine, unless already there."""
-    parsed = materialize(parsed)
+    """The loadable rows of a stored, parsed delivery. Its other records join the quarantine, unless already there."""
     warehouse.insert_missing(quarantine_of(table), rejected(parsed))
     return loadable(parsed, table)
 
@@ -81,7 +79,7 @@ def load_clean_folders(warehouse: Warehouse, log_folder: str, path_file: str) ->
     """
     paths = read_path_list(warehouse.spark, path_file, STAGING_LOGS)
     lines = read_lines(warehouse.spark, log_folder)
-    parsed = materialize(parse_records(lines, STAGING_LOGS, paths)).withColumn("folder", folder_of("file_path"))
+    parsed = parse_lines(lines, STAGING_LOGS, paths, store=True).withColumn("folder", folder_of("file_path"))
     verdicts = materialize(_folder_verdicts(lines, parsed))
     warehouse.insert_missing(quarantine_of(LOGS_BY_FOLDER), rejected(parsed))
 
@@ -97,10 +95,11 @@ def load_clean_folders(warehouse: Warehouse, log_folder: str, path_file: str) ->
 def _folder_verdicts(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     """One row per folder. The raw lines take part so that files of only blank lines are counted."""
     bad_line = F.when(F.col("reason").isNotNull(), F.col("line_no"))
+    records = parsed.select("file_path", "line_no", "reason", F.lit(1).alias("record"))
     files = (
-        union_all([parsed.select("file_path", "line_no", "reason"), lines.select("file_path")])
+        union_all([records, lines.select("file_path")])
         .groupBy("file_path")
-        .agg(F.count("line_no").alias("records"), F.count("reason").alias("bad"), F.min(bad_line).alias("bad_line"))
+        .agg(F.count("record").alias("records"), F.count("reason").alias("bad"), F.min(bad_line).alias("bad_line"))
     )
     first_bad = F.min(F.when(F.col("bad") > 0, F.struct("file_path", "bad_line")))
     return files.groupBy(folder_of("file_path").alias("folder")).agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans import builds, exports, lifecycle, loads, star
-from playmart.plans.refresh import refresh_warehouse
+from playmart.plans.refresh import build_from_history, describe_tables, refresh_warehouse
 from playmart.reports.standard import standard_reports
 from playmart.schemas import ARTISTS, SONGS, STAGING_LOGS, STAGING_SONGS, USERS
 from playmart.scratch import materialize
@@ -26,6 +26,14 @@ def sample_reports_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_reports(warehouse)
 
 
+def reopen_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history's warehouse, then open it from its folder alone; returns each table's counts and keys."""
+    data, built = DataFolder(spark, data_dir), Warehouse.temporary(spark)
+    build_from_history(built, data.logs, data.catalog)
+    # The folder is opened as another database, so nothing that the build registered is used.
+    return describe_tables(Warehouse.open(spark, built.location))
+
+
 def load_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the delivered song files, matching keys to column names."""
     return loads.load_songs(Warehouse.temporary(spark), DataFolder(spark, data_dir).song_files)
@@ -89,7 +97,7 @@ def build_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of three tables after each step of creating, filling and dropping them."""
     data = DataFolder(spark, data_dir)
-    staging = {STAGING_LOGS.already_even(): data.logs, STAGING_SONGS.already_even(): data.catalog}
+    staging = {STAGING_LOGS.as_arranged(): data.logs, STAGING_SONGS.as_arranged(): data.catalog}
     return lifecycle.trace_lifecycles(staging | {USERS: star.users(data.logs)})
 
 
@@ -109,6 +117,6 @@ def write_sorted_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_wide_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the fact with its dimensions' attributes, one row per fact row."""
     data = DataFolder(spark, data_dir)
-    fact = materialize(star.songplays(data.logs, data.catalog).drop("location", "user_agent"))
+    fact = materialize(star.songplays(data.logs, data.catalog).drop("location", "user_agent", *star.UNMATCHED))
     dimensions = star.users(data.logs), star.songs(data.catalog), star.artists(data.catalog)
     return exports.write_wide_plays(Warehouse.temporary(spark), fact, *dimensions)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,11 +12,19 @@ from playmart.concurrency import run_together
 from playmart.operators.joins import union_all
 from playmart.plans import star
 from playmart.plans.loads import parse_logs, parse_songs, staged_contents
-from playmart.schemas import REJECTED_PLAYS, STAGING_LOGS, STAGING_SONGS, WAREHOUSE_TABLES, Table, quarantine_of
+from playmart.schemas import (
+    LOG_LOADS,
+    REJECTED_PLAYS,
+    STAGING_LOGS,
+    STAGING_SONGS,
+    WAREHOUSE_TABLES,
+    Table,
+    quarantine_of,
+)
 from playmart.scratch import scratch_scope
 from playmart.warehouse import Warehouse, draft_of
 
-REFRESHED_TABLES = (*WAREHOUSE_TABLES, quarantine_of(STAGING_SONGS), quarantine_of(STAGING_LOGS), REJECTED_PLAYS)
+REFRESHED_TABLES = (*WAREHOUSE_TABLES, *map(quarantine_of, (STAGING_SONGS, STAGING_LOGS)), REJECTED_PLAYS, LOG_LOADS)
 
 
 def refresh_warehouse(
@@ -38,16 +46,23 @@ def refresh_warehouse(
     spark = warehouse.spark
     with scratch_scope(spark), warehouse.drafting(REFRESHED_TABLES):
         stagings = [
-            partial(_stage, warehouse, parse_logs(spark, log_folder, path_file), STAGING_LOGS, strict),
-            partial(_stage, warehouse, parse_songs(spark, song_folder), STAGING_SONGS, strict),
+            partial(_stage, warehouse, partial(parse_logs, spark, log_folder, path_file), STAGING_LOGS, strict),
+            partial(_stage, warehouse, partial(parse_songs, spark, song_folder), STAGING_SONGS, strict),
         ]
         logs, catalog = run_together(spark, stagings)
         warehouse.write_drafts(star.derived_tables(logs, catalog, strict))
     return table_counts(warehouse)
 
 
-def _stage(warehouse: Warehouse, parsed: DataFrame, table: Table, strict: bool) -> DataFrame:
-    warehouse.write_drafts(staged_contents(parsed, table, strict))
+def build_from_history(warehouse: Warehouse, logs: DataFrame, catalog: DataFrame) -> None:
+    """Replace all seven tables, or none, from events and song records that are typed already."""
+    logs = warehouse.without_erased(logs)
+    staging = {STAGING_LOGS.as_arranged(): logs, STAGING_SONGS.as_arranged(): catalog}
+    warehouse.replace_all(staging | star.derived_tables(logs, catalog))
+
+
+def _stage(warehouse: Warehouse, parse: Callable[..., DataFrame], table: Table, strict: bool) -> DataFrame:
+    warehouse.write_drafts(staged_contents(parse(store=True), table, strict))
     return warehouse.read(draft_of(table))
 
 
@@ -61,3 +76,19 @@ def table_counts(warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE_TABLE
         )
         for table in tables
     )
+
+
+def describe_tables(warehouse: Warehouse) -> DataFrame:
+    """``table_counts`` with each ``primary_key`` and ``sort_key``, all by the declarations found in the folder."""
+    names = {table.name for table in WAREHOUSE_TABLES}
+    return union_all(
+        table_counts(warehouse, [table]).select(
+            "table_name",
+            "row_count",
+            F.lit(table.key).cast("string").alias("primary_key"),
+            F.lit(table.sort_key).cast("string").alias("sort_key"),
+            "key_count",
+        )
+        for table in warehouse.tables()
+        if table.name in names and warehouse.exists(table)
+    )

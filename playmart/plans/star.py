@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from playmart.functions.events import SONG, is_complete_play, is_play, present
 from playmart.functions.timeparts import calendar_parts, wall_time
 from playmart.operators.joins import fits_broadcast, skew_join
-from playmart.schemas import ARTISTS, REJECTED_PLAYS, SONGPLAYS, SONGS, TIME, USERS, Table
+from playmart.operators.ranges import even_time_ranges
+from playmart.schemas import ARTISTS, LOG_LOADS, REJECTED_PLAYS, SONGPLAYS, SONGS, TIME, USERS, Table
+
+# The fact's hidden columns that keep the artist and song of a play that no record has matched yet.
+UNMATCHED = ("unmatched_artist", "unmatched_song")
+# Staged events per file of the fact: at most, and at least before a further core is used.
+_MOST_EVENTS = 4_000_000
+_LEAST_EVENTS = 25_000
 
 
 def users(logs: DataFrame) -> DataFrame:
@@ -79,8 +86,10 @@ def look_up(plays: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def with_catalog_ids(plays: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Replace the plays' artist and song by the ids that a ``look_up`` finds."""
-    return look_up(plays, listings(catalog, "song_id", "artist_id")).drop(*SONG)
+    """Replace the plays' artist and song by the ids that a ``look_up`` finds, or else by ``UNMATCHED``."""
+    found = look_up(plays, listings(catalog, "song_id", "artist_id").withColumn("listed", F.lit(True)))
+    names = {kept: F.when(F.col("listed").isNull(), F.col(name)) for kept, name in zip(UNMATCHED, SONG)}
+    return found.withColumns(names).drop(*SONG, "listed")
 
 
 def songplays(logs: DataFrame, catalog: DataFrame, strict: bool = False) -> DataFrame:
@@ -88,6 +97,19 @@ def songplays(logs: DataFrame, catalog: DataFrame, strict: bool = False) -> Data
     return with_catalog_ids(fact_plays(logs, strict), catalog)
 
 
+def arranged_songplays(logs: DataFrame, catalog: DataFrame, strict: bool = False) -> DataFrame:
+    """The fact in ranges of time. The cuts are taken at once, from the plays' times, so the lookup runs only once."""
+    events, cores = logs.count(), logs.sparkSession.sparkContext.defaultParallelism
+    files = max(events // _MOST_EVENTS + 1, min(events // _LEAST_EVENTS, cores))
+    return even_time_ranges(songplays(logs, catalog, strict), SONGPLAYS.sort_key, fact_plays(logs), files)
+
+
+def load_summary(logs: DataFrame) -> DataFrame:
+    """The one row that ``log_loads`` keeps of a load's events."""
+    counts = F.count("*").alias("events"), F.count("artist").alias("plays")
+    return logs.agg(*counts, F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+
+
 def rejected_plays(logs: DataFrame) -> DataFrame:
     """The plays that cannot enter the fact, with the ``reason``."""
     missing = [F.when(F.col(name).isNull(), f"missing_{name}") for name in ("ts", "user_id")]
@@ -96,6 +118,6 @@ def rejected_plays(logs: DataFrame) -> DataFrame:
 
 
 def derived_tables(logs: DataFrame, catalog: DataFrame, strict: bool = False) -> dict[Table, DataFrame]:
-    """Everything that is built from staging: the fact, its quarantine and the dimensions."""
-    fact = {SONGPLAYS: songplays(logs, catalog, strict), REJECTED_PLAYS: rejected_plays(logs)}
-    return fact | dimensions(logs, catalog)
+    """Everything that is built from staging: the fact, its quarantine, the dimensions and the record of the load."""
+    fact = {SONGPLAYS.as_arranged(): arranged_songplays(logs, catalog, strict), REJECTED_PLAYS: rejected_plays(logs)}
+    return fact | dimensions(logs, catalog) | {LOG_LOADS: load_summary(logs)}

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans import builds, loads, star
-from playmart.quality import drift, gaps, keys, lateness, lookups, profile, reconcile
-from playmart.schemas import ARTISTS, SONGS, STAGING_LOGS, USERS
+from playmart.quality import diff, drift, gaps, keys, lateness, lookups, profile, reconcile
+from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING_LOGS, STAGING_SONGS, USERS
 from playmart.scratch import materialize
 from playmart.sources.data_folder import DataFolder
 from playmart.sources.files import read_lines
@@ -22,6 +22,16 @@ def reconcile_fact_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.reconcile_fact(warehouse, data.logs, data.catalog)
 
 
+def diff_fact_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows in which a fact rebuilt with the delivery differs from the history's, whatever their keys."""
+    data, warehouse, rebuilt = DataFolder(spark, data_dir), Warehouse.temporary(spark), SONGPLAYS.named("rebuilt_songplays")
+    logs = loadable(loads.parse_logs(spark, data.log_files, data.log_paths, store=True), STAGING_LOGS)
+    songs = loadable(loads.parse_songs(spark, data.song_files, store=True), STAGING_SONGS)
+    inputs = {SONGPLAYS: (data.logs, data.catalog), rebuilt: (data.logs.union(logs), data.catalog.union(songs))}
+    warehouse.replace_all({table.as_arranged(): star.arranged_songplays(*rows) for table, rows in inputs.items()})
+    return diff.diff_tables(warehouse, SONGPLAYS, rebuilt, ignore=[SONGPLAYS.key])
+
+
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """User, song and artist ids with several dimension rows, and the columns that disagree."""
     data = DataFolder(spark, data_dir)

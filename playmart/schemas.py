@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 # Widths of string columns in UTF-8 bytes, enforced when JSON is loaded.
 DEFAULT_WIDTH = 256
@@ -21,8 +21,11 @@ class Table:
         generated_key: Rows written without a ``key`` get unique numbers, from 0 and with gaps.
         sort_key: Files hold consecutive ranges of this column, so readers can skip them.
         even: Without a sort key, spread the rows evenly over the files.
-        partition_by: Columns whose values name folders.
-        numbered_by: Instead, the name of an extra folder column: the load or batch that wrote a row.
+        even_by: Spread them by ranges of this column, so that readers can skip files.
+        numbered_by: The name of an extra folder column: the load or batch that wrote a row.
+        partition_by: Columns whose values name folders, below those of the loads.
+        hidden: Further stored columns, which serve the table's upkeep and which a plain read leaves out.
+        arranged: The rows of a write come in the partitions that they should have, and need no shuffle.
     """
 
     name: str
@@ -32,18 +35,22 @@ class Table:
     generated_key: bool = False
     sort_key: str | None = None
     even: bool = False
-    partition_by: tuple[str, ...] = ()
+    even_by: str | None = None
     numbered_by: str | None = None
+    partition_by: tuple[str, ...] = ()
+    hidden: Mapping[str, str] = field(default_factory=dict)
+    arranged: bool = False
 
     @property
     def folders(self) -> tuple[str, ...]:
-        return (self.numbered_by,) if self.numbered_by else tuple(self.partition_by)
+        return (self.numbered_by, *self.partition_by) if self.numbered_by else self.partition_by
 
     @property
     def stored_columns(self) -> dict[str, str]:
         """All columns as the catalog orders them: those that name folders come last."""
-        in_files = {name: kind for name, kind in self.columns.items() if name not in self.folders}
-        return in_files | {name: self.columns.get(name, "int") for name in self.folders}
+        columns = {**self.columns, **self.hidden}
+        in_files = {name: kind for name, kind in columns.items() if name not in self.folders}
+        return in_files | {name: columns.get(name, "int") for name in self.folders}
 
     @property
     def ddl(self) -> str:
@@ -55,9 +62,8 @@ class Table:
     def with_columns(self, **columns: str) -> Table:
         return replace(self, columns={**self.columns, **columns})
 
-    def already_even(self) -> Table:
-        """The table for rows that come evenly spread, as from a scan or a distinct, and need no shuffle."""
-        return replace(self, even=False)
+    def as_arranged(self) -> Table:
+        return replace(self, arranged=True)
 
     def numbered(self, column: str) -> Table:
         return replace(self, numbered_by=column)
@@ -107,7 +113,11 @@ STAGING_LOGS = Table(
         "user_id": "bigint",
     },
     even=True,
+    even_by="ts",
     numbered_by="load_no",
+    # The UTC day's number for appended events. It is null for those of a refresh, whose files are cut by size.
+    partition_by=("event_day",),
+    hidden={"event_day": "int"},
 )
 
 USERS = Table(
@@ -164,6 +174,8 @@ SONGPLAYS = Table(
     generated_key=True,
     sort_key="start_time",
     numbered_by="load_no",
+    # A play keeps its names until it matches a record, and its load's number once a compaction moves it.
+    hidden={"unmatched_artist": "string", "unmatched_song": "string", "moved_from_load": "int"},
 )
 
 DIMENSIONS = (USERS, SONGS, ARTISTS, TIME)
@@ -171,6 +183,12 @@ WAREHOUSE_TABLES = (STAGING_SONGS, STAGING_LOGS, *DIMENSIONS, SONGPLAYS)
 
 REJECTED_PLAYS = Table("rejected_plays", {**STAGING_LOGS.columns, "reason": "string"}, numbered_by="load_no")
 
+# One row for each finished load of events, as it was staged.
+LOG_LOADS = Table("log_loads", dict.fromkeys(("events", "plays", "first_ts", "last_ts"), "bigint"), numbered_by="load_no")
+
+# Users of whom nothing may be stored again.
+ERASED_USERS = Table("erased_users", {"erased_user_id": "bigint"}, key="erased_user_id")
+
 REJECT_COLUMNS = {
     "file_path": "string",
     "line_no": "bigint",

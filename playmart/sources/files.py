@@ -31,11 +31,10 @@ def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per line of every file under ``folder``, at any depth, numbered from 1 within its file."""
+    """One row per line of every file under ``folder``, at any depth. Only an archive's come with a ``line_no``."""
     if _is_archive(folder):
         return use_all_cores(spark.read.schema(LINE_SCHEMA).parquet(folder))
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    return number_lines(with_origin(text))
+    return with_origin(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True))
 
 
 def read_one_file(spark: SparkSession, path: str) -> str | None:
@@ -54,19 +53,17 @@ def with_origin(text: DataFrame) -> DataFrame:
     return text.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("body"))
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Number lines that come straight from ``with_origin``, without giving any file to a single task.
+def number_lines(wanted: DataFrame, every_line: DataFrame) -> DataFrame:
+    """Add ``line_no``, from 1 within each file, to some lines, without giving any file to a single task.
 
-    A task reads a split in order, so a counter gives positions within it. The line counts of a file's
-    earlier splits turn these into line numbers.
+    Both tables have the columns of ``with_origin`` and a ``counter`` that rose by one with each line as it was read.
+    A task reads a split in order, so the line counts of a file's earlier splits turn counters into line numbers.
     """
     split = ["file_path", "file_block_start"]
-    counted = materialize(lines.withColumn("counter", F.monotonically_increasing_id()))
-    splits = counted.groupBy(*split).agg(F.count("*").alias("lines"), F.max("counter").alias("last"))
+    splits = every_line.groupBy(*split).agg(F.count("*").alias("lines"), F.max("counter").alias("last"))
     last_line = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
     offsets = materialize(splits.select(*split, (last_line - F.col("last")).alias("offset")))
-    line_no = F.col("counter") + F.col("offset")
-    return skew_join(counted, offsets, split).select("file_path", line_no.alias("line_no"), "body")
+    return skew_join(wanted, offsets, split).withColumn("line_no", F.col("counter") + F.col("offset")).drop("offset")
 
 
 def _is_archive(location: str) -> bool:

@@ -5,39 +5,61 @@
 * A missing value or JSON null is null. Keys that no column takes are ignored.
 * A number column takes a finite JSON number, quoted or not, and ``""`` as null. For int and bigint it
   must be whole (``12.0`` is) and in range. Anything else is a ``bad_number``.
-* A string column takes a string as it is, and any other value as compact JSON. A value wider than the
-  column is ``too_long``.
+* A string column takes a string as it is, and any other value as compact JSON, with numbers as they
+  were written. A value wider than the column is ``too_long``.
 
 Spark's JSON reader cannot apply these: it drops quoted numbers, and accepts repeated keys and text
 after the object. So each record is parsed once into a variant, and checked by built-in expressions.
+A variant rounds a number that has an exponent or very many digits, so in those rare records the number
+is read again from the text. One limit of the parser remains: a record nested 1,000 deep is ``malformed``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.text import sql_string
 from playmart.schemas import DEFAULT_WIDTH, REJECT_COLUMNS, WIDTHS, Table
+from playmart.scratch import materialize
+from playmart.sources.files import number_lines
 from playmart.sources.path_lists import JsonPath, spark_path
 
-_JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_JSON_NUMBER = rf"\A{_NUMBER}\z"
 _OBJECT_START = r"\A[ \t\r\n]*\{"
 _NOT_BLANK = r"[^ \t\r\n]"
 
+# The longest number and key that are safe to give to Spark's parser.
+_LONGEST_NUMBER = 900
+_LONGEST_KEY = 20_000
+# These patterns go on from their last match and step over whole strings, so they never match inside one.
+_CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_STRING = rf'"{_CHARACTER}*+"'
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})'
+_IS_LONG = rf"[-+.eE0-9]{{{_LONGEST_NUMBER}}}"
+_NEXT_LONG_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|(?!{_IS_LONG}){_NUMBER})*+){_NUMBER}'
+_NEXT_LONG_KEY = (
+    rf'\G((?:[^"]++|"{_CHARACTER}{{0,{_LONGEST_KEY}}}+"|{_STRING}(?!\s*:))*+"{_CHARACTER}{{{_LONGEST_KEY}}}+){_CHARACTER}++"'
+)
+
 
 def parse_bodies(raw: DataFrame) -> DataFrame:
     """The non-blank rows of ``raw``, parsed for ``value_at``, and whether each is ``malformed``.
 
     Spark's parser stops after the first value. To notice text behind it, the body is parsed inside an
     array, followed by its own hash: the hash is the second element only if the body was one value.
+    A key that is too long for the parser is cut short, and a number that is too long reads as infinite.
     """
     body = F.col("body")
     records = raw.where(body.startswith("{") | body.rlike(_NOT_BLANK))
     records = records.withColumn("seal", F.xxhash64(body).cast("string"))
-    records = records.withColumn("sealed", F.expr("try_parse_json(concat('[', body, ',', seal, ']'))"))
+    short_keys = F.when(F.octet_length(body) > _LONGEST_KEY, F.regexp_replace(body, _NEXT_LONG_KEY, '$1"'))
+    short_numbers = F.regexp_replace(short_keys.otherwise(body), _NEXT_LONG_NUMBER, "$1 1e999 ")
+    digestible = F.when(F.octet_length(body) > _LONGEST_NUMBER, short_numbers).otherwise(body)
+    records = records.withColumn("sealed", F.try_parse_json(F.concat(F.lit("["), digestible, F.lit(","), "seal", F.lit("]"))))
     one_value = F.try_variant_get("sealed", "$[1]", "string").eqNullSafe(F.col("seal"))
     is_object = body.startswith("{") | body.rlike(_OBJECT_START)
     return records.withColumn("malformed", ~(one_value & is_object & F.is_valid_utf8(body)))
@@ -55,15 +77,34 @@ def parse_records(raw: DataFrame, table: Table, paths: Sequence[JsonPath]) -> Da
     (null for a malformed record), and ``body`` keeps the raw text.
     """
     sources = dict(zip(table.columns, paths, strict=True))
-    texts = [f"{value_at(path, 'string')} AS {name}_text" for name, path in sources.items()]
-    values = [f"{_typed(f'{name}_text', table.columns[name], path)} AS `{name}`" for name, path in sources.items()]
-    typed = parse_bodies(raw).selectExpr("*", *texts).selectExpr("*", *values)
+    values = [f"{_typed(f'{name}_text', kind)} AS `{name}`" for name, kind in table.columns.items()]
+    typed = _with_texts(parse_bodies(raw), table, sources).selectExpr("*", *values)
     checked = typed.selectExpr("*", f"{_first_fault(table)} AS fault")
     fields = [*table.columns, "fault.column_name", "fault.reason", "if(fault IS NULL, NULL, body) AS body"]
     # A generator keeps later filters from being pushed down, where each would repeat the parse.
     return checked.selectExpr(f"inline(array(struct({', '.join(fields)})))", "file_path", "line_no")
 
 
+def parse_lines(lines: DataFrame, table: Table, paths: Sequence[JsonPath], store: bool = False) -> DataFrame:
+    """``parse_records`` for the rows of ``read_lines``. With ``store``, the result can be read twice for one parse.
+
+    Lines that come without numbers are parsed as they are read, and the result is always stored. Their
+    numbers are then worked out for the rejected ones alone, so the raw text is never copied.
+    """
+    if "line_no" in lines.columns:
+        parsed = parse_records(lines, table, paths)
+        return materialize(parsed) if store else parsed
+    body = F.col("body")
+    lines = lines.withColumns({"counter": F.monotonically_increasing_id(), "blank": ~(body.startswith("{") | body.rlike(_NOT_BLANK))})
+    # Blank lines count for the numbering, so they go through the parse as empty objects.
+    place = F.struct("file_block_start", "counter", "blank").alias("line_no")
+    records = lines.select("file_path", place, F.when(F.col("blank"), "{}").otherwise(body).alias("body"))
+    parsed = materialize(parse_records(records, table, paths).select("*", "line_no.*").drop("line_no"))
+    bad = materialize(number_lines(parsed.where(F.col("reason").isNotNull()), parsed))
+    good = parsed.where(F.col("reason").isNull() & ~F.col("blank"))
+    return good.unionByName(bad, allowMissingColumns=True).drop("file_block_start", "counter", "blank")
+
+
 def loadable(parsed: DataFrame, table: Table) -> DataFrame:
     """The rows of parsed records without a fault."""
     return parsed.where(F.col("reason").isNull()).select(*table.columns)
@@ -74,24 +115,46 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def _typed(text: str, kind: str, path: JsonPath) -> str:
-    """SQL for a text column's value as ``kind``, null if it has none. Cheap tests for the usual case come first."""
-    if kind == "string":
-        return _string(text, path)
-    return _double(text) if kind == "double" else _whole_number(text, kind)
+def _with_texts(records: DataFrame, table: Table, sources: Mapping[str, JsonPath]) -> DataFrame:
+    """Add each column's value as ``<name>_text``: from the variant, or from the body where that would change it.
 
+    For this the body's numbers become strings that start with its seal, which no string of its own can hold.
+    """
+    records = records.selectExpr("*", *(f"{value_at(path, 'string')} AS {name}_parsed" for name, path in sources.items()))
+    doubts = [f"{_may_differ(name, table.columns[name], path)} AS {name}_doubted" for name, path in sources.items()]
+    marked = f"""regexp_replace(body, {sql_string(_NEXT_NUMBER)}, concat('$1"', seal, ':$2"'))"""
+    marked = f"CASE WHEN {' OR '.join(f'{name}_doubted' for name in sources)} THEN {marked} END AS marked"
+    texts = [
+        f"""coalesce(
+            CASE WHEN {name}_doubted THEN regexp_replace(
+                get_json_object(marked, {sql_string(spark_path(path))}), concat('"?', seal, ':([^"]+)"?'), '$1'
+            ) END,
+            {name}_parsed
+        ) AS {name}_text"""
+        for name, path in sources.items()
+    ]
+    return records.selectExpr("*", *doubts).selectExpr("*", marked).selectExpr("*", *texts)
+
+
+def _may_differ(name: str, kind: str, path: JsonPath) -> str:
+    """SQL for whether a variant's text may not be the record's: it sorts keys, drops ".0" and rounds to doubles.
+
+    The type is only looked up for text that could be affected. Digits and the minus sort below the colon.
+    """
+    text, variant_type = f"{name}_parsed", f"schema_of_variant({value_at(path, 'variant')})"
+    if kind == "string":
+        could_be = f"{text} < ':' OR startswith({text}, '[') OR startswith({text}, '{{') OR {text} = 'Infinity'"
+        return f"CASE WHEN {could_be} THEN {variant_type} != 'STRING' END"
+    if kind == "double":
+        return f"{text} = 'Infinity'"
+    return f"CASE WHEN contains({text}, '.') OR {text} = 'Infinity' THEN {variant_type} = 'DOUBLE' END"
 
-def _string(text: str, path: JsonPath) -> str:
-    """A variant sorts keys and drops ".0", so the rare number, array or object is taken from the body.
 
-    The type is only looked up for text that could be one of those. Digits and the minus sort below the colon.
-    """
-    return f"""CASE
-        WHEN {text} IS NOT NULL AND ({text} < ':' OR startswith({text}, '[') OR startswith({text}, '{{'))
-            AND schema_of_variant({value_at(path, "variant")}) != 'STRING'
-            THEN coalesce(get_json_object(body, {sql_string(spark_path(path))}), {text})
-        ELSE {text}
-    END"""
+def _typed(text: str, kind: str) -> str:
+    """SQL for a text column's value as ``kind``, null if it has none. Cheap tests for the usual case come first."""
+    if kind == "string":
+        return text
+    return _double(text) if kind == "double" else _whole_number(text, kind)
 
 
 def _double(text: str) -> str:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.events import is_error, is_play, present
-from playmart.functions.timeparts import HOUR_MS, MINUTE_MS, floor_div, wall_time
+from playmart.functions.timeparts import HOUR_MS, MINUTE_MS, day_number, floor_div, wall_time
 from playmart.operators.joins import skew_join
-from playmart.operators.pruning import on_days_of
+from playmart.operators.pruning import days_of
 from playmart.schemas import Table
 from playmart.streaming.runner import StreamRun
 from playmart.streaming.tables import AppendTable, UpsertTable
@@ -20,7 +20,7 @@ SLIDE_MS = 15 * MINUTE_MS
 
 _COUNTS = {"events": "bigint", "plays": "bigint", "errors": "bigint"}
 HOURLY_ACTIVITY = Table("hourly_activity", {"window_start": "timestamp_ntz", **_COUNTS, "listeners": "bigint"})
-_QUARTERS = Table("activity_quarters", {"quarter_ms": "bigint", "user_id": "bigint", **_COUNTS}, sort_key="quarter_ms")
+_QUARTERS = Table("activity_quarters", {"quarter_ms": "bigint", "user_id": "bigint", **_COUNTS}).partitioned(day="int")
 
 
 def start_hourly_activity(warehouse: Warehouse, events: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -33,10 +33,10 @@ def start_hourly_activity(warehouse: Warehouse, events: DataFrame, run: StreamRu
     windows = UpsertTable(warehouse, HOURLY_ACTIVITY, ["window_start"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        quarters.write(_quarter_counts(batch), batch_id)
+        quarters.write(_quarter_counts(batch).withColumn("day", day_number("quarter_ms")), batch_id)
         added = quarters.written_by(batch_id).select("quarter_ms")
         touched = _in_windows(added.distinct()).select("window_ms").distinct()
-        nearby = quarters.before(batch_id + 1, on_days_of(added, "quarter_ms", margin_ms=WINDOW_MS))
+        nearby = quarters.before(batch_id + 1, days_of(added, "quarter_ms", margin_ms=WINDOW_MS))
         windows.write(_window_counts(skew_join(_in_windows(nearby), touched, ["window_ms"], "left_semi")), batch_id)
 
     return run.start(events.where(present("ts")).select("ts", "user_id", "artist", "status"), update)

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.events import present
-from playmart.functions.timeparts import MINUTE_MS, floor_div
-from playmart.operators.joins import union_all
+from playmart.functions.timeparts import MINUTE_MS, day_number, floor_div
+from playmart.operators.joins import rows_not_in, skew_join, union_all
+from playmart.operators.pruning import days_of
 from playmart.schemas import Table
+from playmart.scratch import materialize
 from playmart.streaming.runner import StreamRun
 from playmart.streaming.tables import AppendTable
 from playmart.warehouse import Warehouse
@@ -18,20 +20,27 @@ LOOKBACK_MS = 30 * MINUTE_MS
 
 # Every upgrade once without an advert, and once more for each advert that it followed.
 UPGRADE_ADVERTS = Table("upgrade_adverts", dict.fromkeys(("user_id", "upgrade_ts", "advert_ts"), "bigint"))
+# Every distinct advert and upgrade so far.
+_MOMENTS = Table("advert_moments", {"user_id": "bigint", "ts": "bigint", "page": "string"}).partitioned(day="int")
 
 
 def start_attribution(warehouse: Warehouse, events: DataFrame, run: StreamRun) -> StreamingQuery:
     """Pair each upgrade with its user's adverts of the half hour before, whichever side arrives first.
 
-    The two streams meet on user and half hour of the clock, so an upgrade is compared with at most an
-    hour of adverts, not with its user's whole history.
+    No event is too late, so a stream join's state could never be evicted. Instead the moments lie in a table by
+    day. A batch adds those that are new, with copies combined before the shuffle, and pairs them with their days'.
     """
-    adverts = _moments(events, "Advert", "advert_ts").withColumn("cell", floor_div("advert_ts", LOOKBACK_MS))
-    upgrades = _moments(events, "Upgrade", "upgrade_ts")
-    own_cell = floor_div("upgrade_ts", LOOKBACK_MS)
-    nearby = upgrades.withColumn("cell", F.explode(F.array(own_cell - 1, own_cell))).join(adverts, ["user_id", "cell"])
-    pairs = nearby.where((F.col("upgrade_ts") - F.col("advert_ts")).between(0, LOOKBACK_MS)).drop("cell")
-    return run.start(union_all([pairs, upgrades]), AppendTable(warehouse, UPGRADE_ADVERTS).write)
+    moments, pairs = AppendTable(warehouse, _MOMENTS), AppendTable(warehouse, UPGRADE_ADVERTS)
+
+    def attribute(batch: DataFrame, batch_id: int) -> None:
+        earlier = moments.before(batch_id, days_of(batch, "ts", margin_ms=LOOKBACK_MS))
+        new = materialize(rows_not_in(batch, earlier))
+        moments.write(new, batch_id)
+        found = _pairs(upgrades=new, adverts=new.unionByName(earlier)), _pairs(upgrades=earlier, adverts=new)
+        pairs.write(union_all([*found, _on_page(new, "Upgrade", "upgrade_ts")]), batch_id)
+
+    relevant = events.where(present("user_id", "ts") & F.col("page").isin("Advert", "Upgrade"))
+    return run.start(relevant.select("user_id", "ts", "page", day_number("ts").alias("day")), attribute)
 
 
 def attributed_upgrades(warehouse: Warehouse) -> DataFrame:
@@ -42,6 +51,14 @@ def attributed_upgrades(warehouse: Warehouse) -> DataFrame:
     return rows.withColumn("lag_ms", F.col("upgrade_ts") - F.col("advert_ts"))
 
 
-def _moments(events: DataFrame, page: str, name: str) -> DataFrame:
-    on_page = events.where(present("user_id", "ts") & (F.col("page") == page))
-    return on_page.select("user_id", F.col("ts").alias(name)).dropDuplicates()
+def _pairs(upgrades: DataFrame, adverts: DataFrame) -> DataFrame:
+    """The sides meet on user and half hour of the clock, so an upgrade is compared with an hour of adverts at most."""
+    adverts = _on_page(adverts, "Advert", "advert_ts").withColumn("cell", floor_div("advert_ts", LOOKBACK_MS))
+    own_cell = floor_div("upgrade_ts", LOOKBACK_MS)
+    upgrades = _on_page(upgrades, "Upgrade", "upgrade_ts").withColumn("cell", F.explode(F.array(own_cell - 1, own_cell)))
+    nearby = skew_join(adverts, upgrades, ["user_id", "cell"]).drop("cell")
+    return nearby.where((F.col("upgrade_ts") - F.col("advert_ts")).between(0, LOOKBACK_MS))
+
+
+def _on_page(moments: DataFrame, page: str, name: str) -> DataFrame:
+    return moments.where(F.col("page") == page).select("user_id", F.col("ts").alias(name))

@@ -2,44 +2,26 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.concurrency import run_together
-from playmart.functions.events import is_complete_play, is_play
-from playmart.operators.joins import rows_not_in
-from playmart.operators.pruning import on_days_of
-from playmart.plans import star
-from playmart.schemas import REJECTED_PLAYS, SONGPLAYS, STAGING_LOGS, Table
+from playmart.maintenance.appends import append_events
+from playmart.maintenance.merges import insert_dimension_rows
 from playmart.streaming.runner import StreamRun
-from playmart.streaming.tables import AppendTable
 from playmart.warehouse import Warehouse
 
-LIVE_SONGPLAYS = SONGPLAYS.named("live_songplays")
-LIVE_REJECTED_PLAYS = REJECTED_PLAYS.named("live_rejected_plays")
-_SEEN_PLAYS = Table("live_seen_plays", STAGING_LOGS.columns)
-
 
 def start_songplays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Append each distinct play to ``live_songplays``, however far apart its copies arrive.
+    """Append each distinct event to staging and each such play to ``songplays``, however far apart copies arrive.
 
-    Remembering every play is too much for a state store, so the plays seen lie in a table, of which a
-    batch reads only the files that reach its own days. Plays without time or user are quarantined.
+    Every batch is a load of the same tables that the daily job fills and the reports read. Remembering every event
+    is too much for a state store, so a batch is compared with the staged events of its own days. That also makes a
+    batch harmless that is repeated after a stop. Plays without time or user are quarantined.
     """
-    fact, seen = AppendTable(warehouse, LIVE_SONGPLAYS), AppendTable(warehouse, _SEEN_PLAYS)
-    quarantine = AppendTable(warehouse, LIVE_REJECTED_PLAYS)
-
-    def accept(batch: DataFrame, batch_id: int) -> None:
-        plays = batch.where(is_complete_play())
-        seen.write(rows_not_in(plays, seen.before(batch_id, on_days_of(plays, "ts"))), batch_id)
-        fact.write(star.songplays(seen.written_by(batch_id), catalog), batch_id)
-
-    def reject(batch: DataFrame, batch_id: int) -> None:
-        quarantine.write(rows_not_in(star.rejected_plays(batch), quarantine.before(batch_id)), batch_id)
 
-    def extend(batch: DataFrame, batch_id: int) -> None:
-        run_together(warehouse.spark, [partial(step, batch, batch_id) for step in (accept, reject)])
+    def extend(batch: DataFrame, _: int) -> None:
+        batch = warehouse.without_erased(batch)
+        insert_dimension_rows(warehouse, batch)
+        append_events(warehouse, batch, catalog, keep_repeats=False)
 
-    return run.start(events.where(is_play()), extend)
+    return run.start(events, extend)

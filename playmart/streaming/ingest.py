@@ -12,15 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 from playmart.concurrency import run_together
 from playmart.functions.events import is_play
 from playmart.plans.loads import staged_contents
-from playmart.schemas import STAGING_LOGS, quarantine_of
-from playmart.sources.files import number_lines, with_origin
+from playmart.schemas import STAGING_LOGS, Table, quarantine_of
+from playmart.sources.files import with_origin
 from playmart.sources.path_lists import JsonPath
-from playmart.sources.records import parse_records
+from playmart.sources.records import parse_lines
 from playmart.streaming.runner import StreamRun
 from playmart.streaming.tables import AppendTable
 from playmart.warehouse import Warehouse
 
-LIVE_LOGS = STAGING_LOGS.named("live_staging_logs").with_columns(file_path="string")
+LIVE_LOGS = Table("live_staging_logs", {**STAGING_LOGS.columns, "file_path": "string"}, even=True)
 
 
 def watch_folder(spark: SparkSession, log_folder: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -39,8 +39,7 @@ def start_log_ingest(
     targets = {table.name: AppendTable(warehouse, table) for table in (LIVE_LOGS, quarantine_of(LIVE_LOGS))}
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        numbered = batch if "line_no" in batch.columns else number_lines(batch)
-        contents = staged_contents(parse_records(numbered, STAGING_LOGS, paths), LIVE_LOGS)
+        contents = staged_contents(parse_lines(batch, STAGING_LOGS, paths, store=True), LIVE_LOGS)
         writes = [partial(targets[table.name].write, rows, batch_id) for table, rows in contents.items()]
         run_together(warehouse.spark, writes)
 

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.schemas import STAGING_LOGS
+from playmart.schemas import SONGPLAYS, STAGING_LOGS
 from playmart.sources.data_folder import DataFolder
 from playmart.sources.files import LINE_SCHEMA, read_lines
 from playmart.sources.path_lists import read_path_list
@@ -29,7 +29,7 @@ def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the fact batch by batch, dropping events delivered twice; returns the stored fact."""
     start = partial(fact.start_songplays, catalog=DataFolder(spark, data_dir).catalog)
-    return _replay_history(spark, data_dir, start).read(fact.LIVE_SONGPLAYS)
+    return _replay_history(spark, data_dir, start).read(SONGPLAYS)
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,17 @@
 
 Each batch owns one partition, and computes it from the partitions of earlier batches alone. A batch
 that is run again after a stop therefore overwrites its first attempt with the same rows.
+
+A table that grows with the events is also partitioned by ``day``, the UTC day's number. A batch then reads only the
+days that it touches, however long the stream has run and however late some of its events are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.errors import CheckpointMismatchError
@@ -30,25 +34,27 @@ class AppendTable:
         """Store a batch's rows. Only the latest batch can be a repeat; an older number would destroy data."""
         if (latest := max(self._warehouse.part_numbers(self._table), default=0)) > batch_id:
             raise CheckpointMismatchError(f"{self._table.name} holds batch {latest}, but the stream is at {batch_id}.")
-        self._warehouse.write_part(self._table, batch_id, rows)
+        by_day = "day" in self._table.folders
+        self._warehouse.write_part(self._table, batch_id, rows.hint("rebalance", "day") if by_day else rows)
 
     def written_by(self, batch_id: int) -> DataFrame:
         return self._warehouse.read_part(self._table, batch_id)
 
-    def before(self, batch_id: int, where: Column | None = None) -> DataFrame:
-        """The table as that batch found it."""
-        return self._batches_before(batch_id, where).drop("batch_id")
+    def before(self, batch_id: int, days: Collection[int] | None = None) -> DataFrame:
+        """The table, or some of its days, as that batch found it."""
+        return self._batches_before(batch_id, days).drop("batch_id")
 
-    def _batches_before(self, batch_id: int, where: Column | None) -> DataFrame:
+    def _batches_before(self, batch_id: int, days: Collection[int] | None) -> DataFrame:
         rows = self._warehouse.read_numbered(self._table).where(F.col("batch_id") < batch_id)
-        return rows if where is None else rows.where(where)
+        return rows if days is None else rows.where(F.col("day").isin(list(days)))
 
 
 class UpsertTable(AppendTable):
     """A table in which every batch inserts or replaces rows by key.
 
-    A batch writes only the rows it changes, to ``<name>_changes``; the table itself is a view of each
-    key's latest row. Now and then the earlier batches are folded into one, so that reading stays cheap.
+    A batch writes only the rows it changes, to ``<name>_changes``; the table itself is a view of each key's latest
+    row. So that reading stays cheap, ``compact_every`` batches are folded into one: day by day if the table has
+    days, in which case ``day`` must be among the keys, and otherwise all at once.
 
     Args:
         live: A SQL condition that a key's latest row must meet. Writing one that fails it deletes the key.
@@ -63,18 +69,38 @@ class UpsertTable(AppendTable):
         compact_every: int = COMPACT_EVERY,
     ):
         super().__init__(warehouse, table.named(f"{table.name}_changes"))
+        self._keys = list(keys)
         self._compact_every = compact_every
         fields = ", ".join(name if name in keys else f"max_by({name}, batch_id) AS {name}" for name in table.columns)
         self._latest = f"SELECT * FROM (SELECT {fields} FROM {{changes}} GROUP BY {', '.join(keys)}) WHERE {live}"
-        warehouse.define_view(table, self._latest.format(changes=warehouse.full_name(self._table)))
+        self.query = self._latest.format(changes=warehouse.full_name(self._table))
+        warehouse.define_view(table, self.query)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        if "day" in self._table.folders:
+            self._write_folding_days(rows, batch_id)
+            return
         super().write(rows, batch_id)
         if batch_id > 0 and batch_id % self._compact_every == 0:
             folded = self.before(batch_id).withColumn("batch_id", F.lit(batch_id - 1))
             newest = self.written_by(batch_id).withColumn("batch_id", F.lit(batch_id))
             self._warehouse.replace_all({self._table: folded.unionByName(newest)})
 
-    def before(self, batch_id: int, where: Column | None = None) -> DataFrame:
-        """The table as that batch found it. Once ``where`` holds for a key, it must hold for its later rows."""
-        return self._warehouse.spark.sql(self._latest, changes=self._batches_before(batch_id, where))
+    def before(self, batch_id: int, days: Collection[int] | None = None) -> DataFrame:
+        return self._warehouse.spark.sql(self._latest, changes=self._batches_before(batch_id, days))
+
+    def _write_folding_days(self, rows: DataFrame, batch_id: int) -> None:
+        """A day that has ``compact_every`` earlier batches is written whole. A later batch then drops those.
+
+        They are dropped oldest first, so that a stop in between brings no deleted key back.
+        """
+        batches = defaultdict(list)
+        for batch, day in sorted(self._warehouse.partitions(self._table)):
+            if batch < batch_id:
+                batches[day].append(batch)
+        if full := [day for day, numbers in batches.items() if len(numbers) == self._compact_every]:
+            rows = rows.unionByName(self.before(batch_id, full).join(rows, self._keys, "left_anti"))
+        super().write(rows, batch_id)
+        for day, numbers in batches.items():
+            if len(numbers) > self._compact_every:
+                self._warehouse.drop_partitions(self._table, [(number, day) for number in numbers[: self._compact_every]])

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.events import is_play, present
-from playmart.functions.timeparts import MINUTE_MS, floor_div
+from playmart.functions.timeparts import MINUTE_MS, day_number, floor_div
+from playmart.operators.pruning import days_of
 from playmart.schemas import Table
 from playmart.scratch import materialize
 from playmart.streaming.runner import StreamRun
@@ -16,28 +17,39 @@ from playmart.warehouse import Warehouse
 
 GAP_MS = 30 * MINUTE_MS
 VISITS = Table("visits", dict.fromkeys(("user_id", "start_ts", "end_ts", "events", "plays"), "bigint"))
+# The visits cut at midnight, so that an event changes only its own day.
+_VISIT_DAYS = VISITS.named("visit_days").partitioned(day="int")
+_ACROSS_MIDNIGHT = f"""
+    SELECT user_id, min(start_ts) AS start_ts, max(end_ts) AS end_ts, sum(events) AS events, sum(plays) AS plays
+    FROM (
+        SELECT *, count_if(pause > {GAP_MS}) OVER (PARTITION BY user_id ORDER BY start_ts) AS visit
+        FROM (SELECT *, start_ts - lag(end_ts) OVER (PARTITION BY user_id ORDER BY start_ts) AS pause FROM ({{days}}))
+    )
+    GROUP BY user_id, visit
+"""
 
 
 def start_visits(warehouse: Warehouse, events: DataFrame, run: StreamRun) -> StreamingQuery:
     """Keep ``visits``: runs of a user's events with no pause of more than half an hour.
 
     Spark's session windows close for good at the watermark, whereas here a late event may extend a
-    visit or join two at any time. So each batch is merged into the stored visits that it can reach.
+    visit or join two at any time. So each batch is merged into the stored visits of the days that it
+    touches, and ``visits`` is a view that joins these across midnight.
     """
-    visits = UpsertTable(warehouse, VISITS, ["user_id", "start_ts"], live="events > 0")
+    visits = UpsertTable(warehouse, _VISIT_DAYS, ["day", "user_id", "start_ts"], live="events > 0")
+    warehouse.define_view(VISITS, _ACROSS_MIDNIGHT.format(days=visits.query))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         pieces = materialize(_pieces(batch))
-        earliest = pieces.agg(F.min("start_ts")).first()[0]
-        reachable = visits.before(batch_id, F.col("end_ts") >= F.lit(earliest).cast("bigint") - GAP_MS)
-        visits.write(_changed_visits(pieces, reachable.join(pieces, "user_id", "left_semi")), batch_id)
+        reachable = visits.before(batch_id, days_of(pieces, "start_ts")).join(pieces, ["day", "user_id"], "left_semi")
+        visits.write(_changed_visits(pieces, reachable), batch_id)
 
     return run.start(events.where(present("user_id", "ts")).select("user_id", "ts", "artist"), merge)
 
 
 def _pieces(events: DataFrame) -> DataFrame:
     """Events within one half hour of the clock share a visit, so even the busiest user has 48 pieces a day."""
-    cells = events.groupBy("user_id", floor_div("ts", GAP_MS).alias("cell"))
+    cells = events.groupBy(day_number("ts").alias("day"), "user_id", floor_div("ts", GAP_MS).alias("cell"))
     return cells.agg(
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
@@ -49,7 +61,7 @@ def _pieces(events: DataFrame) -> DataFrame:
 def _changed_visits(pieces: DataFrame, stored: DataFrame) -> DataFrame:
     """The visits that gained a piece, and with no events, those that were absorbed into an earlier start."""
     spans = pieces.withColumn("changed", F.lit(True)).unionByName(stored.withColumn("changed", F.lit(False)))
-    in_order = Window.partitionBy("user_id").orderBy("start_ts", "changed")
+    in_order = Window.partitionBy("day", "user_id").orderBy("start_ts", "changed")
     reach = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + GAP_MS
     spans = spans.withColumn("opens", F.when(reach.isNull() | (F.col("start_ts") > reach), F.col("start_ts")))
     spans = spans.withColumn("visit_start", F.max("opens").over(in_order))
@@ -58,8 +70,8 @@ def _changed_visits(pieces: DataFrame, stored: DataFrame) -> DataFrame:
     removal = F.struct("start_ts", F.lit(0).alias("events"), F.lit(0).alias("plays"), F.lit(True).alias("changed"))
     absorbed = ~F.col("changed") & (F.col("start_ts") != F.col("visit_start"))
     effects = F.when(absorbed, F.array(share, removal)).otherwise(F.array(share))
-    entries = spans.select("user_id", "end_ts", F.inline(effects))
-    merged = entries.groupBy("user_id", "start_ts").agg(
+    entries = spans.select("day", "user_id", "end_ts", F.inline(effects))
+    merged = entries.groupBy("day", "user_id", "start_ts").agg(
         F.max("end_ts").alias("end_ts"),
         F.sum("events").alias("events"),
         F.sum("plays").alias("plays"),

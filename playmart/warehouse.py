@@ -3,32 +3,37 @@
 Parquet tables enforce no constraints and cannot be overwritten safely, so every write here checks
 required columns, and a table is replaced by writing a draft and renaming it. One job writes to a
 table at a time. Files are only ever removed by Spark, when a table or partition is replaced or dropped.
+
+The folder is the durable record: a process whose catalog does not know the tables finds them there.
 """
 
 from __future__ import annotations
 
-import dataclasses
-import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from functools import partial
+from functools import cached_property, partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart import declarations
 from playmart.concurrency import run_together
-from playmart.errors import MissingTableError, RequiredValueError
+from playmart.errors import MissingTableError, NoWarehouseError, RequiredValueError
 from playmart.functions.text import sql_string
 from playmart.operators import layout
-from playmart.operators.joins import rows_not_in
-from playmart.schemas import Table
-from playmart.scratch import scratch_path
-
-_DECLARATION_PROPERTY = "playmart.declaration"
+from playmart.operators.joins import rows_not_in, skew_join
+from playmart.schemas import ERASED_USERS, Table
+from playmart.scratch import materialize, scratch_path, scratch_scope
+from playmart.stored_files import StoredPath
+
+# In a table's folder: a number above all its keys, noted by writes after which keys may not rise with the loads.
+_KEY_FLOOR_FILE = "_key_floor"
+# Under a path with one of these, Spark's default catalog loses track of the partitions of a renamed table.
+_ESCAPED_IN_URIS = r"""[\s"#%<>?\[\\\]^`{|}]"""
 _NULL_MESSAGE = "Required column {} is null"
 _NULL_FAILURE = re.compile(_NULL_MESSAGE.format(r"\w+"))
 
@@ -44,7 +49,10 @@ def _previous(table: Table) -> Table:
 
 
 class Warehouse:
-    """The tables of one catalog database, which is created, at ``location`` if given, on the first write."""
+    """The tables of one catalog database, which is created, at ``location`` if given, on the first write.
+
+    If the catalog does not know the database but its folder holds tables, these are registered again.
+    """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         if not re.fullmatch(r"\w+", database, re.ASCII):
@@ -52,12 +60,39 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.location = location
+        if re.search(_ESCAPED_IN_URIS, str(self.folder)):
+            raise ValueError(f"A warehouse's folder may not have spaces or signs that a URI escapes: {self.folder}")
+        if not spark.catalog.databaseExists(f"`{database}`") and (stored := declarations.declared_tables(self.folder)):
+            declarations.register(spark, database, self.folder, stored)
+        if location and str(self.folder) != str(StoredPath(spark, location)):
+            raise NoWarehouseError(f"Database {database} lies in {self.folder}; choose another name for {location}.")
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, database: str | None = None) -> Warehouse:
+        """The warehouse that an earlier process left in a folder, as ``database`` or else under the folder's name."""
+        stored = declarations.declared_tables(StoredPath(spark, folder))
+        if not stored:
+            raise NoWarehouseError(f"{folder} holds no warehouse.")
+        name = re.sub(r"\W", "_", folder.rstrip("/").rpartition("/")[2].removesuffix(".db"), flags=re.ASCII)
+        was_known = spark.catalog.databaseExists(f"`{database or name}`")
+        warehouse = cls(spark, database or name, folder)
+        if was_known:
+            declarations.register(spark, warehouse.database, warehouse.folder, stored)
+        return warehouse
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the shared folder. Its files last as long as the application."""
         return cls(spark, f"playmart_{uuid.uuid4().hex}", scratch_path(spark, "warehouse"))
 
+    @cached_property
+    def folder(self) -> StoredPath:
+        if self.spark.catalog.databaseExists(f"`{self.database}`"):
+            described = dict(self.spark.sql(f"DESCRIBE DATABASE `{self.database}`").collect())
+            return StoredPath(self.spark, described["Location"])
+        default = f"{self.spark.conf.get('spark.sql.warehouse.dir')}/{self.database.lower()}.db"
+        return StoredPath(self.spark, self.location or default)
+
     def full_name(self, table: Table) -> str:
         return f"`{self.database}`.`{table.name}`"
 
@@ -66,82 +101,114 @@ class Warehouse:
 
     def tables(self) -> list[Table]:
         """The declarations of all tables that this library has created here, even if only as a draft."""
-        found = {}
-        for listed in self.spark.sql(f"SHOW TABLES IN `{self.database}`").where("NOT isTemporary").collect():
-            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES `{self.database}`.`{listed.tableName}`").collect())
-            if declaration := properties.get(_DECLARATION_PROPERTY):
-                name = re.sub("__(draft|previous)$", "", listed.tableName)
-                found[name] = Table(**json.loads(declaration)).named(name)
-        return list(found.values())
+        versions = reversed(declarations.declared_tables(self.folder))
+        by_name = {declarations.published_name(version.name): version for version in versions}
+        return [version.named(name) for name, version in sorted(by_name.items())]
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows, with the declared columns in their order."""
         return self._read(table, list(table.columns))
 
     def read_numbered(self, table: Table) -> DataFrame:
-        """The rows together with the number of the load or batch that wrote each, if the table keeps one."""
+        """The rows with their hidden columns, and the number of the load or batch that wrote each, if there is one."""
         return self._read(table, list(table.stored_columns))
 
     def read_part(self, table: Table, number: int) -> DataFrame:
         """The rows of one load or batch."""
-        return self.read_numbered(table).where(F.col(table.numbered_by) == number).drop(table.numbered_by)
+        return self.read_numbered(table).where(F.col(table.numbered_by) == number).select(*table.columns)
 
     def part_numbers(self, table: Table) -> list[int]:
         """The loads or batches that have rows in the table, ascending. This reads only the catalog."""
-        if not table.numbered_by or not (name := self._readable_name(table)):
+        return sorted({values[0] for values in self.partitions(table)}) if table.numbered_by else []
+
+    def partitions(self, table: Table) -> list[tuple[int | None, ...]]:
+        """The values that name each partition's folders, which must be whole numbers. This reads only the catalog."""
+        if not (name := self._readable_name(table)):
             return []
-        return sorted(int(row[0].partition("=")[2]) for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect())
+        listed = (re.findall(r"=(-?\d+)?", row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect())
+        return [tuple(int(value) if value else None for value in values) for values in listed]
+
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``user_id``, if they have one, was never erased. Every write passes through this."""
+        if "user_id" not in rows.columns or not self.exists(ERASED_USERS):
+            return rows
+        return skew_join(rows, self.read(ERASED_USERS).toDF("user_id"), ["user_id"], "left_anti").select(*rows.columns)
 
     def create(self, table: Table) -> None:
         """Create the table if it is absent. An existing table keeps its rows."""
         name = self._readable_name(table)
         if name is None:
-            location = f"LOCATION {sql_string(self.location)}" if self.location else ""
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` {location}")
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.full_name(table)} {_definition(table)}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {sql_string(str(self.folder))}")
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.full_name(table)} {declarations.definition(table)}")
+            declarations.declare_table(self.folder, table)
         elif name != self.full_name(table):
             self._rename(_previous(table), table)
 
     def define_view(self, table: Table, query: str) -> None:
         """Make ``table`` a view of other tables in this database."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(table)} AS {query}")
+        declarations.declare_view(self.folder, self.database, table.name, query)
 
     def drop(self, table: Table) -> None:
         """Drop the table and its data, if it is present, with whatever a killed job left of it."""
         for version in (draft_of(table), _previous(table), table):
             self._drop(version)
 
-    def insert(self, table: Table, rows: DataFrame, files: int | None = None) -> None:
+    def drop_leftovers(self, table: Table) -> None:
+        """Drop the draft and the replaced version that a killed job may have left, but never the table's rows."""
+        self._drop(draft_of(table))
+        if self._listed(table):
+            self._drop(_previous(table))
+
+    def drop_part(self, table: Table, number: int) -> None:
+        """Drop the rows of one load or batch, if it has any."""
+        self.drop_partitions(table, [values for values in self.partitions(table) if values[0] == number])
+
+    def drop_partitions(self, table: Table, partitions: Iterable[tuple[int | None, ...]]) -> None:
+        """Drop some of the table's ``partitions``, in the order given."""
+        for values in partitions:
+            spec = ", ".join(f"{name} = {'NULL' if value is None else value}" for name, value in zip(table.folders, values))
+            self.spark.sql(f"ALTER TABLE {self._readable_name(table)} DROP PARTITION ({spec})")
+
+    def insert(self, table: Table, rows: DataFrame) -> None:
         """Append rows, all or nothing. Values land by column name; columns left out are null.
 
-        Rows without a load number join the latest load. Generated keys continue above the highest one
-        stored. With ``files``, a sorted table gets that many new files, which share no sort key value.
+        Rows without a load number join the latest load. Generated keys continue above the highest one stored.
         """
         latest = max(self.part_numbers(table), default=None)
-        if table.numbered_by and table.numbered_by not in rows.columns:
+        own_numbers = table.numbered_by in rows.columns
+        if table.numbered_by and not own_numbers:
             rows = rows.withColumn(table.numbered_by, F.lit(1 if latest is None else latest))
-        self._write(table, _prepared(table, rows, self._next_key(table, latest), files))
+        self._write(table, rows, self._next_key(table, latest))
+        if table.generated_key and own_numbers:
+            (self.folder / f"{table.name}/{_KEY_FLOOR_FILE}").write_text(str(self._next_key(table)))
+
+    def insert_missing(self, table: Table, rows: DataFrame, among: Column | None = None) -> int:
+        """Append, once each, the rows that the table does not hold yet, and return their number.
 
-    def insert_missing(self, table: Table, rows: DataFrame) -> None:
-        """Append, once each, the rows that the table does not hold yet."""
-        self.insert(table, rows_not_in(rows, self.read(table)) if self.exists(table) else rows.distinct())
+        ``among`` is a condition that all of ``rows`` meet. It spares reading the stored rows that do not.
+        """
+        self.create(table)
+        stored = self.read(table) if among is None else self.read(table).where(among)
+        with scratch_scope(self.spark):
+            missing = materialize(rows_not_in(rows, stored))
+            if count := missing.count():
+                self.insert(table, missing)
+        return count
 
     def write_part(self, table: Table, number: int, rows: DataFrame) -> None:
         """Make ``rows`` the content of one load or batch, so that a repeated write doubles nothing.
 
         ``rows`` may read the table's other parts. Generated keys continue above those of lower numbers.
         """
-        stored = self.part_numbers(table)
-        if number in stored:
-            self.spark.sql(f"ALTER TABLE {self._readable_name(table)} DROP PARTITION ({table.numbered_by} = {number})")
-        earlier = [other for other in stored if other < number]
+        self.drop_part(table, number)
+        earlier = [other for other in self.part_numbers(table) if other < number] if table.generated_key else []
         first_key = self._next_key(table, earlier[-1]) if earlier else 0
-        numbered = rows.withColumn(table.numbered_by, F.lit(number))
-        self._write(table, _prepared(table, numbered, first_key), overwrite=True)
+        self._write(table, rows.withColumn(table.numbered_by, F.lit(number)), first_key, overwrite=True)
 
     def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall, and leave the files of all others untouched."""
-        self._write(table, _prepared(table, rows, self._next_key(table)), overwrite=True)
+        self._write(table, rows, self._next_key(table), overwrite=True)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table, which ``rows`` may read from, and return it as stored."""
@@ -185,7 +252,8 @@ class Warehouse:
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name).selectExpr(*(f"`{column}`" for column in columns))
 
-    def _write(self, table: Table, prepared: DataFrame, overwrite: bool = False) -> None:
+    def _write(self, table: Table, rows: DataFrame, first_key: int, overwrite: bool = False) -> None:
+        prepared = _prepared(table, self.without_erased(rows), first_key)
         self.create(table)
         with _naming_null_columns():
             prepared.write.insertInto(self.full_name(table), overwrite)
@@ -194,11 +262,13 @@ class Warehouse:
             self.spark.catalog.refreshTable(self.full_name(table))
 
     def _next_key(self, table: Table, latest_part: int | None = None) -> int:
-        """Keys rise from load to load, so the highest is found by reading only the latest."""
+        """Above the noted floor, keys rise from load to load, so the highest is found by reading only the latest."""
         if not table.generated_key or not self.exists(table):
             return 0
+        self.create(table)
+        floor = int((self.folder / f"{table.name}/{_KEY_FLOOR_FILE}").read_text() or 0)
         stored = self.read(table) if latest_part is None else self.read_part(table, latest_part)
-        return stored.agg(F.coalesce(F.max(table.key) + 1, F.lit(0))).first()[0]
+        return stored.agg(F.greatest(F.max(table.key) + 1, F.lit(floor))).first()[0]
 
     def _publish(self, tables: Sequence[Table]) -> None:
         with ExitStack() as undo:
@@ -225,16 +295,7 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.full_name(old)} RENAME TO {self.full_name(new)}")
 
 
-def _definition(table: Table) -> str:
-    columns = ", ".join(f"`{name}` {kind}" for name, kind in table.stored_columns.items())
-    declaration = sql_string(json.dumps(dataclasses.asdict(table)))
-    clauses = [f"({columns}) USING parquet TBLPROPERTIES ('{_DECLARATION_PROPERTY}' = {declaration})"]
-    if table.folders:
-        clauses.append(f"PARTITIONED BY ({', '.join(table.folders)}) OPTIONS (partitionOverwriteMode 'dynamic')")
-    return " ".join(clauses)
-
-
-def _prepared(table: Table, rows: DataFrame, first_key: int, files: int | None = None) -> DataFrame:
+def _prepared(table: Table, rows: DataFrame, first_key: int) -> DataFrame:
     """``rows`` checked, laid out and keyed, in the catalog's column order."""
     given = rows.columns
     if unknown := [name for name in given if name not in table.stored_columns]:
@@ -244,9 +305,9 @@ def _prepared(table: Table, rows: DataFrame, first_key: int, files: int | None =
     rows = rows.selectExpr(*(_checked(table, name, name in given) for name in supplied))
     if table.sort_key:
         order = [*table.folders, table.sort_key]
-        rows = layout.disjoint_ranges(rows, order, files) if files else layout.sorted_ranges(rows, order)
-    elif table.even:
-        rows = layout.even(rows)
+        rows = (rows if table.arranged else layout.ranges(rows, order)).sortWithinPartitions(*order)
+    elif table.even and not table.arranged:
+        rows = layout.ranges(rows, [table.even_by]) if table.even_by else layout.even(rows)
     if generated:
         # Keys are given after the last shuffle, so a repeated task renumbers only rows that it also rewrites.
         rows = rows.withColumn(generated, F.monotonically_increasing_id() + first_key)

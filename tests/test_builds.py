@@ -5,10 +5,12 @@ from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from playmart.errors import RequiredValueError, StepFailedError, UnbalancedLoadError
 from playmart.functions.timeparts import DAY_MS
+from playmart.operators.ranges import even_time_ranges
 from playmart.plain_sql import plain_sql
 from playmart.plans import builds, exports, resume, star
 from playmart.quality.reconcile import reconcile_fact
@@ -67,6 +69,27 @@ def test_time_ranges_are_even_sorted_and_disjoint(spark, warehouse, medium_data)
         assert (day.first_file, day.last_file) == (holders[0], holders[-1])
 
 
+@pytest.mark.parametrize("busy_second", [-1, 75, 150])
+def test_time_ranges_are_four_or_more_wherever_the_busy_second_lies(spark, warehouse, busy_second):
+    events = [play(second * 1000, song="Rare") for second in range(150)] + [play(busy_second * 1000)] * 100
+    builds.write_fact_in_time_ranges(warehouse, logs_of(spark, events), catalog_of(spark, [record("SO1")] * 20))
+    files = [pq.read_table(file)["start_time"].to_pylist() for file in files_of(warehouse.read(SONGPLAYS))]
+    assert len(files) >= 4 and sum(map(len, files)) == 2150
+    assert all(earlier[-1] < later[0] for earlier, later in pairwise(files))
+    assert all(len(times) - max(Counter(times).values()) <= 2 * 2150 / len(files) for times in files)
+
+
+def test_the_fact_is_looked_up_once_and_shares_a_busy_second_among_files(spark, warehouse, large_data):
+    data, looked_up = DataFolder(spark, large_data), Observation()
+    one_busy_second = F.when(F.pmod(F.hash("ts"), F.lit(2)) == 0, 1_580_000_000_000).otherwise(F.col("ts"))
+    logs = data.logs.withColumn("ts", one_busy_second).repartition(64)
+    fact = star.songplays(logs, data.catalog).observe(looked_up, F.count("*").alias("rows"))
+    stored = warehouse.replace(SONGPLAYS.as_arranged(), even_time_ranges(fact, "start_time", star.fact_plays(logs), 10))
+    files = [pq.read_table(file)["start_time"].to_pylist() for file in files_of(stored)]
+    assert sum(map(len, files)) == looked_up.get["rows"] > 3 * max(map(len, files))
+    assert (times := [time for times in files for time in times]) == sorted(times)
+
+
 def test_a_second_export_replaces_the_first(spark, warehouse):
     catalog = catalog_of(spark, [record("SO1")])
     for days in ([0, 40], [400]):

@@ -11,7 +11,6 @@ from playmart.errors import BadRecordError, PathListError
 from playmart.plans import loads
 from playmart.schemas import STAGING_LOGS, STAGING_SONGS, Table, quarantine_of
 from playmart.sources.data_folder import DataFolder
-from playmart.sources.files import read_lines
 from playmart.sources.path_lists import paths_by_name, steps_of
 from playmart.sources.records import parse_records
 from tests.builders import LOG_PATHS, play, record, settings, write_delivery, write_files
@@ -49,6 +48,25 @@ def test_large_whole_numbers_keep_every_digit(spark):
     assert outcomes(spark, "big", list(expected)) == expected
 
 
+def test_unquoted_numbers_never_pass_through_a_double(spark):
+    expected = {"9007199254740993e0": 2**53 + 1, "1.234567890123456789e18": 1234567890123456789}
+    expected |= {"9.223372036854775807e18": 2**63 - 1, "7." + "0" * 1200: 7, "0e999": 0}
+    expected |= dict.fromkeys(["1e-400", "1e400", "1." + "0" * 50 + "1", "9.223372036854775808e18"], "bad_number")
+    assert outcomes(spark, "big", list(expected)) == expected
+    assert list(outcomes(spark, "real", ["0." + "3" * 1200, "9" * 1200]).values()) == [1 / 3, "bad_number"]
+
+    written = ["1e400", "-1E+400", "10000000.5", "1.50", "-0", '[1e400,"2e3\\"4",{"k":0.10}]']
+    assert outcomes(spark, "text", written) == dict(zip(written, written))
+
+
+def test_ignored_keys_may_be_beyond_the_parsers_limits(spark):
+    key, number = "k" * 60_000, "1" * 1200
+    good = [f'{{"{key}":1,"small":7}}', f'{{"x":[{number},"{key}"],"small":7}}', f'{{"a{key}":1,"b{key}":2,"small":7}}']
+    bad = [f'{{"{key}":1,"{key}":2}}', f'{{"{key}\\x":1}}', f'{{"x":0{number}}}', f'{{"x":{number}.}}', f"{{{number}:1}}"]
+    rows = parsed(spark, good + bad)
+    assert [rows[body].reason or rows[body].small for body in good + bad] == [7] * 3 + ["malformed"] * 5
+
+
 def test_doubles(spark):
     loadable = {"1.5": 1.5, '"-2.5e2"': -250.0, "7": 7.0, '""': None, "0.00000001": 1e-8}
     loadable |= {"0.30000000000000004": 0.1 + 0.2}
@@ -103,13 +121,14 @@ def test_a_bad_path_list_is_refused_before_logs_are_read(warehouse, tmp_path, te
         loads.load_logs(warehouse, str(tmp_path / "absent"), str(tmp_path / "paths.json"))
 
 
-def test_lines_are_numbered_across_splits(spark, tmp_path):
-    lines = [f"line {n}" if n % 7 else "" for n in range(1, 300)]
-    write_files(tmp_path, {"a/b/long.json": "\n".join(lines) + "\n", "short.json": "only"})
-    (tmp_path / "packed.json.gz").write_bytes(gzip.compress(b"one\ntwo\n"))
+def test_rejected_lines_are_numbered_across_splits(spark, tmp_path):
+    lines = [(f"line {n}" if n % 3 else "{}") if n % 7 else "" for n in range(1, 300)]
+    write_files(tmp_path, {"logs/a/b/long.json": "\n".join(lines) + "\n", "logs/short.json": "only", "paths": LOG_PATHS})
+    (tmp_path / "logs/packed.json.gz").write_bytes(gzip.compress(b"one\ntwo\n"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        rows = read_lines(spark, str(tmp_path)).collect()
-    expected = [("long.json", n, line) for n, line in enumerate(lines, start=1)]
+        rows = loads.parse_logs(spark, str(tmp_path / "logs"), str(tmp_path / "paths")).collect()
+    expected = [("long.json", n, line) for n, line in enumerate(lines, start=1) if line.startswith("line")]
+    expected += [("long.json", None, None)] * lines.count("{}")
     expected += [("short.json", 1, "only"), ("packed.json.gz", 1, "one"), ("packed.json.gz", 2, "two")]
     assert_same_rows([(row.file_path.rsplit("/")[-1], row.line_no, row.body) for row in rows], expected)
 

@@ -8,7 +8,7 @@ from playmart.functions.timeparts import DAY_MS
 from playmart.maintenance import appends, dedupe, erasure, merges, rematch, restate, upserts
 from playmart.plans import star
 from playmart.plans.refresh import refresh_warehouse
-from playmart.schemas import REJECTED_PLAYS, SONGPLAYS, STAGING_LOGS, STAGING_SONGS, USERS
+from playmart.schemas import LOG_LOADS, REJECTED_PLAYS, SONGPLAYS, STAGING_LOGS, STAGING_SONGS, USERS
 from playmart.sources.data_folder import DataFolder
 from playmart.warehouse import draft_of
 from tests.builders import catalog_of, files_of, local_path, logs_of, play, record, write_delivery
@@ -23,7 +23,7 @@ def stop_before_writing(monkeypatch, warehouse, table, number):
     write = warehouse.write_part
 
     def write_or_stop(target, target_number, rows):
-        if (target, target_number) == (table, number):
+        if (target.name, target_number) == (table.name, number):
             monkeypatch.undo()
             raise Stop
         write(target, target_number, rows)
@@ -70,6 +70,13 @@ def test_an_append_after_a_rebuild_of_the_fact_doubles_nothing(spark, warehouse)
     assert sorted(row.start_time.second for row in warehouse.read(SONGPLAYS).collect()) == [1, 2, 3]
 
 
+def test_an_empty_first_load_still_counts(spark, warehouse):
+    for events in ([], [play(1000), play(1000)]):
+        appends.append_events(warehouse, logs_of(spark, events), catalog_of(spark, []))
+    assert [row.load_no for row in warehouse.read_numbered(SONGPLAYS).collect()] == [2]
+    assert_same_rows(warehouse.read_numbered(LOG_LOADS).select("load_no", "events").collect(), [(1, 0), (2, 1)])
+
+
 def test_a_late_event_never_overwrites_a_newer_one(spark, warehouse):
     upserts.upsert_users(warehouse, logs_of(spark, [play(5, user, level="paid") for user in (1, 2, 3)]))
     delivery = logs_of(spark, [play(4, 1, level="free"), play(6, 2), play(6, 3, level="paid"), play(1, 4)])
@@ -90,24 +97,36 @@ def test_a_failed_song_upsert_leaves_the_table(spark, warehouse):
 
 
 def test_an_interrupted_repair_neither_loses_nor_doubles_plays(spark, warehouse, monkeypatch):
-    table = rematch.REPAIRABLE_SONGPLAYS
-    logs = logs_of(spark, [play(1, song=title) for title in ("Echo", "Late", "Later")])
-    rematch.write_repairable_fact(warehouse, logs, catalog_of(spark, [record(None)]))
-    matched_files = [file for file in files_of(warehouse.read(table)) if file.parent.name == "lookup_no=1"]
+    catalog = catalog_of(spark, [record(None)])
+    for titles in (["Echo", "Late"], ["Later"]):
+        appends.append_events(warehouse, logs_of(spark, [play(1, song=one, location=one) for one in titles]), catalog)
+    matched = warehouse.read(SONGPLAYS).where("location = 'Echo'").collect()
     arrivals = catalog_of(spark, [record("SO1"), record("SO2", title="Late"), record("SO2", title="Late")])
+    insert = warehouse.insert
+
+    def insert_then_stop(table, rows):
+        insert(table, rows)
+        monkeypatch.undo()
+        raise Stop
 
     def stored():
-        return warehouse.read(table).select("song", "song_id").collect()
+        return warehouse.read(SONGPLAYS).select("location", "song_id").collect()
 
-    stop_before_writing(monkeypatch, warehouse, table, rematch.UNMATCHED)
+    monkeypatch.setattr(warehouse, "insert", insert_then_stop)
     with pytest.raises(Stop):
-        rematch.rematch(warehouse, arrivals)
-    assert rematch.rematch(warehouse, arrivals).isEmpty()
+        rematch.repair_unmatched(warehouse, arrivals)
+    assert_same_rows(stored(), [("Echo", None), ("Late", None), ("Later", None)])
+    assert rematch.repair_unmatched(warehouse, arrivals).count() == 2
+    files = files_of(warehouse.read(SONGPLAYS))
+    assert rematch.repair_unmatched(warehouse, arrivals).isEmpty()
+    assert files_of(warehouse.read(SONGPLAYS)) == files
     assert_same_rows(stored(), [("Echo", None), ("Late", "SO2"), ("Late", "SO2"), ("Later", None)])
 
-    assert rematch.rematch(warehouse, catalog_of(spark, [record("SO3", title="Later")])).count() == 1
-    assert_same_rows(stored(), [("Echo", None), ("Late", "SO2"), ("Late", "SO2"), ("Later", "SO3")])
-    assert matched_files and all(file.exists() for file in matched_files)
+    appends.append_events(warehouse, logs_of(spark, [play(2), play(3)]), catalog)
+    assert len({row.songplay_id for row in warehouse.read(SONGPLAYS).collect()}) == 6
+    assert rematch.repair_unmatched(warehouse, catalog_of(spark, [record("SO3", title="Later")])).count() == 1
+    assert_same_rows(stored(), [("Echo", None), ("Late", "SO2"), ("Late", "SO2"), ("Later", "SO3"), *[(None, None)] * 2])
+    assert warehouse.read(SONGPLAYS).where("location = 'Echo'").collect() == matched
 
 
 def test_only_days_that_gain_plays_are_rewritten(spark, warehouse):
@@ -134,8 +153,8 @@ def test_no_file_keeps_a_closed_user(spark, warehouse):
     kept = warehouse.read(SONGPLAYS).where("user_id = 2").collect()
 
     erasure.erase_closed_users(warehouse)
-    files = local_path(warehouse.location).rglob("*.parquet")
-    assert {user for file in files for user in pq.read_table(file)["user_id"].to_pylist()} == {2, None}
+    files = [file for file in local_path(warehouse.location).rglob("*.parquet") if file.parent.name != "erased_users"]
+    assert {user for file in files for user in pq.ParquetFile(file).read()["user_id"].to_pylist()} == {2, None}
     assert warehouse.read(SONGPLAYS).collect() == kept
 
 

@@ -15,8 +15,9 @@ from playmart.operators.components import component_roots
 from playmart.operators.joins import rows_not_in, skew_join
 from playmart.operators.ordered import SlicedWindow
 from playmart.operators.pairs import Baskets
-from playmart.operators.pruning import on_days_of
+from playmart.operators.pruning import days_of, on_days
 from playmart.operators.ranking import exact_median
+from playmart.scratch import materialize
 from tests.builders import settings
 from tests.compare import assert_same_rows
 
@@ -53,6 +54,13 @@ def test_rows_not_in_treats_nulls_as_equal(spark, limit):
         assert_same_rows(rows_not_in(arriving, stored).collect(), [(None, "a"), ("b", "b")])
 
 
+def test_rows_not_in_does_not_broadcast_many_hashes_of_rows_that_compress_well(spark, capsys):
+    arriving = materialize(spark.range(200_000, numPartitions=1).selectExpr("id div 500 AS x", "id % 500 AS y"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
+        rows_not_in(arriving, arriving).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("slice_bits", [0, 4, 20])
 def test_a_sliced_window_equals_the_plain_window(spark, slice_bits):
     rows = spark.range(-150, 150).selectExpr(
@@ -118,7 +126,7 @@ def test_day_filter_keeps_every_wanted_day_and_skips_wide_gaps(spark):
     wanted = [-1, *range(0, 200, 2), 900]
     new = frame(spark, [(day * DAY_MS + 5,) for day in wanted] + [(None,)], "ts")
     stored = spark.range(-5, 1000).selectExpr("id", f"explode(array(id * {DAY_MS}, (id + 1) * {DAY_MS} - 1)) AS ts")
-    kept = Counter(row.id for row in stored.where(on_days_of(new, "ts")).collect())
+    kept = Counter(row.id for row in stored.where(on_days(days_of(new, "ts"), "ts")).collect())
     assert all(kept[day] == 2 for day in wanted)
     assert not kept.keys() & {-2, *range(199, 900), 901}
-    assert stored.where(on_days_of(new.limit(0), "ts")).isEmpty()
+    assert stored.where(on_days(days_of(new.limit(0), "ts"), "ts")).isEmpty()

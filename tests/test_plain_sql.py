@@ -9,7 +9,7 @@ from playmart.ready_made import ready_made_queries
 from tests.compare import assert_matches_sql
 
 QUERIES = {name: query for name, query in ready_made_queries().items() if has_plain_sql(name)}
-OPEN_COLUMNS = ("songplay_id", "first_file", "last_file")
+OPEN_COLUMNS = ("songplay_id", "first_file", "last_file", "file_no")
 
 
 def compare(spark, name, data_dir):

@@ -8,19 +8,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from playmart.errors import CheckpointMismatchError
+from playmart.functions.timeparts import DAY_MS, HOUR_MS
 from playmart.plain_sql import plain_sql
-from playmart.schemas import STAGING_LOGS, Table, quarantine_of
+from playmart.schemas import REJECTED_PLAYS, SONGPLAYS, STAGING_LOGS, Table, quarantine_of
 from playmart.scratch import materialize
 from playmart.sources.data_folder import DataFolder
 from playmart.sources.path_lists import paths_by_name
 from playmart.streaming import activity, attribution, charts, fact, ingest, levels, visits
 from playmart.streaming.runner import StreamRun, replay
 from playmart.streaming.tables import AppendTable, UpsertTable
-from tests.builders import arrow_table, files_of, play, rows_in, write_files
+from tests.builders import arrow_table, bytes_read, catalog_of, files_of, play, record, rows_in, write_files
 from tests.compare import assert_matches_sql, assert_same_rows
 
 JOBS = {
-    "stream_songplays": (fact.start_songplays, lambda stored: stored.read(fact.LIVE_SONGPLAYS)),
+    "stream_songplays": (fact.start_songplays, lambda stored: stored.read(SONGPLAYS)),
     "stream_hourly_activity": (activity.start_hourly_activity, lambda stored: stored.read(activity.HOURLY_ACTIVITY)),
     "stream_users_per_level": (levels.start_users, levels.live_level_counts),
     "stream_top_songs": (charts.start_daily_charts, lambda stored: stored.read(charts.DAILY_CHARTS)),
@@ -70,7 +71,7 @@ def test_shuffled_arrival_and_a_crash_change_nothing(spark, warehouse, rough_dat
         keys = [row.songplay_id for row in result(warehouse).collect()]
         assert len(keys) == len(set(keys)) and min(keys) >= 0
         incomplete = {str(row) for row in events if row["artist"] is not None and None in (row["ts"], row["user_id"])}
-        assert warehouse.read(fact.LIVE_REJECTED_PLAYS).count() == len(incomplete)
+        assert warehouse.read(REJECTED_PLAYS).count() == len(incomplete)
 
 
 def test_a_late_event_joins_two_visits_and_another_extends_them(spark, warehouse, tmp_path):
@@ -116,6 +117,39 @@ def test_compaction_keeps_the_rows_and_lets_the_last_batch_repeat(spark, warehou
     assert_same_rows(warehouse.read(table).collect(), [(0, 1), (1, 2), (3, 3), (4, 3)])
 
 
+def test_days_are_folded_one_by_one_and_a_deleted_key_stays_deleted(spark, warehouse):
+    table = Table("counts", {"id": "bigint", "n": "int"}).partitioned(day="int")
+    counts = UpsertTable(warehouse, table, ["day", "id"], live="n > 0", compact_every=2)
+    steps = [(0, -1, (0, 1), 9), (1, 5, (0, 3), 1), (2, 5, (0, 1), 0), (3, 5, (1, 2), 2), (3, 5, (1, 2), 2), (4, 6, (0, 1), 4)]
+    for batch_id, day, ids, n in steps:
+        counts.write(spark.range(*ids).selectExpr("id", f"{n} AS n", f"{day} AS day"), batch_id)
+    assert sorted(warehouse.partitions(table.named("counts_changes").numbered("batch_id"))) == [(0, -1), (3, 5), (4, 6)]
+    assert_same_rows(warehouse.read(table).collect(), [(0, 9, -1), (1, 2, 5), (2, 1, 5), (0, 4, 6)])
+
+
+@pytest.mark.parametrize("name", ["stream_songplays", "stream_listening_visits", "stream_advert_attribution"])
+def test_a_batch_with_a_very_late_event_reads_no_more_as_history_grows(spark, warehouse, tmp_path, name):
+    start, chance, read = JOBS[name][0], random.Random(8), []
+    inputs = {"catalog": catalog_of(spark, [record("SO1")])} if start is fact.start_songplays else {}
+
+    class MeasuredRun(StreamRun):
+        def start(self, rows, apply, mode="append"):
+            def measured(batch, batch_id):
+                before = bytes_read(spark)
+                apply(batch, batch_id)
+                read.append(bytes_read(spark) - before)
+
+            return super().start(rows, measured, mode)
+
+    for day in range(20):
+        times = [day * DAY_MS + HOUR_MS + chance.randrange(60_000) for _ in range(4000)] + [(day - 900) * DAY_MS]
+        events = [play(ts, n % 2000, page="Advert", user_agent=chance.randbytes(20).hex()) for n, ts in enumerate(times)]
+        deliver(tmp_path / "inbox", f"{day:02}", events)
+    run = MeasuredRun(str(tmp_path / "checkpoint"), partitions=1)
+    start(warehouse, arrivals(spark, tmp_path / "inbox"), run=run, **inputs).awaitTermination()
+    assert len(read) == 20 and 0 < read[-1] < 1.2 * read[2]
+
+
 def test_a_new_checkpoint_cannot_overwrite_a_filled_table(spark, warehouse):
     table = AppendTable(warehouse, Table("numbers", {"id": "bigint"}))
     for batch_id in (0, 1, 1):

@@ -110,9 +110,11 @@ def test_a_table_set_aside_by_a_killed_job_comes_back(spark, warehouse):
     assert [path.name for path in local_path(warehouse.location).iterdir()] == ["notes"]
 
 
-def test_database_names_are_checked(spark):
+def test_database_names_and_folders_are_checked(spark, tmp_path):
     with pytest.raises(ValueError):
         Warehouse(spark, "a`; DROP")
+    with pytest.raises(ValueError, match="spaces"):
+        Warehouse(spark, "spaced", str(tmp_path / "two words"))
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
@@ -120,6 +122,20 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(file.is_relative_to(shared) for file in files_of(scratch.materialize(spark.range(3))))
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    state, rows, files = scratch.LoopState(spark), spark.range(3), []
+
+    def double(before):
+        between = scratch.materialize(before)
+        files.extend(files_of(between) + files_of(before))
+        return between.selectExpr("id * 2 AS id")
+
+    for _ in range(3):
+        rows = state.advance(double, rows)
+    assert sorted(rows.collect()) == [(0,), (8,), (16,)]
+    assert files and not any(file.exists() for file in files)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = type("Context", (), {"master": master, "getCheckpointDir": lambda self: None})()
