@@ -38,8 +38,9 @@ def best_matches(logs: DataFrame, catalog: DataFrame, crowd: int = CROWD) -> Dat
         candidates = _compared(asks, records)
     else:
         names = SkewedKeys(records, ["folded"])
-        nearest = _nearest(skew_join(asks, crowded, ["folded"], "left_semi"), names.join(records, crowded, "left_semi"))
-        candidates = _compared(asks, names.join(records, crowded, "left_anti")).unionByName(nearest)
+        in_crowds = skew_join(asks, crowded, ["folded"], "left_semi"), names.join(records, crowded, "left_semi")
+        compared = _compared(asks, names.join(records, crowded, "left_anti"))
+        candidates = union_all([compared, _nearest(*in_crowds), _least(*in_crowds)])
 
     candidates = candidates.withColumn("difference", F.abs(F.col("duration") - F.col("ask.length")))
     winners = materialize(least_per_key(candidates, ["ask"], ["match_kind", "difference", *_IDS]))
@@ -59,7 +60,7 @@ def _compared(asks: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _nearest(asks: DataFrame, records: DataFrame) -> DataFrame:
-    """Per ask and match kind: the record just below its length, the one just above, and the least of all."""
+    """Per ask and match kind: the record just below its length, and the one just above."""
     scale = ["match_kind", "name", "direction"]
     offers = least_per_key(_on_scales(records, "duration"), [*scale, "point"], _IDS)
     record = F.struct(F.try_divide("point", "direction").alias("duration"), *_IDS).alias("record")
@@ -70,9 +71,19 @@ def _nearest(asks: DataFrame, records: DataFrame) -> DataFrame:
     return rising.fill_forward(points, "record").where(present("ask", "record")).select("ask", "match_kind", "record.*")
 
 
+def _least(asks: DataFrame, records: DataFrame) -> DataFrame:
+    """Per ask and match kind: the record with the least ids, which wins where no difference is known."""
+    name = ["match_kind", "name"]
+    least = materialize(least_per_key(_by_kind(records), name, _IDS))
+    return skew_join(_by_kind(asks), least, name).select("ask", "match_kind", *_IDS)
+
+
+def _by_kind(rows: DataFrame) -> DataFrame:
+    names = F.create_map(F.lit("exact"), "exact", F.lit("folded"), "folded")
+    return rows.select("*", F.explode(names).alias("match_kind", "name"))
+
+
 def _on_scales(rows: DataFrame, seconds: str) -> DataFrame:
-    """Copy rows onto three scales per match kind: seconds rising, seconds falling, and all at one point."""
-    names = F.explode(F.create_map(F.lit("exact"), "exact", F.lit("folded"), "folded")).alias("match_kind", "name")
-    copies = rows.select("*", names).withColumn("direction", F.explode(F.lit([1, -1, 0])))
-    point = F.when(F.col("direction") == 0, 0.0).otherwise(F.col("direction") * F.col(seconds))
-    return copies.withColumn("point", point).where(present("point"))
+    """Copy rows onto two scales per match kind: seconds rising, and seconds falling."""
+    copies = _by_kind(rows).withColumn("direction", F.explode(F.lit([1, -1])))
+    return copies.withColumn("point", F.col("direction") * F.col(seconds)).where(present("point"))

@@ -2,23 +2,29 @@
 
 Text cut into k + 1 segments keeps one of them whole under k edits, and that segment can only have
 moved a little. See Li et al., "Pass-Join: A Partition-based Method for Similarity Joins" (2011).
+
+Texts that share a segment form a block. A prolific artist or a common beginning makes a block large, but the same
+argument holds again for what lies outside the shared segment. So large blocks are cut by segments of that rest,
+until they are small or nothing is left that could tell their texts apart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import SONG, present
-from playmart.operators.joins import SkewedKeys
+from playmart.operators.joins import SkewedKeys, union_all
 from playmart.operators.layout import use_all_cores
 from playmart.operators.ranking import least_per_key
 from playmart.plans.star import listings
 from playmart.scratch import materialize
 
 MOST_EDITS = 2
+# A block is large if it has more than this many pairs for each of its members.
+PAIRS_PER_MEMBER = 8
 
 
 def typo_matches(logs: DataFrame, catalog: DataFrame, edits: int = MOST_EDITS) -> DataFrame:
@@ -35,43 +41,62 @@ def typo_matches(logs: DataFrame, catalog: DataFrame, edits: int = MOST_EDITS) -
 
 
 def edit_distance_join(
-    left: DataFrame, left_fields: tuple[str, str], right: DataFrame, right_fields: tuple[str, str], edits: int
+    left: DataFrame,
+    left_fields: Sequence[str],
+    right: DataFrame,
+    right_fields: Sequence[str],
+    edits: int,
+    pairs_per_member: float = PAIRS_PER_MEMBER,
 ) -> DataFrame:
-    """All pairs of rows whose two text fields are together within ``edits`` edits, with that ``distance``.
+    """All distinct pairs of rows whose text fields are together within ``edits`` edits, with that ``distance``.
 
-    An edit inserts, deletes or replaces one code point. A join key holds a segment and the length of
-    both fields, so neither a prolific artist nor a common title forms one block. A pair can appear more
-    than once.
+    An edit inserts, deletes or replaces one code point.
     """
-    probes, segments = _keyed(left, left_fields, edits, _probes), _keyed(right, right_fields, edits, _segments)
-    fan_out = sum(len(_probes("", share)) * len(_probes("", edits - share)) for share in range(edits + 1))
-    candidates = SkewedKeys(probes, ["block"], fan_out).join(probes, materialize(segments)).drop("block")
-    first, second = (
-        F.nullif(F.levenshtein(mine, theirs, edits), F.lit(-1)) for mine, theirs in zip(left_fields, right_fields)
-    )
-    return candidates.withColumn("distance", first + second).where(F.col("distance") <= edits)
-
-
-def _keyed(rows: DataFrame, fields: tuple[str, str], edits: int, keys: Callable[[str, int], list[str]]) -> DataFrame:
-    """One copy of each row per ``block``, for every way of sharing the edits between the two fields."""
-    shares = ", ".join(
-        f"named_struct('firsts', array({', '.join(keys(fields[0], share))}),"
-        f" 'seconds', array({', '.join(keys(fields[1], edits - share))}))"
-        for share in range(edits + 1)
-    )
-    copies = use_all_cores(rows).selectExpr("*", f"inline(array({shares}))")
-    copies = copies.withColumn("first", F.explode("firsts")).withColumn("second", F.explode("seconds"))
-    return copies.select(*rows.columns, F.xxhash64("first", "second").alias("block"))
-
-
-def _segments(text: str, edits: int) -> list[str]:
-    return [_segment_key(text, edits, number, growth=0, shift=0) for number in range(edits + 1)]
-
+    candidates = candidate_pairs(left, left_fields, right, right_fields, edits, pairs_per_member).distinct()
+    distances = (F.nullif(F.levenshtein(*fields, edits), F.lit(-1)) for fields in zip(left_fields, right_fields))
+    return candidates.withColumn("distance", sum(distances)).where(F.col("distance") <= edits)
+
+
+def candidate_pairs(
+    left: DataFrame,
+    left_fields: Sequence[str],
+    right: DataFrame,
+    right_fields: Sequence[str],
+    edits: int,
+    pairs_per_member: float = PAIRS_PER_MEMBER,
+) -> DataFrame:
+    """The pairs of rows whose distance is worth computing, once for each small block that they share.
 
-def _probes(text: str, edits: int) -> list[str]:
+    They include all within ``edits``. Most chance meetings are ruled out by the texts' ``parities``, since an edit
+    changes the counts of two characters at most.
+    """
+    unmoved, moves = [(number, 0, 0) for number in range(edits + 1)], _moves(edits)
+    typed, listed, found = _whole(left, left_fields, "left"), _whole(right, right_fields, "right"), []
+    while True:
+        probes, segments = _keyed(typed, edits, moves), materialize(_keyed(listed, edits, unmoved))
+        by_probe, by_segment = SkewedKeys(probes, ["block"], len(moves)), SkewedKeys(segments, ["block"])
+        large = materialize(_large_blocks(probes, segments, edits, pairs_per_member))
+        done = large.isEmpty()
+        small = segments if done else materialize(by_segment.join(segments, large, "left_anti"))
+        found.append(by_probe.join(probes.drop("rest"), small.drop("rest")))
+        if done:
+            alike = F.bit_count(F.col("left_parities").bitwiseXOR(F.col("right_parities"))) <= 2 * edits
+            return union_all(found).where(alike).select("left.*", "right.*")
+        typed = materialize(by_probe.join(probes, large, "left_semi").distinct())
+        listed = materialize(by_segment.join(segments, large, "left_semi").distinct())
+
+
+def _whole(rows: DataFrame, fields: Sequence[str], name: str) -> DataFrame:
+    """All rows in one block. Joined into one text, the fields are no further apart than they are one by one."""
+    columns = F.struct("*").alias(name), F.lit(0).cast("bigint").alias("block"), F.concat(*fields).alias("rest")
+    parities = F.expr("aggregate(split(rest, ''), 0L, (bits, c) -> bits ^ shiftleft(long(c != ''), ascii(c) % 64))")
+    return materialize(rows.where(present(*fields)).select(*columns).withColumn(f"{name}_parities", parities))
+
+
+def _moves(edits: int) -> list[tuple[int, int, int]]:
     """Some whole segment n has at most n edits before it, and the others after it. That limits its shift."""
     return [
-        _segment_key(text, edits, number, growth, shift)
+        (number, growth, shift)
         for growth in range(-edits, edits + 1)
         for number in range(edits + 1)
         for shift in range(-number, number + 1)
@@ -79,8 +104,28 @@ def _probes(text: str, edits: int) -> list[str]:
     ]
 
 
-def _segment_key(text: str, edits: int, number: int, growth: int, shift: int) -> str:
-    """SQL for the hash of a segment of an original that was ``growth`` shorter, as it lies in ``text``."""
-    length = f"(length({text}) - {growth})"
-    start, end = (f"({length} * {cut} div {edits + 1})" for cut in (number, number + 1))
-    return f"xxhash64({edits}, {number}, {length}, substring({text}, int({start} + {shift + 1}), int({end} - {start})))"
+def _keyed(rows: DataFrame, edits: int, moves: Sequence[tuple[int, int, int]]) -> DataFrame:
+    """For each move, the next ``block`` and ``rest``: by a segment of an original that was ``growth`` shorter."""
+    listed = ", ".join(f"named_struct('number', {n}, 'growth', {growth}, 'shift', {shift})" for n, growth, shift in moves)
+    start, end = (f"int(original * {cut} div {edits + 1}) + shift" for cut in ("number", "(number + 1)"))
+    return (
+        use_all_cores(rows)
+        .selectExpr("*", "length(rest) AS size")
+        .selectExpr("*", f"inline(array({listed}))")
+        .selectExpr("*", "size - growth AS original")
+        .selectExpr("*", f"{start} AS start", f"{end} AS end")
+        .where("original >= 0 AND start >= 0 AND end <= size")
+        .selectExpr(
+            *(f"`{name}`" for name in rows.drop("block", "rest").columns),
+            "xxhash64(block, number, original, substring(rest, start + 1, end - start)) AS block",
+            "concat(substring(rest, 1, start), substring(rest, end + 1)) AS rest",
+        )
+    )
+
+
+def _large_blocks(probes: DataFrame, segments: DataFrame, edits: int, pairs_per_member: float) -> DataFrame:
+    """The blocks with too many pairs, unless their rest is too short to be cut."""
+    sides = probes, segments.where(F.length("rest") > edits)
+    typed, listed = (rows.groupBy("block").count().where(F.col("count") > pairs_per_member) for rows in sides)
+    sizes = typed.toDF("block", "typed").join(listed.toDF("block", "listed").hint("merge"), "block")
+    return sizes.where(F.expr("typed / (typed + listed) * listed") > pairs_per_member).select("block")

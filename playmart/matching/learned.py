@@ -3,7 +3,8 @@
 Names and durations are independent evidence, so one can teach the other. A candidate whose duration is
 the played length to the millisecond is almost surely right, and one whose duration is far off almost
 surely wrong. From these a model learns what real misspellings look like in the names alone. Its odds
-are then updated by the duration, and so still decide when a length is missing or a little off.
+are then updated by the duration, and so still decide when a length is missing or a little off. Where no
+lengths tell, the catalog does: a song with a word added is still that song, and another one is not.
 
 An *ask* is a logged artist and song that the catalog does not list; an *entry* is a catalog song.
 """
@@ -27,27 +28,33 @@ from playmart.scratch import materialize
 # How a duration compares with a played length, by the greatest difference in seconds.
 _FITS = {"same": 0.0005, "close": 3.0, "far": math.inf}
 _FEATURES = ("artist_likeness", "title_likeness", "weaker_likeness", "word_overlap")
+# The songs from which training examples are made, beside the real ones. They are never candidates.
+CATALOG_EXAMPLES = 200
 
 
 def learned_matches(logs: DataFrame, catalog: DataFrame, least_probability: float = 0.5) -> DataFrame:
     """Each unlisted artist and song, with its plays, its likeliest catalog song and that ``probability``.
 
     Case, spacing, accents, version suffixes and guest credits are seen through. Beyond those, a song is
-    found if its names are a typo away, or if its length and one of its two names agree. Names whose
-    likeliest song stays below ``least_probability`` are taken to be missing from the catalog.
+    found if its names are a typo away, or if one of its two names agrees, together with a word of the
+    other or with its length. Names whose likeliest song stays below ``least_probability`` are taken to be
+    missing from the catalog.
     """
     logged = materialize(_logged_songs(logs))
     listed = listings(catalog, "song_id", "artist_id", "duration")
     asks = materialize(_described(logged.join(listed.select(*SONG).distinct(), list(SONG), "left_anti"), "ask"))
     entries = materialize(_described(listed.where(present("song_id")).distinct(), "entry"))
 
-    pairs = union_all(find(asks, entries) for find in (_similar_names, _same_lengths, _rivals))
+    pairs = union_all(find(asks, entries) for find in (_similar_names, _shared_words, _similar_lengths))
     pairs = materialize(_compared(pairs.distinct()))
-    examples = pairs.where(F.col("fit") != "close").withColumn("is_right", F.col("fit") == "same")
+    rivals = materialize(_compared(_rivals(asks, entries)))
+    seen = pairs.unionByName(rivals)
+    timed = seen.where(F.col("fit") != "close").withColumn("is_right", F.col("fit") == "same")
+    examples = union_all(rows.select(*_FEATURES, "is_right") for rows in (timed, _catalog_examples(entries)))
     names = fit_logistic(examples, _FEATURES, "is_right", penalty=1.0).log_odds()
 
     exact = logged.join(listed.groupBy(*SONG).agg(F.min("duration").alias("listed")), list(SONG))
-    evidence = _duration_evidence(exact.withColumn("fit", _fit("duration", "listed")), pairs.where(names < 0))
+    evidence = _duration_evidence(exact.withColumn("fit", _fit("duration", "listed")), seen.where(names < 0))
     scored = pairs.withColumn("probability", sigmoid(names + evidence)).withColumn("doubt", 1 - F.col("probability"))
     likely = scored.where(F.col("probability") >= least_probability)
     best = least_per_key(likely, ["ask"], ["doubt", "edits", "entry", "probability"])
@@ -89,22 +96,54 @@ def _similar_names(asks: DataFrame, entries: DataFrame) -> DataFrame:
     return skew_join(entries, skew_join(asks, near, cores["ask"]), cores["entry"]).select("ask", "entry")
 
 
-def _same_lengths(asks: DataFrame, entries: DataFrame) -> DataFrame:
-    """Pairs that agree in one core and, to the millisecond, in length."""
-    timed_asks, timed_entries = (
-        _by_core(rows, side).withColumn("millis", F.rint(F.col(f"{side}.duration") * 1000))
-        for rows, side in ((asks, "ask"), (entries, "entry"))
+def _shared_words(asks: DataFrame, entries: DataFrame) -> DataFrame:
+    """Pairs that agree in one core, and of which one side's other core holds the rarest word of the other side's.
+
+    That finds every name to which words were added, or from which some were dropped. Rarity is counted among the
+    entries with the same core, so the words that all of a composer's titles share make no block.
+    """
+    core_word = ["field", "core", "word"]
+    ask_words, entry_words = materialize(_by_word(asks, "ask")), materialize(_by_word(entries, "entry"))
+    uses = materialize(entry_words.groupBy(*core_word).agg(F.count("*").alias("uses")))
+    rarest_of_asks, rarest_of_entries = (
+        least_per_key(skew_join(words, uses, core_word), [side, "field", "core"], ["uses", "word"])
+        for words, side in ((ask_words, "ask"), (entry_words, "entry"))
     )
+    found = skew_join(ask_words, rarest_of_entries, core_word), skew_join(entry_words, rarest_of_asks, core_word)
+    return union_all(pairs.select("ask", "entry") for pairs in found)
+
+
+def _similar_lengths(asks: DataFrame, entries: DataFrame) -> DataFrame:
+    """Pairs that agree in one core, and in length as far as it was logged: to the millisecond, or within a second."""
+    played, listed = F.col("ask.duration"), F.col("entry.duration")
+    as_logged = F.array_distinct(F.array(listed, listed - listed % 1, listed - listed % 1 + 1))
+    timed_entries = _by_core(entries, "entry").withColumn("seconds", F.explode(as_logged))
+    timed_entries = materialize(timed_entries.withColumn("millis", F.rint(F.col("seconds") * 1000)))
+    timed_asks = _by_core(asks, "ask").withColumn("millis", F.rint(played * 1000))
     return skew_join(timed_asks, timed_entries, ["field", "core", "millis"]).select("ask", "entry")
 
 
 def _rivals(asks: DataFrame, entries: DataFrame) -> DataFrame:
-    """Near misses to learn from: for each ask, one arbitrary song by its artist and one with its title."""
+    """Near misses, for training only: for each ask, one arbitrary song by its artist and one with its title."""
     arbitrary = F.min_by("entry", F.xxhash64("entry")).alias("entry")
     one_each = _by_core(entries, "entry").groupBy("field", "core").agg(arbitrary)
     return skew_join(_by_core(asks, "ask"), one_each, ["field", "core"]).select("ask", "entry")
 
 
+def _catalog_examples(entries: DataFrame) -> DataFrame:
+    """A sample of songs, each with one word of its artist added to its title, against itself and its rivals."""
+    sample = entries.orderBy(F.xxhash64("entry", F.lit("example"))).limit(CATALOG_EXAMPLES)
+    longer_title = F.concat_ws(" ", "entry.core_title", F.substring_index("entry.core_artist", " ", -1))
+    asks = materialize(sample.withColumn("ask", F.col("entry").withField("core_title", longer_title)))
+    others = _rivals(asks, entries).where(~F.col("ask.core_title").startswith(F.col("entry.core_title")))
+    return _compared(union_all([asks.withColumn("is_right", F.lit(True)), others.withColumn("is_right", F.lit(False))]))
+
+
+def _by_word(rows: DataFrame, side: str) -> DataFrame:
+    other_core = F.when(F.col("field") == 0, F.col(f"{side}.core_title")).otherwise(F.col(f"{side}.core_artist"))
+    return _by_core(rows, side).withColumn("word", F.explode(F.array_distinct(F.split(other_core, " "))))
+
+
 def _by_core(rows: DataFrame, side: str) -> DataFrame:
     return rows.select(side, F.posexplode(F.array(f"{side}.core_artist", f"{side}.core_title")).alias("field", "core"))
 

@@ -3,9 +3,12 @@
 import random
 import unicodedata
 from collections import Counter
+from string import ascii_lowercase
+
+import pytest
 
 from playmart.matching.best import best_matches
-from playmart.matching.fuzzy import edit_distance_join, typo_matches
+from playmart.matching.fuzzy import candidate_pairs, edit_distance_join, typo_matches
 from playmart.matching.learned import learned_matches
 from playmart.plain_sql import plain_sql
 from playmart.sources.data_folder import DataFolder
@@ -50,6 +53,28 @@ def test_typo_search_equals_comparing_all_pairs(spark):
     assert_same_rows(typo_matches(logs, catalog).collect(), expected)
 
 
+def numbered_symphonies(spark, count, letters, ending):
+    """Titles by one artist that differ only in their ending, and a mistyped copy of each."""
+    chance = random.Random(count)
+    listed = sorted({"Symphony No. " + "".join(chance.choices(letters, k=ending)) for _ in range(count)})
+    typed = sorted({mistyped(chance, title, 2) for title in listed})
+    logs = logs_of(spark, [play(1, song=title) for title in typed]).select("artist", "song")
+    catalog = catalog_of(spark, [record(None, title=title) for title in listed]).select("artist_name", "title")
+    return typed, listed, (logs, logs.columns, catalog, catalog.columns, 2)
+
+
+def test_blocks_that_are_cut_again_still_equal_comparing_all_pairs(spark):
+    typed, listed, arguments = numbered_symphonies(spark, 100, "abc", ending=6)
+    pairs = [(mine, theirs, edit_distance(mine, theirs)) for mine in typed for theirs in listed]
+    found = edit_distance_join(*arguments, pairs_per_member=2).select("song", "title", "distance")
+    assert_same_rows(found.collect(), [pair for pair in pairs if pair[2] <= 2])
+
+
+def test_candidates_grow_in_proportion_to_titles_with_a_shared_beginning(spark):
+    few, many = (candidate_pairs(*numbered_symphonies(spark, n, ascii_lowercase, 12)[2]).count() for n in (1000, 4000))
+    assert many < 6 * few and many < 100 * 4000
+
+
 def test_crowded_names_find_the_same_best_match_by_sorting(spark, rough_data):
     data = DataFolder(spark, rough_data)
     assert_matches_sql(best_matches(data.logs, data.catalog, crowd=1), rough_data, plain_sql("songplays_best_match"))
@@ -81,3 +106,12 @@ def test_learned_matcher_recovers_damaged_names_and_leaves_unlisted_songs(spark,
     assert right / len(links) >= 0.98
     assert right / len(truth) >= 0.9
     assert all(0.5 <= link.probability <= 1 for link in links)
+
+
+@pytest.mark.parametrize("logged_length", [round, lambda _: None], ids=["whole seconds", "none"])
+def test_learned_matcher_finds_suffixed_titles_without_exact_lengths(spark, medium_data, logged_length):
+    records = [row for row in rows_in(medium_data, "song_catalog") if all(row[n] for n in ("song_id", "title", "duration"))]
+    wanted = random.Random(6).sample([row for row in records if row["artist_name"]], 200)
+    events = [play(1, 1, r["artist_name"], f"{r['title']} Remastered", length=logged_length(r["duration"])) for r in wanted]
+    links = learned_matches(logs_of(spark, events), catalog_of(spark, records)).collect()
+    assert sum((link.artist, link.song) == (link.artist_name, f"{link.title} Remastered") for link in links) >= 180
