@@ -7,14 +7,14 @@ This is the local moving phase of Blondel et al., "Fast unfolding of communities
 from __future__ import annotations
 
 import logging
-from itertools import count
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.graph.together import artist_links, session_artists
 from playmart.operators.joins import SkewedKeys, skew_join
-from playmart.scratch import materialize
+from playmart.scratch import LoopState, materialize
 
 log = logging.getLogger(__name__)
 
@@ -38,8 +38,11 @@ def listening_scenes(logs: DataFrame, tolerance: float = 0.005) -> DataFrame:
 
     best = current = artists.withColumn("label", F.col("artist"))
     best_modularity = -1.0
-    for sweep in count():
-        moved = materialize(_move(_options(links, neighbours, current), total, sweep))
+    # A sweep measures the grouping before it, so the best one may lie two sweeps back.
+    labelled, *groupings = (LoopState(logs.sparkSession) for _ in range(4))
+    for sweep, grouping in enumerate(cycle(groupings)):
+        options = _options(links, neighbours, labelled.advance(_with_volumes, current))
+        moved = grouping.advance(_move, options, total, sweep)
         modularity = (moved.agg(F.sum("worth_before")).first()[0] or 0.0) / total
         log.info("Modularity after %d sweeps: %.4f", sweep, modularity)
         gain = modularity - best_modularity
@@ -53,11 +56,13 @@ def listening_scenes(logs: DataFrame, tolerance: float = 0.005) -> DataFrame:
     return skew_join(best, names, ["label"]).select("artist", "strength", "community", "community_size")
 
 
-def _options(links: DataFrame, neighbours: SkewedKeys, artists: DataFrame) -> DataFrame:
-    """Per artist and adjacent community: the weight of its links there, and the community's ``volume``."""
+def _with_volumes(artists: DataFrame) -> DataFrame:
     volumes = artists.groupBy("label").agg(F.sum("strength").alias("volume"))
-    labels = skew_join(artists, volumes, ["label"])
-    labels = materialize(labels.select(F.col("artist").alias("other_artist"), "label", "volume"))
+    return skew_join(artists, volumes, ["label"]).select(F.col("artist").alias("other_artist"), "label", "volume")
+
+
+def _options(links: DataFrame, neighbours: SkewedKeys, labels: DataFrame) -> DataFrame:
+    """Per artist and adjacent community: the weight of its links there, and the community's ``volume``."""
     return neighbours.join(links, labels).groupBy("artist", "strength", "label", "volume").agg(
         F.sum("shared").alias("pull"), F.bool_or(F.col("artist") == F.col("other_artist")).alias("is_own")
     )

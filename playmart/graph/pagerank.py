@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.events import present
 from playmart.operators.joins import SkewedKeys, skew_join
 from playmart.reports.sequences import plays_with_next
-from playmart.scratch import materialize
+from playmart.scratch import LoopState, materialize
 
 DAMPING = 0.85
 STEPS = 20
@@ -34,11 +34,12 @@ def listening_flow(logs: DataFrame, steps: int = STEPS, damping: float = DAMPING
     pool = (1 - damping + damping * dead_ends / count) / count
     scores = edges.select("node").distinct()
     scores = scores.withColumn("score", F.when(F.col("node") == _POOL, pool).otherwise(1 / count))
+    state = LoopState(logs.sparkSession)
     for step in range(1, steps + 1):
         flows = sources.join(edges, scores).groupBy(F.col("target").alias("node"))
         scores = flows.agg(F.sum(F.col("score") * F.col("factor")).alias("score"))
         if step % _STEPS_PER_WRITE == 0:
-            scores = materialize(scores)
+            scores = state.advance(scores.select, "node", "score")
     return artists.join(scores, "node").select("artist", "score", "in_weight")
 
 

@@ -9,8 +9,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.events import SONG, is_complete_play
+from playmart.functions.events import SONG, is_complete_play, present
 from playmart.functions.timeparts import DAY_MS, HOUR_MS, floor_div
+from playmart.operators.joins import skew_join
 from playmart.scratch import materialize
 
 # What is measured of an account, from its counts. Features are compared on a logarithmic scale.
@@ -29,6 +30,18 @@ _LEAST_VARIANCE = 0.01
 _TYPICAL_SIGMAS = 2.0
 _REFITS = 2
 
+LOOKALIKES = "lookalikes"
+# In each trial an account's songs are dealt into bins by hash, and each bin is stood for by its least song.
+_TRIALS = 24
+_BINS = 3
+# The share of trials with a twin from which an account is flagged, and the songs at which a trial counts half.
+_TWIN_SHARE = 0.1
+_HALF_EVIDENCE_SONGS = 4
+# Twins count if they are this many times what the popularity of the drawn songs explains.
+_TIMES_CHANCE = 20
+# The low bits of a song's hash hold its rarity, so that one minimum yields both.
+_RARITY_MASK = 63
+
 
 @dataclass(frozen=True)
 class _Normal:
@@ -50,23 +63,54 @@ class _Normal:
         return accounts.withColumn("terms", self.terms()).withColumn("score", F.sqrt(F.greatest(squared, F.lit(0.0))))
 
 
-def abnormal_accounts(logs: DataFrame, least_plays: int = 50, sigmas: float = 3.0) -> DataFrame:
+def abnormal_accounts(logs: DataFrame, half_evidence_plays: int = 50, sigmas: float = 3.0) -> DataFrame:
     """Every listener's ``score``: how far their habits lie from the normal ones, given how these vary together.
 
-    An account is ``flagged`` if its score is as rare among normal ones as ``sigmas`` standard deviations,
-    and ``reason`` then names the feature that adds most to it. An account with fewer than ``least_plays``
-    has shown no habits yet: its score is scaled down accordingly, and it is never flagged.
+    Every account takes part in the fit, weighted by the evidence in its plays, which is half at
+    ``half_evidence_plays``. Its distance shrinks by the same weight, so a few odd plays flag nobody. The accounts of
+    a play farm may each be small and ordinary, so an account also scores by how closely others copy its songs.
+
+    An account is ``flagged`` if its score is as rare among normal ones as ``sigmas`` standard deviations. Its
+    ``reason`` is then ``lookalikes``, or the feature that adds most to its distance.
     """
-    accounts = materialize(_features(logs))
-    established = F.col("plays") >= least_plays
-    scored = _fit_robustly(accounts.where(established)).scored(accounts)
-    flagged = established & (F.col("score") > _score_at(sigmas))
-    reason = F.lit(list(FEATURES))[F.array_position("terms", F.array_max("terms")) - 1]
-    evidence = F.sqrt(F.least(F.col("plays") / least_plays, F.lit(1.0)))
-    verdict = {"score": F.col("score") * evidence, "flagged": flagged, "reason": F.when(flagged, reason)}
+    evidence = F.col("plays") / (F.col("plays") + half_evidence_plays)
+    accounts = materialize(_features(logs).withColumn("evidence", evidence))
+    scored = _fit_robustly(accounts).scored(accounts).join(_twin_shares(logs), "user_id", "left")
+    by_habits = F.col("score") * F.sqrt("evidence")
+    by_twins = F.col("twin_share") / _TWIN_SHARE * _score_at(sigmas)
+    score = F.greatest(by_habits, by_twins)
+    feature = F.lit(list(FEATURES))[F.array_position("terms", F.array_max("terms")) - 1]
+    flagged, reason = score > _score_at(sigmas), F.when(by_twins > by_habits, LOOKALIKES).otherwise(feature)
+    verdict = {"score": score, "flagged": flagged, "reason": F.when(flagged, reason)}
     return scored.withColumns(verdict).select("user_id", "plays", *verdict)
 
 
+def _twin_shares(logs: DataFrame) -> DataFrame:
+    """Per account, the share of trials in which others drew the same songs far more often than chance would have it.
+
+    Accounts are only counted per draw, so a farm of any size forms no pairs.
+    """
+    heard = materialize(logs.where(is_complete_play()).select("user_id", F.xxhash64(*SONG).alias("song")).distinct())
+    users = heard.select("user_id").distinct().count()
+    rarities = heard.groupBy("song").agg(F.rint(F.log2(users / F.count("*"))).cast("bigint").alias("rarity"))
+
+    def least(trial: int, number: int) -> str:
+        hashed = f"xxhash64(song, {trial})"
+        return f"min(if(pmod({hashed}, {_BINS}) = {number}, {hashed} & ~{_RARITY_MASK} | rarity, NULL))"
+
+    trials = ", ".join(f"array({', '.join(least(trial, n) for n in range(_BINS))})" for trial in range(_TRIALS))
+    accounts = skew_join(heard, materialize(rarities), ["song"]).groupBy("user_id")
+    accounts = accounts.agg(F.count("*").alias("songs"), F.expr(f"array({trials})").alias("trials"))
+    # A draw with an empty bin is too small to tell anything, and its rarity is null.
+    rarity = sum(F.col("drawn")[number].bitwiseAND(_RARITY_MASK) for number in range(_BINS))
+    draws = accounts.select("user_id", "songs", F.explode("trials").alias("drawn")).withColumn("rarity", rarity)
+    draws = materialize(draws.where(present("rarity")).withColumn("drawn", F.xxhash64("drawn")))
+    twins, by_chance = F.col("count") - 1, users / F.pow(F.lit(2), "rarity")
+    copied = materialize(draws.groupBy("drawn", "rarity").count().where(twins > _TIMES_CHANCE * by_chance).select("drawn"))
+    share = F.count("*") / _TRIALS * F.col("songs") / (F.col("songs") + _HALF_EVIDENCE_SONGS)
+    return skew_join(draws, copied, ["drawn"], "left_semi").groupBy("user_id", "songs").agg(share.alias("twin_share"))
+
+
 def _features(logs: DataFrame) -> DataFrame:
     plays = logs.where(is_complete_play())
     tastes = plays.groupBy("user_id", *SONG).count().groupBy("user_id").agg(
@@ -98,9 +142,11 @@ def _fit_robustly(accounts: DataFrame) -> _Normal:
 def _fit(accounts: DataFrame) -> _Normal:
     size = len(FEATURES)
     rows, columns = np.triu_indices(size)
-    means = [f"avg(features[{n}])" for n in range(size)]
-    products = [f"avg(features[{row}] * features[{column}])" for row, column in zip(rows, columns)]
-    moments = np.nan_to_num(np.array(accounts.selectExpr(*means, *products).first(), dtype=float))
+    values = [f"features[{n}]" for n in range(size)]
+    values += [f"features[{row}] * features[{column}]" for row, column in zip(rows, columns)]
+    means = accounts.selectExpr(*(f"sum(evidence * {value}) / sum(evidence)" for value in values)).first()
+    # The means are null only if there is no account at all, and so none to be scored.
+    moments = np.nan_to_num(np.array(means, dtype=float))
     mean, second = moments[:size], np.zeros((size, size))
     second[rows, columns] = second[columns, rows] = moments[size:]
     return _Normal(mean, np.linalg.inv(second - np.outer(mean, mean) + _LEAST_VARIANCE * np.eye(size)))

@@ -15,7 +15,7 @@ from playmart.operators.joins import SkewedKeys
 from playmart.operators.layout import use_all_cores
 from playmart.operators.pairs import both_ways
 from playmart.reports.sequences import song_transitions
-from playmart.scratch import materialize
+from playmart.scratch import LoopState, materialize
 
 # A song's link to itself. It keeps two songs that know only each other from trading vectors.
 _SELF_WEIGHT = 1.0
@@ -35,13 +35,14 @@ def song_vectors(logs: DataFrame, dimensions: int = 32, steps: int = 6) -> DataF
     edges = materialize(_edges(pairs, songs))
     sources = SkewedKeys(edges, ["node"])
 
-    vectors = songs.select("node", _vector(dimensions, "float(pmod(xxhash64(track, {n}), 2) * 2 - 1)").alias("vector"))
+    state, random = LoopState(logs.sparkSession), _vector(dimensions, "float(pmod(xxhash64(track, {n}), 2) * 2 - 1)")
+    vectors = state.advance(songs.select, "node", random.alias("vector"))
     for _ in range(steps):
-        pulled = sources.join(edges, materialize(vectors)).groupBy(F.col("target").alias("node"))
+        pulled = sources.join(edges, vectors).groupBy(F.col("target").alias("node"))
         sums = pulled.agg(_vector(dimensions, "sum(weight * vector[{n}])").alias("vector"))
-        vectors = sums.select("node", _unit("vector").alias("vector"))
+        vectors = state.advance(sums.select, "node", _unit("vector").alias("vector"))
     names = [F.col("track")[index].alias(name) for index, name in enumerate(SONG)]
-    return songs.join(materialize(vectors), "node").select(*names, "neighbours", "vector")
+    return songs.join(vectors, "node").select(*names, "neighbours", "vector")
 
 
 def more_like_this(vectors: DataFrame, artist: str, song: str, count: int = 10) -> DataFrame:

@@ -1,4 +1,10 @@
-"""Artists that a user has not heard yet and is likely to play."""
+"""Artists that a user has not heard yet and is likely to play.
+
+Artists are grouped into *scenes* by who listens to them: users and artists take turns joining the group that raises
+the modularity of their bipartite graph most (Barber, "Modularity and community detection in bipartite networks",
+2007). That learns from every play, finds as many scenes as there are, and costs a few joins on the pairs of user
+and artist that occur. No pairs of artists are formed, and no user is scored against all artists.
+"""
 
 from __future__ import annotations
 
@@ -8,65 +14,82 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import is_complete_play
-from playmart.functions.timeparts import day_number, midnight_ms
-from playmart.graph.together import links_with_session_counts
-from playmart.operators.joins import SkewedKeys, skew_join, union_all
-from playmart.operators.layout import use_all_cores
+from playmart.functions.timeparts import midnight_ms
+from playmart.operators.joins import SkewedKeys, skew_join
 from playmart.operators.ordered import SlicedWindow
 from playmart.operators.ranking import top_per_group
-from playmart.scratch import materialize
-
-# Sessions added to an artist's own, so that two chance meetings of rare artists weigh little.
-_SHRINKAGE = 5
-_POPULARITY_DISCOUNT = 0.25
+from playmart.scratch import LoopState, materialize
+
+_SWEEPS = 3
+# Likings are whole numbers, so that their sums, and with them all ties, do not depend on the order of the rows.
+_LIKING_SCALE = 1000
+# Listeners added to a scene's own, so that an artist does not seem a sure thing for being alone in a tiny scene.
+_SHRINKAGE = 20
+# All artists together count as one more scene, which has no name and which every user likes this much.
+_MAINSTREAM_SHARE = 0.5
 _RANKS_PER_ROW = 4096
 
 
-def artist_recommendations(logs: DataFrame, cut: date, count: int = 10, neighbours: int = 50) -> DataFrame:
+def artist_recommendations(logs: DataFrame, cut: date, count: int = 10) -> DataFrame:
     """``count`` unheard artists for each user, or all there are, learned from the plays before ``cut``.
 
-    The model is item-based nearest neighbours. It is learned from the exact number of listening days
-    that any two artists share, and holds each artist's strongest ``neighbours``. A user's ``score`` for
-    an artist sums these affinities over all that the user played. Where that gives too few artists, the
-    most widely heard ones follow, with score 0.
+    An artist's ``score`` is the share of the user's listening that goes to its scene, times its share of that
+    scene's listeners; or, if that is more, the same for the mainstream. A user who has heard n artists of a scene
+    finds the best unheard ones among its first n + ``count``, so the result is the exact top of the scores.
     """
     plays = logs.where(is_complete_play() & (F.col("ts") < midnight_ms(cut)))
-    days = materialize(plays.groupBy("user_id", day_number("ts").alias("session_id"), "artist").count())
-    heard = materialize(days.groupBy("user_id", "artist").agg(F.log1p(F.sum("count")).alias("liking")))
-
-    votes = skew_join(use_all_cores(heard), materialize(_affinities(days.drop("count"), neighbours)), ["artist"])
-    scored = votes.groupBy("user_id", F.col("other_artist").alias("artist"))
-    scored = scored.agg(F.round(F.sum(F.col("liking") * F.col("affinity")), 9).alias("score"))
+    liking = F.ceil(F.log1p(F.count("*")) * _LIKING_SCALE).alias("liking")
+    heard = materialize(plays.groupBy("user_id", "artist").agg(liking))
+    by_artist, by_user = SkewedKeys(heard, ["artist"]), SkewedKeys(heard, ["user_id"])
+    both_scenes = F.explode(F.array(F.struct("label"), F.struct(F.lit(None).cast("string").alias("label"))))
+    placed = materialize(by_artist.join(heard, _scenes(heard, by_artist, by_user)).withColumn("scene", both_scenes))
+
+    tastes = placed.groupBy("user_id", "scene").agg(F.sum("liking").alias("own"), (F.count("*") + count).alias("depth"))
+    tastes = by_user.join(tastes, heard.groupBy("user_id").agg(F.sum("liking").alias("all")))
+    share = F.when(F.col("scene.label").isNull(), _MAINSTREAM_SHARE).otherwise(F.col("own") / F.col("all"))
+    wanted = materialize(_with_ranks(tastes.select("user_id", "scene", "depth", share.alias("share"))))
+
+    offers = skew_join(wanted, materialize(_rankings(placed)), ["scene", "rank"])
+    scored = offers.groupBy("user_id", "artist").agg(F.max(F.col("share") * F.col("standing")).alias("score"))
     unheard = scored.join(heard, ["user_id", "artist"], "left_anti")
-    learned = materialize(top_per_group(unheard, ["user_id"], [F.desc("score"), "artist"], count).drop("position"))
-
-    offers = union_all([learned, _popular_offers(heard, learned, count).withColumn("score", F.lit(0.0))])
-    best = top_per_group(offers, ["user_id"], [F.desc("score"), "rank", "artist"], count)
+    best = top_per_group(unheard, ["user_id"], [F.desc("score"), "artist"], count)
     return best.select("user_id", "position", "artist", "score")
 
 
-def _affinities(members: DataFrame, neighbours: int) -> DataFrame:
-    likelihood = F.col("shared") / (F.col("artist_sessions") + _SHRINKAGE)
-    affinity = likelihood / F.pow("other_artist_sessions", F.lit(_POPULARITY_DISCOUNT))
-    links = links_with_session_counts(members).select("artist", "other_artist", affinity.alias("affinity"))
-    return top_per_group(links, ["artist"], [F.desc("affinity"), "other_artist"], neighbours).drop("position")
+def _scenes(heard: DataFrame, by_artist: SkewedKeys, by_user: SkewedKeys) -> DataFrame:
+    """Each ``artist`` with the ``label`` of their scene. All start out alone."""
+    total, state = heard.agg(F.sum("liking")).first()[0] or 1, LoopState(heard.sparkSession)
+    links = heard.withColumn("label", F.col("artist"))
+    for _ in range(_SWEEPS):
+        users = state.advance(_best_labels, links, "user_id", total)
+        artists = state.advance(_best_labels, by_user.join(heard, users), "artist", total)
+        links = by_artist.join(heard, artists)
+    return artists
 
 
-def _popular_offers(heard: DataFrame, learned: DataFrame, count: int) -> DataFrame:
-    """Enough popular artists to fill each short list. For a user who heard n, the first n + ``count`` suffice."""
-    taken = union_all([heard, learned])
-    users = taken.groupBy("user_id").agg(F.count("score").alias("offers"), (F.count("liking") + count).alias("depth"))
-    firsts = F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW)))
-    stretches = users.where(F.col("offers") < count).withColumn("first", firsts).repartition("user_id", "first")
-    ranks = F.explode(F.sequence("first", F.least("depth", F.col("first") + _RANKS_PER_ROW - 1)))
-    wanted = stretches.select("user_id", ranks.alias("rank"))
-    popular = SkewedKeys(wanted, ["rank"], fan_out=count).join(wanted, materialize(_popularity_ranks(heard)))
-    return popular.join(taken, ["user_id", "artist"], "left_anti")
+def _best_labels(links: DataFrame, member: str, total: int) -> DataFrame:
+    """Each member's label among those of its links: the one that has most of its liking beyond what chance gives."""
+    pulls = materialize(links.groupBy(member, "label").agg(F.sum("liking").alias("pull")))
+    options = pulls
+    for key, name in ((member, "strength"), ("label", "volume")):
+        options = SkewedKeys(pulls, [key]).join(options, pulls.groupBy(key).agg(F.sum("pull").alias(name)))
+    gain = F.col("pull") - F.col("strength") * (F.col("volume") / total)
+    return options.groupBy(member).agg(F.max(F.struct(gain, "label"))["label"].alias("label"))
+
+
+def _rankings(placed: DataFrame) -> DataFrame:
+    """All of each scene's artists by ``rank``, with their ``standing``. Ties are cut by hash, since most artists tie."""
+    artists = materialize(placed.groupBy("scene", "artist").agg(F.count("*").alias("listeners")))
+    sizes = artists.groupBy("scene").agg((F.sum("listeners") + _SHRINKAGE).alias("size"))
+    order = {"tier": -F.col("listeners"), "lot": F.pmod(F.xxhash64("artist"), F.lit(64))}
+    in_order = SlicedWindow(["scene"], [*order, "artist"], F.struct(*order))
+    ranked = in_order.with_running_sums(skew_join(artists, sizes, ["scene"]).withColumns(order), rank=F.lit(1))
+    return ranked.select("scene", "rank", "artist", (F.col("listeners") / F.col("size")).alias("standing"))
 
 
-def _popularity_ranks(heard: DataFrame) -> DataFrame:
-    """Artists numbered from 1 by listeners. Ties are cut by hash, since most artists tie at one listener."""
-    artists = heard.groupBy("artist").agg((-F.count("*")).alias("tier"))
-    artists = artists.withColumn("lot", F.pmod(F.xxhash64("artist"), F.lit(64)))
-    in_order = SlicedWindow([], ["tier", "lot", "artist"], F.struct("tier", "lot"))
-    return in_order.with_running_sums(artists, rank=F.lit(1)).select("artist", "rank")
+def _with_ranks(tastes: DataFrame) -> DataFrame:
+    """A row for each ``rank`` from 1 to ``depth``. A venue that has played everything is spread over many tasks."""
+    firsts = F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW)))
+    stretches = tastes.withColumn("first", firsts).repartition("user_id", "scene", "first")
+    ranks = F.explode(F.sequence("first", F.least("depth", F.col("first") + _RANKS_PER_ROW - 1)))
+    return stretches.withColumn("rank", ranks).drop("first", "depth")

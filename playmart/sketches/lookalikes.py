@@ -15,20 +15,26 @@ from playmart.scratch import materialize
 
 # The chance of missing a pair that is exactly at the threshold. More similar pairs are missed less often.
 MISS_RATE = 0.01
-_BAND_WIDTHS = range(3, 8)
 _ARTISTS_PER_TASK = 4096
 
 
-def similar_listeners(logs: DataFrame, threshold: float = 0.5, least_artists: int = 20) -> DataFrame:
+def similar_listeners(
+    logs: DataFrame, threshold: float = 0.5, least_artists: int = 20, band_width: int = 4
+) -> DataFrame:
     """Pairs of users whose sets of artists have a Jaccard ``similarity`` of at least ``threshold``.
 
     MinHash bands propose the pairs, and each proposal is then counted on the whole sets, so every row is
-    exact and only a small share of pairs can be missing.
+    exact and only a small share of pairs can be missing. Whether a pair is found depends on its two users alone.
+
+    Args:
+        band_width: Hashes per band. Each one more makes chance proposals several times rarer, and divides the
+            number of bands that ``MISS_RATE`` calls for by ``threshold``.
     """
     heard = materialize(logs.where(present("user_id", "artist")).select("user_id", "artist").distinct())
     sizes = materialize(heard.groupBy("user_id").agg(F.count("*").alias("size")).where(F.col("size") >= least_artists))
     users = SkewedKeys(heard, ["user_id"])
-    buckets = materialize(_buckets(users.join(heard, sizes), *_banding(sizes.count(), threshold)))
+    bands = math.ceil(-math.log(MISS_RATE) / threshold**band_width)
+    buckets = materialize(_buckets(users.join(heard, sizes), band_width, bands))
 
     size_a, size_b = F.col("a.size"), F.col("b.size")
     proposed = materialize(
@@ -45,12 +51,6 @@ def similar_listeners(logs: DataFrame, threshold: float = 0.5, least_artists: in
     return pairs.withColumn("similarity", similarity).where(F.col("similarity") >= threshold).drop("sizes")
 
 
-def _banding(users: int, threshold: float) -> tuple[int, int]:
-    """Hashes per band, and bands. Bands widen with the users, so that chance meetings per user stay few."""
-    width = min(max(math.ceil(math.log10(users + 1)), _BAND_WIDTHS[0]), _BAND_WIDTHS[-1])
-    return width, math.ceil(-math.log(MISS_RATE) / threshold**width)
-
-
 def _buckets(heard: DataFrame, width: int, bands: int) -> DataFrame:
     """Each user's bucket in every band. A user's rows meet before they are multiplied by the bands."""
     part = F.pmod(F.xxhash64("artist"), F.ceil(F.col("size") / _ARTISTS_PER_TASK))

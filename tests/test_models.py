@@ -170,4 +170,22 @@ def test_planted_bots_and_venues_are_flagged_and_few_people(spark, medium_data):
     rows = anomalies.abnormal_accounts(logs).collect()
     flagged = {row.user_id for row in rows if row.flagged}
     assert {-1, -2} <= flagged and len(flagged) <= 0.06 * len(rows)
-    assert all(math.isfinite(row.score) and (row.reason in anomalies.FEATURES) == row.flagged for row in rows)
+    reasons = {*anomalies.FEATURES, anomalies.LOOKALIKES}
+    assert all(math.isfinite(row.score) and (row.reason in reasons) == row.flagged for row in rows)
+
+
+def test_a_farm_of_small_accounts_is_flagged(spark, medium_data):
+    # The farm is made up for the test: each account plays twelve of the same fifteen songs, at ordinary times.
+    chance, plays = random.Random(9), plays_in(medium_data)
+    boosted = chance.sample(sorted({(row["artist"], row["song"]) for row in plays if row["song"]}), 15)
+    farm = [play(chance.choice(plays)["ts"], -user, *song) for user in range(1, 21) for song in chance.sample(boosted, 12)]
+    rows = anomalies.abnormal_accounts(DataFolder(spark, medium_data).logs.union(logs_of(spark, farm))).collect()
+    assert [row.reason for row in rows if row.user_id < 0] == [anomalies.LOOKALIKES] * 20
+    assert sum(row.flagged for row in rows if row.user_id >= 0) <= 0.06 * len(rows)
+
+
+def test_an_outlier_is_found_where_every_account_is_small(spark):
+    chance = random.Random(10)
+    people = [play(chance.randrange(30 * DAY_MS), n % 100, str(chance.randrange(500))) for n in range(3000)]
+    rows = anomalies.abnormal_accounts(logs_of(spark, people + [play(n * 31_000, -1) for n in range(40)])).collect()
+    assert [row.user_id for row in rows if row.flagged] == [-1]

@@ -103,3 +103,6 @@ def test_pairs_exactly_at_the_threshold_are_found(spark):
     found = lookalikes.similar_listeners(logs_of(spark, events + events[:50] + [{"user_id": 0}])).collect()
     assert set(found) <= {(user, user + 1, 20, 0.5) for user in range(0, 200, 2)}
     assert len(found) >= 90
+
+    strangers = [play(None, user, f"{user} {artist}") for user in range(200, 1200) for artist in range(20)]
+    assert set(lookalikes.similar_listeners(logs_of(spark, events + strangers)).collect()) == set(found)
