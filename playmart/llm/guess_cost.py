@@ -6,7 +6,9 @@ logarithm of the number of guesses, so they add up along a segmentation and dyna
 
 from __future__ import annotations
 
+import heapq
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from math import inf, log2
 
@@ -63,15 +65,18 @@ class GuessCost:
 
     def cheapest(self, value: str) -> tuple[float, list[str]]:
         """The bits of the cheapest segmentation, and the kinds of its segments."""
-        ending_at: list[list[Segment]] = [[] for _ in range(len(value) + 1)]
-        for segment in self.patterns(value):
-            ending_at[segment[2]].append(segment)
-        best, brute_force = [(0.0, 0, "")], (inf, 0)
-        for end, character in enumerate(value, 1):
-            bits, start = min(brute_force, (best[-1][0] + SEGMENT_BITS, end - 1))
+        # For each prefix, the bits of its cheapest segmentation and the start and kind of the last segment.
+        best, offers, brute_force = [(0.0, 0, "")], defaultdict(list), (inf, 0)
+        segments = self.patterns(value)
+        segment = next(segments, None)
+        for position, character in enumerate(value):
+            while segment and _due(segment) == position:
+                kind, start, end, bits = segment
+                offers[end].append((best[start][0] + SEGMENT_BITS + bits, start, kind))
+                segment = next(segments, None)
+            bits, start = min(brute_force, (best[position][0] + SEGMENT_BITS, position))
             brute_force = (bits + brute_force_bits(character), start)
-            patterned = [(best[start][0] + SEGMENT_BITS + bits, start, kind) for kind, start, _, bits in ending_at[end]]
-            best.append(min([(*brute_force, "brute_force"), *patterned]))
+            best.append(min([(*brute_force, "brute_force"), *offers.pop(position + 1, ())]))
         kinds, end = [], len(value)
         while end:
             _, end, kind = best[end]
@@ -79,11 +84,10 @@ class GuessCost:
         return best[-1][0], kinds[::-1]
 
     def patterns(self, value: str) -> Iterator[Segment]:
-        """``(kind, start, end, bits)`` of the words, dates, repeats and keyboard walks in a value."""
-        yield from self._words(value)
-        yield from _dates(value)
-        yield from self._repeats(value)
-        yield from _walks(value)
+        """``(kind, start, end, bits)`` of the words, dates, repeats and keyboard walks in a value, as they fall due."""
+        dates = (_dates(value, pattern, count) for pattern, count in _DATES)
+        repeats = (self._repeats(value, width) for width in range(1, min(_LONGEST_UNIT, len(value) // 2) + 1))
+        return heapq.merge(self._words(value), *dates, *repeats, _walks(value), key=_due)
 
     def _words(self, value: str) -> Iterator[Segment]:
         """A word costs its rank, and one more bit for each capital or look-alike."""
@@ -98,16 +102,14 @@ class GuessCost:
                 if bits < inf:
                     yield "word", start, end, bits + altered
 
-    def _repeats(self, value: str) -> Iterator[Segment]:
-        """A repeat costs its unit, as a word or by brute force, and the number of times."""
-        for width in range(1, min(_LONGEST_UNIT, len(value) // 2) + 1):
-            matched = 0
-            for end, (earlier, character) in enumerate(zip(value, value[width:]), width + 1):
-                matched = matched + 1 if earlier == character else 0
-                if matched >= width:
-                    times, unit = matched // width + 1, value[end - width : end]
-                    bits = min(self._bits.get(unit, inf), sum(map(brute_force_bits, unit)))
-                    yield "repeat", end - times * width, end, bits + log2(times)
+    def _repeats(self, value: str, width: int) -> Iterator[Segment]:
+        """A repeat costs its unit, as a word or by brute force, and the number of times. A unit is no repeat itself."""
+        matched = 0
+        for end, (earlier, character) in enumerate(zip(value, value[width:]), width + 1):
+            matched = matched + 1 if earlier == character else 0
+            if matched >= width and (unit := value[end - width : end]) not in (2 * unit)[1:-1]:
+                times, bits = matched // width + 1, min(self._bits.get(unit, inf), sum(map(brute_force_bits, unit)))
+                yield "repeat", end - times * width, end, bits + log2(times)
 
 
 def brute_force_bits(character: str) -> float:
@@ -115,10 +117,15 @@ def brute_force_bits(character: str) -> float:
     return log2(100 if not character.isascii() else 10 if character.isdigit() else 26 if character.isalpha() else 33)
 
 
-def _dates(value: str) -> Iterator[Segment]:
-    for pattern, count in _DATES:
-        for match in re.finditer(f"(?=({pattern}))", value, re.ASCII):
-            yield "date", *match.span(1), log2(count)
+def _due(segment: Segment) -> int:
+    """The position at which a scan from the left finds the segment."""
+    kind, start, end, _ = segment
+    return end - 1 if kind == "repeat" else start
+
+
+def _dates(value: str, pattern: str, count: int) -> Iterator[Segment]:
+    for match in re.finditer(f"(?=({pattern}))", value, re.ASCII):
+        yield "date", *match.span(1), log2(count)
 
 
 def _walks(value: str) -> Iterator[Segment]:

@@ -27,6 +27,8 @@ WORD_START = "▁"
 _UNKNOWN_PENALTY = 10.0
 # A trie that has grown beyond this is begun anew, which bounds a task's memory and changes no count.
 _MOST_NODES = 600_000
+# Longer prefixes are hardly ever shared, so their nodes are computed but not linked.
+_DEEPEST_EDGE = 256
 _CODE_POINT_BITS = 21
 _COUNTS = ("n_pretokens", "n_tokens", "log_probability")
 
@@ -86,7 +88,9 @@ class _ScoredTrie:
             edge = node << _CODE_POINT_BITS | point
             node = children.get(edge)
             if node is None:
-                node = children[edge] = self._new_node(pretoken, path)
+                node = self._new_node(pretoken, path)
+                if len(path) <= _DEEPEST_EDGE:
+                    children[edge] = node
             path.append(node)
         return self._counts[node], self._scores[node]
 

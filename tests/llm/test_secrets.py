@@ -57,6 +57,7 @@ def test_findings_and_redaction_with_odd_rows(spark):
         "db://admin:vR8$kq2!Zp#w9Lx@example.net": [("strong", "vR8$kq2!Zp#w9Lx")],
         "API_KEY': 'aaaaaaaaaaaaaaaa'": [("assign", "a" * 16), ("hex", "a" * 16)],
         "word " * 300_000 + ACCESS_KEY: [("access", ACCESS_KEY)],
+        "token=" + "z" * 100_000: [("assign", "z" * 100_000), ("weak", "z" * 100_000)],
     }
     docs = with_clashing_columns(table(spark, [(None, text) for text in [*cases, *cases]]))
     found = find_secrets(docs.withColumnRenamed("row", "secrets"), ["unremarkable"])
