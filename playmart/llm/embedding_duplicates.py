@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -73,7 +74,8 @@ def embedding_duplicate_groups(
     roots = component_roots(found.select("node", "peer"))
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     nodes = nodes.join(links, "node", "left").join(roots, "node", "left")
-    nodes = materialize(nodes.select("digest", "least_id", n_links.alias("n"), F.coalesce("root", "node").alias("root")))
+    root = F.coalesce("root", "node").alias("root")
+    nodes = materialize(nodes.select("digest", "least_id", n_links.alias("n"), root))
     named = skew_join(nodes, nodes.groupBy("root").agg(F.min("least_id").alias("component")), ["root"])
     component = F.coalesce("component", "id")
     return skew_join(rows.drop("vector"), named, ["digest"], "left").select(
@@ -95,7 +97,7 @@ class _Subspaces:
     def __init__(self, length: int, block_dimensions: int, threshold: float, seed: int):
         self.length, self.threshold = length, threshold
         self._rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((length, length))).Q
-        self.blocks = [slice(first, min(first + block_dimensions, length)) for first in range(0, length, block_dimensions)]
+        self.blocks = [slice(*ends) for ends in pairwise([*range(0, length, block_dimensions), length])]
         # The margin lies far above any rounding error, so that no link is lost to one.
         self.budgets = [(2 - 2 * threshold) * (block.stop - block.start) / length + 1e-10 for block in self.blocks]
 

@@ -37,7 +37,8 @@ class Forest:
         self.region_depth = max(1, round(math.log(_SHARED_TREES, similarity)))
         self.depth = 2 * self.region_depth
         self.trees = math.ceil(math.log(miss_probability, 1 - similarity**self.region_depth))
-        self._multipliers = np.random.default_rng(seed).integers(2**32, size=self.trees * self.depth, dtype=np.uint32) | 1
+        chance = np.random.default_rng(seed)
+        self._multipliers = chance.integers(2**32, size=self.trees * self.depth, dtype=np.uint32) | 1
 
     def signature(self, shingles: np.ndarray) -> bytes:
         """The labels of a set of hashes, tree after tree. Multiplying by an odd number permutes the odd numbers."""

@@ -134,7 +134,8 @@ def _verdict(spark: SparkSession, model: LanguageModel, text_column: str) -> Col
 def _folding_table() -> np.ndarray:
     """For each code point: its lower case if it is a letter or a mark, else a space."""
     characters = map(chr, range(_CODE_POINTS))
-    return np.array([ord(c.lower()[0]) if unicodedata.category(c)[0] in "LM" else _SPACE for c in characters], np.uint32)
+    folded = (one.lower()[0] if unicodedata.category(one)[0] in "LM" else " " for one in characters)
+    return np.fromiter(map(ord, folded), np.uint32)
 
 
 def _gram_chunks(texts: pa.Array, folding: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:

@@ -16,8 +16,10 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     The rows are sorted in ranges, and only one count per group and range passes through a window.
     """
     ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    ranged = materialize(ranged.withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+    places = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    ranged = materialize(ranged.withColumns(places))
     ranges = ranged.groupBy(*keys, "_range").agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
     earlier = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("_rows")
     shifts = ranges.select(*keys, "_range", (earlier - F.col("_first")).alias("_shift"))
-    return ranged.join(shifts, [*keys, "_range"]).select(*rows.columns, (F.col("_row") + F.col("_shift")).alias("number"))
+    number = (F.col("_row") + F.col("_shift")).alias("number")
+    return ranged.join(shifts, [*keys, "_range"]).select(*rows.columns, number)

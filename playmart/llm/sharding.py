@@ -72,12 +72,13 @@ def largest_differencing(sizes: Sequence[int], subsets: int) -> list[int]:
         combined = _combined(first, second, subsets)
         spread = combined[0][0] - (combined[-1][0] if len(combined) == subsets else 0)
         heapq.heappush(heap, (-spread, index, combined))
-    subset_of = {member: subset for _, _, last in heap for subset, (_, members) in enumerate(last) for member in members}
+    final = heap[0][2] if heap else []
+    subset_of = {member: subset for subset, (_, members) in enumerate(final) for member in members}
     return [subset_of[index] for index in range(len(sizes))]
 
 
 def _combined(first: _Partial, second: _Partial, subsets: int) -> _Partial:
-    """Join the subsets in opposite orders. The heaviest of each side meet the other's empty ones and stay as they are."""
+    """Join the subsets in opposite orders. The heaviest of each side meet the other's empty ones."""
     alone_first, alone_second = subsets - len(second), subsets - len(first)
     meeting = zip(first[alone_first:], reversed(second[alone_second:]))
     joined = [(mine + theirs, members + others) for (mine, members), (theirs, others) in meeting]

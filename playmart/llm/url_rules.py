@@ -98,7 +98,8 @@ def _intervals(rules: DataFrame) -> DataFrame:
     usable = rules.where((host != "") & ~path.rlike("[?#]") & F.col("verdict").isNotNull())
     distinct = usable.groupBy(host.alias("host"), path.alias("path")).agg(F.max("verdict").alias("verdict"))
     name, labels = F.concat("host", "path"), _reversed_labels("host")
-    rule = F.struct(F.length(name).alias("length"), F.length("host").alias("host_length"), name.alias("name"), "verdict")
+    lengths = F.length(name).alias("length"), F.length("host").alias("host_length")
+    rule = F.struct(*lengths, name.alias("name"), "verdict")
     return distinct.select(_key(labels, F.col("path")).alias("key"), F.size(labels).alias("depth"), rule.alias("rule"))
 
 

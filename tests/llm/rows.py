@@ -5,12 +5,14 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from playmart.plain_sql import plain_sql
 from playmart.scratch import materialize
 
 TEXTS = "doc_id long, text string"
@@ -25,6 +27,14 @@ def table(spark: SparkSession, rows: Iterable[tuple], schema: str = TEXTS, files
     return materialize(spark.createDataFrame(data, columns).repartition(files))
 
 
+def sql_rows(data_dir: str, query_name: str) -> list[tuple]:
+    """What the query's DuckDB statement gives on a data folder."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark", "pages", "embeddings"):
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        return connection.sql(plain_sql(query_name)).fetchall()
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit(f"my {name}") for name in CLASHING})
 

@@ -15,7 +15,8 @@ MEETING = [(1, 0, "system", "Be brief."), (1, 1, "ana", "Tea? 🍵"), (1, 2, "bo
 def brute_force(turns):
     """For each conversation and participant: the whole rendering, and the stretches that count for the loss."""
     conversations, views = defaultdict(list), {}
-    for row in sorted({(c, n, s, t or "") for c, n, s, t in turns}, key=lambda r: (r[1] is None, r[1], r[2] or "", r[3])):
+    distinct = {(conv_id, turn, speaker, text or "") for conv_id, turn, speaker, text in turns}
+    for row in sorted(distinct, key=lambda row: (row[1] is None, row[1], row[2] or "", row[3])):
         conversations[row[0]].append(row[2:])
     for conv_id, messages in conversations.items():
         for participant in {speaker for speaker, _ in messages} - {None, "system"}:

@@ -7,7 +7,7 @@ import pytest
 from playmart.llm import queries
 from playmart.llm.decontamination import drop_contaminated, find_benchmark_passages
 from tests.compare import assert_same_rows
-from tests.llm.rows import invented_words, table, with_clashing_columns
+from tests.llm.rows import invented_words, sql_rows, table, with_clashing_columns
 
 ITEMS = "item_id long, text string"
 PASSAGE = "one two three four five six seven eight nine ten eleven"
@@ -17,6 +17,10 @@ def words_of(text):
     return re.findall(r"[0-9a-z\x80-\U0010ffff]+", (text or "").encode().lower().decode())
 
 
+def digest_of(item_ids):
+    return hashlib.sha256(",".join(sorted(map(str, item_ids))).encode()).hexdigest()
+
+
 def brute_force(docs, items, window=10):
     """For each document: its id, its number of words, the positions that are hit and the items that hit them."""
     windows = {}
@@ -66,7 +70,8 @@ def test_empty_tables(spark):
 
 
 def test_only_contaminated_rows_are_dropped_even_if_they_share_an_id(spark):
-    docs = with_clashing_columns(table(spark, [(1, PASSAGE), (1, "clean"), (None, PASSAGE), (None, None), (None, None)]))
+    rows = [(1, PASSAGE), (1, "clean"), (None, PASSAGE), (None, None), (None, None)]
+    docs = with_clashing_columns(table(spark, rows))
     kept = drop_contaminated(docs, table(spark, [(1, PASSAGE)], ITEMS))
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text").collect(), [(1, "clean"), (None, None), (None, None)])
@@ -75,8 +80,10 @@ def test_only_contaminated_rows_are_dropped_even_if_they_share_an_id(spark):
 def test_query_equals_brute_force_on_the_sample(spark, medium_data):
     docs = queries.read_table(spark, medium_data, "documents").select("doc_id", "text").collect()
     expected = [
-        (doc_id, words, len(hit), len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), bool(hit))
+        (doc_id, words, len(hit), len(ids), digest_of(ids), bool(hit))
         for doc_id, words, hit, ids in brute_force(docs, queries.read_table(spark, medium_data, "benchmark").collect())
     ]
     assert any(row[-1] for row in expected)
-    assert_same_rows(queries.benchmark_contamination(spark, medium_data).collect(), expected)
+    found = queries.benchmark_contamination(spark, medium_data).collect()
+    assert_same_rows(found, expected)
+    assert_same_rows(found, sql_rows(medium_data, "benchmark_contamination"))

@@ -7,7 +7,7 @@ from playmart.llm import embedding_duplicates, queries
 from playmart.llm.embedding_duplicates import embedding_duplicate_groups
 from playmart.llm.kd_cells import KdCells
 from tests.compare import assert_same_rows
-from tests.llm.rows import least_reachable, table, with_clashing_columns
+from tests.llm.rows import least_reachable, sql_rows, table, with_clashing_columns
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -17,7 +17,8 @@ def brute_force(rows):
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = unit @ unit.T >= 0.95
     roots = least_reachable(ids.tolist(), ids[np.argwhere(np.triu(linked))].tolist())
-    return [(one, int(count) - 1, roots[one], one == roots[one]) for one, count in zip(ids.tolist(), linked.sum(axis=1))]
+    others = (linked.sum(axis=1) - 1).tolist()
+    return [(one, count, roots[one], one == roots[one]) for one, count in zip(ids.tolist(), others)]
 
 
 @pytest.mark.parametrize("cell_numbers", [2**20, 400])
@@ -34,7 +35,8 @@ def test_clusters_around_the_threshold_equal_brute_force(spark, monkeypatch, cel
 def test_odd_vectors(spark, no_broadcast):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = list(enumerate(unusable + unusable))
-    rows += [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (None, [1.0, 1.0]), (22, [1.0, 1.0, 0.0]), (23, [-1.0, -1.0])]
+    rows += [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (None, [1.0, 1.0])]
+    rows += [(22, [1.0, 1.0, 0.0]), (23, [-1.0, -1.0])]
     # The cosine of 24 and 25 is exactly 19 / 20.
     rows += [(24, [19.0, 5.0, 3.0, 2.0, 1.0]), (25, [1.0, 0.0, 0.0, 0.0, 0.0]), (25, [1.0, 0.0, 0.0, 0.0, 0.0])]
     expected = [(n, 0, n, True) for n in (*range(12), 22, 23)] + [(20, 2, 20, True), (21, 2, 20, False)]
@@ -57,4 +59,6 @@ def test_a_point_reaches_the_cell_of_every_close_point_but_few_others():
 
 def test_query_equals_brute_force_on_the_sample(spark, large_data):
     rows = queries.read_table(spark, large_data, "embeddings").collect()
-    assert_same_rows(queries.near_duplicate_embeddings(spark, large_data).collect(), brute_force(rows))
+    found = queries.near_duplicate_embeddings(spark, large_data).collect()
+    assert_same_rows(found, brute_force(rows))
+    assert_same_rows(found, sql_rows(large_data, "near_duplicate_embeddings"))

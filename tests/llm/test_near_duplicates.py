@@ -9,7 +9,7 @@ from playmart.llm.forest import Forest
 from playmart.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.builders import settings
 from tests.compare import assert_same_rows
-from tests.llm.rows import invented_words, least_reachable, table, with_clashing_columns
+from tests.llm.rows import invented_words, least_reachable, sql_rows, table, with_clashing_columns
 
 
 def brute_force(docs, percent, width):
@@ -58,7 +58,8 @@ def test_stars_clouds_and_chains_equal_brute_force(spark, no_broadcast, monkeypa
 def test_odd_rows_and_long_texts_that_differ_only_late(spark):
     words = invented_words(random.Random(6), 90_000)
     docs = [(1, None), (2, None), (3, " \n"), (4, "Two\tWords"), (4, "Two\tWords"), (None, " two words "), (5, "É")]
-    docs += [(5, "é"), (None, "alone"), (6, " ".join(words[:60_000])), (7, " ".join(words[:65_000])), (8, " ".join(words))]
+    docs += [(5, "é"), (None, "alone")]
+    docs += [(6, " ".join(words[:60_000])), (7, " ".join(words[:65_000])), (8, " ".join(words))]
     rows = with_clashing_columns(table(spark, docs))
     kept = drop_near_duplicates(rows)
     assert kept.columns == rows.columns
@@ -82,4 +83,6 @@ def test_pairs_at_the_threshold_share_regions_as_often_as_planned(threshold):
 
 def test_query_equals_brute_force_on_the_sample(spark, medium_data):
     docs = queries.read_table(spark, medium_data, "documents").select("doc_id", "text").collect()
-    assert_same_rows(queries.near_duplicate_texts(spark, medium_data).collect(), brute_force(docs, 85, 3))
+    found = queries.near_duplicate_texts(spark, medium_data).collect()
+    assert_same_rows(found, brute_force(docs, 85, 3))
+    assert_same_rows(found, sql_rows(medium_data, "near_duplicate_texts"))

@@ -16,7 +16,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     rng = random.Random(10)
     item, clean = prose(rng, 30), [(n, prose(rng, 200), "xx", "abc"[n % 3], 0) for n in range(30)]
     odd = [(None, prose(rng, 200), None, None, None), (30, prose(rng, 50_000), "xx", "a", 0)]
-    unreadable = [(40, None, "xx", "a", 0), (41, "", None, "a", 0), (42, "404", "xx", "a", 0), (43, "日本語", None, "a", 0)]
+    unreadable = [(40, None, "xx", "a", 0), (41, "", None, "a", 0), (42, "404", "xx", "a", 0)]
+    unreadable += [(43, "日本語", None, "a", 0)]
     copies = [clean[0], (50, clean[1][1].upper(), "xx", "b", 0), (51, clean[2][1] + " tako", "xx", "b", 0)]
     leak = (60, f"{prose(rng, 100)} {item}", "xx", "c", 0)
     table(spark, [(0, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))

@@ -18,7 +18,8 @@ def totals(sizes, subsets):
 def shard_bytes(rows):
     """Each shard's bytes, largest first, after checking that its slots have no gaps."""
     counts, sizes = Counter(row.shard for row in rows), Counter()
-    assert {(row.shard, row.slot) for row in rows} == {(shard, slot) for shard in counts for slot in range(counts[shard])}
+    gapless = {(shard, slot) for shard, count in counts.items() for slot in range(count)}
+    assert {(row.shard, row.slot) for row in rows} == gapless
     for row in rows:
         sizes[row.shard] += row.size
     return sorted(sizes.values(), reverse=True)

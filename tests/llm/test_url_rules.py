@@ -5,7 +5,7 @@ from playmart.llm import queries
 from playmart.llm.url_rules import judge_urls
 from tests.builders import settings
 from tests.compare import assert_same_rows
-from tests.llm.rows import table, with_clashing_columns
+from tests.llm.rows import sql_rows, table, with_clashing_columns
 
 PAGES = "page_id long, url string"
 RULES = "host string, path string, verdict string"
@@ -32,10 +32,12 @@ def test_nested_rules_equal_brute_force_across_ranges_and_batches(spark):
         return "".join(rng.choices(["/", "/x", "/xy", "/😀"], k=rng.randint(0, steps)))
 
     rules = [(host(3), path(3), rng.choice(["allow", "block"])) for _ in range(150)]
-    pages = [(n, f"https://{host(4).replace('b', 'B')}{path(4)}{rng.choice(['', '?q=/x', '#/x'])}") for n in range(1000)]
+    endings = ["", "?q=/x", "#/x"]
+    pages = [(n, f"https://{host(4).replace('b', 'B')}{path(4)}{rng.choice(endings)}") for n in range(1000)]
     pages += [(n, "http://a.a/x") for n in range(1000, 1500)]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        judged = judge_urls(table(spark, pages, PAGES), table(spark, rules, RULES), normalize=False).drop("url").collect()
+        judged = judge_urls(table(spark, pages, PAGES), table(spark, rules, RULES), normalize=False)
+        judged = judged.drop("url").collect()
     assert_same_rows(judged, [brute_force(*page, rules) for page in pages])
     assert len({row.rule for row in judged}) > 30
 
@@ -62,4 +64,6 @@ def test_empty_tables(spark):
 def test_query_equals_brute_force_on_the_sample(spark, medium_data):
     pages = queries.read_table(spark, medium_data, "pages").select("page_id", "url").collect()
     expected = [brute_force(*page, queries.URL_RULES) for page in pages]
-    assert_same_rows(queries.url_verdicts(spark, medium_data).collect(), expected)
+    judged = queries.url_verdicts(spark, medium_data).collect()
+    assert_same_rows(judged, expected)
+    assert_same_rows(judged, sql_rows(medium_data, "url_verdicts"))
