@@ -9,7 +9,8 @@ from __future__ import annotations
 import dataclasses
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -59,26 +60,31 @@ def declared_tables(folder: StoredPath) -> list[Table]:
 
 def register(spark: SparkSession, database: str, folder: StoredPath, tables: list[Table]) -> None:
     """Enter a folder's tables and views in the catalog, as managed tables. No stored file is touched."""
-    with scratch_scope(spark):
-        # Spark creates no managed table on top of files, so each is created in an empty place and then pointed at them.
-        empty = sql_string(scratch_path(spark, "empty"))
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {sql_string(str(folder))}")
-        missing = [table for table in tables if not spark.catalog.tableExists(f"`{database}`.`{table.name}`")]
-        for table in missing:
-            spark.sql(f"ALTER DATABASE `{database}` SET LOCATION {empty}")
-            try:
-                spark.sql(f"CREATE TABLE `{database}`.`{table.name}` {definition(table)}")
-                spark.sql(f"ALTER TABLE `{database}`.`{table.name}` SET LOCATION {sql_string(f'{folder}/{table.name}')}")
-            finally:
-                spark.sql(f"ALTER DATABASE `{database}` SET LOCATION {sql_string(str(folder))}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {sql_string(str(folder))}")
     for table in tables:
+        name = f"`{database}`.`{table.name}`"
+        if not spark.catalog.tableExists(name):
+            with _elsewhere(spark, database, folder):
+                spark.sql(f"CREATE TABLE {name} {definition(table)}")
+                spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(str(folder / table.name))}")
         if table.folders:
             stored = (folder / table.name).matching("/".join(f"{column}=*" for column in table.folders))
-            _sync_partitions(spark, f"`{database}`.`{table.name}`", set(stored))
+            _sync_partitions(spark, name, set(stored))
     for view in filter(None, map(_VIEW_FILE.fullmatch, folder.names())):
-        query = (folder / view.string).read_text()
-        if set(re.findall(re.escape(_DATABASE_MARK) + r"`(\w+)`", query)) <= {table.name for table in tables}:
-            spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{view[1]}` AS {query.replace(_DATABASE_MARK, f'`{database}`.')}")
+        query = (folder / view.string).read_text().replace(_DATABASE_MARK, f"`{database}`.")
+        if set(re.findall(rf"`{database}`\.`(\w+)`", query)) <= {table.name for table in tables}:
+            spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{view[1]}` AS {query}")
+
+
+@contextmanager
+def _elsewhere(spark: SparkSession, database: str, folder: StoredPath) -> Iterator[None]:
+    """Spark creates no managed table on top of files, so within this block the database points to an empty place."""
+    with scratch_scope(spark):
+        spark.sql(f"ALTER DATABASE `{database}` SET LOCATION {sql_string(scratch_path(spark, 'empty'))}")
+        try:
+            yield
+        finally:
+            spark.sql(f"ALTER DATABASE `{database}` SET LOCATION {sql_string(str(folder))}")
 
 
 def _sync_partitions(spark: SparkSession, name: str, stored: set[str]) -> None:

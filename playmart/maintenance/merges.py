@@ -45,7 +45,7 @@ def merge_into_dimensions(warehouse: Warehouse, logs: DataFrame, catalog: DataFr
 
 
 def _on_dates_of(logs: DataFrame) -> Column:
-    """Holds for the time dimension's rows of the events' days. Parquet skips by these columns, but not by wall times."""
+    """Holds for the time dimension's rows of the events' days. Parquet skips by these columns, not by wall times."""
     dates = [date(1970, 1, 1) + timedelta(day) for day in days_of(logs, "ts", SECOND_MS) - {None}]
-    year, month, day = (F.col(part).isin(list({getattr(one, part) for one in dates})) for part in ("year", "month", "day"))
-    return year & month & day
+    years, months, days = (list({getattr(one, part) for one in dates}) for part in ("year", "month", "day"))
+    return F.col("year").isin(years) & F.col("month").isin(months) & F.col("day").isin(days)

@@ -44,7 +44,8 @@ def compact_fact_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     builds.write_songplays(warehouse, data.logs, data.catalog)
     delivered = _parsed_logs(data).where(F.col("reason").isNull()).withColumn("folder", folder_of("file_path"))
     # This window sees one row per folder. One insert then writes all loads, each into files of its own.
-    numbers = delivered.select("folder").distinct().withColumn("load_no", 1 + F.row_number().over(Window.orderBy("folder")))
+    load_no = 1 + F.row_number().over(Window.orderBy("folder"))
+    numbers = delivered.select("folder").distinct().withColumn("load_no", load_no)
     plays = star.fact_plays(skew_join(delivered, materialize(numbers), ["folder"]), keep=["load_no"])
     warehouse.insert(SONGPLAYS, star.with_catalog_ids(plays, data.catalog))
     compact_fact(warehouse)

@@ -32,8 +32,9 @@ def retract_load(warehouse: Warehouse, load_no: int) -> None:
     events = warehouse.read_part(STAGING_LOGS, load_no)
     # The second at the start of 1970 takes in times from both sides of midnight.
     same_days = staged_on_days(warehouse, days_of(events, "ts", margin_ms=SECOND_MS))
+    all_days = warehouse.read_numbered(STAGING_LOGS)
     with scratch_scope(warehouse.spark):
-        for table, build, others in ((USERS, star.users, warehouse.read_numbered(STAGING_LOGS)), (TIME, star.time, same_days)):
+        for table, build, others in ((USERS, star.users, all_days), (TIME, star.time, same_days)):
             unsupported = materialize(rows_not_in(build(events), build(others.where(F.col("load_no") != load_no))))
             if warehouse.exists(table) and not unsupported.isEmpty():
                 warehouse.replace(table, rows_not_in(warehouse.read(table), unsupported))

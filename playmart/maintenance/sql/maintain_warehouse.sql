@@ -12,5 +12,6 @@ WITH new_logs AS (
     SELECT user_id FROM (SELECT * FROM app_logs UNION ALL SELECT * FROM new_logs) WHERE page = 'Close Account'
 )
 SELECT * FROM (
-    $build_songplays(app_logs=matched_before) UNION ALL $build_songplays(app_logs=looked_up_now, song_catalog=all_records)
+    $build_songplays(app_logs=matched_before)
+    UNION ALL $build_songplays(app_logs=looked_up_now, song_catalog=all_records)
 ) ANTI JOIN closed USING (user_id)

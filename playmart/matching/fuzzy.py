@@ -78,7 +78,8 @@ def candidate_pairs(
         large = materialize(_large_blocks(probes, segments, edits, pairs_per_member))
         done = large.isEmpty()
         small = segments if done else materialize(by_segment.join(segments, large, "left_anti"))
-        found.append(by_probe.join(probes.drop("rest"), small.drop("rest")))
+        # Both sides are exploded, which their size estimates miss. Adaptive execution splits a block that is lopsided.
+        found.append(probes.drop("rest").join(small.drop("rest").hint("merge"), "block"))
         if done:
             alike = F.bit_count(F.col("left_parities").bitwiseXOR(F.col("right_parities"))) <= 2 * edits
             return union_all(found).where(alike).select("left.*", "right.*")
@@ -89,7 +90,7 @@ def candidate_pairs(
 def _whole(rows: DataFrame, fields: Sequence[str], name: str) -> DataFrame:
     """All rows in one block. Joined into one text, the fields are no further apart than they are one by one."""
     columns = F.struct("*").alias(name), F.lit(0).cast("bigint").alias("block"), F.concat(*fields).alias("rest")
-    parities = F.expr("aggregate(split(rest, ''), 0L, (bits, c) -> bits ^ shiftleft(long(c != ''), ascii(c) % 64))")
+    parities = F.expr("aggregate(split(rest, ''), 0L, (bits, c) -> bits ^ shiftleft(bigint(c != ''), ascii(c) % 64))")
     return materialize(rows.where(present(*fields)).select(*columns).withColumn(f"{name}_parities", parities))
 
 
@@ -106,7 +107,7 @@ def _moves(edits: int) -> list[tuple[int, int, int]]:
 
 def _keyed(rows: DataFrame, edits: int, moves: Sequence[tuple[int, int, int]]) -> DataFrame:
     """For each move, the next ``block`` and ``rest``: by a segment of an original that was ``growth`` shorter."""
-    listed = ", ".join(f"named_struct('number', {n}, 'growth', {growth}, 'shift', {shift})" for n, growth, shift in moves)
+    listed = ", ".join("named_struct('number', {}, 'growth', {}, 'shift', {})".format(*move) for move in moves)
     start, end = (f"int(original * {cut} div {edits + 1}) + shift" for cut in ("number", "(number + 1)"))
     return (
         use_all_cores(rows)

@@ -106,7 +106,8 @@ def _twin_shares(logs: DataFrame) -> DataFrame:
     draws = accounts.select("user_id", "songs", F.explode("trials").alias("drawn")).withColumn("rarity", rarity)
     draws = materialize(draws.where(present("rarity")).withColumn("drawn", F.xxhash64("drawn")))
     twins, by_chance = F.col("count") - 1, users / F.pow(F.lit(2), "rarity")
-    copied = materialize(draws.groupBy("drawn", "rarity").count().where(twins > _TIMES_CHANCE * by_chance).select("drawn"))
+    counted = draws.groupBy("drawn", "rarity").count()
+    copied = materialize(counted.where(twins > _TIMES_CHANCE * by_chance).select("drawn"))
     share = F.count("*") / _TRIALS * F.col("songs") / (F.col("songs") + _HALF_EVIDENCE_SONGS)
     return skew_join(draws, copied, ["drawn"], "left_semi").groupBy("user_id", "songs").agg(share.alias("twin_share"))
 

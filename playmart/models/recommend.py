@@ -78,7 +78,7 @@ def _best_labels(links: DataFrame, member: str, total: int) -> DataFrame:
 
 
 def _rankings(placed: DataFrame) -> DataFrame:
-    """All of each scene's artists by ``rank``, with their ``standing``. Ties are cut by hash, since most artists tie."""
+    """All of each scene's artists by ``rank``, with their ``standing``. Most artists tie, so a hash cuts ties."""
     artists = materialize(placed.groupBy("scene", "artist").agg(F.count("*").alias("listeners")))
     sizes = artists.groupBy("scene").agg((F.sum("listeners") + _SHRINKAGE).alias("size"))
     order = {"tier": -F.col("listeners"), "lot": F.pmod(F.xxhash64("artist"), F.lit(64))}

@@ -48,7 +48,8 @@ def disjoint_time_ranges(rows: DataFrame, time: str, rows_per_range: int, least_
     ends_share = _crosses(F.col("rank") * least_ranges, F.lit(least_ranges), max(seconds.count(), 1))
     ends = sorted(running.where(fills_range | ends_share).select(F.col("second") + 1, fills_range).collect())[:-1]
     by_rows = [cut for cut, is_full in ends if is_full]
-    return _in_ranges(rows, epoch_seconds(time), by_rows if len(by_rows) >= least_ranges - 1 else [cut for cut, _ in ends])
+    cuts = by_rows if len(by_rows) >= least_ranges - 1 else [cut for cut, _ in ends]
+    return _in_ranges(rows, epoch_seconds(time), cuts)
 
 
 def _crosses(total: Column, step: Column, unit: int) -> Column:
@@ -57,7 +58,7 @@ def _crosses(total: Column, step: Column, unit: int) -> Column:
 
 
 def _in_ranges(rows: DataFrame, value: Column, cuts: Sequence[int]) -> DataFrame:
-    """Partition ``n`` gets the rows that have ``n`` cuts at or below their value, found by an unrolled binary search."""
+    """Partition ``n`` gets the rows with ``n`` cuts at or below their value, found by an unrolled binary search."""
     listed = F.split(F.lit(",".join(map(str, cuts))), ",").cast("array<bigint>")
     placed = rows.withColumns({"_value": value, "_range": F.lit(0)})
     for power in reversed(range(len(cuts).bit_length())):

@@ -14,7 +14,7 @@ from playmart.warehouse import Warehouse
 
 def diff_tables(warehouse: Warehouse, old: Table, new: Table, ignore: Collection[str] = ()) -> DataFrame:
     """``diff_rows`` of two stored tables, without the columns to ``ignore``, such as generated keys."""
-    before, after = (warehouse.read(table).select([name for name in table.columns if name not in ignore]) for table in (old, new))
+    before, after = (warehouse.read(table).drop(*ignore) if ignore else warehouse.read(table) for table in (old, new))
     return diff_rows(before, after)
 
 

@@ -24,7 +24,8 @@ def reconcile_fact_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diff_fact_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows in which a fact rebuilt with the delivery differs from the history's, whatever their keys."""
-    data, warehouse, rebuilt = DataFolder(spark, data_dir), Warehouse.temporary(spark), SONGPLAYS.named("rebuilt_songplays")
+    data, warehouse = DataFolder(spark, data_dir), Warehouse.temporary(spark)
+    rebuilt = SONGPLAYS.named("rebuilt_songplays")
     logs = loadable(loads.parse_logs(spark, data.log_files, data.log_paths, store=True), STAGING_LOGS)
     songs = loadable(loads.parse_songs(spark, data.song_files, store=True), STAGING_SONGS)
     inputs = {SONGPLAYS: (data.logs, data.catalog), rebuilt: (data.logs.union(logs), data.catalog.union(songs))}

@@ -184,7 +184,7 @@ WAREHOUSE_TABLES = (STAGING_SONGS, STAGING_LOGS, *DIMENSIONS, SONGPLAYS)
 REJECTED_PLAYS = Table("rejected_plays", {**STAGING_LOGS.columns, "reason": "string"}, numbered_by="load_no")
 
 # One row for each finished load of events, as it was staged.
-LOG_LOADS = Table("log_loads", dict.fromkeys(("events", "plays", "first_ts", "last_ts"), "bigint"), numbered_by="load_no")
+LOG_LOADS = Table("log_loads", dict.fromkeys(("events", "plays", "first_ts", "last_ts"), "bigint")).numbered("load_no")
 
 # Users of whom nothing may be stored again.
 ERASED_USERS = Table("erased_users", {"erased_user_id": "bigint"}, key="erased_user_id")

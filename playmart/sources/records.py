@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.text import sql_string
@@ -42,7 +42,8 @@ _NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})'
 _IS_LONG = rf"[-+.eE0-9]{{{_LONGEST_NUMBER}}}"
 _NEXT_LONG_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|(?!{_IS_LONG}){_NUMBER})*+){_NUMBER}'
 _NEXT_LONG_KEY = (
-    rf'\G((?:[^"]++|"{_CHARACTER}{{0,{_LONGEST_KEY}}}+"|{_STRING}(?!\s*:))*+"{_CHARACTER}{{{_LONGEST_KEY}}}+){_CHARACTER}++"'
+    rf'\G((?:[^"]++|"{_CHARACTER}{{0,{_LONGEST_KEY}}}+"|{_STRING}(?!\s*:))*+'
+    rf'"{_CHARACTER}{{{_LONGEST_KEY}}}+){_CHARACTER}++"'
 )
 
 
@@ -54,12 +55,13 @@ def parse_bodies(raw: DataFrame) -> DataFrame:
     A key that is too long for the parser is cut short, and a number that is too long reads as infinite.
     """
     body = F.col("body")
-    records = raw.where(body.startswith("{") | body.rlike(_NOT_BLANK))
+    records = raw.where(_is_record(body))
     records = records.withColumn("seal", F.xxhash64(body).cast("string"))
     short_keys = F.when(F.octet_length(body) > _LONGEST_KEY, F.regexp_replace(body, _NEXT_LONG_KEY, '$1"'))
     short_numbers = F.regexp_replace(short_keys.otherwise(body), _NEXT_LONG_NUMBER, "$1 1e999 ")
     digestible = F.when(F.octet_length(body) > _LONGEST_NUMBER, short_numbers).otherwise(body)
-    records = records.withColumn("sealed", F.try_parse_json(F.concat(F.lit("["), digestible, F.lit(","), "seal", F.lit("]"))))
+    in_array = F.concat(F.lit("["), digestible, F.lit(","), "seal", F.lit("]"))
+    records = records.withColumn("sealed", F.try_parse_json(in_array))
     one_value = F.try_variant_get("sealed", "$[1]", "string").eqNullSafe(F.col("seal"))
     is_object = body.startswith("{") | body.rlike(_OBJECT_START)
     return records.withColumn("malformed", ~(one_value & is_object & F.is_valid_utf8(body)))
@@ -95,7 +97,7 @@ def parse_lines(lines: DataFrame, table: Table, paths: Sequence[JsonPath], store
         parsed = parse_records(lines, table, paths)
         return materialize(parsed) if store else parsed
     body = F.col("body")
-    lines = lines.withColumns({"counter": F.monotonically_increasing_id(), "blank": ~(body.startswith("{") | body.rlike(_NOT_BLANK))})
+    lines = lines.withColumns({"counter": F.monotonically_increasing_id(), "blank": ~_is_record(body)})
     # Blank lines count for the numbering, so they go through the parse as empty objects.
     place = F.struct("file_block_start", "counter", "blank").alias("line_no")
     records = lines.select("file_path", place, F.when(F.col("blank"), "{}").otherwise(body).alias("body"))
@@ -115,12 +117,16 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
+def _is_record(body: Column) -> Column:
+    return body.startswith("{") | body.rlike(_NOT_BLANK)
+
+
 def _with_texts(records: DataFrame, table: Table, sources: Mapping[str, JsonPath]) -> DataFrame:
     """Add each column's value as ``<name>_text``: from the variant, or from the body where that would change it.
 
     For this the body's numbers become strings that start with its seal, which no string of its own can hold.
     """
-    records = records.selectExpr("*", *(f"{value_at(path, 'string')} AS {name}_parsed" for name, path in sources.items()))
+    parsed = [f"{value_at(path, 'string')} AS {name}_parsed" for name, path in sources.items()]
     doubts = [f"{_may_differ(name, table.columns[name], path)} AS {name}_doubted" for name, path in sources.items()]
     marked = f"""regexp_replace(body, {sql_string(_NEXT_NUMBER)}, concat('$1"', seal, ':$2"'))"""
     marked = f"CASE WHEN {' OR '.join(f'{name}_doubted' for name in sources)} THEN {marked} END AS marked"
@@ -133,7 +139,7 @@ def _with_texts(records: DataFrame, table: Table, sources: Mapping[str, JsonPath
         ) AS {name}_text"""
         for name, path in sources.items()
     ]
-    return records.selectExpr("*", *doubts).selectExpr("*", marked).selectExpr("*", *texts)
+    return records.selectExpr("*", *parsed).selectExpr("*", *doubts).selectExpr("*", marked).selectExpr("*", *texts)
 
 
 def _may_differ(name: str, kind: str, path: JsonPath) -> str:

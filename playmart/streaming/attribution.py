@@ -55,7 +55,8 @@ def _pairs(upgrades: DataFrame, adverts: DataFrame) -> DataFrame:
     """The sides meet on user and half hour of the clock, so an upgrade is compared with an hour of adverts at most."""
     adverts = _on_page(adverts, "Advert", "advert_ts").withColumn("cell", floor_div("advert_ts", LOOKBACK_MS))
     own_cell = floor_div("upgrade_ts", LOOKBACK_MS)
-    upgrades = _on_page(upgrades, "Upgrade", "upgrade_ts").withColumn("cell", F.explode(F.array(own_cell - 1, own_cell)))
+    cells = F.explode(F.array(own_cell - 1, own_cell))
+    upgrades = _on_page(upgrades, "Upgrade", "upgrade_ts").withColumn("cell", cells)
     nearby = skew_join(adverts, upgrades, ["user_id", "cell"]).drop("cell")
     return nearby.where((F.col("upgrade_ts") - F.col("advert_ts")).between(0, LOOKBACK_MS))
 

@@ -103,4 +103,5 @@ class UpsertTable(AppendTable):
         super().write(rows, batch_id)
         for day, numbers in batches.items():
             if len(numbers) > self._compact_every:
-                self._warehouse.drop_partitions(self._table, [(number, day) for number in numbers[: self._compact_every]])
+                folded = numbers[: self._compact_every]
+                self._warehouse.drop_partitions(self._table, [(number, day) for number in folded])

@@ -167,7 +167,8 @@ class Warehouse:
     def drop_partitions(self, table: Table, partitions: Iterable[tuple[int | None, ...]]) -> None:
         """Drop some of the table's ``partitions``, in the order given."""
         for values in partitions:
-            spec = ", ".join(f"{name} = {'NULL' if value is None else value}" for name, value in zip(table.folders, values))
+            literals = ("NULL" if value is None else value for value in values)
+            spec = ", ".join(f"{name} = {literal}" for name, literal in zip(table.folders, literals))
             self.spark.sql(f"ALTER TABLE {self._readable_name(table)} DROP PARTITION ({spec})")
 
     def insert(self, table: Table, rows: DataFrame) -> None:

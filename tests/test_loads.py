@@ -62,7 +62,8 @@ def test_unquoted_numbers_never_pass_through_a_double(spark):
 def test_ignored_keys_may_be_beyond_the_parsers_limits(spark):
     key, number = "k" * 60_000, "1" * 1200
     good = [f'{{"{key}":1,"small":7}}', f'{{"x":[{number},"{key}"],"small":7}}', f'{{"a{key}":1,"b{key}":2,"small":7}}']
-    bad = [f'{{"{key}":1,"{key}":2}}', f'{{"{key}\\x":1}}', f'{{"x":0{number}}}', f'{{"x":{number}.}}', f"{{{number}:1}}"]
+    bad = [f'{{"{key}":1,"{key}":2}}', f'{{"{key}\\x":1}}']
+    bad += [f'{{"x":0{number}}}', f'{{"x":{number}.}}', f"{{{number}:1}}"]
     rows = parsed(spark, good + bad)
     assert [rows[body].reason or rows[body].small for body in good + bad] == [7] * 3 + ["malformed"] * 5
 
@@ -123,7 +124,8 @@ def test_a_bad_path_list_is_refused_before_logs_are_read(warehouse, tmp_path, te
 
 def test_rejected_lines_are_numbered_across_splits(spark, tmp_path):
     lines = [(f"line {n}" if n % 3 else "{}") if n % 7 else "" for n in range(1, 300)]
-    write_files(tmp_path, {"logs/a/b/long.json": "\n".join(lines) + "\n", "logs/short.json": "only", "paths": LOG_PATHS})
+    write_files(tmp_path / "logs", {"a/b/long.json": "\n".join(lines) + "\n", "short.json": "only"})
+    write_files(tmp_path, {"paths": LOG_PATHS})
     (tmp_path / "logs/packed.json.gz").write_bytes(gzip.compress(b"one\ntwo\n"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
         rows = loads.parse_logs(spark, str(tmp_path / "logs"), str(tmp_path / "paths")).collect()

@@ -125,7 +125,8 @@ def test_an_interrupted_repair_neither_loses_nor_doubles_plays(spark, warehouse,
     appends.append_events(warehouse, logs_of(spark, [play(2), play(3)]), catalog)
     assert len({row.songplay_id for row in warehouse.read(SONGPLAYS).collect()}) == 6
     assert rematch.repair_unmatched(warehouse, catalog_of(spark, [record("SO3", title="Later")])).count() == 1
-    assert_same_rows(stored(), [("Echo", None), ("Late", "SO2"), ("Late", "SO2"), ("Later", "SO3"), *[(None, None)] * 2])
+    repaired = [("Late", "SO2"), ("Late", "SO2"), ("Later", "SO3")]
+    assert_same_rows(stored(), [("Echo", None), *repaired, (None, None), (None, None)])
     assert warehouse.read(SONGPLAYS).where("location = 'Echo'").collect() == matched
 
 

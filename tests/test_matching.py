@@ -110,8 +110,12 @@ def test_learned_matcher_recovers_damaged_names_and_leaves_unlisted_songs(spark,
 
 @pytest.mark.parametrize("logged_length", [round, lambda _: None], ids=["whole seconds", "none"])
 def test_learned_matcher_finds_suffixed_titles_without_exact_lengths(spark, medium_data, logged_length):
-    records = [row for row in rows_in(medium_data, "song_catalog") if all(row[n] for n in ("song_id", "title", "duration"))]
+    needed = ("song_id", "title", "duration")
+    records = [row for row in rows_in(medium_data, "song_catalog") if all(row[name] for name in needed)]
     wanted = random.Random(6).sample([row for row in records if row["artist_name"]], 200)
-    events = [play(1, 1, r["artist_name"], f"{r['title']} Remastered", length=logged_length(r["duration"])) for r in wanted]
+    events = [
+        play(1, 1, row["artist_name"], f"{row['title']} Remastered", length=logged_length(row["duration"]))
+        for row in wanted
+    ]
     links = learned_matches(logs_of(spark, events), catalog_of(spark, records)).collect()
     assert sum((link.artist, link.song) == (link.artist_name, f"{link.title} Remastered") for link in links) >= 180

@@ -178,7 +178,8 @@ def test_a_farm_of_small_accounts_is_flagged(spark, medium_data):
     # The farm is made up for the test: each account plays twelve of the same fifteen songs, at ordinary times.
     chance, plays = random.Random(9), plays_in(medium_data)
     boosted = chance.sample(sorted({(row["artist"], row["song"]) for row in plays if row["song"]}), 15)
-    farm = [play(chance.choice(plays)["ts"], -user, *song) for user in range(1, 21) for song in chance.sample(boosted, 12)]
+    picks = [(user, song) for user in range(1, 21) for song in chance.sample(boosted, 12)]
+    farm = [play(chance.choice(plays)["ts"], -user, *song) for user, song in picks]
     rows = anomalies.abnormal_accounts(DataFolder(spark, medium_data).logs.union(logs_of(spark, farm))).collect()
     assert [row.reason for row in rows if row.user_id < 0] == [anomalies.LOOKALIKES] * 20
     assert sum(row.flagged for row in rows if row.user_id >= 0) <= 0.06 * len(rows)

@@ -32,7 +32,8 @@ def test_cohorts_and_their_weeks_change_at_monday_midnight(spark):
 
 def test_the_funnel_allows_ties_and_ends_exactly_after_fourteen_days(spark):
     limit = 14 * DAY_MS
-    steps = {1: (0, 0, 0), 2: (0, 5, limit), 3: (0, 5, limit + 1), 4: (0, limit + 1, limit + 2), 5: (9, 8, 10), 6: (0, 9, 8)}
+    steps = {1: (0, 0, 0), 2: (0, 5, limit), 3: (0, 5, limit + 1), 4: (0, limit + 1, limit + 2)}
+    steps |= {5: (9, 8, 10), 6: (0, 9, 8)}
     events = [
         {"user_id": user, "page": page, "ts": START + ms}
         for user, times in steps.items()
@@ -44,7 +45,8 @@ def test_the_funnel_allows_ties_and_ends_exactly_after_fourteen_days(spark):
 def test_a_level_is_that_of_the_days_last_event_and_lasts_through_silent_days(spark):
     events = [play(START, 1, level="paid"), play(START + DAY_MS - 1, 1, level="free"), play(START + DAY_MS, 1)]
     events += [play(START + 2 * DAY_MS, 1, level="paid"), play(START, 2, level="free"), play(START, 2, level="paid")]
-    expected = [(day(0), "free", 1, 1, 0), (day(0), "paid", 1, 1, 0), (day(1), "free", 1, 0, 0), (day(1), "paid", 1, 0, 0)]
+    expected = [(day(0), "free", 1, 1, 0), (day(0), "paid", 1, 1, 0)]
+    expected += [(day(1), "free", 1, 0, 0), (day(1), "paid", 1, 0, 0)]
     expected += [(day(2), "free", 0, 0, 1), (day(2), "paid", 2, 1, 0)]
     assert_same_rows(audience.daily_level_counts(logs_of(spark, events)).collect(), expected)
 

@@ -39,7 +39,8 @@ def test_a_second_process_reports_appends_resumes_and_refreshes(spark, tmp_path)
 
     delivery = write_delivery(tmp_path / "second", [record("SO2", title="Late")], [play(1000), play(3000)])
     apply_delivery(warehouse, *delivery)
-    assert len({row.songplay_id for row in warehouse.read(SONGPLAYS).collect()}) == warehouse.read(SONGPLAYS).count() == 3
+    keys = [row.songplay_id for row in warehouse.read(SONGPLAYS).collect()]
+    assert len(keys) == len(set(keys)) == 3
 
     finished = run_build(warehouse, "monday", dict.fromkeys(first_process.STEPS, spark.range(2)))
     assert_same_rows(finished.collect(), [("step_one", 1, 1), ("step_two", 2, 2)])

@@ -120,7 +120,8 @@ def test_compaction_keeps_the_rows_and_lets_the_last_batch_repeat(spark, warehou
 def test_days_are_folded_one_by_one_and_a_deleted_key_stays_deleted(spark, warehouse):
     table = Table("counts", {"id": "bigint", "n": "int"}).partitioned(day="int")
     counts = UpsertTable(warehouse, table, ["day", "id"], live="n > 0", compact_every=2)
-    steps = [(0, -1, (0, 1), 9), (1, 5, (0, 3), 1), (2, 5, (0, 1), 0), (3, 5, (1, 2), 2), (3, 5, (1, 2), 2), (4, 6, (0, 1), 4)]
+    steps = [(0, -1, (0, 1), 9), (1, 5, (0, 3), 1), (2, 5, (0, 1), 0)]
+    steps += [(3, 5, (1, 2), 2), (3, 5, (1, 2), 2), (4, 6, (0, 1), 4)]
     for batch_id, day, ids, n in steps:
         counts.write(spark.range(*ids).selectExpr("id", f"{n} AS n", f"{day} AS day"), batch_id)
     assert sorted(warehouse.partitions(table.named("counts_changes").numbered("batch_id"))) == [(0, -1), (3, 5), (4, 6)]
@@ -143,7 +144,9 @@ def test_a_batch_with_a_very_late_event_reads_no_more_as_history_grows(spark, wa
 
     for day in range(20):
         times = [day * DAY_MS + HOUR_MS + chance.randrange(60_000) for _ in range(4000)] + [(day - 900) * DAY_MS]
-        events = [play(ts, n % 2000, page="Advert", user_agent=chance.randbytes(20).hex()) for n, ts in enumerate(times)]
+        events = [
+            play(ts, n % 2000, page="Advert", user_agent=chance.randbytes(20).hex()) for n, ts in enumerate(times)
+        ]
         deliver(tmp_path / "inbox", f"{day:02}", events)
     run = MeasuredRun(str(tmp_path / "checkpoint"), partitions=1)
     start(warehouse, arrivals(spark, tmp_path / "inbox"), run=run, **inputs).awaitTermination()

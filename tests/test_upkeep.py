@@ -32,7 +32,8 @@ def load_all(spark, warehouse, *loads):
 
 def test_erased_users_stay_erased_and_repairs_show_in_the_reports(spark, warehouse, tmp_path):
     plays = [play(1000, 1), play(2000, 2), play(3000, 2, song="Late"), play(4000, 3)]
-    refresh_warehouse(warehouse, *write_delivery(tmp_path / "1", [record("SO1")], [*plays, {"user_id": 1, "page": CLOSING_PAGE}]))
+    history = [*plays, {"user_id": 1, "page": CLOSING_PAGE}]
+    refresh_warehouse(warehouse, *write_delivery(tmp_path / "1", [record("SO1")], history))
     untouched = warehouse.read(SONGPLAYS).where("second(start_time) = 2").collect()
     events = [*plays, play(5000, 1), play(6000, 2, song="Late"), {"user_id": 3, "page": CLOSING_PAGE}]
     delivery = write_delivery(tmp_path / "2", [record("SO2", title="Late")], events)
@@ -51,7 +52,8 @@ def test_erased_users_stay_erased_and_repairs_show_in_the_reports(spark, warehou
 
 
 def test_compaction_keeps_rows_and_keys_and_a_failed_one_keeps_the_files(spark, warehouse, monkeypatch):
-    load_all(spark, warehouse, [play(n * 2000) for n in range(60)], [play(n * 3000) for n in range(30)] + [play(0)] * 30)
+    second_load = [play(n * 3000) for n in range(30)] + [play(0)] * 30
+    load_all(spark, warehouse, [play(n * 2000) for n in range(60)], second_load)
     before, old_files = contents(warehouse, [SONGPLAYS]), files_of(warehouse.read(SONGPLAYS))
     with monkeypatch.context() as patch, pytest.raises(UnbalancedLoadError):
         patch.setattr(compaction, "disjoint_time_ranges", lambda rows, *_: rows.fillna("changed", ["level"]))
