@@ -43,7 +43,9 @@ def complete_loads(warehouse: Warehouse, catalog: DataFrame) -> int:
         max(warehouse.part_numbers(table), default=0) for table in (STAGING_LOGS, LOG_LOADS, SONGPLAYS)
     )
     if staged > entered:
-        _complete(warehouse, staged, catalog)
+        of_load = (F.col("load_no") == staged) | (F.col("moved_from_load") == staged)
+        has_fact_rows = in_fact > 0 and not warehouse.read_numbered(SONGPLAYS).where(of_load).isEmpty()
+        _complete(warehouse, staged, catalog, has_fact_rows)
     return max(staged, entered, in_fact)
 
 
@@ -56,10 +58,10 @@ def staged_on_days(warehouse: Warehouse, days: set[int | None]) -> DataFrame:
     return warehouse.read_numbered(STAGING_LOGS).where(in_folders & on_days(days, "ts"))
 
 
-def _complete(warehouse: Warehouse, load_no: int, catalog: DataFrame) -> None:
+def _complete(warehouse: Warehouse, load_no: int, catalog: DataFrame, has_fact_rows: bool = False) -> None:
     events = warehouse.read_part(STAGING_LOGS, load_no)
     writes = [partial(warehouse.write_part, REJECTED_PLAYS, load_no, star.rejected_plays(events))]
-    if load_no not in warehouse.part_numbers(SONGPLAYS):
+    if not has_fact_rows:
         fact = star.arranged_songplays(events, catalog)
         writes.append(partial(warehouse.write_part, SONGPLAYS.as_arranged(), load_no, fact))
     run_together(warehouse.spark, writes)

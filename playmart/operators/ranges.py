@@ -22,17 +22,17 @@ _LOTS = 2**20
 _PRECISION = 50
 
 
-def even_time_ranges(rows: DataFrame, time: str, like: DataFrame, ranges: int) -> DataFrame:
-    """``ranges`` partitions in order of ``time``, cut at its quantiles in ``like``, which is cheaper to compute.
+def even_time_ranges(rows: DataFrame, second: Column, like: DataFrame, ranges: int) -> DataFrame:
+    """``ranges`` partitions in order of ``second``, cut at its quantiles in ``like``, which is cheaper to compute.
 
     A second that is busy enough to fill several of them is shared among these by the task that a row comes from.
     """
     shares = [number / ranges for number in range(1, ranges)]
-    quantiles = shares and like.agg(F.percentile_approx(epoch_seconds(time), shares, _PRECISION * ranges)).first()[0]
+    quantiles = shares and like.agg(F.percentile_approx(second, shares, _PRECISION * ranges)).first()[0]
     repeats = Counter(quantiles or [])
     cuts = [second * _LOTS + number * _LOTS // times for second, times in repeats.items() for number in range(times)]
     lot = F.pmod(F.xxhash64(F.spark_partition_id()), F.lit(_LOTS))
-    return _in_ranges(rows, epoch_seconds(time) * _LOTS + lot, cuts)
+    return _in_ranges(rows, second * _LOTS + lot, cuts)
 
 
 def disjoint_time_ranges(rows: DataFrame, time: str, rows_per_range: int, least_ranges: int = 1) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -45,7 +46,7 @@ def write_songplays(warehouse: Warehouse, logs: DataFrame, catalog: DataFrame, s
     Plays without a time or user go to ``rejected_plays``. If ``strict``, one of them raises
     ``RequiredValueError`` instead, and the previous fact stays.
     """
-    fact = star.arranged_songplays(logs, catalog, strict)
+    fact = partial(star.arranged_songplays, logs, catalog, strict)
     warehouse.replace_all({SONGPLAYS.as_arranged(): fact, REJECTED_PLAYS: star.rejected_plays(logs)})
     return warehouse.read(SONGPLAYS)
 

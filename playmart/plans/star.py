@@ -6,13 +6,14 @@ and the fact looks plays up in the raw catalog, so a song listed twice doubles i
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.events import SONG, is_complete_play, is_play, present
-from playmart.functions.timeparts import calendar_parts, wall_time
+from playmart.functions.timeparts import SECOND_MS, calendar_parts, truncated_div, wall_time
 from playmart.operators.joins import fits_broadcast, skew_join
 from playmart.operators.ranges import even_time_ranges
 from playmart.schemas import ARTISTS, LOG_LOADS, REJECTED_PLAYS, SONGPLAYS, SONGS, TIME, USERS, Table
@@ -101,7 +102,8 @@ def arranged_songplays(logs: DataFrame, catalog: DataFrame, strict: bool = False
     """The fact in ranges of time. The cuts are taken at once, from the plays' times, so the lookup runs only once."""
     events, cores = logs.count(), logs.sparkSession.sparkContext.defaultParallelism
     files = max(events // _MOST_EVENTS + 1, min(events // _LEAST_EVENTS, cores))
-    return even_time_ranges(songplays(logs, catalog, strict), SONGPLAYS.sort_key, fact_plays(logs), files)
+    fact = with_catalog_ids(fact_plays(logs, strict, keep=["ts"]), catalog)
+    return even_time_ranges(fact, truncated_div("ts", SECOND_MS), logs.where(is_play()), files).drop("ts")
 
 
 def load_summary(logs: DataFrame) -> DataFrame:
@@ -117,7 +119,9 @@ def rejected_plays(logs: DataFrame) -> DataFrame:
     return incomplete.withColumn("reason", F.concat_ws(",", *missing))
 
 
-def derived_tables(logs: DataFrame, catalog: DataFrame, strict: bool = False) -> dict[Table, DataFrame]:
+def derived_tables(
+    logs: DataFrame, catalog: DataFrame, strict: bool = False
+) -> dict[Table, DataFrame | Callable[[], DataFrame]]:
     """Everything that is built from staging: the fact, its quarantine, the dimensions and the record of the load."""
-    fact = {SONGPLAYS.as_arranged(): arranged_songplays(logs, catalog, strict), REJECTED_PLAYS: rejected_plays(logs)}
-    return fact | dimensions(logs, catalog) | {LOG_LOADS: load_summary(logs)}
+    fact = {SONGPLAYS.as_arranged(): partial(arranged_songplays, logs, catalog, strict)}
+    return fact | dimensions(logs, catalog) | {REJECTED_PLAYS: rejected_plays(logs), LOG_LOADS: load_summary(logs)}

@@ -58,8 +58,10 @@ def parse_bodies(raw: DataFrame) -> DataFrame:
     records = raw.where(_is_record(body))
     records = records.withColumn("seal", F.xxhash64(body).cast("string"))
     short_keys = F.when(F.octet_length(body) > _LONGEST_KEY, F.regexp_replace(body, _NEXT_LONG_KEY, '$1"'))
-    short_numbers = F.regexp_replace(short_keys.otherwise(body), _NEXT_LONG_NUMBER, "$1 1e999 ")
-    digestible = F.when(F.octet_length(body) > _LONGEST_NUMBER, short_numbers).otherwise(body)
+    short_keys = short_keys.otherwise(body)
+    short_numbers = F.regexp_replace(short_keys, _NEXT_LONG_NUMBER, "$1 1e999 ")
+    has_many_digits = (F.octet_length(body) > _LONGEST_NUMBER) & body.rlike(f"[0-9]{{{_LONGEST_NUMBER // 4}}}")
+    digestible = F.when(has_many_digits, short_numbers).otherwise(short_keys)
     in_array = F.concat(F.lit("["), digestible, F.lit(","), "seal", F.lit("]"))
     records = records.withColumn("sealed", F.try_parse_json(in_array))
     one_value = F.try_variant_get("sealed", "$[1]", "string").eqNullSafe(F.col("seal"))

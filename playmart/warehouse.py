@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import cached_property, partial
 
@@ -37,6 +37,9 @@ _ESCAPED_IN_URIS = r"""[\s"#%<>?\[\\\]^`{|}]"""
 _NULL_MESSAGE = "Required column {} is null"
 _NULL_FAILURE = re.compile(_NULL_MESSAGE.format(r"\w+"))
 
+# The rows of several tables. Rows that take jobs to plan are given as a function, so that they hold no others up.
+Contents = Mapping[Table, DataFrame | Callable[[], DataFrame]]
+
 
 def draft_of(table: Table) -> Table:
     """The table under the name it has until it is published."""
@@ -216,7 +219,7 @@ class Warehouse:
         self.replace_all({table: rows})
         return self.read(table)
 
-    def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
+    def replace_all(self, contents: Contents) -> None:
         """Replace several tables. None changes unless all could be written."""
         with self.drafting(list(contents)):
             self.write_drafts(contents)
@@ -236,9 +239,13 @@ class Warehouse:
             self._drop_drafts(tables)
             raise
 
-    def write_drafts(self, contents: Mapping[Table, DataFrame]) -> None:
+    def write_drafts(self, contents: Contents) -> None:
         """Write the drafts of several tables at once, inside a ``drafting`` block."""
-        run_together(self.spark, [partial(self.insert, draft_of(table), rows) for table, rows in contents.items()])
+
+        def write(table: Table, rows: DataFrame | Callable[[], DataFrame]) -> None:
+            self.insert(draft_of(table), rows() if callable(rows) else rows)
+
+        run_together(self.spark, [partial(write, table, rows) for table, rows in contents.items()])
 
     def _listed(self, table: Table) -> bool:
         return self.spark.catalog.tableExists(self.full_name(table))

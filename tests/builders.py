@@ -104,7 +104,5 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def bytes_read(spark: SparkSession) -> int:
-    """How many bytes all finished tasks have read from files."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    return context.statusStore().executorSummary("driver").totalInputBytes()
+    """How many bytes this JVM, and so a local session, has read from files so far."""
+    return sum(one.getBytesRead() for one in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())

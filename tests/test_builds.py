@@ -9,7 +9,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from playmart.errors import RequiredValueError, StepFailedError, UnbalancedLoadError
-from playmart.functions.timeparts import DAY_MS
+from playmart.functions.timeparts import DAY_MS, epoch_seconds
 from playmart.operators.ranges import even_time_ranges
 from playmart.plain_sql import plain_sql
 from playmart.plans import builds, exports, resume, star
@@ -84,7 +84,8 @@ def test_the_fact_is_looked_up_once_and_shares_a_busy_second_among_files(spark,
     one_busy_second = F.when(F.pmod(F.hash("ts"), F.lit(2)) == 0, 1_580_000_000_000).otherwise(F.col("ts"))
     logs = data.logs.withColumn("ts", one_busy_second).repartition(64)
     fact = star.songplays(logs, data.catalog).observe(looked_up, F.count("*").alias("rows"))
-    stored = warehouse.replace(SONGPLAYS.as_arranged(), even_time_ranges(fact, "start_time", star.fact_plays(logs), 10))
+    second = epoch_seconds("start_time")
+    stored = warehouse.replace(SONGPLAYS.as_arranged(), even_time_ranges(fact, second, star.fact_plays(logs), 10))
     files = [pq.read_table(file)["start_time"].to_pylist() for file in files_of(stored)]
     assert sum(map(len, files)) == looked_up.get["rows"] > 3 * max(map(len, files))
     assert (times := [time for times in files for time in times]) == sorted(times)
