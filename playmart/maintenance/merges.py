@@ -24,11 +24,10 @@ def insert_dimension_rows(warehouse: Warehouse, logs: DataFrame, catalog: DataFr
     Whole rows are compared, and nothing is updated or deleted, so the tables end up equal to a rebuild
     from all deliveries, and merging one twice adds nothing.
     """
-    delivered = {USERS: (star.users(logs),), TIME: (star.time(logs), _on_dates_of(logs))}
-    if catalog is not None:
-        delivered |= {SONGS: (star.songs(catalog),), ARTISTS: (star.artists(catalog),)}
-    inserts = [partial(warehouse.insert_missing, table, *arguments) for table, arguments in delivered.items()]
-    return {table.name: count for table, count in zip(delivered, run_together(warehouse.spark, inserts))}
+    delivered = {USERS: star.users(logs)} if catalog is None else star.dimensions(logs, catalog)
+    inserts = {table.name: partial(warehouse.insert_missing, table, rows) for table, rows in delivered.items()}
+    inserts[TIME.name] = partial(_insert_seconds, warehouse, logs)
+    return dict(zip(inserts, run_together(warehouse.spark, inserts.values())))
 
 
 def merge_into_dimensions(warehouse: Warehouse, logs: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -44,8 +43,11 @@ def merge_into_dimensions(warehouse: Warehouse, logs: DataFrame, catalog: DataFr
     )
 
 
-def _on_dates_of(logs: DataFrame) -> Column:
-    """Holds for the time dimension's rows of the events' days. Parquet skips by these columns, not by wall times."""
-    dates = [date(1970, 1, 1) + timedelta(day) for day in days_of(logs, "ts", SECOND_MS) - {None}]
-    years, months, days = (list({getattr(one, part) for one in dates}) for part in ("year", "month", "day"))
-    return F.col("year").isin(years) & F.col("month").isin(months) & F.col("day").isin(days)
+def _insert_seconds(warehouse: Warehouse, logs: DataFrame) -> int:
+    """Read only the events' days: appended ones by folder, and others by calendar parts, by which Parquet can skip."""
+    days = list(days_of(logs, "ts", SECOND_MS) - {None})
+    on_those_days = F.col("event_day").isin(days) | F.col("event_day").isNull()
+    for part in ("year", "month", "day"):
+        on_those_days &= F.col(part).isin(list({getattr(date(1970, 1, 1) + timedelta(day), part) for day in days}))
+    event_day = F.unix_date(F.col("start_time").cast("date"))
+    return warehouse.insert_missing(TIME, star.time(logs), on_those_days, event_day=event_day)

@@ -154,6 +154,8 @@ TIME = Table(
     },
     key="start_time",
     sort_key="start_time",
+    partition_by=STAGING_LOGS.partition_by,
+    hidden=STAGING_LOGS.hidden,
 )
 
 SONGPLAYS = Table(

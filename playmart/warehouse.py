@@ -187,17 +187,17 @@ class Warehouse:
         if table.generated_key and own_numbers:
             (self.folder / f"{table.name}/{_KEY_FLOOR_FILE}").write_text(str(self._next_key(table)))
 
-    def insert_missing(self, table: Table, rows: DataFrame, among: Column | None = None) -> int:
-        """Append, once each, the rows that the table does not hold yet, and return their number.
+    def insert_missing(self, table: Table, rows: DataFrame, among: Column | None = None, **hidden: Column) -> int:
+        """Append, once each and with their ``hidden`` columns, the rows that the table lacks; returns their number.
 
-        ``among`` is a condition that all of ``rows`` meet. It spares reading the stored rows that do not.
+        ``among`` spares reading all stored rows: it must hold for those that can equal one of ``rows``.
         """
         self.create(table)
-        stored = self.read(table) if among is None else self.read(table).where(among)
+        stored = self.read_numbered(table).where(F.lit(True) if among is None else among)
         with scratch_scope(self.spark):
             missing = materialize(rows_not_in(rows, stored))
             if count := missing.count():
-                self.insert(table, missing)
+                self.insert(table, missing.withColumns(hidden))
         return count
 
     def write_part(self, table: Table, number: int, rows: DataFrame) -> None:
