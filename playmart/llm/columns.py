@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def document_key(id_column: str, text_column: str) -> Column:
+def document_key(docs: DataFrame, id_column: str, text_column: str) -> Column:
     """Tells rows apart even if ids are null or repeated. It is never null, and sorts by id with null ids last."""
-    doc_id = F.col(id_column)
-    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), F.xxhash64(text_column).alias("text_hash"))
+    key = F.struct(F.col(id_column).isNull(), id_column, F.xxhash64(text_column))
+    # With the nullable fields that it has once stored, a join on the key can reuse an earlier shuffle by it.
+    return key.cast(f"struct<no_id: boolean, id: {docs.select(id_column).dtypes[0][1]}, text_hash: bigint>")
 
 
 def readable_text(text_column: str) -> Column:

@@ -56,7 +56,7 @@ def find_benchmark_passages(
     item_prints = _fingerprints(items, guarantees, lambda guarantee: F.col("guarantee") == guarantee)
     item_prints = materialize(item_prints.select("hash", "item_id", "needed", _context(window).alias("item_context")))
 
-    texts = docs.select(document_key(id_column, text_column).alias("key"), _words(text_column).alias("words"))
+    texts = docs.select(document_key(docs, id_column, text_column).alias("key"), _words(text_column).alias("words"))
     prints = with_sieve(_fingerprints(texts, guarantees, lambda _: F.lit(True)), item_prints, "hash")
     context = F.when(F.col("passes"), _context(window)).alias("context")
     n_words = F.size("words").cast("long").alias("n_words")

@@ -26,7 +26,7 @@ from playmart.llm.arrays import join_labels
 from playmart.llm.columns import document_key, packed, readable_text, unpacked
 from playmart.llm.forest import Forest
 from playmart.llm.shingles import shingle_sets, similar_pairs
-from playmart.llm.sieve import with_sieve
+from playmart.llm.sieve import with_sieve, without_members
 from playmart.operators.components import component_roots
 from playmart.operators.joins import skew_join
 from playmart.scratch import materialize, materialize_steps
@@ -34,7 +34,6 @@ from playmart.scratch import materialize, materialize_steps
 # A tile holds two pieces at most, each of about this size at most.
 _PIECE_NODES = 256
 _PIECE_SHINGLES = 500_000
-_LARGE_REGION = 32
 
 
 @dataclass(frozen=True)
@@ -84,20 +83,22 @@ def drop_near_duplicates(
     keys = _keepers(docs, similarity, id_column, text_column).groupBy("key", "keeper").count()
     kept = keys.where(F.col("key") == F.col("keeper")).select("key")
     repeat = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    rows = packed(docs, key=document_key(id_column, text_column)).withColumn("repeat", repeat)
+    rows = packed(docs, key=document_key(docs, id_column, text_column)).withColumn("repeat", repeat)
     return unpacked(rows.where(F.col("repeat") == 1).join(kept, "key", "left_semi"))
 
 
 def _keepers(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> DataFrame:
     """For each row: ``key``, ``size`` and ``keeper``, the least key of its component."""
-    texts = docs.select(document_key(id_column, text_column).alias("key"), readable_text(text_column).alias("text"))
+    key = document_key(docs, id_column, text_column)
+    texts = docs.select(key.alias("key"), readable_text(text_column).alias("text"))
     forest = Forest(similarity.threshold, similarity.miss_probability, similarity.seed)
 
     def steps() -> DataFrame:
         sketches = materialize(_sketches(texts, forest, similarity).withColumn("node", F.monotonically_increasing_id()))
         first = F.min(F.struct("key", "node")).alias("first")
         nodes = materialize(sketches.where(F.col("size") > 0).groupBy("digest").agg(first).select("digest", "first.*"))
-        signatures = sketches.select("node", "size", "signature").join(nodes, "node", "left_semi")
+        others = materialize(sketches.select("node").join(nodes, "node", "left_anti"))
+        signatures = without_members(sketches.select("node", "size", "signature"), others, "node")
         members = materialize(forest.neighbours(signatures))
         components = _components(members, _texts_of(nodes.join(members, "node", "left_semi"), texts), similarity)
 
@@ -137,7 +138,7 @@ def _components(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
     nodes = materialize(nodes.withColumn("component", F.col("node")))
     nodes = _relabelled(nodes, _links(_candidate_tiles(members, nodes), texts, similarity))
     unsettled = _unsettled(members.select("region", "node").join(nodes.drop("centrality"), "node"))
-    if not unsettled.where(F.col("nodes") > _LARGE_REGION).isEmpty():
+    if not unsettled.where(F.col("nodes") > _PIECE_NODES).isEmpty():
         unsettled = _unsettled(_within_reach(unsettled, texts, similarity))
     if not unsettled.isEmpty():
         nodes = _relabelled(nodes, _links(_region_tiles(unsettled), texts, similarity))
@@ -174,16 +175,17 @@ def _candidate_tiles(members: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of regions that span several components. Of regions with the same members, one is enough."""
+    """The members of regions that span several components, with each region's number of ``nodes`` and ``pieces``.
+
+    Similar texts share regions in many trees. Those with the same least node are merged, so that a text travels once.
+    """
     members = materialize(members.select("region", "node", "size", "component"))
-    regions = members.groupBy("region").agg(
-        (F.min("component") != F.max("component")).alias("mixed"),
-        F.bit_xor(F.xxhash64("node")).alias("roll"),
-        F.count("*").alias("nodes"),
-        _pieces(),
-    )
-    regions = materialize(regions.where("mixed").groupBy("roll", "nodes", "pieces").agg(F.min("region").alias("region")))
-    return materialize(skew_join(members, regions, ["region"]))
+    mixed = (F.min("component") != F.max("component")).alias("mixed")
+    names = materialize(members.groupBy("region").agg(mixed, F.min("node").alias("least")).where("mixed"))
+    merged = skew_join(members, names, ["region"]).select(F.col("least").alias("region"), "node", "size", "component")
+    merged = materialize(merged.distinct())
+    sizes = merged.groupBy("region").agg(F.count("*").alias("nodes"), _pieces())
+    return materialize(skew_join(merged, sizes, ["region"]))
 
 
 def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -197,7 +199,7 @@ def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity)
             sets = [one.view(np.int64) for one in shingle_sets(batch["text"], similarity.shingle_words)]
             yield batch.select(["node", "component"]).append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
 
-    is_large = F.col("nodes") > _LARGE_REGION
+    is_large = F.col("nodes") > _PIECE_NODES
     crowd = _with_texts(members.where(is_large).select("node", "component").distinct(), texts)
     sets = crowd.mapInArrow(listed, "node long, component long, shingles array<long>")
     shingles = materialize(sets.select("node", "component", F.explode("shingles").alias("shingle")))
@@ -228,7 +230,7 @@ def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between components that span all that is similar within each tile."""
+    """Within each tile, a link from every component to the least one that similar texts connect it with."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
         for batch in batches:
@@ -247,4 +249,5 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
             yield pa.record_batch(list(map(pa.array, zip(*links))), ["one", "other"])
 
     filled = _with_texts(tiles, texts).select("tile", "component", "text")
-    return filled.repartition("tile").sortWithinPartitions("tile").mapInArrow(confirm, "one long, other long")
+    in_tiles = filled.repartition("tile").sortWithinPartitions("tile", "component")
+    return in_tiles.mapInArrow(confirm, "one long, other long")

@@ -19,5 +19,12 @@ def with_sieve(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
     return joined.withColumn("passes", passes).drop("_cell", "_bits")
 
 
+def without_members(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """An anti join that reads ``rows`` twice, but shuffles only those that pass the members' sieve."""
+    sieved = with_sieve(rows, members, key)
+    doubtful = sieved.where("passes").join(members.select(key), key, "left_anti")
+    return sieved.where(~F.col("passes")).unionByName(doubtful).drop("passes")
+
+
 def _bit(hashed: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
