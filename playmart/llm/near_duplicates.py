@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from playmart.llm.arrays import join_labels
 from playmart.llm.columns import document_key, packed, readable_text, unpacked
 from playmart.llm.forest import Forest
-from playmart.llm.shingles import shingle_sets, similar_pairs
+from playmart.llm.shingles import own_shingle_counts, shingle_sets, similar_pairs
 from playmart.llm.sieve import with_sieve, without_members
 from playmart.operators.components import component_roots
 from playmart.operators.joins import skew_join
@@ -193,24 +193,15 @@ def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity)
 
     Shingles that only one component has add to the union with any other, but never to the intersection.
     """
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [one.view(np.int64) for one in shingle_sets(batch["text"], similarity.shingle_words)]
-            yield batch.select(["node", "component"]).append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
-
     is_large = F.col("nodes") > _PIECE_NODES
-    crowd = _with_texts(members.where(is_large).select("node", "component").distinct(), texts)
-    sets = crowd.mapInArrow(listed, "node long, component long, shingles array<long>")
-    shingles = materialize(sets.select("node", "component", F.explode("shingles").alias("shingle")))
-    holders = shingles.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("mixed"))
-    shared = skew_join(shingles.drop("component"), materialize(holders.where("mixed")), ["shingle"], "left_semi")
-    counted = members.where(is_large).join(shared.groupBy("node").agg(F.count("*").alias("shared")), "node")
-    counted = materialize(counted)
-
-    fewest = counted.groupBy("region").agg(F.min(F.col("size") - F.col("shared")).alias("fewest_own"))
-    threshold, least_union = similarity.exact_threshold, F.col("size") + F.col("fewest_own")
-    possible = F.col("shared") * threshold.denominator >= least_union * threshold.numerator
+    crowd = materialize(members.where(is_large).select("node", "component", "size").distinct())
+    own = own_shingle_counts(_with_texts(crowd, texts), similarity.shingle_words, crowd.agg(F.sum("size")).first()[0])
+    counted = materialize(members.where(is_large).join(own, "node", "left").fillna(0, ["own"]))
+
+    fewest = counted.groupBy("region").agg(F.min("own").alias("fewest_own"))
+    most_common, least_union = F.col("size") - F.col("own"), F.col("size") + F.col("fewest_own")
+    threshold = similarity.exact_threshold
+    possible = most_common * threshold.denominator >= least_union * threshold.numerator
     reachable = skew_join(counted, fewest, ["region"]).where(possible)
     return members.where(~is_large).unionByName(reachable.select(*members.columns))
 
@@ -225,7 +216,6 @@ def _region_tiles(members: DataFrame) -> DataFrame:
 
 
 def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    rows = materialize(rows)
     return rows.join(with_sieve(texts, rows, "node").where("passes").drop("passes"), "node")
 
 
@@ -248,6 +238,6 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
         for links in batched(spanning(batches), 10_000):
             yield pa.record_batch(list(map(pa.array, zip(*links))), ["one", "other"])
 
-    filled = _with_texts(tiles, texts).select("tile", "component", "text")
+    filled = _with_texts(materialize(tiles), texts).select("tile", "component", "text")
     in_tiles = filled.repartition("tile").sortWithinPartitions("tile", "component")
     return in_tiles.mapInArrow(confirm, "one long, other long")

@@ -1,4 +1,4 @@
-"""Sets of word shingles, and the exact Jaccard links among a bounded number of them."""
+"""Sets of word shingles, the exact Jaccard links among a bounded number of them, and what they do not share."""
 
 from __future__ import annotations
 
@@ -9,12 +9,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart.llm.arrays import text_slices
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _COLUMNS_AT_ONCE = 4096
 
+# That a node of a component has a shingle. One record with a negative node and component marks a shingle as shared.
+_HOLDING = np.dtype([("shingle", "u8"), ("node", "i8"), ("component", "i8")])
+_SHARED = -1
+_MOST_HOLDERS = 16
+_HOLDINGS_PER_BUCKET = 500_000
+
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     """For each text, the sorted 64-bit hashes of its distinct runs of ``shingle_words`` words.
@@ -54,6 +62,45 @@ def similar_pairs(sets: Sequence[np.ndarray], threshold: Fraction) -> tuple[np.n
     return np.nonzero(np.triu(common * threshold.denominator >= union * threshold.numerator, 1))
 
 
+def own_shingle_counts(nodes: DataFrame, shingle_words: int, total_shingles: int) -> DataFrame:
+    """For rows of ``node``, ``component`` and ``text``: at least how many of its shingles no other component has.
+
+    Returns ``node`` and that number, ``own``, where it is not zero. Holdings are collapsed before the shuffle, so a
+    shingle that every text has travels as a mere mark. They go by hash, in bundles, to buckets of bounded size.
+    """
+    buckets = total_shingles // _HOLDINGS_PER_BUCKET + 1
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch["text"]):
+                rows, batch = batch[: len(texts)], batch[len(texts) :]
+                sets = list(shingle_sets(texts, shingle_words))
+                holders = (np.repeat(rows[name].to_numpy(), list(map(len, sets))) for name in ("node", "component"))
+                held = _collapsed(np.rec.fromarrays([np.concatenate(sets), *holders], _HOLDING))
+                numbers, starts = np.unique((held["shingle"] >> 32) * buckets >> 32, return_index=True)
+                bundles = [bundle.tobytes() for bundle in np.split(held, starts[1:])]
+                yield pa.record_batch({"bucket": numbers.astype(np.int64), "bundle": bundles})
+
+    def count(bucket: pa.Table) -> pa.Table:
+        held = _collapsed(np.frombuffer(b"".join(bucket["bundle"].to_pylist()), _HOLDING))
+        node, own = np.unique(held["node"][held["node"] != _SHARED], return_counts=True)
+        return pa.table({"node": node, "own": own})
+
+    dealt = nodes.select("node", "component", "text").mapInArrow(deal, "bucket long, bundle binary").groupBy("bucket")
+    return dealt.applyInArrow(count, "node long, own long").groupBy("node").agg(F.sum("own").alias("own"))
+
+
+def _collapsed(held: np.ndarray) -> np.ndarray:
+    """Sorted holdings, with one mark in place of those of a shingle that several components, or many nodes, have."""
+    held = held[np.argsort(held["shingle"])]
+    _, starts, holders = np.unique(held["shingle"], return_index=True, return_counts=True)
+    least, greatest = (extreme.reduceat(held["component"], starts) for extreme in (np.minimum, np.maximum))
+    shared = (least != greatest) | (holders > _MOST_HOLDERS)
+    kept, marks = np.repeat(~shared, holders), starts[shared]
+    kept[marks], held["node"][marks], held["component"][marks] = True, _SHARED, _SHARED
+    return held[kept]
+
+
 def _shingles(word_hashes: np.ndarray, shingle_words: int) -> np.ndarray:
     if not len(word_hashes):
         return word_hashes

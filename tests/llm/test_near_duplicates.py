@@ -7,6 +7,7 @@ import pytest
 from playmart.llm import near_duplicates, queries
 from playmart.llm.forest import Forest
 from playmart.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from playmart.llm.shingles import own_shingle_counts
 from tests.builders import settings
 from tests.compare import assert_same_rows
 from tests.llm.rows import invented_words, least_reachable, sql_rows, table, with_clashing_columns
@@ -66,6 +67,12 @@ def test_odd_rows_and_long_texts_that_differ_only_late(spark):
     assert_same_rows(kept.select("doc_id", "text").collect(), [docs[n] for n in (0, 1, 2, 3, 6, 7, 8, 9, 11)])
 
 
+def test_shingles_are_a_nodes_own_if_only_its_component_has_them(spark):
+    rows = [(1, 1, "a b c d"), (2, 1, "a b c e"), (3, 3, "a f g"), (4, 4, "a f")]
+    nodes = table(spark, rows, "node long, component long, text string")
+    assert_same_rows(own_shingle_counts(nodes, 1, total_shingles=10**6).collect(), [(1, 3), (2, 3), (3, 1)])
+
+
 def test_empty_table(spark):
     assert not near_duplicate_groups(table(spark, [])).collect()
 
