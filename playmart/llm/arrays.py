@@ -9,13 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SLICE_BYTES = 8 * 1024 * 1024
 
-
-def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of a few megabytes, so that working memory does not follow the size of a batch."""
+def text_slices(texts: pa.Array, megabytes: int = 1) -> Iterator[pa.Array]:
+    """Consecutive slices of about that size, so that working memory does not follow the size of a batch."""
     if len(texts):
-        filled = np.cumsum(pc.binary_length(texts).to_numpy()) // _SLICE_BYTES
+        filled = np.cumsum(pc.binary_length(texts).to_numpy()) // (megabytes * 2**20)
         for start, end in pairwise([0, *(np.flatnonzero(np.diff(filled)) + 1), len(texts)]):
             yield texts[start:end]
 

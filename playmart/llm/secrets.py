@@ -48,7 +48,7 @@ def frequent_words(docs: DataFrame, size: int = 30_000, text_column: str = "text
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["text"]):
+            for part in text_slices(batch["text"], megabytes=8):
                 tokens, counts = pc.ascii_split_whitespace(part).flatten().value_counts().flatten()
                 words = pc.utf8_lower(pc.ascii_trim(tokens, ".,;:!?\"'()"))
                 length = pc.utf8_length(words).to_numpy()

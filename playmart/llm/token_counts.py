@@ -65,7 +65,7 @@ def count_tokens(docs: DataFrame, piece_scores: Mapping[str, float], text_column
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         trie = _ScoredTrie(vocabulary.value, unknown_score)
         for texts in batches:
-            yield from (_text_counts(part, trie) for part in text_slices(texts))
+            yield from (_text_counts(part, trie) for part in text_slices(texts, megabytes=8))
 
     counter = F.arrow_udf(count, "n_pretokens long, n_tokens long, log_probability double")
     rows = packed(docs, counts=counter(readable_text(text_column)))
