@@ -3,9 +3,9 @@
 1. Texts with equal sets become one node, so copies cost nothing further.
 2. Each node is compared with two candidates from the forest: its longest-common-prefix neighbour, and the centre of
    its regions, the node that lies deepest in the most trees. This joins a group of any size at linear cost.
-3. A region whose nodes still lie in several components is compared exactly, in tiles of bounded size. Before that,
-   a large region sheds the nodes with too many shingles that no other component has, as when unrelated texts
-   share one long passage. Tiles return spanning links, never all pairs.
+3. Where a region still spans several components, the nodes outside its main one are compared exactly with all its
+   others, in tiles of bounded size. Before that, a large region sheds the nodes with too many shingles that no other
+   component has, as when unrelated texts share one long passage. Tiles return spanning links, never all pairs.
 """
 
 from __future__ import annotations
@@ -152,10 +152,9 @@ def _relabelled(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(joined.withColumn("component", F.coalesce("root", "component")).drop("root"))
 
 
-def _pieces() -> Column:
-    """Into how many pieces a group of nodes must be cut."""
-    needed = F.ceil(F.greatest(F.count("*") / _PIECE_NODES, F.sum("size") / _PIECE_SHINGLES))
-    return F.least(needed, F.count("*")).alias("pieces")
+def _pieces(nodes: Column, shingles: Column) -> Column:
+    """Into how many pieces so many nodes with so many shingles must be cut."""
+    return F.least(F.ceil(F.greatest(nodes / _PIECE_NODES, shingles / _PIECE_SHINGLES)), nodes)
 
 
 def _candidate_tiles(members: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -168,14 +167,15 @@ def _candidate_tiles(members: DataFrame, nodes: DataFrame) -> DataFrame:
     choices = neighbours.union(centred.groupBy("node").agg(F.max("centre").node))
     choices = materialize(choices.where(F.col("node") != F.col("candidate")).join(nodes.select("node", "size"), "node"))
 
-    cut = skew_join(choices, choices.groupBy("candidate").agg(_pieces()), ["candidate"])
+    pieces = choices.groupBy("candidate").agg(_pieces(F.count("*"), F.sum("size")).alias("pieces"))
+    cut = skew_join(choices, pieces, ["candidate"])
     tile = F.xxhash64("candidate", F.pmod(F.xxhash64("node"), F.col("pieces")))
     tiles = cut.select(tile.alias("tile"), F.explode(F.array("node", "candidate")).alias("member")).distinct()
     return tiles.select("tile", F.col("member").alias("node"), F.col("member").alias("component"))
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of regions that span several components, with each region's number of ``nodes`` and ``pieces``.
+    """The members of regions that span several components, each with the region's ``main`` one and its sizes.
 
     Similar texts share regions in many trees. Those with the same least node are merged, so that a text travels once.
     """
@@ -184,7 +184,9 @@ def _unsettled(members: DataFrame) -> DataFrame:
     names = materialize(members.groupBy("region").agg(mixed, F.min("node").alias("least")).where("mixed"))
     merged = skew_join(members, names, ["region"]).select(F.col("least").alias("region"), "node", "size", "component")
     merged = materialize(merged.distinct())
-    sizes = merged.groupBy("region").agg(F.count("*").alias("nodes"), _pieces())
+    parts = merged.groupBy("region", "component").agg(F.count("*").alias("nodes"), F.sum("size").alias("shingles"))
+    main = F.max(F.struct("nodes", "shingles", "component")).alias("main")
+    sizes = parts.groupBy("region").agg(main, *(F.sum(name).alias(name) for name in ("nodes", "shingles")))
     return materialize(skew_join(merged, sizes, ["region"]))
 
 
@@ -207,12 +209,15 @@ def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity)
 
 
 def _region_tiles(members: DataFrame) -> DataFrame:
-    """A tile for every two pieces of a region, or for its only one."""
-    pieced = members.withColumn("piece", F.pmod(F.xxhash64("node"), F.col("pieces")))
-    paired = pieced.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    """A tile for every two pieces of a region, unless both are of its main component, whose pieces come last."""
+    is_main, hashed = F.col("component") == F.col("main.component"), F.xxhash64("node")
+    main = _pieces(F.col("main.nodes"), F.col("main.shingles"))
+    strays = _pieces(F.col("nodes") - F.col("main.nodes"), F.col("shingles") - F.col("main.shingles"))
+    piece = F.when(is_main, strays + F.pmod(hashed, main)).otherwise(F.pmod(hashed, strays))
+    partners = F.sequence(F.lit(0), F.when(is_main, strays).otherwise(strays + main) - 1)
+    paired = members.withColumn("piece", piece).withColumn("other", F.explode(partners))
     tile = F.xxhash64("region", F.least("piece", "other"), F.greatest("piece", "other"))
-    needed = (F.col("piece") != F.col("other")) | (F.col("pieces") == 1)
-    return paired.where(needed).select(tile.alias("tile"), "node", "component")
+    return paired.where(F.col("piece") != F.col("other")).select(tile.alias("tile"), "node", "component")
 
 
 def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ _CONTEXT = (
     r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;&]*[^\s"',;&.]))|://[^\s/:@]*:([^\s/@]+)@"""
 )
 # A variable, a template field or a call, which names a secret but does not hold it.
-_REFERENCE = r"\$\{.*\}|\$[A-Z_]+|\{.*\}|<.*>|%\(?\w+(?:%|\)s)|[A-Za-z_][\w.]*[(\[](?:.*[)\]])?"
+_INDIRECT = r"\$\{.*\}|\$[A-Z_]+|\{.*\}|<.*>|%\(?\w+(?:%|\)s)|[A-Za-z_][\w.]*[(\[](?:.*[)\]])?"
 # Every text with a finding matches this, which Arrow tests far faster than Python could run the patterns.
 _SUSPECT = rf"(?i:{_CREDENTIAL}|authorization:)|AKIA|[0-9a-f]{{16}}|://[^/@]*@"
 
@@ -139,4 +139,4 @@ def _priced_findings(text: str, cost: GuessCost, least_bits: float, strong_bits:
 
 
 def _is_placeholder(value: str) -> bool:
-    return bool(re.fullmatch(_REFERENCE, value)) or set(re.split("[-_ ]", value.lower())) <= set(COMMON_WORDS)
+    return bool(re.fullmatch(_INDIRECT, value)) or set(re.split("[-_ ]", value.lower())) <= set(COMMON_WORDS)
