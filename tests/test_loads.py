@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import random
 
 import pyarrow as pa
 import pytest
@@ -13,7 +14,7 @@ from playmart.schemas import STAGING_LOGS, STAGING_SONGS, Table, quarantine_of
 from playmart.sources.data_folder import DataFolder
 from playmart.sources.path_lists import paths_by_name, steps_of
 from playmart.sources.records import parse_records
-from tests.builders import LOG_PATHS, play, record, settings, write_delivery, write_files
+from tests.builders import LOG_PATHS, files_of, play, record, settings, write_delivery, write_files
 from tests.compare import assert_same_rows
 
 SAMPLE = Table("sample", {"text": "string", "gender": "string", "small": "int", "big": "bigint", "real": "double"})
@@ -135,6 +136,13 @@ def test_rejected_lines_are_numbered_across_splits(spark, tmp_path):
     assert_same_rows([(row.file_path.rsplit("/")[-1], row.line_no, row.body) for row in rows], expected)
 
 
+def test_the_raw_text_of_a_folder_is_not_copied(spark, tmp_path):
+    chance = random.Random(1)
+    _, logs, paths = write_delivery(tmp_path, [], [play(n, ignored=chance.randbytes(5000).hex()) for n in range(100)])
+    parsed_logs = loads.parse_logs(spark, logs, paths)
+    assert parsed_logs.count() == 100 and sum(file.stat().st_size for file in files_of(parsed_logs)) < 100_000
+
+
 def test_events_survive_a_trip_through_json_files(spark, warehouse, rough_data, tmp_path):
     logs = DataFolder(spark, rough_data).logs
     logs.withColumn("folder", F.col("level") == "free").write.partitionBy("folder").json(str(tmp_path / "logs"))

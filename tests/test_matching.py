@@ -6,10 +6,12 @@ from collections import Counter
 from string import ascii_lowercase
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.matching.best import best_matches
 from playmart.matching.fuzzy import candidate_pairs, edit_distance_join, typo_matches
 from playmart.matching.learned import learned_matches
+from playmart.operators.ordered import SlicedWindow
 from playmart.plain_sql import plain_sql
 from playmart.sources.data_folder import DataFolder
 from tests.builders import catalog_of, logs_of, play, record, rows_in
@@ -80,6 +82,20 @@ def test_crowded_names_find_the_same_best_match_by_sorting(spark, rough_data):
     assert_matches_sql(best_matches(data.logs, data.catalog, crowd=1), rough_data, plain_sql("songplays_best_match"))
 
 
+def test_no_slice_holds_all_asks_of_a_crowded_song(spark, monkeypatch):
+    largest_slices, fill_forward = [], SlicedWindow.fill_forward
+
+    def measured(window, rows, name):
+        slices = rows.groupBy("match_kind", "name", "direction", F.rint("point")).count()
+        largest_slices.append(slices.agg(F.max("count")).first()[0])
+        return fill_forward(window, rows, name)
+
+    monkeypatch.setattr(SlicedWindow, "fill_forward", measured)
+    logs = logs_of(spark, [play(1, length=100 + n / 10) for n in range(2000)])
+    best_matches(logs, catalog_of(spark, [record(f"SO{n}", duration=100.0 + n) for n in range(40)]))
+    assert 0 < max(largest_slices) < 20
+
+
 def test_learned_matcher_recovers_damaged_names_and_leaves_unlisted_songs(spark, medium_data):
     chance = random.Random(5)
     needed = ("song_id", "artist_id", "artist_name", "title", "duration")
