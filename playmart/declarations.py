@@ -50,11 +50,11 @@ def declare_view(folder: StoredPath, database: str, name: str, query: str) -> No
 def declared_tables(folder: StoredPath) -> list[Table]:
     """The tables in a folder, with their drafts and other versions under those names.
 
-    A version that a killed job left without its declaration takes that of another, so that it can be dropped.
+    A draft or replaced version that a killed job left without its declaration takes that of its table, so that it
+    can be dropped. Any other folder without a declaration is none of ours, and is never touched.
     """
     texts = {name: (folder / f"{name}/{_TABLE_FILE}").read_text() for name in folder.names() if "." not in name}
-    of_any_version = {published_name(name): text for name, text in texts.items() if text}
-    texts = {name: text or of_any_version.get(published_name(name)) for name, text in texts.items()}
+    texts = {name: text or texts.get(published_name(name)) for name, text in texts.items()}
     return [_table(json.loads(text)).named(name) for name, text in texts.items() if text]
 
 
