@@ -46,7 +46,7 @@ def rotate_perspectives(
     it gets no rendering of its own. Rows with a null ``conv_id`` form one conversation. Other columns are ignored.
 
     A conversation of more than ``part_turns`` messages comes in consecutive parts, so that no row or task must hold
-    all of it. Joined in order, the parts are the whole rendering.
+    all of it. Joined in order, the parts are the whole rendering. No turns give no rows.
 
     Args:
         turns: ``conv_id``, ``turn``, the speaker and ``text``.

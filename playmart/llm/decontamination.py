@@ -36,7 +36,7 @@ def find_benchmark_passages(
     Words are runs of letters, digits and non-ASCII characters, with A to Z in either case. A null or empty text
     has no words, and texts of any length are read whole. Every document row gets a result row, whether or not
     its id is null or repeated. A repeated item counts once, and one without an id hits words but is not listed.
-    An empty benchmark hits nothing. Other columns are ignored.
+    An empty benchmark hits nothing, and no documents give no rows. Other columns are ignored.
 
     Args:
         benchmark: ``item_id`` and ``text``.

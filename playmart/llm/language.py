@@ -83,7 +83,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
 
     The score is the language's posterior probability times the share of the text's n-grams that training saw, so
     an unknown script scores near 0. A text that is null or has no letter is ``und`` with score 0, as is every text
-    if the model knows no language. A tie goes to the language that sorts first.
+    if the model knows no language. A tie goes to the language that sorts first. Repeated rows each get their result,
+    other columns pass through, and no rows give no rows.
     """
     rows = packed(docs, verdict=_verdict(docs.sparkSession, model, text_column))
     return unpacked(rows, lang_pred=F.col("verdict.language"), score=F.col("verdict.score"))

@@ -70,7 +70,8 @@ def find_secrets(
     """Add ``secrets`` to every row, replacing a column of that name: the findings in its whole text.
 
     A finding has a ``kind`` and covers the code points from ``start`` up to ``end``. Findings may overlap, and are
-    ordered by start and then by kind, as listed here. A null or empty text has none.
+    ordered by start and then by kind, as listed here. A null or empty text has none. Repeated rows each get their
+    findings, other columns pass through, and no rows give no rows.
 
     - ``assign``: twelve or more characters assigned to a password, secret, token or API key.
     - ``access``: a cloud access key id.

@@ -39,7 +39,7 @@ def assign_shards(
     in ``group_column``, or null in it, share a shard; a group heavier than a fair share gets one to itself. With fewer
     groups than shards, the last shards stay empty. Slots count a shard's rows from 0 in a shuffled order, in which
     rows with one id and group stand together. Null ids and repeated rows are placed like any others. Ties are broken
-    by hash, so the same rows get the same places however they are stored.
+    by hash, so the same rows get the same places however they are stored. No rows give no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

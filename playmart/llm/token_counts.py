@@ -55,7 +55,8 @@ def count_tokens(docs: DataFrame, piece_scores: Mapping[str, float], text_column
 
     The whole text is cut at each space, and every stretch, even an empty one, begins with ``WORD_START``. Each gets
     its most probable segmentation, or the shortest of several. A character that is no piece may be spelled as its
-    UTF-8 bytes, a token each. A null or empty text has no tokens.
+    UTF-8 bytes, a token each. A null or empty text has no tokens. Repeated rows each get their counts, other columns
+    pass through, and no rows give no rows.
     """
     unknown_score = min(piece_scores.values(), default=0.0) - _UNKNOWN_PENALTY
     # Endings that are no pieces are there to stop the search for longer ones early.

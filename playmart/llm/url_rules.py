@@ -40,6 +40,7 @@ def judge_urls(
     the longer host wins, and then ``block``. A rule without a path fits every path, and one without a host or a
     verdict is ignored. A null URL, or one without ``://``, has an empty host and path, and no rule fits it. Rows
     that repeat both id and URL give one result; a null id is an id like any other. Other columns are ignored.
+    URLs of any length are read whole. No pages give no rows, and without rules every page gets ``default``.
 
     Args:
         rules: ``host``, ``path`` and ``verdict``, which is ``allow`` or ``block``.
