@@ -152,6 +152,11 @@ def _relabelled(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(joined.withColumn("component", F.coalesce("root", "component")).drop("root"))
 
 
+def _by_region(members: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Join a row per region to the members. Adaptive execution splits a large region only if both sides are stored."""
+    return members.join(materialize(summaries), "region")
+
+
 def _pieces(nodes: Column, shingles: Column) -> Column:
     """Into how many pieces so many nodes with so many shingles must be cut."""
     return F.least(F.ceil(F.greatest(nodes / _PIECE_NODES, shingles / _PIECE_SHINGLES)), nodes)
@@ -163,7 +168,7 @@ def _candidate_tiles(members: DataFrame, nodes: DataFrame) -> DataFrame:
     neighbours = votes.groupBy("node").agg(F.max(F.struct("rank", "nearest")).nearest.alias("candidate"))
     ranked = members.select("region", "node").join(nodes, "node")
     centres = ranked.groupBy("region").agg(F.max(F.struct("centrality", "node")).alias("centre"))
-    centred = skew_join(members.select("region", "node"), centres, ["region"])
+    centred = _by_region(members.select("region", "node"), centres)
     choices = neighbours.union(centred.groupBy("node").agg(F.max("centre").node))
     choices = materialize(choices.where(F.col("node") != F.col("candidate")).join(nodes.select("node", "size"), "node"))
 
@@ -181,13 +186,13 @@ def _unsettled(members: DataFrame) -> DataFrame:
     """
     members = materialize(members.select("region", "node", "size", "component"))
     mixed = (F.min("component") != F.max("component")).alias("mixed")
-    names = materialize(members.groupBy("region").agg(mixed, F.min("node").alias("least")).where("mixed"))
-    merged = skew_join(members, names, ["region"]).select(F.col("least").alias("region"), "node", "size", "component")
+    names = members.groupBy("region").agg(mixed, F.min("node").alias("least")).where("mixed")
+    merged = _by_region(members, names).select(F.col("least").alias("region"), "node", "size", "component")
     merged = materialize(merged.distinct())
     parts = merged.groupBy("region", "component").agg(F.count("*").alias("nodes"), F.sum("size").alias("shingles"))
     main = F.max(F.struct("nodes", "shingles", "component")).alias("main")
     sizes = parts.groupBy("region").agg(main, *(F.sum(name).alias(name) for name in ("nodes", "shingles")))
-    return materialize(skew_join(merged, sizes, ["region"]))
+    return materialize(_by_region(merged, sizes))
 
 
 def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -204,7 +209,7 @@ def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity)
     most_common, least_union = F.col("size") - F.col("own"), F.col("size") + F.col("fewest_own")
     threshold = similarity.exact_threshold
     possible = most_common * threshold.denominator >= least_union * threshold.numerator
-    reachable = skew_join(counted, fewest, ["region"]).where(possible)
+    reachable = _by_region(counted, fewest).where(possible)
     return members.where(~is_large).unionByName(reachable.select(*members.columns))
 
 
