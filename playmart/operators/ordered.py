@@ -7,7 +7,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import fits_broadcast
+from playmart.operators.layout import shuffle_partitions
+from playmart.scratch import materialize, materialize_steps
+
 _SLICE = "_slice"
+# The sample only decides where bursts are cut. Any cuts give the same result.
+_SAMPLE_SHARE = 0.01
+_CUTS_PER_TASK = 4
 
 
 class SlicedWindow:
@@ -21,9 +28,11 @@ class SlicedWindow:
         keys: The grouping columns. They may not be null; put nullable ones in a struct.
         order: The columns that order a group's rows, ascending and without ties.
         slice_of: A row's slice. It may not be null, nor fall as the order rises.
+        bursts_of: Rows whose keys and order are distributed like the window's. Pass them if one slice can hold
+            any number of rows: it is then cut further, into pieces of a fraction of a task.
     """
 
-    def __init__(self, keys: Sequence[str], order: Sequence[str], slice_of: Column):
+    def __init__(self, keys: Sequence[str], order: Sequence[str], slice_of: Column, bursts_of: DataFrame | None = None):
         self._order = list(order)
         self._slice_of = slice_of
         self._slice_keys = [*keys, _SLICE]
@@ -31,6 +40,7 @@ class SlicedWindow:
         self._across = Window.partitionBy(*keys).orderBy(_SLICE)
         self._rows_so_far = self._within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         self._earlier_slices = self._across.rowsBetween(Window.unboundedPreceding, -1)
+        self._cuts = None if bursts_of is None or fits_broadcast(bursts_of) else self._cuts_of(bursts_of)
 
     def with_next(self, rows: DataFrame, *values: str) -> DataFrame:
         """Add ``next``: the order columns and ``values`` of the group's following row, null for the last."""
@@ -42,7 +52,7 @@ class SlicedWindow:
 
     def with_running_sums(self, rows: DataFrame, **amounts: Column) -> DataFrame:
         """Add, under each name, the sum of its amount over the group's rows up to and including this one."""
-        rows = rows.withColumn(_SLICE, self._slice_of)
+        rows = self._sliced(rows)
         totals = rows.groupBy(*self._slice_keys).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         earlier = F.struct(*(F.sum(name).over(self._earlier_slices).alias(name) for name in amounts))
         local = rows.withColumns({name: F.sum(amount).over(self._rows_so_far) for name, amount in amounts.items()})
@@ -51,7 +61,7 @@ class SlicedWindow:
 
     def fill_forward(self, rows: DataFrame, name: str) -> DataFrame:
         """Replace each null in a column by the group's latest value before it."""
-        rows = rows.withColumn(_SLICE, self._slice_of)
+        rows = self._sliced(rows)
         known = F.when(F.col(name).isNotNull(), F.struct(*self._order, name))
         latest = rows.groupBy(*self._slice_keys).agg(F.max(known)[name].alias(name))
         earlier = F.last(name, ignorenulls=True).over(self._earlier_slices)
@@ -62,13 +72,46 @@ class SlicedWindow:
     def _with_neighbour(
         self, rows: DataFrame, name: str, values: Sequence[str], shift: Callable, nearest: Callable
     ) -> DataFrame:
-        rows = rows.withColumn(_SLICE, self._slice_of)
+        rows = self._sliced(rows)
         row = F.struct(*self._order, *values)
         edges = rows.groupBy(*self._slice_keys).agg(nearest(row).alias("_edge"))
         local = rows.withColumn(name, shift(row).over(self._within))
         joined = self._with_carried(local, edges, shift("_edge").over(self._across))
         return joined.withColumn(name, F.coalesce(name, "_carried")).drop("_carried")
 
+    def _cuts_of(self, rows: DataFrame) -> DataFrame:
+        """Evenly spaced rows, as the sorted ``_cuts`` of their slices. They are a few per task, whatever the data."""
+        spark, row = rows.sparkSession, F.struct(*self._order).alias("_row")
+
+        def steps() -> DataFrame:
+            sample = rows.withColumn(_SLICE, self._slice_of).select(*self._slice_keys, row)
+            sample = materialize(sample.sample(_SAMPLE_SHARE, seed=0))
+            ranges = sample.repartitionByRange(_CUTS_PER_TASK * shuffle_partitions(spark), *sample.columns)
+            firsts = ranges.groupBy(F.spark_partition_id()).agg(F.min(F.struct(*sample.columns)).alias("first"))
+            cuts = F.sort_array(F.collect_list("_row")).alias("_cuts")
+            return firsts.select("first.*").groupBy(*self._slice_keys).agg(cuts)
+
+        return materialize_steps(spark, steps)
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn(_SLICE, self._slice_of)
+        if self._cuts is None:
+            return rows
+        most_cuts = _CUTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+        piece = _count_up_to(F.col("_cuts"), F.struct(*self._order), most_cuts).alias("piece")
+        with_cuts = rows.join(F.broadcast(self._cuts), self._slice_keys, "left")
+        return with_cuts.withColumn(_SLICE, F.struct(_SLICE, piece)).select(*rows.columns)
+
     def _with_carried(self, rows: DataFrame, slices: DataFrame, carried: Column) -> DataFrame:
         handed = slices.select(*self._slice_keys, carried.alias("_carried")).where(F.col("_carried").isNotNull())
         return rows.join(handed, self._slice_keys, "left").drop(_SLICE)
+
+
+def _count_up_to(ordered: Column, value: Column, longest: int) -> Column:
+    """By binary search, how many elements of a sorted array are at most ``value``. A null array has none."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ordered, count + step - 1) <= value, count + step).otherwise(count)
+
+    steps = F.lit([1 << bit for bit in reversed(range(longest.bit_length()))])
+    return F.when(ordered.isNotNull(), F.aggregate(steps, F.lit(0), advance)).otherwise(0)

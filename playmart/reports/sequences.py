@@ -19,12 +19,12 @@ def plays_with_next(logs: DataFrame) -> DataFrame:
     """Each distinct play of a session, with the ``next_ts``, ``next_artist`` and ``next_song`` that follow it.
 
     Plays are ordered by time, item number, artist and song, nulls last. Sessions are sorted hour by
-    hour, so an endless one does not end up in a single task.
+    hour, and a burst within an hour in pieces, so no session ends up in a single task.
     """
-    plays = logs.where(present(*SESSION, "ts", "artist")).select(*SESSION, "ts", "item_in_session", *SONG).distinct()
+    plays = logs.where(present(*SESSION, "ts", "artist")).select(*SESSION, "ts", "item_in_session", *SONG)
     plays = plays.withColumns({"no_item": F.col("item_in_session").isNull(), "no_song": F.col("song").isNull()})
     order = ["ts", "no_item", "item_in_session", "artist", "no_song", "song"]
-    followed = SlicedWindow(SESSION, order, floor_div("ts", HOUR_MS)).with_next(plays)
+    followed = SlicedWindow(SESSION, order, floor_div("ts", HOUR_MS), bursts_of=plays).with_next(plays.distinct())
     return followed.select("ts", *SONG, *(F.col(f"next.{name}").alias(f"next_{name}") for name in ("ts", *SONG)))
 
 
@@ -69,6 +69,7 @@ def feedback_by_song(logs: DataFrame) -> DataFrame:
     """Likes, dislikes and voters per song. A vote names no song, so it goes to the session's latest play.
 
     Of several plays at one instant, the least artist and song take it. Votes before any play are dropped.
+    Events are first combined per millisecond, which bounds the rows in an hour of one session.
     """
     events = logs.where(present(*SESSION, "ts") & (is_play() | F.col("page").isin("Like", "Dislike")))
     instants = events.groupBy(*SESSION, "ts").agg(

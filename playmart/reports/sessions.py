@@ -95,7 +95,8 @@ def _swept_ends(sessions: DataFrame) -> DataFrame:
     closes = F.struct(F.col("end_ts").alias("ts"), F.lit(-1).alias("change"))
     ends = sessions.select(*SESSION, "place", "scope", F.inline(F.array(opens, closes)))
     change, time = F.col("change"), F.col("ts").cast("decimal(19, 0)")
-    timeline = SlicedWindow(["user_id", "scope"], ["ts", "change", "session_id"], floor_div("ts", HOUR_MS))
+    order = ["ts", "change", "session_id"]
+    timeline = SlicedWindow(["user_id", "scope"], order, floor_div("ts", HOUR_MS), bursts_of=ends)
     swept = timeline.with_running_sums(
         ends, opened=(change > 0).cast("int"), closed=(change < 0).cast("int"), signed_times=change * time
     )

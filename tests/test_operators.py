@@ -78,6 +78,22 @@ def test_a_sliced_window_equals_the_plain_window(spark, slice_bits):
         assert_same_rows(result.select("id", name).collect(), rows.select("id", function.over(plain)).collect())
 
 
+def test_a_window_cut_within_its_slices_equals_the_plain_window(spark, no_broadcast):
+    rows = spark.range(9000).selectExpr(
+        "least(pmod(hash(id), 9), 4) AS key", "nullif(id % 3, 1) AS tier", "id", "if(id % 701 = 0, id, NULL) AS mark"
+    )
+    sliced = SlicedWindow(["key"], ["tier", "id"], F.col("tier").isNotNull(), bursts_of=rows)
+    plain = Window.partitionBy("key").orderBy("tier", "id")
+    cases = [
+        (sliced.with_next(rows), "next", F.lead(F.struct("tier", "id"))),
+        (sliced.with_previous(rows), "previous", F.lag(F.struct("tier", "id"))),
+        (sliced.with_running_sums(rows, total=F.col("id")), "total", F.sum("id")),
+        (sliced.fill_forward(rows, "mark"), "mark", F.last("mark", ignorenulls=True)),
+    ]
+    for result, name, function in cases:
+        assert sorted(result.select("id", name).collect()) == sorted(rows.select("id", function.over(plain)).collect())
+
+
 def test_exact_median_across_buckets(spark):
     chance = random.Random(1)
     choices = [0, 0, 1, 65_535, 65_536, -70_000, 10**10]

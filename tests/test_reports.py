@@ -1,13 +1,16 @@
 """Reports on their boundaries, with made-up events and results that were worked out by hand."""
 
+from collections import Counter
 from datetime import date, timedelta
 
+from pyspark.sql import functions as F
+
 from playmart.functions.timeparts import DAY_MS, HOUR_MS, WEEK_MS, midnight_ms
 from playmart.quality.keys import key_coverage
 from playmart.quality.lateness import lateness_by_day
-from playmart.reports import audience, charts, sessions
+from playmart.reports import audience, charts, sequences, sessions
 from playmart.schemas import SONGS
-from tests.builders import logs_of, play
+from tests.builders import logs_of, play, settings
 from tests.compare import assert_same_rows
 
 MONDAY = date(2020, 1, 6)
@@ -64,6 +67,22 @@ def test_sessions_conflict_only_if_they_share_some_time_in_different_places(spar
     assert sessions.account_overlaps(logs_of(spark, events)).collect() == [(1, 3, 4, 3, HOUR_MS + 20 + 10)]
 
 
+def test_a_burst_of_plays_in_one_millisecond_of_one_session_is_spread_over_tasks(spark, no_broadcast):
+    count = 30_000
+    logs = logs_of(spark, [play(START, song=str(item), item_in_session=item) for item in range(count)])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+        rows = sequences.plays_with_next(logs).select("song", "next_song", F.spark_partition_id()).collect()
+    expected = {str(item): str(item + 1) for item in range(count - 1)} | {str(count - 1): None}
+    assert len(rows) == count and {song: following for song, following, _ in rows} == expected
+    assert max(Counter(task for _, _, task in rows).values()) < count / 4
+
+
+def test_a_burst_of_sessions_in_two_places_has_every_conflict_counted(spark, no_broadcast):
+    events = [event for number in range(4000) for event in session(1, number, 0, 10, ("Oslo", "Rome")[number % 2])]
+    pairs = 2000 * 2000
+    assert sessions.account_overlaps(logs_of(spark, events)).collect() == [(1, pairs, 4000, 2, 10 * pairs)]
+
+
 def test_chart_ties_go_to_listeners_then_names_and_last_week_may_be_off_the_chart(spark):
     first_week = [("a", 1), ("a", 1), ("b", 1), ("b", 2), ("c", 1), ("d", 1)]
     events = [play(START + WEEK_MS - 1, user, song=song) for song, user in first_week]
