@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.columns import hash_share, packed, unpacked
+from playmart.llm.numbering import numbered
 from playmart.operators.joins import skew_join
 from playmart.operators.layout import shuffle_partitions
 from playmart.operators.ordered import SlicedWindow
@@ -25,6 +26,9 @@ from playmart.scratch import materialize
 # Per shard: the items in an average bucket, and the most in the last level.
 _BUCKET_ITEMS = 64
 _LAST_LEVEL_ITEMS = 256
+# Repeats of one id and group are numbered in one task, unless they are more than this and more than a task's share.
+_FEW_REPEATS = 1000
+_RUN = ["item", "draw"]
 
 # A partial partition lists its non-empty subsets, heaviest first, each as its total and its members.
 _Partial = list[tuple[int, list[int]]]
@@ -45,16 +49,15 @@ def assign_shards(
         raise ValueError("There must be at least one shard.")
     size = F.coalesce(F.octet_length(F.col(text_column).cast("string")), F.lit(0)).cast("long") + 1
     rows = packed(docs, item=F.xxhash64(group_column), draw=F.xxhash64(group_column, id_column), size=size)
-    runs = materialize(rows.groupBy("item", "draw").agg(F.count("*").alias("rows"), F.sum("size").alias("size")))
+    runs = materialize(rows.groupBy(*_RUN).agg(F.count("*").alias("rows"), F.sum("size").alias("size")))
     groups = materialize(runs.groupBy("item").agg(F.sum("size").alias("size")))
     placed = materialize(skew_join(runs.drop("size"), _shards_of(groups, shards), ["item"]))
 
     slices = F.floor(hash_share(F.col("draw")) * math.ceil(4 * shuffle_partitions(docs.sparkSession) / shards))
     counted = SlicedWindow(["shard"], ["draw", "item"], slices).with_running_sums(placed, so_far=F.col("rows"))
-    places = materialize(counted.select("item", "draw", "shard", (F.col("so_far") - F.col("rows")).alias("first_slot")))
-    repeat = F.row_number().over(Window.partitionBy("item", "draw").orderBy("draw")) - 1
-    joined = rows.join(places, ["item", "draw"])
-    return unpacked(joined, size=F.col("size"), shard=F.col("shard"), slot=F.col("first_slot") + repeat)
+    places = materialize(counted.select(*_RUN, "shard", (F.col("so_far") - F.col("rows")).alias("first_slot")))
+    joined = _with_places(rows, runs, places)
+    return unpacked(joined, size=F.col("size"), shard=F.col("shard"), slot=F.col("first_slot") + F.col("number"))
 
 
 def write_shards(placed: DataFrame, path: str) -> None:
@@ -85,6 +88,24 @@ def _combined(first: _Partial, second: _Partial, subsets: int) -> _Partial:
     return sorted(first[:alone_first] + second[:alone_second] + joined, key=itemgetter(0), reverse=True)
 
 
+def _with_places(rows: DataFrame, runs: DataFrame, places: DataFrame) -> DataFrame:
+    """Add each row's place, and its ``number`` within its run: the rows that repeat both its id and its group."""
+
+    def within_tasks(short: DataFrame) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy(*_RUN).orderBy("draw")) - 1
+        return short.join(places, _RUN).withColumn("number", number)
+
+    total, longest = (figure or 0 for figure in runs.agg(F.sum("rows"), F.max("rows")).first())
+    limit = max(_FEW_REPEATS, total // shuffle_partitions(rows.sparkSession))
+    if longest <= limit:
+        return within_tasks(rows)
+    # Each of these runs is more than a task's share, so there are fewer of them than tasks.
+    long_runs = F.broadcast(materialize(places.join(runs.where(F.col("rows") > limit), _RUN, "left_semi")))
+    repeats = materialize(rows.join(long_runs, _RUN).withColumn("copy", F.monotonically_increasing_id()))
+    spread = numbered(repeats, _RUN, ["copy"]).drop("copy")
+    return within_tasks(rows.join(long_runs, _RUN, "left_anti")).unionByName(spread)
+
+
 def _shards_of(items: DataFrame, shards: int) -> DataFrame:
     """``item`` and ``shard``, for rows of ``item`` and ``size``."""
     count = items.count()

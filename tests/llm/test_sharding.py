@@ -3,9 +3,11 @@ from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from playmart.llm import queries
 from playmart.llm.sharding import assign_shards, largest_differencing, write_shards
+from tests import builders
 from tests.compare import assert_same_rows
 from tests.llm.rows import table, with_clashing_columns
 
@@ -50,6 +52,16 @@ def test_a_dominant_group_gets_its_own_shard_and_the_others_are_level(spark, no_
     assert sorted(rows) == sorted(assign_shards(table(spark, docs, files=7), 5).collect())
 
 
+def test_very_many_repeats_of_one_row_get_their_slots_in_several_tasks(spark):
+    docs = [(None, None)] * 6000 + [(7, "copy")] * 2000 + [(n, f"text {n}") for n in range(500)] * 2
+    stored = table(spark, docs)
+    with builders.settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = assign_shards(stored, 4).withColumn("task", F.spark_partition_id()).collect()
+    assert shard_bytes(rows)[:2] == [10_000, 6000]
+    assert Counter((row.doc_id, row.text) for row in rows) == Counter(docs)
+    assert max(Counter(row.task for row in rows if row.text is None).values()) < 3000
+
+
 def test_odd_rows_survive_the_round_trip_through_files(spark, tmp_path):
     docs = [(1, None), (None, None), (2, ""), (3, "é"), (3, "é"), (3, "x" * 2_000_000)]
     placed = assign_shards(with_clashing_columns(table(spark, docs)), 8)
