@@ -65,18 +65,13 @@ def find_benchmark_passages(
     prints = materialize(prints.select("key", n_words, "is_first", "passes", "hash", "position", context))
 
     passages = _merged(_extended(skew_join(prints.where("passes"), item_prints, ["hash"]), window))
-    return (
-        prints.where("is_first")
-        .select("key", "n_words")
-        .join(passages, "key", "left")
-        .select(
-            F.col("key.id").alias(id_column),
-            "n_words",
-            F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-            F.coalesce("spans", F.array()).alias("spans"),
-            F.coalesce("item_ids", F.array()).alias("item_ids"),
-            F.col("key.text_hash").alias("text_hash"),
-        )
+    return skew_join(prints.where("is_first").select("key", "n_words"), passages, ["key"], "left").select(
+        F.col("key.id").alias(id_column),
+        "n_words",
+        F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+        F.coalesce("spans", F.array()).alias("spans"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        F.col("key.text_hash").alias("text_hash"),
     )
 
 
@@ -158,10 +153,13 @@ def _extended(hits: DataFrame, window: int) -> DataFrame:
 
 
 def _merged(runs: DataFrame) -> DataFrame:
-    """One row per document, with runs that overlap or touch joined into spans."""
+    """One row per document, with runs that overlap or touch joined into spans.
+
+    Repeats of a row have the same runs, and these are combined before they meet in one task.
+    """
     in_order = Window.partitionBy("key").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = runs.withColumn("after_gap", F.col("start") > reached)
+    marked = runs.distinct().withColumn("after_gap", F.col("start") > reached)
     spans = marked.withColumn("span", F.count_if("after_gap").over(in_order)).groupBy("key", "span")
     spans = spans.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.collect_set("item_id").alias("items"))
     return spans.groupBy("key").agg(

@@ -1,11 +1,13 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import pytest
 
 from playmart.llm import queries
 from playmart.llm.decontamination import drop_contaminated, find_benchmark_passages
+from tests import builders
 from tests.compare import assert_same_rows
 from tests.llm.rows import invented_words, sql_rows, table, with_clashing_columns
 
@@ -87,3 +89,13 @@ def test_query_equals_brute_force_on_the_sample(spark, medium_data):
     found = queries.benchmark_contamination(spark, medium_data).collect()
     assert_same_rows(found, expected)
     assert_same_rows(found, sql_rows(medium_data, "benchmark_contamination"))
+
+
+def test_very_many_repeats_of_one_row_each_get_their_result_in_several_tasks(spark, no_broadcast):
+    passage = " ".join(f"w{n}" for n in range(12))
+    docs = table(spark, [(None, f"before {passage} after")] * 6000 + [(n, "clean") for n in range(3000)], files=8)
+    benchmark = table(spark, [(1, passage)], ITEMS)
+    with builders.settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = find_benchmark_passages(docs, benchmark).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert Counter((row.n_words, row.n_hit, *row.item_ids) for row in rows) == {(14, 12, 1): 6000, (1, 0): 3000}
+    assert max(Counter(row.task for row in rows if row.n_hit).values()) < 4000
