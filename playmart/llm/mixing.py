@@ -36,8 +36,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, epochs: float, max_epochs: flo
     misses its target by at most half of one of them.
 
     A null source is a source, and a null text has size 0. A source without a positive weight is left out, and one
-    listed twice has its greatest weight. Rows equal in id and text all count, and are drawn together as if one
-    document. An empty table gives an empty plan.
+    listed twice has its greatest weight. Rows equal in id and text each count as a document; if only some of them fit
+    the target, their number is fixed but not which they are. An empty table gives an empty plan.
 
     Args:
         docs: ``doc_id``, ``text``, ``source`` and any others.
@@ -76,7 +76,7 @@ def water_fill(sources: DataFrame, budget: float) -> DataFrame:
 def _planned(docs: DataFrame, weights: DataFrame, epochs: float, max_epochs: float, seed: int) -> DataFrame:
     size = F.regexp_count(readable_text("text"), F.lit(_WORD)).cast("long")
     rows = packed(docs, origin=_origin(), draw=F.xxhash64(F.lit(seed), "doc_id", "text"), size=size)
-    draws = materialize(rows.groupBy("origin", "draw").agg(F.sum("size").alias("size")))
+    draws = materialize(rows.groupBy("origin", "draw").agg(F.sum("size").alias("size"), F.count("*").alias("rows")))
 
     sizes = draws.groupBy("origin").agg(F.sum("size").alias("source_size"))
     weights = weights.groupBy(_origin().alias("origin")).agg(F.max("weight").alias("weight"))
@@ -87,9 +87,19 @@ def _planned(docs: DataFrame, weights: DataFrame, epochs: float, max_epochs: flo
 
     by_source = SkewedKeys(draws, ["origin"])
     plan = sources.join(_last_draws(draws, sources, by_source), "origin", "left")
-    plan = materialize(plan.select("origin", "source_size", "target", "whole", "last_draw"))
-    once_more = F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
-    return by_source.join(rows, plan).withColumn("copies", F.col("whole") + once_more)
+    plan = materialize(plan.select("origin", "source_size", "target", "whole", "last_draw", "last_rows"))
+    drawn = by_source.join(rows, plan).withColumn("once_more", F.col("draw") <= F.col("last_draw"))
+    if not plan.where(F.col("last_rows").isNotNull()).isEmpty():
+        drawn = _with_last_draws_cut(drawn)
+    return drawn.withColumn("copies", F.col("whole") + F.when(F.col("once_more"), 1).otherwise(0))
+
+
+def _with_last_draws_cut(drawn: DataFrame) -> DataFrame:
+    """Of the repeats that share a source's last draw, take only ``last_rows``. They alone are sorted, in ranges."""
+    is_cut = F.col("last_rows").isNotNull() & (F.col("draw") == F.col("last_draw"))
+    repeats = materialize(drawn.where(is_cut).withColumn("copy", F.monotonically_increasing_id()))
+    cut = numbered(repeats, ["origin"], ["copy"]).withColumn("once_more", F.col("number") < F.col("last_rows"))
+    return drawn.where(~is_cut).unionByName(cut.select(*drawn.columns))
 
 
 def _origin() -> Column:
@@ -97,9 +107,15 @@ def _origin() -> Column:
 
 
 def _last_draws(draws: DataFrame, sources: DataFrame, by_source: SkewedKeys) -> DataFrame:
-    """Per source, the draw up to which documents fill its fractional repetition most nearly."""
+    """Per source, the ``last_draw`` up to which documents fill its fractional repetition most nearly.
+
+    Repeats of a row share a draw. ``last_rows`` says how many of the last one's fit, and is null if all do.
+    """
     slices = F.floor(hash_share(F.col("draw")) * shuffle_partitions(draws.sparkSession))
     running = SlicedWindow(["origin"], ["draw"], slices).with_running_sums(draws, so_far=F.col("size"))
     rests = sources.select("origin", (F.col("target") - F.col("whole") * F.col("source_size")).alias("rest"))
-    taken = by_source.join(running, rests).where(F.col("so_far") - F.col("size") / 2 < F.col("rest"))
-    return taken.groupBy("origin").agg(F.max("draw").alias("last_draw"))
+    room, each = F.col("rest") - (F.col("so_far") - F.col("size")), F.col("size") / F.col("rows")
+    fitting = F.ceil(F.try_divide(room, each) - 0.5)
+    last = F.struct(F.col("draw").alias("last_draw"), F.when(fitting < F.col("rows"), fitting).alias("last_rows"))
+    taken = by_source.join(running, rests).where(each / 2 < room)
+    return taken.groupBy("origin").agg(F.max(last).alias("last")).select("origin", "last.*")

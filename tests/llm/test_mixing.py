@@ -46,6 +46,16 @@ def test_the_mix_depends_on_the_seed_but_not_on_the_files(spark, no_broadcast):
     assert max(mix.values()) == 2
 
 
+def test_a_source_full_of_repeated_rows_still_meets_its_target(spark, no_broadcast):
+    docs = [(None, "one two", "hot")] * 300 + [(n, "one two", "hot") for n in range(20)]
+    docs += [(7, "one two three four", None)] * 160 + [(8, None, None)] * 3
+    weights = table(spark, [("hot", 1.0), (None, 1.0)], WEIGHTS)
+    plan = plan_mix(with_clashing_columns(table(spark, docs, DOCS, 4)), weights, 1.5, 2)
+    words = F.sum(F.col("size") * F.col("copies"))
+    found = plan.groupBy("source", "target").agg(words, F.count("*"), F.min("copies"), F.max("copies"))
+    assert_same_rows(found.collect(), [("hot", 960.0, 960, 320, 1, 2), (None, 960.0, 960, 163, 1, 2)])
+
+
 def test_odd_rows(spark):
     docs = [(1, None, "blank"), (2, " \t\r\n", "blank"), (None, "a\u00a0b\x0bc", None), (None, "a\u00a0b\x0bc", None)]
     docs += [(3, "word " * 300_000, "long"), (4, "left out", "unlisted"), (5, "left out", "negative")]
