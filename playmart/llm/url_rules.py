@@ -38,8 +38,8 @@ def judge_urls(
 
     A rule fits its host and all subdomains, if the URL's path starts with the rule's. Between equally long rules
     the longer host wins, and then ``block``. A rule without a path fits every path, and one without a host or a
-    verdict is ignored. A null URL, or one without ``://``, has an empty host and path, and no rule fits it. Rows
-    that repeat both id and URL give one result; a null id is an id like any other. Other columns are ignored.
+    verdict is ignored. A null URL, or one without ``://``, has an empty host and path, and no rule fits it. Every
+    row gets a result row, whether or not it is repeated or its id is null. Other columns are ignored.
     URLs of any length are read whole. No pages give no rows, and without rules every page gets ``default``.
 
     Args:
@@ -51,7 +51,9 @@ def judge_urls(
     """
     intervals = _intervals(rules)
     depths = [row.depth for row in intervals.select("depth").distinct().collect()] or [1]
-    pages = pages.select(F.struct(F.col(id_column).alias("id"), F.col(url_column).alias("url")).alias("page"))
+    # The partition is part of a page's identity, so that very many repeats of one row never meet in one task.
+    page = F.struct(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.spark_partition_id().alias("part"))
+    pages = pages.select(page.alias("page"))
     host, path = _host_and_path(readable_text("page.url"), normalize)
     probes = _probes(pages.select("page", host.alias("host"), path.alias("path")), depths)
 
@@ -66,7 +68,8 @@ def judge_urls(
 
     return (
         swept.groupBy("page")
-        .agg(F.max("rule").alias("best"))
+        .agg(F.max("rule").alias("best"), (F.count("*") / len(depths)).cast("int").alias("repeats"))
+        .select("page", "best", F.explode(F.sequence(F.lit(1), "repeats")))
         .select(
             F.col("page.id").alias(id_column),
             F.col("page.url").alias(url_column),

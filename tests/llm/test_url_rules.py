@@ -51,10 +51,17 @@ def test_odd_urls_and_rules(spark):
     pages += [(7, "http://" + "a." * 50_000 + "example.org/" + "b" * 100_000)]
     judged = judge_urls(with_clashing_columns(table(spark, pages, PAGES)), table(spark, rules, RULES), default="review")
     expected = [(n, None, "review") for n in (1, 2, 3, 5, 7)]
-    expected += [(None, "example.net/a", "block"), (4, "example.net", "allow"), (6, "com/", "allow")]
+    expected += [(None, "example.net/a", "block")] * 2 + [(4, "example.net", "allow"), (6, "com/", "allow")]
     assert_same_rows(judged.select("page_id", "rule", "verdict").collect(), expected)
 
 
+def test_every_repeat_of_a_row_keeps_its_verdict(spark):
+    pages = [(1, "http://www.example.net/en/a")] * 600 + [(1, "http://other.net/")] * 2 + [(None, None)] * 5
+    pages += [(n, "http://example.com/de/") for n in range(300)]
+    judged = judge_urls(table(spark, pages, PAGES, 5), table(spark, queries.URL_RULES, RULES), normalize=False)
+    assert_same_rows(judged.drop("url").collect(), [brute_force(*page, queries.URL_RULES) for page in pages])
+
+
 def test_empty_tables(spark):
     assert not judge_urls(table(spark, [], PAGES), table(spark, queries.URL_RULES, RULES)).collect()
     judged = judge_urls(table(spark, [(1, "http://example.net/")], PAGES), table(spark, [], RULES))
