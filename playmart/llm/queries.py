@@ -97,18 +97,25 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The credentials in each document as ``kind:start:end``, with counts and a digest of the fixed kinds."""
+    """Each document's whole matches of credentials as ``kind:start:end``, with counts and a digest of fixed kinds."""
     docs = read_table(spark, data_dir, "documents")
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
 
+    def matches(*kinds: str) -> Column:
+        def placed(secret: Column) -> Column:
+            rank = F.array_position(F.lit(list(kinds)), secret.kind)
+            return F.struct(secret.match_start.alias("start"), rank, secret.kind.alias("kind"), secret.end.alias("end"))
+
+        return _listed(F.sort_array(F.transform(of_kind(*kinds), placed)), "kind", "start", "end")
+
     fixed = ("assign", "access", "hex")
     return find_secrets(docs, frequent_words(docs)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in fixed),
-        F.sha2(_listed(of_kind(*fixed), "kind", "start", "end"), 256).alias("base_sha256"),
-        _listed(F.col("secrets"), "kind", "start", "end").alias("spans"),
+        F.sha2(matches(*fixed), 256).alias("base_sha256"),
+        matches(*fixed, "strong", "weak").alias("spans"),
         F.array_max("secrets.bits").alias("most_guess_bits"),
     )
 

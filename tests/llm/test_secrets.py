@@ -89,7 +89,7 @@ def test_query_holds_every_match_of_the_fixed_patterns(spark, large_data):
     assert len(rows) == len(texts) and any("strong" in row.spans for row in rows)
     for row in rows:
         spans = sorted(
-            (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, least) in enumerate(patterns)
             for match in re.finditer(pattern, texts[row.doc_id])
             if len(match[1]) >= least
@@ -98,3 +98,10 @@ def test_query_holds_every_match_of_the_fixed_patterns(spark, large_data):
         assert row.base_sha256 == hashlib.sha256(",".join(names).encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(names) and set(names) <= set(row.spans.split(","))
         assert names or not row.spans
+
+
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    table(spark, [(1, "😀 Token = '" + "a" * 16 + "'"), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.leaked_secrets(spark, str(tmp_path)).select("doc_id", "spans", "base_sha256").collect()
+    expected = {1: "assign:2:27,hex:11:27", 2: ""}
+    assert_same_rows(rows, [(n, spans, hashlib.sha256(spans.encode()).hexdigest()) for n, spans in expected.items()])
