@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
+from playmart.functions.digests import row_identity
 from playmart.operators.joins import union_all
 from playmart.operators.layout import use_all_cores
 from playmart.schemas import Table
@@ -48,7 +49,7 @@ def _trace(warehouse: Warehouse, table: Table, source: DataFrame) -> DataFrame:
 
 
 def _row_counts(warehouse: Warehouse, table: Table, step: int) -> DataFrame:
-    copies = warehouse.read(table).groupBy(*table.columns).count()
+    copies = warehouse.read(table).groupBy(*row_identity(table.columns)).count()
     return copies.agg(
         F.lit(table.name).alias("table_name"),
         F.lit(step).alias("step"),
