@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import SONG
 from playmart.operators.joins import SkewedKeys
-from playmart.operators.layout import use_all_cores
+from playmart.operators.layout import use_all_cores, useful_tasks
 from playmart.operators.pairs import both_ways
 from playmart.reports.sequences import song_transitions
 from playmart.scratch import LoopState, materialize
 
 # A song's link to itself. It keeps two songs that know only each other from trading vectors.
 _SELF_WEIGHT = 1.0
+# The links whose vectors one task sums, and the number above which a song's are summed before they are shuffled.
+_LINKS_PER_TASK = 2_000_000
+HUB_LINKS = 50_000
 
 
 def song_vectors(logs: DataFrame, dimensions: int = 32, steps: int = 6) -> DataFrame:
@@ -34,12 +37,17 @@ def song_vectors(logs: DataFrame, dimensions: int = 32, steps: int = 6) -> DataF
     songs = materialize(songs.withColumn("node", F.monotonically_increasing_id()))
     edges = materialize(_edges(pairs, songs))
     sources = SkewedKeys(edges, ["node"])
+    hubs = materialize(edges.groupBy("target").count().where(F.col("count") > HUB_LINKS).select("target"))
+    to_hubs, to_others = (edges.join(F.broadcast(hubs), "target", how) for how in ("left_semi", "left_anti"))
+    tasks, has_hubs = max(edges.count() // _LINKS_PER_TASK + 1, useful_tasks(edges)), not hubs.isEmpty()
 
     state, random = LoopState(logs.sparkSession), _vector(dimensions, "float(pmod(xxhash64(track, {n}), 2) * 2 - 1)")
     vectors = state.advance(songs.select, "node", random.alias("vector"))
     for _ in range(steps):
-        pulled = sources.join(edges, vectors).groupBy(F.col("target").alias("node"))
-        sums = pulled.agg(_vector(dimensions, "sum(weight * vector[{n}])").alias("vector"))
+        # Most songs have about one link in a task, and its partial sum would take twice the bytes of its vector.
+        sums = _sums(sources.join(to_others, vectors).drop("node").repartition(tasks, "target"), dimensions)
+        if has_hubs:
+            sums = sums.union(_sums(sources.join(to_hubs, vectors), dimensions))
         vectors = state.advance(sums.select, "node", _unit("vector").alias("vector"))
     names = [F.col("track")[index].alias(name) for index, name in enumerate(SONG)]
     return songs.join(vectors, "node").select(*names, "neighbours", "vector")
@@ -64,6 +72,10 @@ def _edges(pairs: DataFrame, songs: DataFrame) -> DataFrame:
     return both_ways(links, "node", "target").union(songs.select("node", "node", F.lit(_SELF_WEIGHT)))
 
 
+def _sums(links: DataFrame, dimensions: int) -> DataFrame:
+    return links.groupBy("target").agg(_vector(dimensions, "sum(weight * vector[{n}])")).toDF("node", "vector")
+
+
 def _vector(dimensions: int, element: str) -> Column:
     return F.expr(f"array({', '.join(element.format(n=n) for n in range(dimensions))})")
 

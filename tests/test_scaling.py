@@ -2,8 +2,12 @@
 
 import re
 
+import pytest
+
+from playmart.models import embeddings
 from playmart.plans import lifecycle
 from playmart.schemas import Table
+from tests.builders import logs_of, play
 from tests.compare import assert_same_rows
 
 
@@ -21,3 +25,13 @@ def test_distinct_rows_are_counted_without_shuffling_them(spark, warehouse):
     counts = lifecycle._row_counts(warehouse, table, 2)
     assert [len(keys) for keys in shuffle_keys(counts)] == [1]
     assert_same_rows(counts.collect(), [("odd", 2, 40, 32)])
+
+
+def test_vectors_are_the_same_whether_summed_before_or_after_the_shuffle(spark, monkeypatch):
+    logs = logs_of(spark, [play(n, song=song) for n, song in enumerate("abacadaebcfg")])
+    found = []
+    for hub_links in (100, 3):
+        monkeypatch.setattr(embeddings, "HUB_LINKS", hub_links)
+        found.append({row.song: row.vector for row in embeddings.song_vectors(logs, 4, steps=1).collect()})
+    assert len(found[0]) == 7
+    assert found[0] == {song: pytest.approx(vector, abs=1e-6) for song, vector in found[1].items()}
