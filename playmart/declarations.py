@@ -16,6 +16,7 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 
 from playmart.functions.text import sql_string
+from playmart.operators.layout import ROW_GROUP_BYTES
 from playmart.schemas import Table
 from playmart.scratch import scratch_path, scratch_scope
 from playmart.stored_files import StoredPath
@@ -24,6 +25,7 @@ _TABLE_FILE = "_table.json"
 _VIEW_FILE = re.compile(r"_(\w+)\.view\.sql")
 # In a view's stored query this stands for the database, whose name may change.
 _DATABASE_MARK = "${database}."
+_OPTIONS = f"partitionOverwriteMode 'dynamic', compression 'zstd', 'parquet.block.size' '{ROW_GROUP_BYTES}'"
 
 
 def published_name(name: str) -> str:
@@ -34,8 +36,8 @@ def published_name(name: str) -> str:
 def definition(table: Table) -> str:
     """What follows the name in the table's ``CREATE TABLE``."""
     columns = ", ".join(f"`{name}` {kind}" for name, kind in table.stored_columns.items())
-    folders = f" PARTITIONED BY ({', '.join(table.folders)}) OPTIONS (partitionOverwriteMode 'dynamic')"
-    return f"({columns}) USING parquet{folders if table.folders else ''}"
+    folders = f" PARTITIONED BY ({', '.join(table.folders)})"
+    return f"({columns}) USING parquet{folders if table.folders else ''} OPTIONS ({_OPTIONS})"
 
 
 def declare_table(folder: StoredPath, table: Table) -> None:

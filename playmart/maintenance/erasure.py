@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import present
 from playmart.operators.joins import union_all
+from playmart.operators.layout import piece_by_piece
 from playmart.schemas import ERASED_USERS, STAGING_LOGS, Table
 from playmart.scratch import materialize
 from playmart.warehouse import Warehouse
@@ -32,10 +33,11 @@ def erase_closed_users(warehouse: Warehouse) -> DataFrame:
     for table in (table for table in warehouse.tables() if "user_id" in table.columns):
         warehouse.drop_leftovers(table)
         if warehouse.exists(table):
-            stored[table if table.sort_key else table.as_arranged()] = warehouse.read_numbered(table)
+            stored[warehouse.as_rewritten(table)] = warehouse.read_numbered(table)
     deletions = materialize(union_all(_deletions(table, rows, closed) for table, rows in stored.items()))
     affected = {row.table_name for row in deletions.where(F.col("rows_deleted") > 0).collect()}
-    warehouse.replace_all({table: rows for table, rows in stored.items() if table.name in affected})
+    with piece_by_piece(warehouse.spark):
+        warehouse.replace_all({table: rows for table, rows in stored.items() if table.name in affected})
     remaining = union_all(
         warehouse.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("rows_after"))
         for table in stored

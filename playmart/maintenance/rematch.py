@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart.functions.events import SONG, present
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import fits_broadcast, skew_join
+from playmart.operators.layout import piece_by_piece
 from playmart.plans import star
 from playmart.schemas import SONGPLAYS
 from playmart.scratch import materialize
@@ -24,10 +26,21 @@ def repair_unmatched(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
     unmatched = fact.where(present(*names)).withColumnsRenamed(names).drop("song_id", "artist_id")
     records = star.listings(catalog, "song_id", "artist_id")
     records = materialize(skew_join(records, materialize(unmatched.select(*SONG).distinct()), SONG, "left_semi"))
-    plays = materialize(skew_join(unmatched, records.select(*SONG).distinct(), SONG, "left_semi"))
+    songs = materialize(records.select(*SONG).distinct())
+    plays = materialize(skew_join(unmatched, songs, SONG, "left_semi"))
     repaired = star.look_up(plays.drop(SONGPLAYS.key), records)
     if not plays.isEmpty():
         with warehouse.drafting([SONGPLAYS]):
-            warehouse.insert(draft_of(SONGPLAYS), fact.join(plays, SONGPLAYS.key, "left_anti"))
+            _draft_other_rows(warehouse, fact, songs, plays)
             warehouse.insert(draft_of(SONGPLAYS), repaired.drop(*SONG))
     return repaired
+
+
+def _draft_other_rows(warehouse: Warehouse, fact: DataFrame, songs: DataFrame, plays: DataFrame) -> None:
+    """Copy the fact without the ``plays`` of the newly listed ``songs``. If those are few, no row is shuffled."""
+    if fits_broadcast(songs):
+        others = fact.join(F.broadcast(songs.toDF(*star.UNMATCHED)), list(star.UNMATCHED), "left_anti")
+        with piece_by_piece(warehouse.spark):
+            warehouse.insert(warehouse.as_rewritten(draft_of(SONGPLAYS)), others)
+    else:
+        warehouse.insert(draft_of(SONGPLAYS), fact.join(plays, SONGPLAYS.key, "left_anti"))

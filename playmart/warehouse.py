@@ -25,7 +25,7 @@ from playmart.concurrency import run_together
 from playmart.errors import MissingTableError, NoWarehouseError, RequiredValueError
 from playmart.functions.text import sql_string
 from playmart.operators import layout
-from playmart.operators.joins import rows_not_in, skew_join
+from playmart.operators.joins import fits_broadcast, rows_not_in, skew_join
 from playmart.schemas import ERASED_USERS, Table
 from playmart.scratch import materialize, scratch_path, scratch_scope
 from playmart.stored_files import StoredPath
@@ -137,6 +137,11 @@ class Warehouse:
             return rows
         return skew_join(rows, self.read(ERASED_USERS).toDF("user_id"), ["user_id"], "left_anti").select(*rows.columns)
 
+    def as_rewritten(self, table: Table) -> Table:
+        """The table for writing its own rows back ``piece_by_piece``: arranged, unless ``without_erased`` shuffles."""
+        stays_in_order = not self.exists(ERASED_USERS) or fits_broadcast(self.read(ERASED_USERS))
+        return table.as_arranged() if stays_in_order or not table.sort_key else table
+
     def create(self, table: Table) -> None:
         """Create the table if it is absent. An existing table keeps its rows."""
         name = self._readable_name(table)

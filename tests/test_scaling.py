@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from playmart.maintenance import erasure, rematch
 from playmart.models import embeddings
-from playmart.plans import lifecycle
-from playmart.schemas import Table
-from tests.builders import logs_of, play
+from playmart.operators import layout
+from playmart.plans import lifecycle, star
+from playmart.schemas import SONGPLAYS, STAGING_LOGS, Table
+from tests.builders import catalog_of, logs_of, play, record
 from tests.compare import assert_same_rows
 
 
@@ -35,3 +37,14 @@ def test_vectors_are_the_same_whether_summed_before_or_after_the_shuffle(spark,
         found.append({row.song: row.vector for row in embeddings.song_vectors(logs, 4, steps=1).collect()})
     assert len(found[0]) == 7
     assert found[0] == {song: pytest.approx(vector, abs=1e-6) for song, vector in found[1].items()}
+
+
+def test_erasure_and_repair_do_not_shuffle_the_rows_that_stay(spark, warehouse, monkeypatch):
+    logs = logs_of(spark, [play(1000), play(2000, song="Late"), play(3000, 2, page=erasure.CLOSING_PAGE)])
+    warehouse.replace_all({STAGING_LOGS: logs, SONGPLAYS: star.songplays(logs, catalog_of(spark, [record("S1")]))})
+    shuffled, ranges = [], layout.ranges
+    monkeypatch.setattr(layout, "ranges", lambda rows, order: shuffled.append(rows.count()) or ranges(rows, order))
+    erasure.erase_closed_users(warehouse)
+    rematch.repair_unmatched(warehouse, catalog_of(spark, [record("S2", title="Late")]))
+    assert shuffled == [1]
+    assert_same_rows(warehouse.read(SONGPLAYS).select("user_id", "song_id").collect(), [(1, "S1"), (1, "S2")])
