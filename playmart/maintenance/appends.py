@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
+from playmart.functions.events import SESSION
 from playmart.functions.timeparts import day_number
 from playmart.operators.joins import rows_not_in
 from playmart.operators.pruning import days_of, on_days
@@ -28,7 +29,7 @@ def append_events(warehouse: Warehouse, logs: DataFrame, catalog: DataFrame, kee
     """
     load_no = complete_loads(warehouse, catalog) + 1
     if not (load_no == 1 if keep_repeats is None else keep_repeats):
-        logs = rows_not_in(logs, staged_on_days(warehouse, days_of(logs, "ts")))
+        logs = rows_not_in(logs, staged_on_days(warehouse, days_of(logs, "ts")), together=SESSION)
     # A folder per day lets later loads skip this one, even if it holds a few very late events.
     by_day = logs.withColumn("event_day", day_number("ts")).hint("rebalance", "event_day")
     warehouse.write_part(STAGING_LOGS.as_arranged(), load_no, by_day)

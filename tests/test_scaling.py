@@ -6,7 +6,7 @@ import pytest
 
 from playmart.maintenance import erasure, rematch
 from playmart.models import embeddings
-from playmart.operators import layout
+from playmart.operators import joins, layout
 from playmart.plans import lifecycle, star
 from playmart.schemas import SONGPLAYS, STAGING_LOGS, Table
 from tests.builders import catalog_of, logs_of, play, record
@@ -48,3 +48,14 @@ def test_erasure_and_repair_do_not_shuffle_the_rows_that_stay(spark, warehouse,
     rematch.repair_unmatched(warehouse, catalog_of(spark, [record("S2", title="Late")]))
     assert shuffled == [1]
     assert_same_rows(warehouse.read(SONGPLAYS).select("user_id", "song_id").collect(), [(1, "S1"), (1, "S2")])
+
+
+def test_new_rows_are_shuffled_by_session_and_only_crowded_sessions_combine_first(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_GROUPING", 3000)
+    rows = spark.range(4000).selectExpr("nullif(id div 10, 7) AS session", "id")
+    stored, expected = rows.where("id % 2 = 0"), rows.where("id % 2 = 1").collect()
+    crowded = rows.union(spark.range(20_000).selectExpr("0L", "1L"))
+    for arriving, keys in ((rows, [["session"]]), (crowded, [["session"], ["session", "id"]])):
+        new = joins.rows_not_in(arriving, stored, together=["session"])
+        assert shuffle_keys(new) == keys
+        assert_same_rows(new.collect(), expected)
