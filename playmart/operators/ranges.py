@@ -16,6 +16,8 @@ from playmart.functions.timeparts import epoch_seconds, truncated_div
 from playmart.operators.ordered import SlicedWindow
 from playmart.scratch import materialize
 
+# One task sorts a whole range. This many fact rows take about 300 MB there.
+ROWS_PER_SORT = 1_000_000
 # A second that fills several ranges is cut into this many lots.
 _LOTS = 2**20
 # The ranks of the cuts err by at most one in this many of a range's rows.

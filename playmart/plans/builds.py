@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from playmart.functions.events import is_play, present
 from playmart.functions.timeparts import calendar_parts, utc_date, wall_time
 from playmart.operators.joins import skew_join
-from playmart.operators.ranges import disjoint_time_ranges
+from playmart.operators.ranges import ROWS_PER_SORT, disjoint_time_ranges
 from playmart.plans import star
 from playmart.schemas import REJECTED_PLAYS, SONGPLAYS, STAGING_LOGS, TIME
 from playmart.scratch import materialize, scratch_scope
@@ -21,7 +21,6 @@ from playmart.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-ROWS_PER_FILE = 20_000_000
 _LEAST_FILES = 4
 
 
@@ -88,12 +87,12 @@ def _audit(plays: DataFrame, last_load: int) -> DataFrame:
 
 
 def write_fact_in_time_ranges(
-    warehouse: Warehouse, logs: DataFrame, catalog: DataFrame, rows_per_file: int = ROWS_PER_FILE
+    warehouse: Warehouse, logs: DataFrame, catalog: DataFrame, rows_per_file: int = ROWS_PER_SORT
 ) -> None:
     """Replace the fact by sorted files, four if there are as many seconds, of which no two hold the same second.
 
     Catalog records multiply plays, so the fact is stored first and cut from its exact counts per second. No file
-    exceeds twice the mean plus the rows of one second.
+    exceeds twice the mean plus the rows of one second. By default a file holds what one task can sort in memory.
     """
     with scratch_scope(warehouse.spark):
         fact = materialize(star.songplays(logs, catalog))

@@ -2,14 +2,15 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from playmart.maintenance import erasure, rematch
 from playmart.models import embeddings
 from playmart.operators import joins, layout
-from playmart.plans import lifecycle, star
+from playmart.plans import builds, lifecycle, star
 from playmart.schemas import SONGPLAYS, STAGING_LOGS, Table
-from tests.builders import catalog_of, logs_of, play, record
+from tests.builders import catalog_of, files_of, logs_of, play, record
 from tests.compare import assert_same_rows
 
 
@@ -59,3 +60,10 @@ def test_new_rows_are_shuffled_by_session_and_only_crowded_sessions_combine_firs
         new = joins.rows_not_in(arriving, stored, together=["session"])
         assert shuffle_keys(new) == keys
         assert_same_rows(new.collect(), expected)
+
+
+def test_a_large_fact_gets_more_files_instead_of_larger_sorts(spark, warehouse):
+    logs, catalog = logs_of(spark, [play(n * 1000) for n in range(2100)]), catalog_of(spark, [record("S1")] * 2000)
+    builds.write_fact_in_time_ranges(warehouse, logs, catalog)
+    sizes = [pq.read_metadata(file).num_rows for file in files_of(warehouse.read(SONGPLAYS))]
+    assert sum(sizes) == 4_200_000 and max(sizes) <= 1_000_000
