@@ -6,10 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from playmart.maintenance import erasure, rematch
+from playmart.matching import learned
 from playmart.models import embeddings
 from playmart.operators import joins, layout
 from playmart.plans import builds, lifecycle, star
 from playmart.schemas import SONGPLAYS, STAGING_LOGS, Table
+from playmart.scratch import materialize
 from tests.builders import catalog_of, files_of, logs_of, play, record
 from tests.compare import assert_same_rows
 
@@ -67,3 +69,15 @@ def test_a_large_fact_gets_more_files_instead_of_larger_sorts(spark, warehouse):
     builds.write_fact_in_time_ranges(warehouse, logs, catalog)
     sizes = [pq.read_metadata(file).num_rows for file in files_of(warehouse.read(SONGPLAYS))]
     assert sum(sizes) == 4_200_000 and max(sizes) <= 1_000_000
+
+
+def test_words_and_lengths_are_stored_without_the_songs_descriptions(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(learned, "materialize", lambda rows: stored.extend(rows.columns) or materialize(rows))
+    asks, entries = (
+        materialize(learned._described(spark.sql(f"SELECT 'Ada' artist, '{song}' song, 9D duration"), side))
+        for song, side in (("Echo Again", "ask"), ("Echo", "entry"))
+    )
+    for find in (learned._shared_words, learned._similar_lengths):
+        assert find(asks, entries).distinct().count() == 1
+    assert not {"ask", "entry"} & set(stored)
