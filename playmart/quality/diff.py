@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.errors import SchemaMismatchError
+from playmart.functions.events import SESSION
+from playmart.operators.joins import spread_grouping
 from playmart.schemas import Table
 from playmart.warehouse import Warehouse
 
@@ -22,12 +24,13 @@ def diff_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each row that the two sides hold a different number of times, nulls being equal.
 
     It comes with ``old_rows``, ``new_rows`` and the ``change``: ``added``, ``removed`` or ``recounted``. Both sides
-    are counted in one aggregation, so the copies of a row combine before the shuffle.
+    are counted in one aggregation. Rows that belong to a session are shuffled by it, since they have much in common.
     """
     if differing := sorted(f"{name} {kind}" for name, kind in set(old.dtypes) ^ set(new.dtypes)):
         raise SchemaMismatchError(f"Only one of the compared tables has: {', '.join(differing)}.")
     both = old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
     counts = F.count_if(~F.col("_is_new")).alias("old_rows"), F.count_if("_is_new").alias("new_rows")
     change = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed").otherwise("recounted")
-    counted = both.groupBy(*old.columns).agg(*counts)
+    together = SESSION if set(SESSION) <= set(old.columns) else old.columns
+    counted = spread_grouping(both, together, lambda rows: rows.groupBy(*old.columns).agg(*counts))
     return counted.where(F.col("old_rows") != F.col("new_rows")).withColumn("change", change)

@@ -10,6 +10,7 @@ from playmart.matching import learned
 from playmart.models import embeddings
 from playmart.operators import joins, layout
 from playmart.plans import builds, lifecycle, star
+from playmart.quality import diff
 from playmart.schemas import SONGPLAYS, STAGING_LOGS, Table
 from playmart.scratch import materialize
 from tests.builders import catalog_of, files_of, logs_of, play, record
@@ -81,3 +82,11 @@ def test_words_and_lengths_are_stored_without_the_songs_descriptions(spark, monk
     for find in (learned._shared_words, learned._similar_lengths):
         assert find(asks, entries).distinct().count() == 1
     assert not {"ask", "entry"} & set(stored)
+
+
+def test_compared_plays_are_shuffled_once_by_session(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_GROUPING", 300)
+    old = spark.range(300).selectExpr("nullif(id % 50, 0) AS user_id", "id + 1 AS session_id", "id")
+    changes = diff.diff_rows(old, old.where("id > 0").union(old.where("id = 1")))
+    assert shuffle_keys(changes) == [["user_id", "session_id"]]
+    assert_same_rows(changes.collect(), [(None, 1, 0, 1, 0, "removed"), (1, 2, 1, 1, 2, "recounted")])
