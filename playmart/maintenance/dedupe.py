@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.events import present
+from playmart.functions.events import SESSION, present
+from playmart.operators.joins import spread_grouping
 from playmart.schemas import STAGING_LOGS
 
 
@@ -15,6 +16,10 @@ def distinct_events(logs: DataFrame) -> DataFrame:
     A retry carries a later time. So rows that have a place in a session are copies when all but ``ts``
     is equal, while other rows are copies only when ``ts`` is equal too.
     """
+    return spread_grouping(logs, SESSION, _events)
+
+
+def _events(logs: DataFrame) -> DataFrame:
     shared = [name for name in STAGING_LOGS.columns if name != "ts"]
     deciding_time = F.when(~present("session_id", "item_in_session"), F.col("ts")).alias("deciding_time")
     events = logs.groupBy(*shared, deciding_time).agg(F.min("ts").alias("ts"), F.count("*").alias("copies"))

@@ -5,7 +5,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from playmart.maintenance import erasure, rematch
+from playmart.maintenance import dedupe, erasure, rematch
 from playmart.matching import learned
 from playmart.models import embeddings
 from playmart.operators import joins, layout
@@ -90,3 +90,11 @@ def test_compared_plays_are_shuffled_once_by_session(spark, no_broadcast, monkey
     changes = diff.diff_rows(old, old.where("id > 0").union(old.where("id = 1")))
     assert shuffle_keys(changes) == [["user_id", "session_id"]]
     assert_same_rows(changes.collect(), [(None, 1, 0, 1, 0, "removed"), (1, 2, 1, 1, 2, "recounted")])
+
+
+def test_events_are_deduplicated_in_as_many_tasks_as_they_need(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_GROUPING", 20)
+    logs = logs_of(spark, [play(ts, user, item_in_session=0) for user in range(200) for ts in (5, 9)])
+    events = dedupe.distinct_events(logs)
+    assert events.rdd.getNumPartitions() >= 20
+    assert_same_rows(events.select("user_id", "ts", "copies").collect(), [(user, 5, 2) for user in range(200)])
