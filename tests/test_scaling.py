@@ -98,3 +98,9 @@ def test_events_are_deduplicated_in_as_many_tasks_as_they_need(spark, no_broadca
     events = dedupe.distinct_events(logs)
     assert events.rdd.getNumPartitions() >= 20
     assert_same_rows(events.select("user_id", "ts", "copies").collect(), [(user, 5, 2) for user in range(200)])
+
+
+def test_the_fact_is_sorted_in_ranges_of_a_million_events_at_most(spark):
+    few = spark.range(40_000_000).selectExpr("id AS ts", "if(id % 10000 = 0, 'Ada', NULL) AS artist", "1L AS user_id")
+    logs = few.unionByName(logs_of(spark, []), allowMissingColumns=True)
+    assert star.arranged_songplays(logs, catalog_of(spark, [record("S1")])).rdd.getNumPartitions() >= 40
