@@ -13,7 +13,7 @@ from playmart.plans import builds, lifecycle, star
 from playmart.quality import diff
 from playmart.schemas import SONGPLAYS, STAGING_LOGS, Table
 from playmart.scratch import materialize
-from tests.builders import catalog_of, files_of, logs_of, play, record
+from tests.builders import catalog_of, files_of, logs_of, play, record, settings
 from tests.compare import assert_same_rows
 
 
@@ -104,3 +104,13 @@ def test_the_fact_is_sorted_in_ranges_of_a_million_events_at_most(spark):
     few = spark.range(40_000_000).selectExpr("id AS ts", "if(id % 10000 = 0, 'Ada', NULL) AS artist", "1L AS user_id")
     logs = few.unionByName(logs_of(spark, []), allowMissingColumns=True)
     assert star.arranged_songplays(logs, catalog_of(spark, [record("S1")])).rdd.getNumPartitions() >= 40
+
+
+def test_stored_rows_are_thinned_out_even_for_arrivals_too_many_to_broadcast(spark, monkeypatch):
+    stored, arriving = (spark.range(*ids).selectExpr("id div 10 AS x", "id") for ids in ((50_000,), (49_900, 60_000)))
+    shuffled, spread = [], joins.spread_grouping
+    monkeypatch.setattr(joins, "spread_grouping", lambda rows, *rest: shuffled.append(rows) or spread(rows, *rest))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20KB"}):
+        new = joins.rows_not_in(arriving, stored, together=["x"])
+        assert sorted(row.id for row in new.collect()) == list(range(50_000, 60_000))
+        assert shuffled[0].count() < 11_000
