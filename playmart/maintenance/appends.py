@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,13 @@ from playmart.schemas import LOG_LOADS, REJECTED_PLAYS, SONGPLAYS, STAGING_LOGS
 from playmart.warehouse import Warehouse
 
 
-def append_events(warehouse: Warehouse, logs: DataFrame, catalog: DataFrame, keep_repeats: bool | None = None) -> int:
+def append_events(
+    warehouse: Warehouse,
+    logs: DataFrame,
+    catalog: DataFrame,
+    keep_repeats: bool | None = None,
+    on_staged: Callable[..., object] | None = None,
+) -> int:
     """Add a delivery's events to ``staging_logs``, and its plays to the fact, and return the load's number.
 
     Earlier loads, with their keys, are never touched. A load is entered in ``log_loads`` last, even if it is
@@ -26,24 +33,31 @@ def append_events(warehouse: Warehouse, logs: DataFrame, catalog: DataFrame, kee
     Args:
         keep_repeats: Take the events as they are. Otherwise take each distinct one that equals no staged one in
             all columns, so that a delivery sent again adds nothing. By default only the first load keeps repeats.
+        on_staged: Called before the fact grows, with the load's staged events and, as ``days``, a set that holds all
+            their days, or None if these are not known. It is called again for a load that a stopped job left.
     """
-    load_no = complete_loads(warehouse, catalog) + 1
+    load_no, days = complete_loads(warehouse, catalog, on_staged) + 1, None
     if not (load_no == 1 if keep_repeats is None else keep_repeats):
-        logs = rows_not_in(logs, staged_on_days(warehouse, days_of(logs, "ts")), together=SESSION)
+        days = days_of(logs, "ts")
+        logs = rows_not_in(logs, staged_on_days(warehouse, days), together=SESSION)
     # A folder per day lets later loads skip this one, even if it holds a few very late events.
     by_day = logs.withColumn("event_day", day_number("ts")).hint("rebalance", "event_day")
     warehouse.write_part(STAGING_LOGS.as_arranged(), load_no, by_day)
+    if on_staged:
+        on_staged(warehouse.read_part(STAGING_LOGS, load_no), days=days)
     _complete(warehouse, load_no, catalog)
     return load_no
 
 
-def complete_loads(warehouse: Warehouse, catalog: DataFrame) -> int:
+def complete_loads(warehouse: Warehouse, catalog: DataFrame, on_staged: Callable[..., object] | None = None) -> int:
     """Finish the load that a stopped job may have left, and return the latest load's number, or 0."""
     warehouse.create(STAGING_LOGS)
     staged, entered, in_fact = (
         max(warehouse.part_numbers(table), default=0) for table in (STAGING_LOGS, LOG_LOADS, SONGPLAYS)
     )
     if staged > entered:
+        if on_staged:
+            on_staged(warehouse.read_part(STAGING_LOGS, staged), days=None)
         of_load = (F.col("load_no") == staged) | (F.col("moved_from_load") == staged)
         has_fact_rows = in_fact > 0 and not warehouse.read_numbered(SONGPLAYS).where(of_load).isEmpty()
         _complete(warehouse, staged, catalog, has_fact_rows)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ def apply_delivery(
     Of the events and seconds already stored, only the delivery's days are read. Songs are staged before plays
     are looked up, and the dimensions grow before the fact, so a reader never meets a key that its dimension
     lacks. Every step adds only what is missing: after a failure, or by mistake, the job can simply be run again.
+    Users and seconds are taken from the newly staged events, since those sent again have given theirs already.
 
     Args:
         more_events: Events that arrive with the delivery but are typed already, such as a resend from a backup.
@@ -32,10 +35,13 @@ def apply_delivery(
         logs = receive(warehouse, parse_logs(spark, log_folder, path_file, store=True), STAGING_LOGS)
         logs = warehouse.without_erased(logs if more_events is None else logs.unionByName(more_events))
         songs = receive(warehouse, parse_songs(spark, song_folder, store=True), STAGING_SONGS)
-        added = {STAGING_SONGS.name: warehouse.insert_missing(STAGING_SONGS, songs)}
-        added |= insert_dimension_rows(warehouse, logs, songs)
-        load_no = append_events(warehouse, logs, warehouse.read(STAGING_SONGS))
-    added |= {table.name: warehouse.read_part(table, load_no).count() for table in (STAGING_LOGS, SONGPLAYS)}
+        added = Counter({STAGING_SONGS.name: warehouse.insert_missing(STAGING_SONGS, songs)})
+
+        def grow_dimensions(events: DataFrame, days: set[int | None] | None) -> None:
+            added.update(insert_dimension_rows(warehouse, events, songs, days))
+
+        load_no = append_events(warehouse, logs, warehouse.read(STAGING_SONGS), on_staged=grow_dimensions)
+    added.update({table.name: warehouse.read_part(table, load_no).count() for table in (STAGING_LOGS, SONGPLAYS)})
     counts = F.map_from_arrays(F.lit(list(added)), F.lit(list(added.values())).cast("array<bigint>"))
     return spark.range(1).select(F.explode(counts).alias("table_name", "rows_added"))
 

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
-from playmart.functions.timeparts import SECOND_MS
 from playmart.operators.pruning import days_of
 from playmart.plans import star
 from playmart.plans.refresh import table_counts
@@ -18,15 +17,20 @@ from playmart.scratch import materialize
 from playmart.warehouse import Warehouse
 
 
-def insert_dimension_rows(warehouse: Warehouse, logs: DataFrame, catalog: DataFrame | None = None) -> dict[str, int]:
+def insert_dimension_rows(
+    warehouse: Warehouse, logs: DataFrame, catalog: DataFrame | None = None, days: set[int | None] | None = None
+) -> dict[str, int]:
     """Insert each dimension row of the delivered events and songs that is not stored yet; returns how many, by table.
 
     Whole rows are compared, and nothing is updated or deleted, so the tables end up equal to a rebuild
     from all deliveries, and merging one twice adds nothing.
+
+    Args:
+        days: At least the ``days_of`` the events, if the caller knows them. This spares a pass over the events.
     """
     delivered = {USERS: star.users(logs)} if catalog is None else star.dimensions(logs, catalog)
     inserts = {table.name: partial(warehouse.insert_missing, table, rows) for table, rows in delivered.items()}
-    inserts[TIME.name] = partial(_insert_seconds, warehouse, logs)
+    inserts[TIME.name] = partial(_insert_seconds, warehouse, logs, days)
     return dict(zip(inserts, run_together(warehouse.spark, inserts.values())))
 
 
@@ -43,9 +47,11 @@ def merge_into_dimensions(warehouse: Warehouse, logs: DataFrame, catalog: DataFr
     )
 
 
-def _insert_seconds(warehouse: Warehouse, logs: DataFrame) -> int:
+def _insert_seconds(warehouse: Warehouse, logs: DataFrame, event_days: set[int | None] | None) -> int:
     """Read only the events' days: appended ones by folder, and others by calendar parts, by which Parquet can skip."""
-    days = list(days_of(logs, "ts", SECOND_MS) - {None})
+    dated = (days_of(logs, "ts") if event_days is None else event_days) - {None}
+    # Times are cut toward zero, so before 1970 a day's last moments count for the next day's first second.
+    days = list(dated | {day + 1 for day in dated if day < 0})
     on_those_days = F.col("event_day").isin(days) | F.col("event_day").isNull()
     for part in ("year", "month", "day"):
         on_those_days &= F.col(part).isin(list({getattr(date(1970, 1, 1) + timedelta(day), part) for day in days}))

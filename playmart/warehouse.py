@@ -281,7 +281,9 @@ class Warehouse:
         self.create(table)
         floor = int((self.folder / f"{table.name}/{_KEY_FLOOR_FILE}").read_text() or 0)
         stored = self.read(table) if latest_part is None else self.read_part(table, latest_part)
-        return stored.agg(F.greatest(F.max(table.key) + 1, F.lit(floor))).first()[0]
+        # Keys below the floor cannot raise it, and Parquet's statistics skip the row groups that hold no others.
+        above = stored.where(F.col(table.key) >= floor)
+        return above.agg(F.greatest(F.max(table.key) + 1, F.lit(floor))).first()[0]
 
     def _publish(self, tables: Sequence[Table]) -> None:
         with ExitStack() as undo:
