Read each batch half as often in stream_songplays

Symptom: stream_songplays read every batch seven or eight times, each time with all 18 columns.
Evidence: Three batches with 2.5 million events took 23 passes over the source; per batch, three served users and time, and one only counted rows right after the hot-session search had gone over them.
Fix: Users and seconds come from the few columns they need in the staged load, and one aggregation both counts the rows and finds the hot sessions, which leaves 11 passes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2031 -> 1839 s, shuffle 9.84 -> 9.78 GB, spill 0.00 -> 0.00 GB, read 10.37 -> 7.45 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7546 -> 6274 s, shuffle 55.95 -> 55.49 GB, spill 0.00 -> 0.00 GB, read 55.68 -> 36.89 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2216 -> 1890 s, shuffle 10.74 -> 10.69 GB, spill 0.00 -> 0.00 GB, read 11.76 -> 8.86 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 260 -> 260 MB.

@@ -58,12 +58,18 @@ class SkewedKeys:
             copied = copied.hint("merge")
         return salted.drop("_ways").join(copied.drop("_ways"), [*self._keys, "_salt"], how).drop("_salt")
 
-    def split(self) -> tuple[DataFrame, DataFrame | None]:
-        """The rows of ordinary keys, and those of hot keys if there are any."""
-        if self._hot is None or self._hot.isEmpty():
-            return self._rows, None
-        marked, is_hot = self._with_ways(self._rows), F.col("_ways").isNotNull()
-        return marked.where(~is_hot).drop("_ways"), marked.where(is_hot).drop("_ways")
+    def split(self) -> tuple[DataFrame, DataFrame | None, int]:
+        """The rows of ordinary keys, those of hot keys if there are any, and the exact number of all, in one pass."""
+        key, pieces = F.xxhash64(*self._keys), _PIECES_PER_TASK * shuffle_partitions(self._rows.sparkSession)
+        # Rows outside the sample have a null key, and so has the rollup's total, which is the largest count.
+        counts = self._rows.select(F.when(F.rand(seed=0) < _SAMPLE_SHARE, key).alias("key")).rollup("key").count()
+        frequent = counts.where(F.col("key").isNull() | (F.col("count") >= _LEAST_SAMPLED_ROWS))
+        largest = frequent.orderBy(F.desc("count")).take(pieces + 2)
+        total = max((count for _, count in largest), default=0)
+        hot = [value for value, count in largest if value is not None and count * pieces > total * _SAMPLE_SHARE]
+        if not hot:
+            return self._rows, None, total
+        return self._rows.where(~key.isin(hot)), self._rows.where(key.isin(hot)), total
 
     @cached_property
     def _hot(self) -> DataFrame | None:
@@ -99,8 +105,8 @@ def spread_grouping(rows: DataFrame, together: Sequence[str], group: Callable[[D
     """
     if fits_broadcast(rows):
         return group(rows)
-    ordinary, hot = SkewedKeys(rows, together).split()
-    tasks = max(rows.count() // ROWS_PER_GROUPING + 1, useful_tasks(rows))
+    ordinary, hot, count = SkewedKeys(rows, together).split()
+    tasks = max(count // ROWS_PER_GROUPING + 1, useful_tasks(rows))
     grouped = group(ordinary.repartition(tasks, *together))
     return grouped if hot is None else grouped.unionByName(group(hot))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,10 +20,11 @@ def start_songplays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame,
     is too much for a state store, so a batch is compared with the staged events of its own days. That also makes a
     batch harmless that is repeated after a stop. Plays without time or user are quarantined.
     """
+    grow_dimensions = partial(insert_dimension_rows, warehouse)
 
     def extend(batch: DataFrame, _: int) -> None:
         batch = warehouse.without_erased(batch)
-        insert_dimension_rows(warehouse, batch)
-        append_events(warehouse, batch, catalog, keep_repeats=False)
+        # Each pass over a batch reads all its columns from the source again; one over the staged load reads a few.
+        append_events(warehouse, batch, catalog, keep_repeats=False, on_staged=grow_dimensions)
 
     return run.start(events, extend)

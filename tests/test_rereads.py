@@ -1,22 +1,33 @@
 """Loads read their events and the stored tables no more often than they must, and still store the same rows."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from playmart import apply_delivery
 from playmart.functions.timeparts import DAY_MS
 from playmart.maintenance import delivery, merges
+from playmart.operators import joins
 from playmart.operators.layout import temporarily
 from playmart.plans import star
 from playmart.plans.refresh import build_from_history
-from playmart.schemas import SONGPLAYS, TIME, USERS, Table
-from tests.builders import bytes_read, catalog_of, logs_of, play, record, write_delivery
+from playmart.schemas import REJECTED_PLAYS, SONGPLAYS, STAGING_LOGS, TIME, USERS, Table
+from playmart.streaming.fact import start_songplays
+from playmart.streaming.runner import StreamRun
+from tests.builders import arrow_table, bytes_read, catalog_of, logs_of, play, record, write_delivery
 from tests.compare import assert_same_rows
 
 HISTORY = [play(1000), play(1000), play(-DAY_MS, 2), play(None, 3), {}]
 ARRIVALS = [play(1500), play(-DAY_MS - 1, 4), play(7000, None), play(None, 5), play(None, 5), {"user_id": 6}]
 
 
+def counting_reads(rows):
+    """The rows, and a counter that rises whenever one of them is computed."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+    note = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    return rows.where(note()), reads
+
+
 def assert_dimensions_equal_a_rebuild(warehouse, events):
     logs = logs_of(warehouse.spark, events)
     for table, rebuilt in {USERS: star.users(logs), TIME: star.time(logs)}.items():
@@ -55,3 +66,26 @@ def test_keys_below_the_noted_floor_are_not_read_again(spark, warehouse):
         warehouse.insert(table, spark.sql("SELECT 7 AS n, 1 AS load_no"))
         assert bytes_read(spark) - before < 200_000
     assert warehouse.read(table).where("n = 7").first().id == scattered.agg(F.max("id")).first()[0] + 1
+
+
+def test_a_stream_reads_a_batch_for_its_days_its_hot_sessions_and_its_rows(spark, warehouse, no_broadcast, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    batches = [HISTORY, HISTORY + ARRIVALS, []]
+    for number, rows in enumerate(batches):
+        pq.write_table(arrow_table(rows, STAGING_LOGS.columns), inbox / f"{number}.parquet")
+    source = spark.readStream.schema(STAGING_LOGS.ddl).option("maxFilesPerTrigger", 1).parquet(str(inbox))
+    events, reads = counting_reads(source)
+    run = StreamRun(str(tmp_path / "checkpoint"), partitions=1)
+    start_songplays(warehouse, events, catalog_of(spark, [record("SO1")] * 2), run).awaitTermination()
+
+    assert_dimensions_equal_a_rebuild(warehouse, HISTORY + ARRIVALS)
+    assert [warehouse.read(table).count() for table in (STAGING_LOGS, SONGPLAYS, REJECTED_PLAYS)] == [9, 8, 3]
+    assert reads.value <= 3 * sum(map(len, batches))
+
+
+@pytest.mark.parametrize("size", [0, 3, 20_000])
+def test_one_pass_counts_the_rows_and_finds_a_hot_null_key(spark, no_broadcast, size):
+    rows, reads = counting_reads(spark.range(size, numPartitions=2).selectExpr("if(id % 5 = 0, NULL, id) AS session"))
+    ordinary, hot, count = joins.SkewedKeys(rows, ["session"]).split()
+    assert reads.value == count == size
+    assert (ordinary.count(), hot and hot.count()) == ((16_000, 4000) if size > 3 else (size, None))
