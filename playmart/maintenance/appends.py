@@ -75,9 +75,11 @@ def staged_on_days(warehouse: Warehouse, days: set[int | None]) -> DataFrame:
 
 def _complete(warehouse: Warehouse, load_no: int, catalog: DataFrame, has_fact_rows: bool = False) -> None:
     events = warehouse.read_part(STAGING_LOGS, load_no)
+    summary = star.load_summary(events).first()
     writes = [partial(warehouse.write_part, REJECTED_PLAYS, load_no, star.rejected_plays(events))]
     if not has_fact_rows:
-        fact = star.arranged_songplays(events, catalog)
+        fact = star.arranged_songplays(events, catalog, events=summary.events)
         writes.append(partial(warehouse.write_part, SONGPLAYS.as_arranged(), load_no, fact))
     run_together(warehouse.spark, writes)
-    warehouse.write_part(LOG_LOADS, load_no, star.load_summary(events))
+    entry = [F.lit(summary[name]).cast(kind).alias(name) for name, kind in LOG_LOADS.columns.items()]
+    warehouse.write_part(LOG_LOADS, load_no, warehouse.spark.range(1, numPartitions=1).select(entry))

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 
 from playmart import apply_delivery
 from playmart.functions.timeparts import DAY_MS
-from playmart.maintenance import delivery, merges
+from playmart.maintenance import appends, delivery, merges
 from playmart.operators import joins
 from playmart.operators.layout import temporarily
 from playmart.plans import star
 from playmart.plans.refresh import build_from_history
-from playmart.schemas import REJECTED_PLAYS, SONGPLAYS, STAGING_LOGS, TIME, USERS, Table
+from playmart.schemas import LOG_LOADS, REJECTED_PLAYS, SONGPLAYS, STAGING_LOGS, TIME, USERS, Table
 from playmart.streaming.fact import start_songplays
 from playmart.streaming.runner import StreamRun
 from tests.builders import arrow_table, bytes_read, catalog_of, logs_of, play, record, write_delivery
@@ -89,3 +89,23 @@ def test_one_pass_counts_the_rows_and_finds_a_hot_null_key(spark, no_broadcast,
     ordinary, hot, count = joins.SkewedKeys(rows, ["session"]).split()
     assert reads.value == count == size
     assert (ordinary.count(), hot and hot.count()) == ((16_000, 4000) if size > 3 else (size, None))
+
+
+@pytest.mark.parametrize(
+    ("events", "entry", "fact_rows"),
+    [(HISTORY, (5, 4, -DAY_MS, 1000), 3), ([{}, {}], (2, 0, None, None), 0), ([], (0, 0, None, None), 0)],
+)
+def test_a_load_is_counted_and_summed_up_in_one_pass(spark, warehouse, monkeypatch, events, entry, fact_rows):
+    read_part, counters = warehouse.read_part, []
+
+    def counted_part(table, number):
+        rows, reads = counting_reads(read_part(table, number))
+        counters.append(reads)
+        return rows
+
+    monkeypatch.setattr(warehouse, "read_part", counted_part)
+    appends.append_events(warehouse, logs_of(spark, events), catalog_of(spark, [record("SO1")]))
+    assert_same_rows(warehouse.read(LOG_LOADS).collect(), [entry])
+    assert warehouse.read(SONGPLAYS).count() == fact_rows
+    # One pass each for the summary, the fact and its quarantine.
+    assert sum(reads.value for reads in counters) == 3 * len(events)
